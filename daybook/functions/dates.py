@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from daybook.errors import ConfigError
 
+_WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 
 def resolve_day(value: date | str | None, today: date | None = None) -> date:
     """A configured day: a date, year-month-day text, or None for today."""
@@ -43,6 +45,10 @@ class WeeklySchedule:
     at: time
     zone: str
 
+    def fires_on(self, day: date) -> bool:
+        """Whether the job fires on a day."""
+        return _WEEKDAYS[day.weekday()] == self.weekday
+
     def day_on_or_after(self, day: Column) -> Column:
         """The first day with a firing that is not before `day`."""
         return F.next_day(F.date_sub(day, 1), self.weekday)

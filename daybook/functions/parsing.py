@@ -9,24 +9,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from daybook.functions.quoting import identifier
+
 AMOUNT_TYPE = "decimal(18,2)"
 
 # The accepted forms. They end in \z because $ would let a trailing line break through.
 AMOUNT = r"\A-?[0-9]{1,9}(?:\.[0-9]{1,2})?\z"
 WHOLE_NUMBER = r"\A-?[0-9]{1,9}\z"
-_COMPACT_DAY = r"\A(?!0000)[0-9]{8}\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TYPED_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
+# yyyyMMdd with the calendar built in, which is several times cheaper than Spark's date formats.
+_YEARLY_DAY = (
+    "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])"  # the 1st to 28th of any month
+    "|(?:0[13-9]|1[0-2])(?:29|30)"  # the 29th and 30th, except in February
+    "|(?:0[13578]|1[02])31"  # the 31st of the long months
+)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+COMPACT_DAY = rf"\A(?:(?!0000)[0-9]{{4}}(?:{_YEARLY_DAY})|(?:{_LEAP_YEAR})0229)\z"
+
 
 def amount(text: Column) -> Column:
     """An exact amount of money with up to two decimals, such as `17.92` or `-36`."""
     return F.when(text.rlike(AMOUNT), text.try_cast(AMOUNT_TYPE))
 
 
-def compact_day(text: Column) -> Column:
+def compact_day(column: str) -> Column:
     """A calendar day written `20230307`."""
-    return F.try_to_date(F.when(text.rlike(_COMPACT_DAY), text), "yyyyMMdd")
+    return F.when(F.regexp_like(column, F.lit(COMPACT_DAY)), checked_compact_day(column))
+
+
+def checked_compact_day(column: str) -> Column:
+    """`compact_day` for text known to match `COMPACT_DAY`. Other text gives nonsense, not errors."""
+    number = f"try_cast({identifier(column)} AS int)"
+    months = f"({number} DIV 10000 - 1970) * 12 + {number} DIV 100 % 100 - 1"
+    return F.expr(f"date_add(add_months(DATE '1970-01-01', int({months})), {number} % 100 - 1)")
 
 
 def iso_day(text: Column) -> Column:

@@ -18,7 +18,7 @@ from daybook.operators.conform import breaks_rules, stamp_date
 from daybook.operators.partitions import summarize
 from daybook.plans.load import MEASURES, Task, launch, load_batch
 from daybook.plans.release import check_release
-from daybook.retail.feed import FEED, TRANSACTIONS, valid_lines
+from daybook.retail.feed import FLAT_FEED, TRANSACTIONS, valid_lines
 from daybook.retail.sales import SAMPLE_TASK, TOTAL_TYPE, backfill_sku_sales, load_firings
 from daybook.sources.catalog import register
 from daybook.sources.tables import Layout, Table, read_table
@@ -105,7 +105,7 @@ def environment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
 
     def load_registered_input(spark: SparkSession, config: JobConfig) -> Table:
-        register(spark, config.table(FEED))
+        register(spark, config.table(FLAT_FEED))
         return SAMPLE_TASK(spark, config).table
 
     def output_of(env: str) -> DataFrame:

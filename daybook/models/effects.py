@@ -61,34 +61,37 @@ def fit_effects(
     )
     cells = cells.withColumn("total", F.col("total") - F.col("n") * overall.get["mean"])
 
-    effects: dict[str, DataFrame] = {}
+    skus = stores = None
     for n_sweeps in range(1, max_iter + 1):
-        moves = []
-        for kind, other in (SERIES, SERIES[::-1]):
-            moved = Observation()
-            refitted = _refit(cells, kind, effects.get(kind), other, effects.get(other))
-            largest = F.expr("coalesce(max(abs(effect - previous)), 0) AS largest")
-            effects[kind] = scratch.store(refitted.observe(moved, largest).drop("previous"))
-            moves.append(moved.get["largest"])
-        if max(moves) < tol:
+        skus, sku_move = _refit(cells, "sku", stores, n_sweeps == 1, scratch)
+        stores, store_move = _refit(cells, "store", skus, n_sweeps == 1, scratch)
+        if max(sku_move, store_move) < tol:
             break
-    skus, stores = (
-        effects[kind].selectExpr(f"'{kind}' AS kind", f"{kind} AS code", "n_rows", "exp(effect) AS factor")
-        for kind in SERIES
-    )
-    return skus.union(stores), n_sweeps
+    factors = [
+        effects.selectExpr(f"'{kind}' AS kind", f"{kind} AS code", "n_rows", "exp(effect) AS factor")
+        for kind, effects in zip(SERIES, (skus, stores))
+    ]
+    return factors[0].union(factors[1]), n_sweeps
 
 
 def _refit(
-    cells: DataFrame, kind: str, own: DataFrame | None, other: str, others: DataFrame | None
-) -> DataFrame:
-    """New effects of one kind beside their `previous` ones. Effects not yet fitted are 0."""
-    if others is not None:
-        cells = cells.join(others.select(other, "effect"), other)
-        cells = cells.withColumn("total", F.expr("total - n * effect"))
+    cells: DataFrame, kind: str, others: DataFrame | None, first: bool, scratch: Scratch
+) -> tuple[DataFrame, float]:
+    """Store new effects of one kind, given those of the other, and say how far any has moved.
+
+    Effects start at 0. After the first sweep, one moves by the mean of the other kind's moves,
+    with the opposite sign, so measuring that takes no join with the previous effects.
+    """
+    if others is None:
+        cells = cells.selectExpr("*", "0D AS effect", "0D AS move")
+    else:
+        cells = cells.join(others, others.columns[0])
+    effect = "sum(total - n * effect) / sum(n)"
     refitted = cells.groupBy(kind).agg(
-        F.sum("n").alias("n_rows"), F.expr("sum(total) / sum(n)").alias("effect")
+        F.expr("sum(n) AS n_rows"),
+        F.expr(f"{effect} AS effect"),
+        F.expr(f"{effect if first else '-sum(n * move) / sum(n)'} AS move"),
     )
-    if own is None:
-        return refitted.withColumn("previous", F.lit(0.0))
-    return refitted.join(own.selectExpr(kind, "effect AS previous"), kind)
+    moved = Observation()
+    stored = scratch.store(refitted.observe(moved, F.expr("max(abs(move)) AS furthest")))
+    return stored, moved.get["furthest"] or 0.0

@@ -59,10 +59,9 @@ def enforce(batch: DataFrame, schema: T.StructType) -> DataFrame:
     projected = project(batch, schema)
     columns = []
     for found, declared in zip(projected.schema, schema, strict=True):
-        value = F.col(identifier(declared.name))
-        value = _conform(value, found.dataType, declared.dataType, declared.nullable, declared.name)
-        columns.append(value.alias(declared.name))
-    return projected.select(*columns)
+        name = identifier(declared.name)
+        columns.append(f"{_conform(name, found.dataType, declared)} AS {name}")
+    return projected.selectExpr(*columns)
 
 
 def accepts(found: T.DataType, declared: T.DataType) -> bool:
@@ -123,9 +122,10 @@ def compatibility_report(batch: DataFrame, candidates: Sequence[T.DataType]) ->
     )
 
 
-def reject(column: str, reason: str) -> Column:
-    """An expression that fails its job, in words that `reporting_rejections` recognises."""
-    return F.raise_error(f"batch rejected: column <{column}> {reason};")
+def rejection(column: str, reason: str) -> str:
+    """A SQL expression that fails its job, in words that `reporting_rejections` recognises."""
+    message = f"batch rejected: column <{column}> {reason};"
+    return f"raise_error({literal(message)})"
 
 
 @contextmanager
@@ -134,10 +134,10 @@ def reporting_rejections() -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        rejection = _REJECTION.search(str(error))
-        if rejection is None:
+        cause = _REJECTION.search(str(error))
+        if cause is None:
             raise
-        raise RejectedBatchError(*rejection.groups()) from error
+        raise RejectedBatchError(*cause.groups()) from error
 
 
 def _holds_forbidden_null(value: Column, declared: T.DataType, nullable: bool) -> Column:
@@ -154,37 +154,40 @@ def _holds_forbidden_null(value: Column, declared: T.DataType, nullable: bool) -
     return F.nvl2(value, inside, F.lit(not nullable))
 
 
-def _conform(
-    value: Column, found: T.DataType, declared: T.DataType, nullable: bool, path: str
-) -> Column:
+def _conform(value: str, found: T.DataType, field: T.StructField) -> str:
+    """SQL for `value` as the declared field, whose name is its whole path from the column down."""
+    declared = field.dataType
     same_type = found.simpleString() == declared.simpleString()
     if isinstance(declared, NESTED) and type(found) is type(declared):
-        if not same_type or has_rules(T.StructField(path, declared)):
-            value = _conform_inside(value, found, declared, path)
+        if not same_type or has_rules(T.StructField(field.name, declared)):
+            value = _conform_inside(value, found, declared, field.name)
     elif not accepts(found, declared):
         raise SchemaError(
-            f"column {path} is {found.simpleString()}, but declared as {declared.simpleString()}"
+            f"column {field.name} is {found.simpleString()}, not {declared.simpleString()}"
         )
     elif not same_type:
-        value = value.cast(declared)
-    return value if nullable else F.coalesce(value, reject(path, "holds a null"))
+        value = f"CAST({value} AS {declared.simpleString()})"
+    if field.nullable:
+        return value
+    return f"coalesce({value}, {rejection(field.name, 'holds a null')})"
 
 
-def _conform_inside(value: Column, found: T.DataType, declared: T.DataType, path: str) -> Column:
+def _conform_inside(value: str, found: T.DataType, declared: T.DataType, path: str) -> str:
     if isinstance(declared, T.ArrayType):
-        rule = found.elementType, declared.elementType, declared.containsNull, f"{path}.element"
-        return F.transform(value, lambda element: _conform(element, *rule))
+        element = T.StructField(f"{path}.element", declared.elementType, declared.containsNull)
+        return f"transform({value}, e -> {_conform('e', found.elementType, element)})"
     if isinstance(declared, T.MapType):
-        key_rule = found.keyType, declared.keyType, True, f"{path}.key"
-        rule = found.valueType, declared.valueType, declared.valueContainsNull, f"{path}.value"
-        rekeyed = F.transform_keys(value, lambda key, _: _conform(key, *key_rule))
-        return F.transform_values(rekeyed, lambda _, entry: _conform(entry, *rule))
+        key = T.StructField(f"{path}.key", declared.keyType)
+        entry = T.StructField(f"{path}.value", declared.valueType, declared.valueContainsNull)
+        rekeyed = f"transform_keys({value}, (k, v) -> {_conform('k', found.keyType, key)})"
+        return f"transform_values({rekeyed}, (k, v) -> {_conform('v', found.valueType, entry)})"
     found_types = {field.name.lower(): field.dataType for field in found}
-    fields = []
+    members = []
     for field in declared:
-        inner = f"{path}.{field.name}"
+        inner = T.StructField(f"{path}.{field.name}", field.dataType, field.nullable)
         if field.name.lower() not in found_types:
-            raise SchemaError(f"the batch lacks the declared field {inner}")
-        rule = found_types[field.name.lower()], field.dataType, field.nullable, inner
-        fields.append(_conform(value[field.name], *rule).alias(field.name))
-    return F.when(value.isNotNull(), F.struct(*fields))
+            raise SchemaError(f"the batch lacks the declared field {inner.name}")
+        name = identifier(field.name)
+        member = _conform(f"{value}.{name}", found_types[field.name.lower()], inner)
+        members.append(f"{member} AS {name}")
+    return f"if({value} IS NULL, NULL, struct({', '.join(members)}))"

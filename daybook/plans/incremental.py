@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daybook.config import JobConfig
 from daybook.errors import SchemaError
 from daybook.functions.dates import moment
-from daybook.operators.conform import enforce, reporting_rejections
+from daybook.operators.conform import enforce
 from daybook.operators.filters import is_one_of
 from daybook.sources import catalog
 from daybook.sources.scratch import Scratch
@@ -37,88 +37,87 @@ def restate(
     between the two counts nothing twice. Returns the partition values that were rewritten.
     """
     spark, table = rows.sparkSession, config.table(target)
-    column = table.partition_column
-    since = _processed_until(spark, config, table)
+    column, since = table.partition_column, _processed_until(spark, config, table)
     if until is not None:
         rows = rows.where(F.col(arrival) < moment(until))
-    fresh = rows if since is None else rows.where(F.col(arrival) >= moment(since))
-    touched = dict(fresh.groupBy(column).agg(F.max(arrival)).collect())
-    if not touched:
-        catalog.register(spark, table)
-        return []
-
-    until = max(touched.values()) + timedelta(microseconds=1)
-    affected = rows.where(is_one_of(column, touched) & (F.col(arrival) < moment(until)))
-    written = overwrite_partitions(summarize(affected), table)
+    # A first build up to a known time needs no look at the rows: all partitions are new.
+    if since is not None or until is None:
+        fresh = rows if since is None else rows.where(F.col(arrival) >= moment(since))
+        touched = dict(fresh.groupBy(column).agg(F.max(arrival)).collect())
+        if not touched:
+            catalog.register(spark, table)
+            return []
+        until = until or max(touched.values()) + timedelta(microseconds=1)
+        rows = rows.where(is_one_of(column, touched))
+
+    written = overwrite_partitions(summarize(rows), table)
     progress = config.overridden(restated=str(table), processed_until=until.isoformat())
-    metrics = {"n_rows": written.n_rows, "n_partitions": len(touched)}
+    metrics = {"n_rows": written.n_rows, "n_partitions": len(written.partitions)}
     record_run(spark, progress, "RestateTask", metrics)
-    return list(touched)
+    return [value for (value,) in written.partitions]
 
 
 def merge_latest(increment: DataFrame, table: Table, key: str, precedence: Sequence[str]) -> set:
     """Merge versions of rows into a table that holds the winning version of each key once.
 
     The version with the greatest values of the `precedence` columns wins, so increments may be
-    repeated or come in any order. A key whose winner lies in another partition leaves its old
-    one. Returns the values of the partitions that changed; no others are rewritten.
+    repeated or come in any order. A key whose winner lies in another partition leaves its old one.
+
+    A first pass over the keys alone finds the partitions that hold or receive a key of the
+    increment. Only those are read in full and rewritten, and their values are returned. The
+    increment is evaluated in both passes, so it must be repeatable.
     """
     spark, column = increment.sparkSession, table.partition_column
-    if table.schema[key].nullable or table.schema[column].nullable:
-        raise SchemaError(f"{key} and {column} must be declared as not null to merge into {table}")
+    if table.schema[key].nullable:
+        raise SchemaError(f"{key} must be declared as not null to be the key of {table}")
     arriving = enforce(increment, table.schema)
     table = catalog.as_stored(spark, table)
-    rivals = read_table(spark, table).join(increment.select(key), key, "left_semi")
-    versions = rivals.withColumn("_stored", F.lit(True)).unionByName(
-        arriving.withColumn("_stored", F.lit(False)), allowMissingColumns=True
-    )
+    stored = read_table(spark, table)
+    holding = stored.join(increment.select(key), key, "left_semi").select(column)
+    affected = {row[0] for row in holding.union(increment.select(column)).distinct().collect()}
+
     others = [name for name in table.schema.names if name != key and name not in precedence]
-    changes = (
-        versions.groupBy(key)
-        .agg(
-            F.max(F.struct(*precedence, *others, "_stored")).alias("winner"),
-            F.collect_set(F.when(F.col("_stored"), F.col(column))).alias("_homes"),
-        )
-        # A key is stored twice only if a merge stopped between two partitions.
-        .where("NOT winner._stored OR size(_homes) > 1")
-        .select(key, "winner.*", "_homes")
+    winners = (
+        stored.where(is_one_of(column, affected))
+        .unionByName(arriving, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.max(F.struct(*precedence, *others)).alias("winner"))
+        .select(key, "winner.*")
     )
-    with Scratch(spark) as scratch, reporting_rejections():
-        changes = scratch.store(changes)
-        homes = changes.select(F.explode(F.array_append("_homes", F.col(column)))).distinct()
-        affected = {row[0] for row in homes.collect()}
-        _swap_rows(changes, table, [key], affected)
+    _rewrite(winners, table, affected)
     return affected
 
 
-def upsert_rows(rows: DataFrame, table: Table, keys: Sequence[str], spark: SparkSession) -> set:
+def upsert_rows(spark: SparkSession, rows: DataFrame, table: Table, keys: Sequence[str]) -> set:
     """Insert rows, or replace the stored ones with the same `keys` in the same partition.
 
     The rows are computed once, and the table is rewritten in `spark`, which need not be their
     own session. Repeating the call changes nothing. Returns the rewritten partitions' values.
     """
     column, seen = table.partition_column, Observation()
+    if any(table.schema[name].nullable for name in (column, *keys)):
+        raise SchemaError(f"{column} and {list(keys)} must be declared as not null to be a key")
     with Scratch(spark) as scratch:
-        stored = scratch.store(rows.observe(seen, F.collect_set(F.struct(column)).alias("values")))
+        rows = scratch.store(rows.observe(seen, F.collect_set(F.struct(column)).alias("values")))
         affected = {values[0] for values in seen.get["values"]}
-        _swap_rows(stored, catalog.as_stored(spark, table), [column, *keys], affected)
+        table = catalog.as_stored(spark, table)
+        kept = (
+            read_table(spark, table)
+            .where(is_one_of(column, affected))
+            .join(rows, [column, *keys], "left_anti")
+        )
+        _rewrite(kept.unionByName(rows, allowMissingColumns=True), table, affected)
     return affected
 
 
-def _swap_rows(rows: DataFrame, table: Table, keys: Sequence[str], affected: Collection) -> None:
-    """Within the affected partitions, let `rows` take the place of those with the same keys."""
+def _rewrite(rows: DataFrame, table: Table, affected: Collection) -> None:
+    """Make `rows` the whole of the affected partitions, also of those that they leave empty."""
     if not affected:
         return
-    spark = rows.sparkSession
-    kept = (
-        read_table(spark, table)
-        .where(is_one_of(table.partition_column, affected))
-        .join(rows.select(*keys), list(keys), "left_anti")
-    )
-    written = overwrite_partitions(kept.unionByName(rows, allowMissingColumns=True), table)
+    written = overwrite_partitions(rows, table)
     emptied = {(value,) for value in affected} - set(written.partitions)
     if emptied:
-        drop_partitions(spark, table, emptied)
+        drop_partitions(rows.sparkSession, table, emptied)
 
 
 def _processed_until(spark: SparkSession, config: JobConfig, table: Table) -> datetime | None:

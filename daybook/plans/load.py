@@ -21,10 +21,11 @@ from pyspark.sql import types as T
 from daybook.concurrency import run_together
 from daybook.config import JobConfig, read_config
 from daybook.functions.metrics import FALLBACK_MEAN
+from daybook.functions.quoting import identifier
 from daybook.operators.conform import DATE_COLUMN, enforce, reporting_rejections, stamp_date
 from daybook.operators.filters import is_one_of, keep_allowed
 from daybook.sources.scratch import Scratch
-from daybook.sources.sinks import Written, overwrite_partitions
+from daybook.sources.sinks import Written, overwrite_partition, overwrite_partitions
 from daybook.sources.tables import Layout, Table, read_location, read_table
 from daybook.tracking.log import Run, RunLog
 
@@ -118,14 +119,13 @@ def write_batch(
     batch: DataFrame, table: Table, execution_date: date, means: Sequence[str] = ()
 ) -> Written:
     """The write of `load_batch` without its run record."""
-    written = overwrite_partitions(
-        _stamped(batch, table, execution_date),
-        table,
-        metrics={f"avg_{column}": F.avg(column) for column in means},
-        # A shuffle by date would gain nothing when every row has the same one.
-        spread=table.partition_by != (DATE_COLUMN,),
-    )
-    logger.info("wrote %d rows to %d partitions of %s", written.n_rows, len(written.partitions), table)
+    metrics = {f"avg_{column}": F.avg(identifier(column)) for column in means}
+    if table.partition_by == (DATE_COLUMN,):
+        written = overwrite_partition(batch, table, (execution_date,), metrics=metrics)
+    else:
+        stamped = _stamped(batch, table, execution_date)
+        written = overwrite_partitions(stamped, table, metrics=metrics)
+    logger.info("%s: wrote %d rows to %d partitions", table, written.n_rows, len(written.partitions))
     return written
 
 

@@ -13,7 +13,8 @@ from pyspark.sql.types import StringType
 
 from daybook.config import JobConfig
 from daybook.operators.records import find_strings
-from daybook.sources.catalog import ensure_database
+from daybook.sources import files
+from daybook.sources.catalog import ensure_database, register
 from daybook.sources.scratch import Scratch
 from daybook.sources.sinks import can_name_partition, replace_table
 from daybook.sources.tables import USABLE_NAME, Table, require_usable_name
@@ -61,7 +62,7 @@ def seed_table(rows: DataFrame, table: Table) -> Table | None:
     """
     texts = [c for c in table.partition_by if isinstance(table.schema[c].dataType, StringType)]
     if not texts:
-        replace_table(rows, table)
+        _refill(rows, table)
         return None
     fits = reduce(and_, map(can_name_partition, texts))
     aside = replace(
@@ -70,6 +71,13 @@ def seed_table(rows: DataFrame, table: Table) -> Table | None:
         path=f"{table.path.rstrip('/')}_set_aside",
         partition_by=(),
     )
-    replace_table(rows.where(~fits), aside)
-    replace_table(rows.where(fits), table)
+    _refill(rows.where(~fits), aside)
+    _refill(rows.where(fits), table)
     return aside
+
+
+def _refill(rows: DataFrame, table: Table) -> None:
+    """Replace a table, adopting it first if an earlier session's catalog has been lost."""
+    if not files.is_vacant(rows.sparkSession, table.path):
+        register(rows.sparkSession, table)
+    replace_table(rows, table)

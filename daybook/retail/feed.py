@@ -17,13 +17,14 @@ from pyspark.sql.types import StructType
 from daybook.concurrency import run_together
 from daybook.config import JobConfig
 from daybook.errors import ConfigError
-from daybook.functions.parsing import AMOUNT, AMOUNT_TYPE, WHOLE_NUMBER, compact_day
+from daybook.functions import parsing
 from daybook.operators.filters import sample_groups
 from daybook.plans.incremental import merge_latest
 from daybook.plans.load import read_source, write_batch
+from daybook.plans.provision import seed_table
 from daybook.sources import files
 from daybook.sources.catalog import register
-from daybook.sources.sinks import Written, drop_partitions, overwrite_partitions, replace_table
+from daybook.sources.sinks import Written, drop_partitions, overwrite_partitions
 from daybook.sources.tables import Layout, Table
 from daybook.tracking.log import record_run
 
@@ -41,8 +42,9 @@ FEED = Layout(
     .add("units", "string")
     .add("date", "string")
     .add("received_at", "timestamp_ntz", nullable=False),
+    partition_by=("date",),
 )
-# The input for tasks that need only the business columns, and the form in which it is seeded.
+# The same input, for tasks that need only the business columns.
 TRANSACTIONS = Layout(
     "input", StructType([FEED.schema[name] for name in TEXT_COLUMNS]), partition_by=("date",)
 )
@@ -52,12 +54,14 @@ TYPED_LINES = Layout(
     .add("line_id", "long", nullable=False)
     .add("sku", "string", nullable=False)
     .add("store", "string", nullable=False)
-    .add("sales", AMOUNT_TYPE, nullable=False)
+    .add("sales", parsing.AMOUNT_TYPE, nullable=False)
     .add("units", "long", nullable=False)
     .add("sale_day", "date", nullable=False)
     .add("received_at", "timestamp_ntz", nullable=False),
     partition_by=("sale_day",),
 )
+# The input without partitions, which can also hold dates that no folder could be named after.
+FLAT_FEED = Layout(FEED.role, FEED.schema)
 LATEST_LINES = Layout("latest_lines", TYPED_LINES.schema, TYPED_LINES.partition_by)
 QUARANTINE = Layout(
     "quarantine",
@@ -79,12 +83,12 @@ def is_valid() -> Column:
 def valid_lines(feed: DataFrame) -> DataFrame:
     """The valid rows, with `sales` and `units` as numbers and `date` as the day `sale_day`."""
     typed = {
-        "sales": f"try_cast(sales AS {AMOUNT_TYPE}) AS sales",
-        "units": "try_cast(units AS bigint) AS units",
-        "date": "try_to_date(date, 'yyyyMMdd') AS sale_day",
+        "sales": F.expr(f"try_cast(sales AS {parsing.AMOUNT_TYPE}) AS sales"),
+        "units": F.expr("try_cast(units AS bigint) AS units"),
+        "date": parsing.checked_compact_day("date").alias("sale_day"),
     }
     valid = feed.where(reduce(and_, _rules().values()))
-    return valid.selectExpr(*(typed.get(name, name) for name in feed.columns))
+    return valid.select(*(typed.get(name, name) for name in feed.columns))
 
 
 def invalid_lines(feed: DataFrame) -> DataFrame:
@@ -130,10 +134,10 @@ def copy_sample(
     spark: SparkSession, source: JobConfig, target: JobConfig, fraction: float, seed: int = 0
 ) -> Table:
     """Replace one environment's input with a share of another's series, each with all its rows."""
-    table = target.table(FEED)
+    table = target.table(FLAT_FEED)
     if files.uri(spark, table.path) == files.uri(spark, source.table(FEED).path):
         raise ConfigError(f"the sample would replace the input it is drawn from, {table.path}")
-    replace_table(sample_groups(read_source(spark, source, FEED), SERIES, fraction, seed), table)
+    seed_table(sample_groups(read_source(spark, source, FEED), SERIES, fraction, seed), table)
     return table
 
 
@@ -142,7 +146,7 @@ def _rules() -> dict[str, Column]:
     return {
         "sku": F.expr("sku != ''"),
         "store": F.expr("store != ''"),
-        "sales": F.regexp_like("sales", F.lit(AMOUNT)),
-        "units": F.regexp_like("units", F.lit(WHOLE_NUMBER)),
-        "date": F.isnotnull(compact_day(F.col("date"))),
+        "sales": F.regexp_like("sales", F.lit(parsing.AMOUNT)),
+        "units": F.regexp_like("units", F.lit(parsing.WHOLE_NUMBER)),
+        "date": F.regexp_like("date", F.lit(parsing.COMPACT_DAY)),
     }

@@ -37,7 +37,7 @@ def feed_gaps(feed: DataFrame) -> DataFrame:
         feed.where("store != ''")
         .select("store", "date")
         .distinct()
-        .select("store", compact_day(F.col("date")).alias("day"))
+        .select("store", compact_day("date").alias("day"))
     )
     # Days that are not real sort first as nulls, and so open no gap.
     return (
@@ -121,7 +121,7 @@ def _repeats(rows: DataFrame) -> DataFrame:
 
 def _delays(rows: DataFrame, late_after_days: int) -> DataFrame:
     """The percentile is exact, read from a histogram of whole days rather than from the rows."""
-    delay = F.datediff(F.to_date("received_at"), compact_day(F.col("date")))
+    delay = F.datediff(F.to_date("received_at"), compact_day("date"))
     store = Window.partitionBy("store")
     return (
         rows.groupBy("store", delay.alias("delay"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.config import JobConfig
+from daybook.errors import ConfigError
 from daybook.functions.dates import WeeklySchedule, moment, week_start
 from daybook.functions.parsing import amount
 from daybook.operators.filters import is_one_of
@@ -131,6 +132,13 @@ def load_firings(
     return load_dates(batches, config, days)
 
 
+def load_firing(spark: SparkSession, config: JobConfig) -> list[date]:
+    """The production schedule's firing of the execution date, as the scheduler launches it."""
+    if not PRODUCTION_SCHEDULE.fires_on(config.execution_date):
+        raise ConfigError(f"{config.execution_date} is not a {PRODUCTION_SCHEDULE.weekday}")
+    return load_firings(spark, config, [config.execution_date])
+
+
 def backfill_sku_sales(
     spark: SparkSession,
     config: JobConfig,

@@ -46,9 +46,9 @@ def register(spark: SparkSession, table: Table) -> Definition:
         return _describe(spark, table)
     found = _schema_of_files(spark, table)
     if found is None:
-        return create(spark, table)
+        return _create(spark, table)
     _require_same_types(table, found)
-    definition = create(spark, table, _undeclared(table, found))
+    definition = _create(spark, table, _undeclared(table, found))
     recover_partitions(spark, table)
     return definition
 
@@ -63,27 +63,19 @@ def as_stored(spark: SparkSession, table: Table) -> Table:
     return replace(table, schema=StructType([*table.schema, *_undeclared(table, stored.schema)]))
 
 
-def create(spark: SparkSession, table: Table, extra: Sequence[StructField] = ()) -> Definition:
-    """Define the table, and its database if need be, without looking at any file."""
-    ensure_database(spark, table.database)
-    schema = StructType([*table.schema, *extra])
-    location = files.uri(spark, table.path)
-    not_null = json.dumps([field.name for field in schema if not field.nullable])
-    partitioning = ", ".join(map(identifier, table.partition_by))
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table.sql_name} ({schema.toNullable().toDDL()}) USING parquet"
-        + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
-        + f" LOCATION {literal(files.qualified(spark, table.path))}"
-        + f" TBLPROPERTIES ({literal(_NOT_NULL_PROPERTY)} = {literal(not_null)})"
-    )
-    return Definition(schema, tuple(table.partition_by), location)
+def is_registered(spark: SparkSession, table: Table) -> bool:
+    """Whether the table's name is bound. It is an error if it is bound to another folder."""
+    if not spark.catalog.tableExists(table.sql_name):
+        return False
+    _require_same_location(spark, table, _describe(spark, table))
+    return True
 
 
-def unregister(spark: SparkSession, table: Table) -> None:
-    """Drop the table's definition, unless its name belongs to a table in another folder."""
+def redefine(spark: SparkSession, table: Table) -> None:
+    """Define the table as declared, forgetting its earlier columns and partitions."""
     if spark.catalog.tableExists(table.sql_name):
-        _require_same_location(spark, table, _describe(spark, table))
         spark.sql(f"DROP TABLE {table.sql_name}")
+    _create(spark, table)
 
 
 def new_columns(spark: SparkSession, table: Table, stored: Definition) -> list[StructField]:
@@ -145,8 +137,26 @@ def partition_clause(table: Table, values: Iterable) -> str:
     return "PARTITION (" + ", ".join(f"{identifier(c)} = {literal(v)}" for c, v in pairs) + ")"
 
 
+def _create(spark: SparkSession, table: Table, extra: Sequence[StructField] = ()) -> Definition:
+    """Define the table, and its database if need be, without looking at any file."""
+    ensure_database(spark, table.database)
+    schema = StructType([*table.schema, *extra])
+    location = files.uri(spark, table.path)
+    not_null = json.dumps([field.name for field in schema if not field.nullable])
+    partitioning = ", ".join(map(identifier, table.partition_by))
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table.sql_name} ({schema.toNullable().toDDL()}) USING parquet"
+        + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
+        + f" LOCATION {literal(files.qualified(spark, table.path))}"
+        + f" TBLPROPERTIES ({literal(_NOT_NULL_PROPERTY)} = {literal(not_null)})"
+    )
+    return Definition(schema, tuple(table.partition_by), location)
+
+
 def _describe(spark: SparkSession, table: Table) -> Definition:
-    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {table.sql_name} AS JSON").first()[0])
+    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {table.sql_name} AS JSON").collect()[0][0])
+    if (details.get("type"), details.get("provider", "").lower()) != ("EXTERNAL", "parquet"):
+        raise TableError(f"the name {table} is taken by something other than an external Parquet table")
     not_null = json.loads(details.get("table_properties", {}).get(_NOT_NULL_PROPERTY, "[]"))
     fields = [
         StructField(field.name, field.dataType, field.name not in not_null)
@@ -155,7 +165,7 @@ def _describe(spark: SparkSession, table: Table) -> Definition:
     return Definition(
         StructType(fields),
         tuple(details.get("partition_columns", ())),
-        files.normalize(details.get("location", "")),
+        files.normalize(details["location"]),
     )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_WRITE_LEFTOVERS = ("_SUCCESS", "_temporary", ".spark-staging-")
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path or URI."""
@@ -18,6 +20,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether the path is free, or a folder with nothing but what an unfinished write leaves."""
+    file_system, hadoop_path = resolve(spark, path)
+    return not file_system.exists(hadoop_path) or all(
+        entry.getPath().getName().startswith(_WRITE_LEFTOVERS)
+        for entry in file_system.listStatus(hadoop_path)
+    )
+
+
 def count(spark: SparkSession, pattern: str) -> int:
     """The number of paths that match a glob pattern."""
     file_system, hadoop_path = resolve(spark, pattern)

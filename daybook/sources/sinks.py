@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from daybook.errors import SchemaError, TableError
-from daybook.functions.quoting import identifier
-from daybook.operators.conform import enforce, has_rules, reject, reporting_rejections
+from daybook.functions.quoting import identifier, literal
+from daybook.operators.conform import enforce, has_rules, rejection, reporting_rejections
 from daybook.sources import catalog, files
 from daybook.sources.scratch import Scratch
 from daybook.sources.tables import Table
@@ -31,6 +31,8 @@ _UNREADABLE_NAME = r"\A(?:__HIVE_DEFAULT_PARTITION__)?\z|\._COPYING_\z|\x00"
 _ESCAPED_IN_NAME = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 _MAX_NAME_BYTES = 255
 
+Metrics = Mapping[str, Column]
+
 
 @dataclass(frozen=True)
 class Written:
@@ -42,11 +44,7 @@ class Written:
 
 
 def overwrite_partitions(
-    rows: DataFrame,
-    table: Table,
-    *,
-    metrics: Mapping[str, Column] | None = None,
-    spread: bool = True,
+    rows: DataFrame, table: Table, *, metrics: Metrics | None = None, spread: bool = True
 ) -> Written:
     """Replace the partitions that occur in `rows` and keep all others.
 
@@ -55,31 +53,50 @@ def overwrite_partitions(
 
     With `spread`, rows are first gathered by partition, and large partitions are split between
     tasks, so that files come out neither tiny nor huge. Turn it off to save that shuffle when
-    the rows belong to one partition or are already arranged.
+    the rows are already arranged, as when they are read from a table with the same partitions.
     """
     if not table.partition_by:
         raise SchemaError(f"{table} has no partitions to overwrite; replace it instead")
-    return _write_registered(rows, table, "overwrite", metrics, spread)
+    checked = _checked(rows, table)
+    arranged = _spread(checked, table.partition_by) if spread else checked
+    return _write_registered(arranged, table, "overwrite", metrics)
+
+
+def overwrite_partition(
+    rows: DataFrame, table: Table, partition: tuple, *, metrics: Metrics | None = None
+) -> Written:
+    """Like `overwrite_partitions`, but put all rows into one partition, whatever their own values.
+
+    Rows go straight from the tasks that compute them into files, with neither shuffle nor sort.
+    """
+    if len(partition) != len(table.partition_by) or not partition:
+        raise SchemaError(f"{partition} does not name one partition of {table}")
+    checked = _checked(rows.withColumns(_constants(table, partition)), table)
+    return _write_registered(checked, table, "overwrite", metrics, partition)
 
 
 def append_rows(rows: DataFrame, table: Table, *, spread: bool = True) -> Written:
     """Add rows to the table. Unlike an overwrite, a repeated append stores them twice."""
-    return _write_registered(rows, table, "append", None, spread)
+    checked = _checked(rows, table)
+    arranged = _spread(checked, table.partition_by) if spread else checked
+    return _write_registered(arranged, table, "append")
 
 
 def replace_table(rows: DataFrame, table: Table) -> Written:
     """Give the table new rows, columns and partitioning under the same name and location.
 
     The rows are validated before anything is discarded, and may be derived from the table itself.
+    Only a registered table's rows are ever discarded: a folder with anything else in it is refused.
     """
     spark = rows.sparkSession
     checked = _checked(rows, table)
     with Scratch(spark) as scratch:
-        if files.exists(spark, table.path):
+        if catalog.is_registered(spark, table):
             checked = _rehearse(checked, table, scratch)
-        catalog.unregister(spark, table)
-        written = _write(checked, table, "overwrite", "static", None, spread=True)
-    catalog.create(spark, table)
+        elif not files.is_vacant(spark, table.path):
+            raise TableError(f"{table.path} is not empty; register {table} before replacing it")
+        written = _write(_spread(checked, table.partition_by), table, "replace")
+    catalog.redefine(spark, table)
     catalog.add_partitions(spark, table, written.partitions)
     return written
 
@@ -115,17 +132,20 @@ def can_name_partition(column: str) -> Column:
 
 
 def _write_registered(
-    rows: DataFrame, table: Table, mode: str, metrics: Mapping[str, Column] | None, spread: bool
+    rows: DataFrame,
+    table: Table,
+    mode: str,
+    metrics: Metrics | None = None,
+    only: tuple | None = None,
 ) -> Written:
     spark = rows.sparkSession
-    checked = _checked(rows, table)
     added = catalog.new_columns(spark, table, catalog.register(spark, table))
     if not files.exists(spark, table.path):
         # With nothing to replace, an append saves moving every partition a second time.
         mode = "append"
     elif files.exists(spark, f"{table.path}/_spark_metadata"):
         raise TableError(f"{table} belongs to a stream; readers would not see a batch write")
-    written = _write(checked, table, mode, "dynamic", metrics, spread)
+    written = _write(rows, table, mode, metrics, only)
     catalog.add_columns(spark, table, added)
     catalog.add_partitions(spark, table, written.partitions)
     return written
@@ -137,7 +157,7 @@ def _checked(rows: DataFrame, table: Table) -> DataFrame:
     for column in table.partition_by:
         if isinstance(table.schema[column].dataType, StringType):
             value = F.when(can_name_partition(column), F.col(identifier(column)))
-            failure = reject(column, "holds a value that cannot name a partition")
+            failure = F.expr(rejection(column, "holds a value that cannot name a partition"))
             checked = checked.withColumn(column, value.otherwise(failure))
     return checked
 
@@ -160,33 +180,46 @@ def _spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns) if columns else rows
 
 
+def _constants(table: Table, partition: tuple) -> dict[str, Column]:
+    return {
+        name: F.expr(f"CAST({literal(value)} AS {table.schema[name].dataType.simpleString()})")
+        for name, value in zip(table.partition_by, partition)
+    }
+
+
 def _write(
     rows: DataFrame,
     table: Table,
     mode: str,
-    overwrite_mode: str,
-    metrics: Mapping[str, Column] | None,
-    spread: bool,
+    metrics: Metrics | None = None,
+    only: tuple | None = None,
 ) -> Written:
-    columns = [identifier(column) for column in table.partition_by]
-    if spread:
-        rows = _spread(rows, table.partition_by)
+    """Write by path, because `insertInto` ignores the overwrite mode as a writer option.
+
+    `mode` is `append`, `overwrite` for the partitions at hand, or `replace` for everything.
+    `only` is the partition that all rows are known to be in.
+    """
     figures = [aggregate.alias(name) for name, aggregate in (metrics or {}).items()]
-    figures.append(F.count("*").alias("_n_rows"))
-    if columns:
-        figures.append(F.collect_set(F.struct(*columns)).alias("_partitions"))
+    figures.append(F.expr("count(*) AS _n_rows"))
+    if table.partition_by and not only:
+        values = F.struct(*map(identifier, table.partition_by))
+        figures.append(F.collect_set(values).alias("_partitions"))
     # Observed after the last shuffle, where Spark counts a retried task only once.
     observation = Observation()
-    # `insertInto` ignores the overwrite mode as a writer option, so rows are written by path.
-    writer = (
-        rows.observe(observation, *figures)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", overwrite_mode)
-        .option("mapreduce.fileoutputcommitter.algorithm.version", 1)
-        .partitionBy(*table.partition_by)
-    )
+    rows = rows.observe(observation, *figures)
+    if only:
+        # Spark sorts by the partition columns unless it sees, right here, that they are constant.
+        rows = rows.withColumns(_constants(table, only))
+    options = {
+        "partitionOverwriteMode": "static" if mode == "replace" else "dynamic",
+        # The other algorithm shows each task's files before the whole job has succeeded.
+        "mapreduce.fileoutputcommitter.algorithm.version": 1,
+    }
+    writer = rows.write.mode("append" if mode == "append" else "overwrite").options(**options)
     with reporting_rejections():
-        writer.parquet(table.path)
+        writer.partitionBy(*table.partition_by).parquet(table.path)
+
     observed = dict(observation.get)
-    partitions = [tuple(values) for values in observed.pop("_partitions", [])]
-    return Written(observed.pop("_n_rows"), partitions, observed)
+    n_rows = observed.pop("_n_rows")
+    partitions = observed.pop("_partitions", [only] if only and n_rows else [])
+    return Written(n_rows, [tuple(values) for values in partitions], observed)

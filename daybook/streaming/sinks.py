@@ -44,6 +44,6 @@ def upserting(aggregates: DataFrame, table: Table, keys: Sequence[str]) -> DataS
     catalog.as_stored(spark, table)
     return (
         aggregates.writeStream.outputMode("update")
-        .foreachBatch(lambda updated, _: upsert_rows(updated, table, keys, spark))
+        .foreachBatch(lambda updated, _: upsert_rows(spark, updated, table, keys))
         .option("checkpointLocation", checkpoint_of(table))
     )
