@@ -17,7 +17,8 @@ from daybook.plans.load import MEASURES
 from daybook.plans.provision import seed_table
 from daybook.retail.feed import TEXT_COLUMNS, TRANSACTIONS, TYPED_LINES, valid_lines
 from daybook.sources.catalog import register
-from daybook.sources.sinks import can_name_partition, overwrite_partitions, replace_table, write_folder
+from daybook.sources.partitioning import can_name_partition
+from daybook.sources.sinks import overwrite_partitions, replace_table, write_folder
 from daybook.sources.tables import Layout, read_location, read_table
 
 _MONTHLY_LINES = Layout(

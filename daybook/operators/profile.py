@@ -117,11 +117,13 @@ def frequent_values(rows: DataFrame, column: str, share: float, slack: float) ->
             F.count("*").alias("n"),
         )
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {capacity}) AS sketch", "sum(n) AS n_total"
-    )
+    # Grouping by a constant gives no row for an empty table, where there is no sketch to read.
     return (
-        merged.where("n_total > 0")
+        sketches.groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
+            F.sum("n").alias("n_total"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "n_total")
         .where(F.col("count") >= F.col("n_total") * (share - error))
         .selectExpr(f"item AS {column}", "count AS n_estimate", "n_total")

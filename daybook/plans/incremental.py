@@ -14,6 +14,7 @@ from daybook.functions.dates import moment
 from daybook.operators.conform import enforce
 from daybook.operators.filters import is_one_of
 from daybook.sources import catalog
+from daybook.sources.partitioning import decode_seen, partitions_seen
 from daybook.sources.scratch import Scratch
 from daybook.sources.sinks import drop_partitions, overwrite_partitions
 from daybook.sources.tables import Layout, Table, read_table
@@ -98,8 +99,8 @@ def upsert_rows(spark: SparkSession, rows: DataFrame, table: Table, keys: Sequen
     if any(table.schema[name].nullable for name in (column, *keys)):
         raise SchemaError(f"{column} and {list(keys)} must be declared as not null to be a key")
     with Scratch(spark) as scratch:
-        rows = scratch.store(rows.observe(seen, F.collect_set(F.struct(column)).alias("values")))
-        affected = {values[0] for values in seen.get["values"]}
+        rows = scratch.store(rows.observe(seen, partitions_seen(table).alias("partitions")))
+        affected = {value for (value,) in decode_seen(table, seen.get["partitions"])}
         table = catalog.as_stored(spark, table)
         kept = (
             read_table(spark, table)

@@ -104,6 +104,8 @@ def file_statistics(spark: SparkSession, table: Table) -> DataFrame:
     """Each partition's `n_files` and `n_bytes`, from the listing alone."""
     column = table.partition_column
     kind = table.schema[column].dataType.simpleString()
+    if files.is_vacant(spark, table.path):
+        return small_frame(spark, [], f"`{column}` {kind}, n_files bigint, n_bytes bigint")
     listing = spark.read.format("binaryFile").schema(f"{_FILE_LISTING}, `{column}` {kind}")
     return (
         listing.load(table.path)
@@ -154,7 +156,7 @@ def archive(spark: SparkSession, live: Table, archived: Table, before: date) ->
 
     Nothing leaves the live table until the archive is seen to hold it.
     """
-    if files.uri(spark, live.path) == files.uri(spark, archived.path):
+    if files.qualified(spark, live.path) == files.qualified(spark, archived.path):
         raise TableError(f"{live} cannot be its own archive")
     live = catalog.as_stored(spark, live)
     archived = replace(archived, schema=live.schema)

@@ -15,8 +15,9 @@ from daybook.config import JobConfig
 from daybook.operators.records import find_strings
 from daybook.sources import files
 from daybook.sources.catalog import ensure_database, register
+from daybook.sources.partitioning import can_name_partition
 from daybook.sources.scratch import Scratch
-from daybook.sources.sinks import can_name_partition, replace_table
+from daybook.sources.sinks import replace_table
 from daybook.sources.tables import USABLE_NAME, Table, require_usable_name
 
 

@@ -135,7 +135,7 @@ def copy_sample(
 ) -> Table:
     """Replace one environment's input with a share of another's series, each with all its rows."""
     table = target.table(FLAT_FEED)
-    if files.uri(spark, table.path) == files.uri(spark, source.table(FEED).path):
+    if files.qualified(spark, table.path) == files.qualified(spark, source.table(FEED).path):
         raise ConfigError(f"the sample would replace the input it is drawn from, {table.path}")
     seed_table(sample_groups(read_source(spark, source, FEED), SERIES, fraction, seed), table)
     return table

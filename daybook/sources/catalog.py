@@ -117,7 +117,7 @@ def add_partitions(spark: SparkSession, table: Table, partitions: Sequence[tuple
 
 def recover_partitions(spark: SparkSession, table: Table) -> None:
     """Make everything in the table's folder visible by name."""
-    if table.partition_by:
+    if table.partition_by and files.exists(spark, table.path):
         spark.catalog.recoverPartitions(table.sql_name)
     spark.catalog.refreshTable(table.sql_name)
 
@@ -141,13 +141,13 @@ def _create(spark: SparkSession, table: Table, extra: Sequence[StructField] = ()
     """Define the table, and its database if need be, without looking at any file."""
     ensure_database(spark, table.database)
     schema = StructType([*table.schema, *extra])
-    location = files.uri(spark, table.path)
+    location = files.qualified(spark, table.path)
     not_null = json.dumps([field.name for field in schema if not field.nullable])
     partitioning = ", ".join(map(identifier, table.partition_by))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table.sql_name} ({schema.toNullable().toDDL()}) USING parquet"
         + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
-        + f" LOCATION {literal(files.qualified(spark, table.path))}"
+        + f" LOCATION {literal(location)}"
         + f" TBLPROPERTIES ({literal(_NOT_NULL_PROPERTY)} = {literal(not_null)})"
     )
     return Definition(schema, tuple(table.partition_by), location)
@@ -165,7 +165,7 @@ def _describe(spark: SparkSession, table: Table) -> Definition:
     return Definition(
         StructType(fields),
         tuple(details.get("partition_columns", ())),
-        files.normalize(details["location"]),
+        files.qualified(spark, details["location"]),
     )
 
 
@@ -188,7 +188,7 @@ def _undeclared(table: Table, stored: StructType) -> list[StructField]:
 
 
 def _require_same_location(spark: SparkSession, table: Table, stored: Definition) -> None:
-    if stored.location != files.uri(spark, table.path):
+    if stored.location != files.qualified(spark, table.path):
         raise TableError(f"{table} is registered at {stored.location}, not at {table.path}")
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _WRITE_LEFTOVERS = ("_SUCCESS", "_temporary", ".spark-staging-")
 
@@ -36,17 +38,13 @@ def count(spark: SparkSession, pattern: str) -> int:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, and absolute. The catalog reads relative paths differently."""
+    """The one spelling of a path that is absolute and has its scheme, so that paths compare."""
     file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, spelled the way the catalog spells locations."""
-    file_system, hadoop_path = resolve(spark, path)
-    return normalize(file_system.makeQualified(hadoop_path).toUri().toString())
-
-
-def normalize(location: str) -> str:
-    """One spelling for `file:/a`, `file:///a` and `file:/a/`."""
-    return location.replace(":///", ":/", 1).rstrip("/")
+def reads_from(rows: DataFrame, path: str) -> bool:
+    """Whether computing the rows would read a file at or under the path."""
+    folder = f"{qualified(rows.sparkSession, path)}/"
+    inputs = (unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles())
+    return any(f"{file}/".startswith(folder) for file in inputs)

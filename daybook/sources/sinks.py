@@ -18,19 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from daybook.errors import SchemaError, TableError
-from daybook.functions.quoting import identifier, literal
+from daybook.functions.quoting import identifier
 from daybook.operators.conform import enforce, has_rules, rejection, reporting_rejections
-from daybook.sources import catalog, files
+from daybook.sources import catalog, files, partitioning
 from daybook.sources.scratch import Scratch
 from daybook.sources.tables import Table
 
-# Texts that would not survive as a folder name: Spark reads the first two back as null and
-# skips folders that end like the third.
-_UNREADABLE_NAME = r"\A(?:__HIVE_DEFAULT_PARTITION__)?\z|\._COPYING_\z|\x00"
-# The characters that Spark writes as %XX in a folder name.
-_ESCAPED_IN_NAME = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
-_MAX_NAME_BYTES = 255
-
 Metrics = Mapping[str, Column]
 
 
@@ -58,7 +51,7 @@ def overwrite_partitions(
     if not table.partition_by:
         raise SchemaError(f"{table} has no partitions to overwrite; replace it instead")
     checked = _checked(rows, table)
-    arranged = _spread(checked, table.partition_by) if spread else checked
+    arranged = partitioning.spread(checked, table.partition_by) if spread else checked
     return _write_registered(arranged, table, "overwrite", metrics)
 
 
@@ -71,14 +64,14 @@ def overwrite_partition(
     """
     if len(partition) != len(table.partition_by) or not partition:
         raise SchemaError(f"{partition} does not name one partition of {table}")
-    checked = _checked(rows.withColumns(_constants(table, partition)), table)
+    checked = _checked(partitioning.assign(rows, table, partition), table)
     return _write_registered(checked, table, "overwrite", metrics, partition)
 
 
 def append_rows(rows: DataFrame, table: Table, *, spread: bool = True) -> Written:
     """Add rows to the table. Unlike an overwrite, a repeated append stores them twice."""
     checked = _checked(rows, table)
-    arranged = _spread(checked, table.partition_by) if spread else checked
+    arranged = partitioning.spread(checked, table.partition_by) if spread else checked
     return _write_registered(arranged, table, "append")
 
 
@@ -95,7 +88,7 @@ def replace_table(rows: DataFrame, table: Table) -> Written:
             checked = _rehearse(checked, table, scratch)
         elif not files.is_vacant(spark, table.path):
             raise TableError(f"{table.path} is not empty; register {table} before replacing it")
-        written = _write(_spread(checked, table.partition_by), table, "replace")
+        written = _write(partitioning.spread(checked, table.partition_by), table, "replace")
     catalog.redefine(spark, table)
     catalog.add_partitions(spark, table, written.partitions)
     return written
@@ -103,7 +96,7 @@ def replace_table(rows: DataFrame, table: Table) -> Written:
 
 def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Export rows to a new, partitioned folder that no catalog knows about."""
-    _spread(rows, partition_by).write.partitionBy(*partition_by).parquet(path)
+    partitioning.spread(rows, partition_by).write.partitionBy(*partition_by).parquet(path)
 
 
 def drop_partitions(spark: SparkSession, table: Table, partitions: Iterable[tuple]) -> None:
@@ -117,20 +110,12 @@ def drop_partitions(spark: SparkSession, table: Table, partitions: Iterable[tupl
     nothing = ", ".join(["NULL"] * (len(stored.schema) - len(stored.partition_by)))
     for values in partitions:
         partition = catalog.partition_clause(table, values)
+        if not spark.sql(f"SHOW PARTITIONS {table.sql_name} {partition}").collect():
+            continue
         spark.sql(f"INSERT OVERWRITE {table.sql_name} {partition} SELECT {nothing} WHERE false")
         spark.sql(f"ALTER TABLE {table.sql_name} DROP IF EXISTS {partition}")
 
 
-def can_name_partition(column: str) -> Column:
-    """Whether a text column's value would come back unchanged from a folder name. Null does."""
-    value = F.col(identifier(column))
-    room = _MAX_NAME_BYTES - len(f"{column}=".encode())
-    n_bytes = F.octet_length(value)
-    n_escaped = F.regexp_count(value, F.lit(_ESCAPED_IN_NAME))
-    fits = (n_bytes <= room // 3) | (n_bytes + n_escaped * 2 <= room)
-    return F.coalesce(fits & ~value.rlike(_UNREADABLE_NAME), F.lit(True))
-
-
 def _write_registered(
     rows: DataFrame,
     table: Table,
@@ -156,7 +141,7 @@ def _checked(rows: DataFrame, table: Table) -> DataFrame:
     checked = enforce(rows, table.schema)
     for column in table.partition_by:
         if isinstance(table.schema[column].dataType, StringType):
-            value = F.when(can_name_partition(column), F.col(identifier(column)))
+            value = F.when(partitioning.can_name_partition(column), F.col(identifier(column)))
             failure = F.expr(rejection(column, "holds a value that cannot name a partition"))
             checked = checked.withColumn(column, value.otherwise(failure))
     return checked
@@ -164,29 +149,15 @@ def _checked(rows: DataFrame, table: Table) -> DataFrame:
 
 def _rehearse(checked: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
     """Validate the rows, and return them in a form that survives clearing the table's folder."""
-    folder = files.uri(checked.sparkSession, table.path) + "/"
     ruled = [f.name for f in table.schema if f.name in table.partition_by or has_rules(f)]
     with reporting_rejections():
-        if any(f"{files.normalize(file)}/".startswith(folder) for file in checked.inputFiles()):
+        if files.reads_from(checked, table.path):
             return scratch.store(checked)
         if ruled:
             checked.select(*map(identifier, ruled)).write.format("noop").mode("append").save()
     return checked
 
 
-def _spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Unlike `repartition`, a rebalance lets adaptive execution split a partition that is large."""
-    columns = [F.col(identifier(column)) for column in partition_by]
-    return rows.hint("rebalance", *columns) if columns else rows
-
-
-def _constants(table: Table, partition: tuple) -> dict[str, Column]:
-    return {
-        name: F.expr(f"CAST({literal(value)} AS {table.schema[name].dataType.simpleString()})")
-        for name, value in zip(table.partition_by, partition)
-    }
-
-
 def _write(
     rows: DataFrame,
     table: Table,
@@ -202,14 +173,13 @@ def _write(
     figures = [aggregate.alias(name) for name, aggregate in (metrics or {}).items()]
     figures.append(F.expr("count(*) AS _n_rows"))
     if table.partition_by and not only:
-        values = F.struct(*map(identifier, table.partition_by))
-        figures.append(F.collect_set(values).alias("_partitions"))
+        figures.append(partitioning.partitions_seen(table).alias("_partitions"))
     # Observed after the last shuffle, where Spark counts a retried task only once.
     observation = Observation()
     rows = rows.observe(observation, *figures)
     if only:
         # Spark sorts by the partition columns unless it sees, right here, that they are constant.
-        rows = rows.withColumns(_constants(table, only))
+        rows = partitioning.assign(rows, table, only)
     options = {
         "partitionOverwriteMode": "static" if mode == "replace" else "dynamic",
         # The other algorithm shows each task's files before the whole job has succeeded.
@@ -221,5 +191,5 @@ def _write(
 
     observed = dict(observation.get)
     n_rows = observed.pop("_n_rows")
-    partitions = observed.pop("_partitions", [only] if only and n_rows else [])
-    return Written(n_rows, [tuple(values) for values in partitions], observed)
+    seen = partitioning.decode_seen(table, observed.pop("_partitions", []))
+    return Written(n_rows, [only] if only and n_rows else seen, observed)
