@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,7 +57,9 @@ class WeeklySchedule:
         """The local day of the first firing at or after a UTC timestamp without a zone."""
         # West of Greenwich, the firing of the previous calendar day may still be ahead.
         candidate = self.day_on_or_after(F.date_sub(utc.cast("date"), 1))
-        clock = timedelta(hours=self.at.hour, minutes=self.at.minute, seconds=self.at.second)
-        local = candidate.cast("timestamp_ntz") + F.lit(clock)
-        fires_at = F.convert_timezone(F.lit(self.zone), F.lit("UTC"), local)
-        return F.when(utc <= fires_at, candidate).otherwise(F.date_add(candidate, 7))
+        clock = self.at.hour * 3600 + self.at.minute * 60 + self.at.second
+        local = F.timestamp_seconds(F.unix_date(candidate).cast("bigint") * 86_400 + clock)
+        # `convert_timezone` would be shorter, but looks the zone up again for every row.
+        fires_at = F.unix_micros(F.to_utc_timestamp(local, self.zone))
+        in_time = F.timestamp_diff("MICROSECOND", moment(datetime(1970, 1, 1)), utc) <= fires_at
+        return F.when(in_time, candidate).otherwise(F.date_add(candidate, 7))

@@ -7,13 +7,14 @@ point's residual crosses the clipping limit.
 
 Each pass therefore measures both at a guess for *every* step. The descent is replayed on those
 measurements, which takes a few multiplications per step, and its path becomes the next guess.
-This is Newton's method applied to the whole path. It ends when the path reproduces itself, and
-that path is the one that plain descent takes. Each pass settles at least one more step, and in
-practice four or five settle them all.
+This is Newton's method applied to the whole path, starting from the path without clipping. It
+ends when the path reproduces itself, and that path is the one that plain descent takes. Each
+pass settles at least one more step, and in practice four or five settle them all.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -35,6 +36,9 @@ class Line(NamedTuple):
     slope: float
 
 
+_START = Line(0.0, 0.0)
+
+
 @dataclass(frozen=True)
 class Descent:
     """Descent stops after `max_iter` steps, or once both parts of a step are below `tol`."""
@@ -82,7 +86,8 @@ def descend(points: DataFrame, descents: Sequence[Descent]) -> list[Fit]:
     each step clips the residuals r to [-1, 1] and adds the learning rate times the mean of r to
     the intercept, and times the mean of r*x to the slope.
     """
-    paths = {descent: [Line(0.0, 0.0)] for descent in descents}
+    unclipped = _measure(points, [_START], clip=math.inf)[_START]
+    paths = {descent: _replay(descent, [unclipped])[0] for descent in descents}
     fits = {}
     while paths:
         measured = _measure(points, sorted({line for path in paths.values() for line in path}))
@@ -93,13 +98,18 @@ def descend(points: DataFrame, descents: Sequence[Descent]) -> list[Fit]:
     return [fits[descent] for descent in descents]
 
 
-def _measure(points: DataFrame, lines: Sequence[Line]) -> dict[Line, _Measurement]:
+def _measure(points: DataFrame, lines: Sequence[Line], clip: float = 1.0) -> dict:
     intercepts, slopes = (", ".join(f"{value!r}D" for value in part) for part in zip(*lines))
+    limit = f"double('{clip}')"
     terms = ("r", "r * x", "inside", "inside * x", "inside * x * x")
     means = (
         points.selectExpr("*", f"posexplode(array({intercepts})) AS (line, intercept)")
         .selectExpr("*", f"y - intercept - array({slopes})[line] * x AS residual")
-        .selectExpr("*", "greatest(-1D, least(1D, residual)) AS r", "int(abs(residual) < 1) AS inside")
+        .selectExpr(
+            "*",
+            f"greatest(-{limit}, least({limit}, residual)) AS r",
+            f"int(abs(residual) < {limit}) AS inside",
+        )
         .groupBy("line")
         .agg(*(F.expr(f"sum(weight * {term}) / sum(weight)") for term in terms))
     )
@@ -108,7 +118,7 @@ def _measure(points: DataFrame, lines: Sequence[Line]) -> dict[Line, _Measuremen
 
 def _replay(descent: Descent, measurements: Sequence[_Measurement]) -> tuple[list[Line], Fit]:
     """The line before each step, and the fit. Steps beyond the guess use its last measurement."""
-    path, line, converged = [], Line(0.0, 0.0), False
+    path, line, converged = [], _START, False
     while len(path) < descent.max_iter and not converged:
         nearest = measurements[min(len(path), len(measurements) - 1)]
         up, steeper = (descent.learning_rate * mean for mean in nearest.direction(line))

@@ -80,7 +80,7 @@ def tolerant_differences(
     keys, measures = _keys_and_measures(expected)
     return stretches.select(
         *(F.col("key")[name].alias(name) for name in keys),
-        F.explode(F.sequence(F.col("position") + 1, "next_position")).alias("pair_no"),
+        F.explode(F.sequence(F.col("start") + 1, "stop")).alias("pair_no"),
         "kind",
         *(F.col(side)[name].alias(f"{side}_{name}") for name in measures for side in _SIDES),
     )
@@ -91,7 +91,7 @@ def count_differences(
 ) -> int:
     """The number of rows that `tolerant_differences` would list, without producing them."""
     stretches = _differing_stretches(expected, actual, tolerance, None)
-    return stretches.selectExpr("sum(next_position - position)").first()[0] or 0
+    return stretches.selectExpr("sum(stop - start)").first()[0] or 0
 
 
 def equality_verdicts(
@@ -179,10 +179,10 @@ def _counted(stacked: DataFrame, by: Sequence[str]) -> DataFrame:
 def _differing_stretches(
     expected: DataFrame, actual: DataFrame, tolerance: Tolerance, split: bool | None
 ) -> DataFrame:
-    """The ranges of positions, `position` up to `next_position`, at which a key's sides differ.
+    """The stretches of positions, from `start` up to `stop`, at which a key's sides differ.
 
     On each side, the copies of a value take up one range of positions. The ranges are cut into
-    blocks, and a sweep over the range ends in a block finds which two values face each other.
+    blocks, and a sweep over the ranges in a block finds which two values face each other.
     Copies are never spelled out, and no task holds more than a block of any key.
     """
     require_same_columns(expected, actual)
@@ -207,41 +207,44 @@ def _differing_stretches(
         .when(F.isnull("expected"), "extra")
         .when(~reduce(and_, alike, F.lit(True)), "changed")
     )
-    return _facing_values(_range_ends(shifted)).withColumn("kind", kind).dropna(subset="kind")
+    return _facing_values(_ranges(shifted)).withColumn("kind", kind).dropna(subset="kind")
 
 
-def _range_ends(values: DataFrame) -> DataFrame:
-    """Two rows, at its first position and just after its last, per value, side and block."""
-    ranges = ", ".join(
+def _ranges(values: DataFrame) -> DataFrame:
+    """Per value, side and block, the positions from `start` up to `stop` that its copies take."""
+    sides = ", ".join(
         f"('{side}' AS side, n_{side}_before AS start, n_{side}_before + n_{side} AS stop)"
         for side in _SIDES
     )
+    blocks = f"sequence(start DIV {_BLOCK}, (stop - 1) DIV {_BLOCK})"
     return (
-        values.selectExpr("key", "value", f"inline(array({ranges}))")
+        values.selectExpr("key", "value", f"inline(array({sides}))")
         .where("start < stop")
-        .withColumn("block", F.expr(f"explode(sequence(start DIV {_BLOCK}, (stop - 1) DIV {_BLOCK}))"))
-        .withColumns(
-            {
-                "start": F.expr(f"greatest(start, block * {_BLOCK})"),
-                "stop": F.expr(f"least(stop, (block + 1) * {_BLOCK})"),
-            }
+        .selectExpr("*", f"explode({blocks}) AS block")
+        .selectExpr(
+            "* EXCEPT (start, stop)",
+            f"greatest(start, block * {_BLOCK}) AS start",
+            f"least(stop, (block + 1) * {_BLOCK}) AS stop",
         )
-        .withColumn("position", F.explode(F.array("start", "stop")))
     )
 
 
-def _facing_values(ends: DataFrame) -> DataFrame:
-    """Between neighbouring range ends, the value that each side has there, if it has one."""
-    sweep = Window.partitionBy("key", "block").orderBy("position", "stop")
+def _facing_values(ranges: DataFrame) -> DataFrame:
+    """Cut the positions into stretches in which neither side's value changes or ends."""
+    sweep = Window.partitionBy("key", "block").orderBy("start", "side")
     so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = [
-        F.expr(f"last(if(side = '{side}', struct(value, stop), NULL), true)").over(so_far).alias(side)
+    latest = {
+        side: F.expr(f"last(if(side = '{side}', (value, stop), NULL), true)").over(so_far)
         for side in _SIDES
-    ]
-    current = [f"if({side}.stop > position, {side}.value, NULL) AS {side}" for side in _SIDES]
+    }
+    # Until the next range starts, first both sides' latest ranges last, then only the longer.
+    stops = "zeroifnull(expected.stop), zeroifnull(actual.stop)"
+    both = f"(start, least(next_start, {stops}) AS stop)"
+    one = f"(greatest(start, least({stops})) AS start, least(next_start, greatest({stops})) AS stop)"
+    current = [f"if({side}.stop > start, {side}.value, NULL) AS {side}" for side in _SIDES]
     return (
-        ends.select("key", "position", F.lead("position").over(sweep).alias("next_position"), *latest)
-        .where("position < next_position")
-        .selectExpr("key", "position", "next_position", *current)
-        .where("expected IS NOT NULL OR actual IS NOT NULL")
+        ranges.withColumns({**latest, "next_start": F.lead("start").over(sweep)})
+        .selectExpr("key", *_SIDES, f"inline(array({both}, {one}))")
+        .where("start < stop")
+        .selectExpr("key", "start", "stop", *current)
     )

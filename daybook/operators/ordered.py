@@ -28,12 +28,12 @@ _SLICE = "_slice"
 def has_hot_group(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> bool:
     """Whether a window over `keys` would give some task more than twice its share of the rows.
 
-    This reads only the key columns and shuffles one count per task.
+    This reads only the key columns and brings back one count per task.
     """
     n_tasks = _shuffle_partitions(rows)
-    loads = rows.groupBy(F.pmod(F.hash(*keys), F.lit(n_tasks))).count()
-    largest, total = loads.agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > max(min_rows, 2 * total / n_tasks)
+    task = F.pmod(F.hash(*keys), F.lit(n_tasks))
+    loads = [n_rows for _, n_rows in rows.groupBy(task).count().collect()]
+    return max(loads, default=0) > max(min_rows, 2 * sum(loads) / n_tasks)
 
 
 def with_preceding(

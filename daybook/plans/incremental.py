@@ -74,7 +74,7 @@ def merge_latest(increment: DataFrame, table: Table, key: str, precedence: Seque
     arriving = enforce(increment, table.schema)
     table = catalog.as_stored(spark, table)
     stored = read_table(spark, table)
-    holding = stored.join(increment.select(key), key, "left_semi").select(column)
+    holding = stored.join(increment.select(key).distinct(), key, "left_semi").select(column)
     affected = {row[0] for row in holding.union(increment.select(column)).distinct().collect()}
 
     others = [name for name in table.schema.names if name != key and name not in precedence]

@@ -18,12 +18,13 @@ from daybook.concurrency import run_together
 from daybook.config import JobConfig
 from daybook.errors import ConfigError
 from daybook.functions import parsing
-from daybook.operators.filters import sample_groups
+from daybook.operators.filters import is_one_of, sample_groups
 from daybook.plans.incremental import merge_latest
 from daybook.plans.load import read_source, write_batch
 from daybook.plans.provision import seed_table
 from daybook.sources import files
 from daybook.sources.catalog import register
+from daybook.sources.scratch import Scratch
 from daybook.sources.sinks import Written, drop_partitions, overwrite_partitions
 from daybook.sources.tables import Layout, Table
 from daybook.tracking.log import record_run
@@ -119,14 +120,18 @@ def load_typed_lines(spark: SparkSession, config: JobConfig) -> Table:
 
 
 def merge_line_versions(spark: SparkSession, config: JobConfig) -> Table:
-    """Merge the input's valid rows into the table of latest versions, a month of arrivals at a time."""
-    feed, table = read_source(spark, config, FEED), config.table(LATEST_LINES)
+    """Merge the input's valid rows into the table of latest versions, by month of arrival.
+
+    The input is typed and sorted into its months once, so each merge reads only its own month.
+    """
+    lines, table = valid_lines(read_source(spark, config, FEED)), config.table(LATEST_LINES)
     register(spark, table)
-    months = feed.select(F.trunc(F.to_date("received_at"), "month")).distinct().collect()
-    for (month,) in sorted(months):
-        start = f"TIMESTAMP_NTZ '{month}'"
-        arrivals = feed.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
-        merge_latest(valid_lines(arrivals), table, "line_id", _VERSION_PRECEDENCE)
+    with Scratch(spark) as scratch:
+        month = F.expr("trunc(date(received_at), 'month')")
+        increments = scratch.store(lines.withColumn("month", month), partition_by=["month"])
+        for row in sorted(increments.select("month").distinct().collect()):
+            increment = increments.where(is_one_of("month", [row.month]))
+            merge_latest(increment, table, "line_id", _VERSION_PRECEDENCE)
     return table
 
 

@@ -18,6 +18,7 @@ _DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "64",
     # Counting the state's rows costs one more lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -25,6 +26,7 @@ _DEFAULTS = {
 # Spark's own values assume remote storage and costly tasks. On one machine they leave most
 # cores idle for inputs of a few megabytes and start a job just to list local folders.
 _SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

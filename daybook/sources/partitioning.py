@@ -11,12 +11,11 @@ from pyspark.sql.types import DateType
 from daybook.functions.quoting import identifier, literal
 from daybook.sources.tables import Table
 
-# Texts that would not survive as a folder name: Spark reads the first two back as null, and
-# skips folders that end like the third.
-_UNREADABLE_NAME = r"\A(?:__HIVE_DEFAULT_PARTITION__)?\z|\._COPYING_\z|\x00"
 # The characters that Spark writes as %XX in a folder name.
 _ESCAPED_IN_NAME = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 _MAX_NAME_BYTES = 255
+# Enough for most partitions to have a bucket to themselves. Small buckets are merged again.
+_MIN_BUCKETS = 256
 
 
 def can_name_partition(column: str) -> Column:
@@ -26,13 +25,22 @@ def can_name_partition(column: str) -> Column:
     n_bytes = f"octet_length({value})"
     n_escaped = f"regexp_count({value}, {literal(_ESCAPED_IN_NAME)})"
     fits = f"({n_bytes} <= {room // 3} OR {n_bytes} + 2 * {n_escaped} <= {room})"
-    return F.expr(f"{value} IS NULL OR {fits} AND {value} NOT RLIKE {literal(_UNREADABLE_NAME)}")
+    read_as_null = f"{value} IN ('', '__HIVE_DEFAULT_PARTITION__')"
+    not_listed = f"endswith({value}, '._COPYING_') OR contains({value}, chr(0))"
+    return F.expr(f"{value} IS NULL OR {fits} AND NOT ({read_as_null} OR {not_listed})")
 
 
 def spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather rows by partition. Unlike `repartition`, this splits a large one between tasks."""
-    columns = [F.col(identifier(column)) for column in partition_by]
-    return rows.hint("rebalance", *columns) if columns else rows
+    """Gather rows by partition. Unlike `repartition`, this splits a large one between tasks.
+
+    Only adaptive execution can do the splitting. Without it the rows stay where they are,
+    because many small files are a lesser evil than one task that writes a third of the table.
+    """
+    conf = rows.sparkSession.conf
+    if not partition_by or conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return rows
+    n_buckets = max(_MIN_BUCKETS, int(conf.get("spark.sql.shuffle.partitions")))
+    return rows.hint("rebalance", n_buckets, *(F.col(identifier(name)) for name in partition_by))
 
 
 def assign(rows: DataFrame, table: Table, partition: tuple) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +46,7 @@ class Scratch:
         """The folder's path. The folder appears with the first write."""
         return self._root
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute the rows once and return them read back, free of their lineage.
 
         A cache would be recomputed after the loss of an executor, with other values if the
@@ -53,7 +54,7 @@ class Scratch:
         their real size when it chooses whether to broadcast them.
         """
         path = f"{self._root}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
