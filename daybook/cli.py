@@ -8,43 +8,24 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.config import ENVIRONMENTS, RETAIL_CONFIG, JobConfig, read_config
-from daybook.errors import ConfigError, DaybookError
-from daybook.models import curve, effects, elasticity, features, forecast, units
+from daybook.errors import ConfigError, DaybookError, TableError
+from daybook.operators.compare import Tolerance, equality_verdicts
+from daybook.plans.load import MEASURES
+from daybook.plans.maintenance import publish
 from daybook.plans.provision import ensure_databases, seed_table
-from daybook.plans.workflow import run_workflow
-from daybook.retail import feed, quality, sales
+from daybook.retail import feed, sales
 from daybook.session import apply_defaults
 from daybook.sources.tables import read_location
+from daybook.tasks import TASKS
 from daybook.tracking.log import recorded_runs
 
 logger = logging.getLogger(__name__)
 
-# The tasks that `launch` knows by name. Any function of (spark, config) can be one.
-TASKS: dict[str, Callable[[SparkSession, JobConfig], Any]] = {
-    "sample": sales.SAMPLE_TASK,
-    "weekly-firing": sales.load_firing,
-    "weekly-sales": sales.WEEKLY_SALES_TASK,
-    "restate-totals": sales.restate_daily_totals,
-    "monthly-report": partial(run_workflow, tasks=sales.REPORT_WORKFLOW),
-    "type-feed": feed.load_typed_lines,
-    "merge-versions": feed.merge_line_versions,
-    "sketch-series": quality.SERIES_SKETCH_TASK,
-    "features": features.FEATURES_TASK,
-    "demand-curve": curve.fit_demand_curve,
-    "sweep": curve.sweep_learning_rates,
-    "effects": effects.load_effects,
-    "elasticity": elasticity.ELASTICITY_TASK,
-    "forecast": forecast.load_forecast,
-    "train": units.train,
-    "score": units.score,
-}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 0, or 1 if the library refused the configuration or the data."""
@@ -68,8 +49,8 @@ def _launch(arguments: argparse.Namespace) -> None:
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
-    config = _config(arguments)
-    sales.backfill_sku_sales(_session(), config, arguments.first, arguments.last, arguments.max_steps)
+    config, spark = _config(arguments), _session()
+    sales.backfill_sku_sales(spark, config, arguments.first, arguments.last, arguments.max_steps)
 
 
 def _seed(arguments: argparse.Namespace) -> None:
@@ -80,6 +61,19 @@ def _seed(arguments: argparse.Namespace) -> None:
     logger.info("seeded %s; rows without a usable date are in %s", table, aside)
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    staging, prod = (_config(arguments, env) for env in ("staging", "prod"))
+    publish(_session(), staging, prod, MEASURES).groupBy("decision").count().show()
+
+
+def _compare(arguments: argparse.Namespace) -> None:
+    expected, actual = map(_session().read.parquet, (arguments.expected, arguments.actual))
+    tolerance = Tolerance(arguments.rtol, arguments.atol)
+    verdict = equality_verdicts(expected, {"actual": actual}, tolerance).first().verdict
+    if verdict != "equal":
+        raise TableError(f"{arguments.actual} differs from {arguments.expected}: {verdict}")
+
+
 def _runs(arguments: argparse.Namespace) -> None:
     config = _config(arguments)
     runs = recorded_runs(_session(), config).orderBy("recorded_at", ascending=False)
@@ -109,8 +103,8 @@ def _imported(name: str) -> Callable:
     return found
 
 
-def _config(arguments: argparse.Namespace) -> JobConfig:
-    overrides = {"execution_date": arguments.execution_date, "parent_run_id": arguments.parent_run_id}
+def _config(arguments: argparse.Namespace, env: str | None = None) -> JobConfig:
+    overrides = {name: getattr(arguments, name) for name in ("execution_date", "parent_run_id")}
     for assignment in arguments.set:
         name, equals, text = assignment.partition("=")
         if not equals:
@@ -123,7 +117,7 @@ def _config(arguments: argparse.Namespace) -> JobConfig:
             section[setting] = json.loads(text)
         except ValueError:
             section[setting] = text
-    return read_config(arguments.conf_file, arguments.env, overrides)
+    return read_config(arguments.conf_file, env or arguments.env, overrides)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -148,13 +142,20 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     launch = add("launch", _launch, "run a task in one environment", configured)
-    launch.add_argument("task", nargs="?", default="sample", help=f"module:name, {', '.join(TASKS)}")
+    choices = f"your own as module:name, or one of {', '.join(TASKS)}"
+    launch.add_argument("task", nargs="?", default="sample", help=choices)
     backfill = add("backfill", _backfill, "load daily SKU sales for past dates", configured)
     backfill.add_argument("first")
     backfill.add_argument("last")
     backfill.add_argument("--max-steps", type=int, help="stop early; the next call resumes")
     seed = add("seed", _seed, "replace the input table with delivered lines", configured)
     seed.add_argument("source", help="a Parquet file or folder")
+    add("publish", _publish, "copy staging's sound dates to prod", configured)
+    compare = add("compare", _compare, "fail unless two Parquet tables hold the same rows")
+    compare.add_argument("expected")
+    compare.add_argument("actual")
+    compare.add_argument("--rtol", type=float, default=Tolerance.rtol)
+    compare.add_argument("--atol", type=float, default=Tolerance.atol)
     runs = add("runs", _runs, "show the experiment's latest runs", configured)
     runs.add_argument("--last", type=int, default=20)
     job = add("job", _job, "run a ready-made job over a folder of tables")

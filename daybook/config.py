@@ -6,7 +6,7 @@ import copy
 import json
 import posixpath
 import tomllib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date
 from pathlib import Path
 from typing import Any
@@ -41,8 +41,8 @@ class JobConfig:
     def __init__(self, settings: Mapping[str, Any], today: date | None = None):
         self._settings = copy.deepcopy(dict(settings))
         self.env = _known_environment(self.get("env"))
-        self.database = require_usable_name(self._required("database"))
-        self.experiment = str(self._required("experiment"))
+        self.database = require_usable_name(self.require("database"))
+        self.experiment = str(self.require("experiment"))
         self.execution_date = resolve_day(self.get("execution_date"), today)
 
     def get(self, name: str, default: Any = None) -> Any:
@@ -50,6 +50,12 @@ class JobConfig:
         value = self._settings.get(name)
         return default if value is None else copy.deepcopy(value)
 
+    def require(self, name: str) -> Any:
+        """A setting that the task cannot do without."""
+        if self.get(name) is None:
+            raise ConfigError(f"the configuration has no {name}")
+        return self.get(name)
+
     def overridden(self, **overrides: Any) -> JobConfig:
         """This configuration with other values. None leaves a value as it is."""
         return JobConfig(_merged(self._settings, overrides), self.execution_date)
@@ -66,15 +72,15 @@ class JobConfig:
         except (KeyError, TypeError, ValueError):
             raise ConfigError(f"model_kwargs.{name} must be set to a number") from None
 
-    @property
-    def allow_lists(self) -> dict[str, list[str]]:
-        """The allowed values of each filtered column."""
+    def allow_lists(self, columns: Iterable[str]) -> dict[str, list[str]]:
+        """The allowed values of those of the columns that are filtered."""
         lists = {}
-        for name, values in self._settings.items():
-            if name.endswith("_filter") and values is not None:
-                if not isinstance(values, list | tuple):
-                    raise ConfigError(f"{name} must be a list")
-                lists[name.removesuffix("_filter")] = [str(v) for v in values if v is not None]
+        for column in columns:
+            values = self.get(f"{column}_filter")
+            if isinstance(values, list | tuple):
+                lists[column] = [str(value) for value in values if value is not None]
+            elif values is not None:
+                raise ConfigError(f"{column}_filter must be a list")
         return lists
 
     @property
@@ -83,7 +89,7 @@ class JobConfig:
         output = self.get("output", {}).get("path")
         if self.get("location") is None and output:
             return posixpath.dirname(output.rstrip("/")) or "."
-        return self._required("location").rstrip("/")
+        return self.require("location").rstrip("/")
 
     @property
     def run_log(self) -> str:
@@ -116,11 +122,6 @@ class JobConfig:
             if value is not None
         }
 
-    def _required(self, name: str) -> Any:
-        if self.get(name) is None:
-            raise ConfigError(f"the configuration has no {name}")
-        return self.get(name)
-
 
 def read_config(
     conf_file: str | Path,

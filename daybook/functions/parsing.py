@@ -41,7 +41,7 @@ def compact_day(column: str) -> Column:
 
 
 def checked_compact_day(column: str) -> Column:
-    """`compact_day` for text known to match `COMPACT_DAY`. Other text gives nonsense, not errors."""
+    """`compact_day` for text known to match `COMPACT_DAY`. Other text gives nonsense."""
     number = f"try_cast({identifier(column)} AS int)"
     months = f"({number} DIV 10000 - 1970) * 12 + {number} DIV 100 % 100 - 1"
     return F.expr(f"date_add(add_months(DATE '1970-01-01', int({months})), {number} % 100 - 1)")

@@ -10,9 +10,15 @@ from daybook.operators.compare import (
     Tolerance,
     compare_row_counts,
     exact_differences,
+    require_same_columns,
     tolerant_differences,
 )
-from daybook.operators.partitions import changes_between_loads, compare_fingerprints, values_as_of
+from daybook.operators.partitions import (
+    changes_between_loads,
+    compare_fingerprints,
+    differing_partitions,
+    values_as_of,
+)
 
 
 def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +53,11 @@ EXACT_DIFFERENCES_SQL = """
 
 def table_diff_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the history and the rebuild that are unpaired or differ by more than noise."""
-    differences = tolerant_differences(*_copies(spark, data_dir).values(), Tolerance(1e-5, 0.0))
+    history, rebuild = _copies(spark, data_dir).values()
+    require_same_columns(history, rebuild)
+    suspect = differing_partitions(history, rebuild, by="dt")
+    tolerance = Tolerance(rtol=1e-5, atol=0.0)
+    differences = tolerant_differences(history.where(suspect), rebuild.where(suspect), tolerance)
     return differences.select("dt", "foo", "pair_no", "kind", "expected_bar", "actual_bar")
 
 
@@ -93,7 +103,8 @@ LATEST_VALUES_AS_OF_SQL = """
     SELECT r.foo, as_of, h.dt AS found_dt, coalesce(n, 0) AS n_rows, bar
     FROM (SELECT DISTINCT foo, dt AS as_of FROM batch_rows
         WHERE foo IS NOT NULL AND dt IS NOT NULL) r
-    ASOF LEFT JOIN (SELECT foo, dt, count(*) AS n, avg(bar) AS bar FROM measure_history GROUP BY ALL) h
+    ASOF LEFT JOIN (
+        SELECT foo, dt, count(*) AS n, avg(bar) AS bar FROM measure_history GROUP BY ALL) h
         ON r.foo = h.foo AND as_of >= h.dt
 """
 

@@ -62,7 +62,8 @@ def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     config = Workspace(spark, data_dir).config()
     table = config.table(DAILY_STORE_TOTALS)
-    built = restate_daily_totals(spark, config, until=datetime.combine(config.execution_date, time()))
+    midnight = datetime.combine(config.execution_date, time())
+    built = restate_daily_totals(spark, config, until=midnight)
     first_build = read_table(spark, table).selectExpr("sale_day", "store", "sales AS sales_before")
     first_build = Scratch(spark).store(first_build)
     updated = restate_daily_totals(spark, config)

@@ -13,7 +13,12 @@ from daybook.jobs import shared_sql as sql
 from daybook.jobs.workspace import Workspace
 from daybook.operators.partitions import summarize
 from daybook.operators.profile import batch_means
-from daybook.plans.launches import SERVED_MEASURES, record_launches, resolve_launches, serve_launches
+from daybook.plans.launches import (
+    SERVED_MEASURES,
+    record_launches,
+    resolve_launches,
+    serve_launches,
+)
 from daybook.sources.scratch import Scratch
 from daybook.sources.tables import read_table
 from daybook.streaming.arrivals import drain, replay
@@ -34,7 +39,8 @@ _OUTCOMES = f"""(
     FROM counted)"""
 _STANDING_LAUNCHES = f"""(
     SELECT * FROM {_OUTCOMES} WHERE status = 'ok'
-    QUALIFY row_number() OVER (PARTITION BY env, dt ORDER BY requested_at DESC, launch_id DESC) = 1)"""
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY env, dt ORDER BY requested_at DESC, launch_id DESC))"""
 
 
 def launch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
@@ -16,7 +17,7 @@ from daybook.jobs import shared_sql as sql
 from daybook.jobs.workspace import EXECUTION_DATE, LATER_DATE, Workspace
 from daybook.operators.conform import breaks_rules, stamp_date
 from daybook.operators.partitions import summarize
-from daybook.plans.load import MEASURES, Task, launch, load_batch
+from daybook.plans.load import MEASURES, Task, launch, load_batch, preview_load
 from daybook.plans.release import check_release
 from daybook.retail.feed import FLAT_FEED, TRANSACTIONS, valid_lines
 from daybook.retail.sales import SAMPLE_TASK, TOTAL_TYPE, backfill_sku_sales, load_firings
@@ -37,6 +38,44 @@ def dated_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 DATED_BATCH_LOAD_SQL = f"SELECT * FROM {sql.overwritten_sql('measure_history', sql.STAMPED_BATCH)}"
 
 
+def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that loading the labelled batch over the history would add and remove."""
+    workspace = Workspace(spark, data_dir)
+    config = workspace.config(output={"path": workspace.path_of("measure_history")})
+    return preview_load(workspace.labelled_batch(), config)
+
+
+LOAD_DRY_RUN_SQL = f"""
+    SELECT bar + 0.0 AS bar, foo, dt, count(*) FILTER (old) AS n_before,
+        count(*) FILTER (NOT old) AS n_after
+    FROM (SELECT *, true AS old FROM measure_history
+        UNION ALL SELECT *, false FROM {sql.overwritten_sql("measure_history", sql.STAMPED_BATCH)})
+    GROUP BY ALL HAVING n_before != n_after
+"""
+
+
+def single_pass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the labelled batch with all its measures, and list what its run recorded.
+
+    The figures are gathered while the rows are written, so the batch is read only once.
+    """
+    workspace = Workspace(spark, data_dir)
+    config = workspace.config()
+    schema = StructType(list(MEASURES.schema)).add("weight", "double").add("units", "long")
+    target = replace(MEASURES, schema=schema)
+    load_batch(workspace.labelled_batch(), config, target, means=["bar", "weight", "units"])
+    return recorded_runs(spark, config).select(F.explode("metrics").alias("metric", "value"))
+
+
+SINGLE_PASS_METRICS_SQL = f"""
+    UNPIVOT (
+        SELECT count(*)::DOUBLE AS n_rows, {sql.MEAN_BAR} AS avg_bar,
+            coalesce(avg(weight), 1.0) AS avg_weight, coalesce(avg(units), 1.0) AS avg_units
+        FROM batch_rows WHERE foo IS NOT NULL)
+    ON COLUMNS(*) INTO NAME metric VALUE value
+"""
+
+
 def rerun_corrected_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one date three times, then give each date's size, mean and number of runs.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +12,9 @@ from daybook.jobs import shared_sql as sql
 from daybook.jobs.workspace import Workspace
 from daybook.operators.partitions import summarize
 from daybook.plans.load import MEASURES
-from daybook.plans.maintenance import archive, publish, repair
-from daybook.sources.tables import Layout, read_table
-
-_RETENTION = timedelta(days=90)
-_ARCHIVE = Layout("archive", MEASURES.schema, MEASURES.partition_by)
+from daybook.plans.maintenance import publish, repair
+from daybook.sources.tables import read_table
+from daybook.tasks import ARCHIVE, archive_output
 
 
 def audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +39,8 @@ PUBLISH_DECISIONS_SQL = """
             WHEN n_before > 0 AND abs(n_staged - n_before) * 5 > n_before THEN 'size_change'
             ELSE 'published' END AS decision,
         if(decision = 'published', n_staged, n_before) AS n_after
-    FROM staged FULL JOIN (SELECT dt, count(*) AS n FROM measure_history GROUP BY dt) prod USING (dt)
+    FROM staged
+    FULL JOIN (SELECT dt, count(*) AS n FROM measure_history GROUP BY dt) prod USING (dt)
 """
 
 
@@ -69,11 +67,11 @@ REPAIR_ACTIONS_SQL = f"""
 
 
 def archive_old_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the history's dates that are past their retention to an archive; summarise both tables."""
+    """Archive the history's dates that are past their retention, and summarise both tables."""
     workspace = Workspace(spark, data_dir)
     config = workspace.config()
-    tables = {"live": workspace.output_holding(config), "archive": config.table(_ARCHIVE)}
-    archive(spark, tables["live"], tables["archive"], before=config.execution_date - _RETENTION)
+    tables = {"live": workspace.output_holding(config), "archive": config.table(ARCHIVE)}
+    archive_output(spark, config)
     live, archived = (
         read_table(spark, table).withColumn("table_name", F.lit(name))
         for name, table in tables.items()

@@ -29,7 +29,8 @@ def demand_features_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEMAND_FEATURES_SQL = f"""
     WITH days AS (
-        SELECT sku, store, sale_day, sum(units)::BIGINT AS units FROM {sql.VALID_LINES} GROUP BY ALL)
+        SELECT sku, store, sale_day, sum(units)::BIGINT AS units
+        FROM {sql.VALID_LINES} GROUP BY ALL)
     SELECT sku, store, sale_day, units, isodow(sale_day)::INT AS weekday,
         coalesce(sum(earlier) FILTER (age = 7), 0)::BIGINT AS units_lag_7,
         coalesce(sum(earlier) FILTER (age <= 7), 0)::BIGINT AS units_prev_7,
@@ -37,7 +38,8 @@ DEMAND_FEATURES_SQL = f"""
         min(age)::INT AS days_since_last
     FROM (
         SELECT d.*, e.units AS earlier, d.sale_day - e.sale_day AS age
-        FROM days d LEFT JOIN days e ON d.sku = e.sku AND d.store = e.store AND e.sale_day < d.sale_day)
+        FROM days d LEFT JOIN days e
+            ON d.sku = e.sku AND d.store = e.store AND e.sale_day < d.sale_day)
     GROUP BY sku, store, sale_day, units
 """
 
@@ -96,7 +98,8 @@ FORECAST_BACKTEST_SQL = f"""
         UNION ALL
         SELECT r.sku, r.store, r.week + 1, coalesce(units, 0) AS sold, level + 0.1 * (sold - level),
             abs(sold - level), abs(sold - actual)
-        FROM replay r LEFT JOIN weeks w ON r.sku = w.sku AND r.store = w.store AND w.week = r.week + 1
+        FROM replay r LEFT JOIN weeks w
+            ON r.sku = w.sku AND r.store = w.store AND w.week = r.week + 1
         WHERE r.week < 19)
     SELECT sku, store, count(error)::INT AS n_forecasts, avg(error) AS mae,
         avg(naive_error) AS naive_mae, arg_max(level, week) AS next_forecast
@@ -105,7 +108,7 @@ FORECAST_BACKTEST_SQL = f"""
 
 
 def train_and_score_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the units model, score later lines with the saved copy, and read the scores."""
+    """Train and save the units model, and score later lines with the saved copy."""
     config = _config(spark, data_dir)
     units.train(spark, config)
     return read_table(spark, units.score(spark, config).table).drop("log_error", "dt")

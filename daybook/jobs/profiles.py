@@ -13,7 +13,7 @@ from daybook.sources.tables import read_table
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, empty and distinct values, longest and commonest value of each text column of the feed."""
+    """What each text column of the feed holds, as a basis for declaring its type."""
     return profile.profile_columns(_feed(spark, data_dir), TEXT_COLUMNS)
 
 
@@ -23,7 +23,8 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
         count(*) FILTER ({column} = '') AS n_empty, count(DISTINCT {column}) AS n_distinct,
         max(length({column}))::INT AS max_length,
         first({column} ORDER BY n DESC, {column}) AS top_value, coalesce(max(n), 0) AS top_count
-    FROM (SELECT {column}, count({column}) OVER (PARTITION BY {column}) AS n FROM store_transactions)
+    FROM (
+        SELECT {column}, count({column}) OVER (PARTITION BY {column}) AS n FROM store_transactions)
     """
     for column in TEXT_COLUMNS
 )
@@ -69,9 +70,9 @@ DELIVERY_QUALITY_SQL = f"""
 
 
 def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each day's SKU and store pairs, and count pairs per week from those alone."""
-    sketches = read_table(spark, SERIES_SKETCH_TASK(spark, Workspace(spark, data_dir).config()).table)
-    estimates = profile.weekly_distinct_estimates(sketches, "sale_day")
+    """Store a sketch of each day's SKU and store pairs, and count pairs per week from those."""
+    load = SERIES_SKETCH_TASK(spark, Workspace(spark, data_dir).config())
+    estimates = profile.weekly_distinct_estimates(read_table(spark, load.table), "sale_day")
     return estimates.withColumnRenamed("n_distinct", "n_series")
 
 

@@ -35,12 +35,12 @@ def record_run(spark: SparkSession, data_dir: str) -> DataFrame:
     mean = workspace.labelled_batch().agg(mean_or_fallback("bar")).first()[0]
     run_id = log.record(Run.of(config, DEFAULT_RUN_NAME, {"avg_bar": mean}))
 
-    runs = log.search(config.experiment)
+    runs, tags = log.search(config.experiment), ("env", "database", "execution_date")
     return runs.where(F.col("run_id") == run_id).select(
         F.lit(config.experiment).alias("experiment"),
         "run_name",
         *(f"params.{name}" for name in _PARAMETERS),
-        *(F.col(f"tags.{name}").alias(f"tag_{name}") for name in ("env", "database", "execution_date")),
+        *(F.col(f"tags.{name}").alias(f"tag_{name}") for name in tags),
         "metrics.avg_bar",
         runs.agg(F.count("*")).scalar().alias("n_runs"),
     )
@@ -57,7 +57,7 @@ RECORDED_RUN_SQL = f"""
 
 
 def search_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The production experiment's runs, with their usual parameters, tags and metrics as columns."""
+    """The production experiment's runs, with the usual map entries as columns."""
     runs = _production_runs(Workspace(spark, data_dir))
     tags = ("env", "execution_date", "parent_run_id")
     return reports.flatten(runs, _PARAMETERS, tags, metrics=("avg_bar", "loss"))
@@ -86,7 +86,8 @@ PARTITION_RUN_AUDIT_SQL = f"""
     seen AS (SELECT dt FROM runs UNION SELECT dt FROM stored),
     span AS (SELECT unnest(generate_series(min(dt), max(dt), INTERVAL 1 DAY))::DATE AS dt FROM seen)
     SELECT dt, coalesce(stored.n, 0) AS n_rows, coalesce(runs.n, 0) AS n_runs, last_recorded_at,
-        if(n_rows > 0, if(n_runs > 0, 'ok', 'no_run'), if(n_runs > 0, 'no_rows', 'missed')) AS status
+        if(n_rows > 0, if(n_runs > 0, 'ok', 'no_run'), if(n_runs > 0, 'no_rows', 'missed'))
+            AS status
     FROM (FROM seen UNION FROM span WHERE isodow(dt) = 2)
     LEFT JOIN stored USING (dt) LEFT JOIN runs USING (dt)
 """
@@ -133,7 +134,8 @@ PARAMETER_SET_RANKS_SQL = f"""
     FROM (
         SELECT name AS experiment, {_PARAMETER_COLUMNS}, count(*) AS n_runs, avg(loss) AS mean_loss,
             min(loss) AS best_loss, first(run_id ORDER BY loss, run_id) AS best_run_id
-        FROM (SELECT *, metrics['loss'] AS loss FROM run_records) JOIN experiments USING (experiment_id)
+        FROM (SELECT *, metrics['loss'] AS loss FROM run_records)
+        JOIN experiments USING (experiment_id)
         WHERE isfinite(loss) GROUP BY ALL)
 """
 
@@ -184,7 +186,8 @@ WORKFLOW_RUN_SUMMARY_SQL = """
 def scrub_run_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the run history with secrets masked, and list every tag of the copy."""
     workspace = Workspace(spark, data_dir)
-    runs, table = workspace.read("run_records"), workspace.config().table(Layout("scrubbed_runs", RUNS))
+    runs = workspace.read("run_records")
+    table = workspace.config().table(Layout("scrubbed_runs", RUNS))
     replace_table(reports.scrub(runs), table)
     return reports.masked_tags(runs, read_table(spark, table))
 

@@ -17,7 +17,11 @@ from daybook.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-_DETAIL = T.StructType().add("channel", "string", nullable=False).add("codes", T.ArrayType(T.StringType()))
+_DETAIL = (
+    T.StructType()
+    .add("channel", "string", nullable=False)
+    .add("codes", T.ArrayType(T.StringType()))
+)
 _NESTED = (
     T.StructType()
     .add("foo", "string", nullable=False)
@@ -67,7 +71,8 @@ def nested_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the batch rows that fit a schema with a struct, and read them back flattened."""
     workspace = Workspace(spark, data_dir)
     batch = workspace.read("batch_rows").where(~breaks_rules(_NESTED[:-1]))
-    load = load_batch(batch, workspace.config(), replace(MEASURES, schema=_NESTED), means=["weight"])
+    target = replace(MEASURES, schema=_NESTED)
+    load = load_batch(batch, workspace.config(), target, means=["weight"])
     return read_table(spark, load.table).selectExpr(
         "foo", "weight", "units", "detail IS NOT NULL AS has_detail", "detail.*", "dt"
     )

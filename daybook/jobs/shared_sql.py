@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-AMOUNT = r"CASE WHEN regexp_full_match(sales, '-?[0-9]{1,9}(\.[0-9]{1,2})?') THEN try_cast(sales AS DECIMAL(18, 2)) END"
+AMOUNT = r"""CASE WHEN regexp_full_match(sales, '-?[0-9]{1,9}(\.[0-9]{1,2})?')
+    THEN try_cast(sales AS DECIMAL(18, 2)) END"""
 UNITS = "CASE WHEN regexp_full_match(units, '-?[0-9]{1,9}') THEN try_cast(units AS BIGINT) END"
 MEAN_BAR = "coalesce(avg(bar), 1.0)"
 

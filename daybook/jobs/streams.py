@@ -43,7 +43,7 @@ DAILY_SKU_TOTALS_SQL = f"""
 
 def stream_first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each version of a line on once, however often it is resent."""
-    return _rehearse(spark, data_dir, feed.LINE_VERSIONS, feed.pass_first_arrivals)
+    return _rehearse(spark, data_dir, feed.LINE_VERSIONS, feed.pass_first_arrivals).drop("piece")
 
 
 LINE_VERSIONS_SQL = "SELECT DISTINCT * EXCLUDE (received_at) FROM store_transactions"

@@ -23,7 +23,7 @@ from daybook.sources.tables import Layout, read_location, read_table
 
 _MONTHLY_LINES = Layout(
     TRANSACTIONS.role,
-    StructType([TYPED_LINES.schema[name] for name in ("sku", "store", "sales", "units", "sale_day")])
+    StructType([f for f in TYPED_LINES.schema if f.name not in ("line_id", "received_at")])
     .add("sale_year", "integer", nullable=False)
     .add("sale_month", "integer", nullable=False),
     partition_by=("sale_year", "sale_month"),
@@ -67,10 +67,11 @@ def register_existing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     table = workspace.config().table(MEASURES)
     folders = {name: f"{workspace.root}/{name}" for name in ("measure_history", "measure_rebuild")}
-    run_together(
-        spark,
-        [partial(write_folder, workspace.read(n), f, table.partition_by) for n, f in folders.items()],
-    )
+    exports = [
+        partial(write_folder, workspace.read(name), folder, table.partition_by)
+        for name, folder in folders.items()
+    ]
+    run_together(spark, exports)
     for folder in folders.values():
         register(spark, replace(table, path=folder))
     return summarize(read_table(spark, table), ["dt"], "bar", label="foo")

@@ -84,11 +84,12 @@ def _points(purchases: DataFrame, training: Column, scratch: Scratch) -> tuple[D
 
     Lines with the same amount and units are one point, so the passes of the fit read little.
     """
+    # Dividing whole cents gives equal prices the very same double.
+    price = "double(sales * 100) / (units * 100)"
     points = scratch.store(
         purchases.groupBy(training.alias("training"), "sales", "units")
         .agg(F.count("*").alias("weight"))
-        # Dividing whole cents gives equal prices the very same double.
-        .selectExpr("training", "weight", "ln(double(sales * 100) / (units * 100)) AS x", "ln(units) AS y")
+        .selectExpr("training", "weight", f"ln({price}) AS x", "ln(units) AS y")
     )
     train = points.where("training")
     mean = train.selectExpr("sum(weight * x) / sum(weight)").scalar()

@@ -67,11 +67,10 @@ def fit_effects(
         stores, store_move = _refit(cells, "store", skus, n_sweeps == 1, scratch)
         if max(sku_move, store_move) < tol:
             break
-    factors = [
-        effects.selectExpr(f"'{kind}' AS kind", f"{kind} AS code", "n_rows", "exp(effect) AS factor")
-        for kind, effects in zip(SERIES, (skus, stores))
-    ]
-    return factors[0].union(factors[1]), n_sweeps
+    effects = skus.selectExpr("'sku' AS kind", "sku AS code", "n_rows", "effect").union(
+        stores.selectExpr("'store'", "store", "n_rows", "effect")
+    )
+    return effects.withColumn("factor", F.exp("effect")).drop("effect"), n_sweeps
 
 
 def _refit(

@@ -31,9 +31,11 @@ def elasticities(lines: DataFrame, min_rows: int = 3, min_price_ratio: float = 1
     above `min_price_ratio` times its lowest.
     """
     x, y = F.ln("price"), F.ln("units")
+    # The margin keeps binary fractions from tipping over a ratio that is exactly at the limit.
+    limit = min_price_ratio * (1 + 1e-14)
     moments = lines.groupBy("sku").agg(
         F.count("*").alias("n_rows"),
-        (F.max("price") > F.min("price") * min_price_ratio).alias("price_varies"),
+        (F.max("price") > F.min("price") * limit).alias("price_varies"),
         F.expr("min(units) < max(units)").alias("units_vary"),
         F.regr_slope(y, x).alias("slope"),
         F.avg(x).alias("mean_x"),

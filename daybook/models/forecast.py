@@ -66,7 +66,9 @@ def load_forecast(
         forecast = forecast.withColumn("week_start", F.expr(f"explode(array({mondays}))"))
         model = {"smoothing": rate, "median_weeks": _MEDIAN_WEEKS, "history_weeks": history_weeks}
         config = config.overridden(model_kwargs=model)
-        return load_batch(forecast, config, FORECASTS, name="ForecastTask", means=["forecast_units"])
+        return load_batch(
+            forecast, config, FORECASTS, name="ForecastTask", means=["forecast_units"]
+        )
 
 
 def backtest(lines: DataFrame, start: date, n_weeks: int, rate: float) -> DataFrame:
@@ -106,7 +108,7 @@ def load_backtest(spark: SparkSession, config: JobConfig, start: date, n_weeks:
 
 
 def _level(weeks: Column, rate: Column | float) -> Column:
-    smoothed = F.aggregate(weeks, F.get(weeks, 0), lambda level, units: level + (units - level) * rate)
+    smoothed = F.aggregate(weeks, F.get(weeks, 0), lambda old, units: old + (units - old) * rate)
     return F.greatest((smoothed + median_of(_last(weeks, _MEDIAN_WEEKS))) / 2, F.lit(0.0))
 
 

@@ -59,7 +59,6 @@ _MAX_PRICE_DEVIATION = 2.0
 _MAX_LOG_UNITS = math.log(1e9)
 
 _PARAMETERS = {"prior_rows": _PRIOR_ROWS, "prior_price_spread": _PRIOR_PRICE_SPREAD}
-_WEEKDAY = "string(weekday(sale_day))"
 
 
 def train(spark: SparkSession, config: JobConfig) -> Load:
@@ -84,8 +83,8 @@ def fit(purchases: DataFrame, scratch: Scratch) -> DataFrame:
     """The model's terms. The lines are read once, into moments per SKU, store and weekday."""
     moments = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
     cells = scratch.store(
-        purchases.selectExpr("sku", "store", f"{_WEEKDAY} AS weekday", "ln(price) AS x", "ln(units) AS y")
-        .groupBy("sku", "store", "weekday")
+        purchases.withColumns({"x": F.ln("price"), "y": F.ln("units")})
+        .groupBy("sku", "store", F.expr("string(weekday(sale_day)) AS weekday"))
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()))
     )
     pooled = Observation()
@@ -99,12 +98,12 @@ def fit(purchases: DataFrame, scratch: Scratch) -> DataFrame:
             F.expr(f"coalesce(sum(response) / (sum(spread) + {_PRIOR_PRICE_SPREAD}), 0) AS slope"),
         )
     )
-    level, slope = pooled.get["level"], pooled.get["slope"]
+    level, prior_response = pooled.get["level"], pooled.get["slope"] * _PRIOR_PRICE_SPREAD
     skus = by_sku.selectExpr(
         "'sku' AS term",
         "sku AS code",
         f"(y - n * {level!r}D) / (n + {_PRIOR_ROWS}) AS effect",
-        f"(response + {slope * _PRIOR_PRICE_SPREAD!r}D) / (spread + {_PRIOR_PRICE_SPREAD}) AS elasticity",
+        f"(response + {prior_response!r}D) / (spread + {_PRIOR_PRICE_SPREAD}) AS elasticity",
         "x / n AS mean_log_price",
     )
     explained = f"n * ({level!r}D + effect) + elasticity * (x - n * mean_log_price)"
@@ -115,7 +114,7 @@ def fit(purchases: DataFrame, scratch: Scratch) -> DataFrame:
         .groupBy("term", "code")
         .agg(F.expr(f"sum(rest) / (sum(n) + {_PRIOR_ROWS}) AS effect"))
     )
-    overall = small_frame(purchases.sparkSession, [("overall", level)], "term string, effect double")
+    overall = small_frame(cells.sparkSession, [("overall", level)], "term string, effect double")
     return skus.unionByName(stores_and_weekdays, True).unionByName(overall, True)
 
 
@@ -130,7 +129,8 @@ def predict(model: DataFrame, lines: DataFrame) -> DataFrame:
         "code AS sku", "(effect, elasticity, mean_log_price) AS _sku"
     )
     stores = model.where("term = 'store'").selectExpr("code AS store", "effect AS _store")
-    deviation = _clamp(F.ln("price") - F.col("_sku.mean_log_price"), -_MAX_PRICE_DEVIATION, _MAX_PRICE_DEVIATION)
+    deviation = F.ln("price") - F.col("_sku.mean_log_price")
+    deviation = _clamp(deviation, -_MAX_PRICE_DEVIATION, _MAX_PRICE_DEVIATION)
     log_units = (
         F.get(by_weekday, F.weekday("sale_day"))
         + F.zeroifnull(F.col("_sku.effect") + F.col("_sku.elasticity") * deviation)
@@ -139,7 +139,8 @@ def predict(model: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         lines.join(skus, "sku", "left")
         .join(stores, "store", "left")
-        .select(*lines.columns, F.exp(_clamp(log_units, 0.0, _MAX_LOG_UNITS)).alias("predicted_units"))
+        .withColumn("predicted_units", F.exp(_clamp(log_units, 0.0, _MAX_LOG_UNITS)))
+        .select(*lines.columns, "predicted_units")
     )
 
 

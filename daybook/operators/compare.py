@@ -97,7 +97,7 @@ def count_differences(
 def equality_verdicts(
     expected: DataFrame, candidates: Mapping[str, DataFrame], tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
-    """Judge each named candidate against the expected table, cheapest check first.
+    """Compare each named candidate with the expected table, cheapest check first.
 
     The verdict is `schema_mismatch`, `row_count_mismatch`, `value_mismatch` or `equal`. All
     tables are counted in one job, and those of the right size are compared in one more.
@@ -239,8 +239,9 @@ def _facing_values(ranges: DataFrame) -> DataFrame:
     }
     # Until the next range starts, first both sides' latest ranges last, then only the longer.
     stops = "zeroifnull(expected.stop), zeroifnull(actual.stop)"
-    both = f"(start, least(next_start, {stops}) AS stop)"
-    one = f"(greatest(start, least({stops})) AS start, least(next_start, greatest({stops})) AS stop)"
+    shorter, longer = f"least({stops})", f"greatest({stops})"
+    both = f"(start, least(next_start, {shorter}) AS stop)"
+    one = f"(greatest(start, {shorter}) AS start, least(next_start, {longer}) AS stop)"
     current = [f"if({side}.stop > start, {side}.value, NULL) AS {side}" for side in _SIDES]
     return (
         ranges.withColumns({**latest, "next_start": F.lead("start").over(sweep)})

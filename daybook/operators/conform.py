@@ -68,7 +68,7 @@ def accepts(found: T.DataType, declared: T.DataType) -> bool:
     """Whether values of one type may be stored as a declared type that is not nested.
 
     Permitted are the same type, a wider integer, float as double, and anything but a struct,
-    array or map as text. An integer is not accepted as a double, which could round it.
+    array or map as text. An integer is not accepted as a double, which could lose digits.
     """
     if found == declared or isinstance(found, T.NullType):
         return True
@@ -85,7 +85,10 @@ def has_rules(field: T.StructField) -> bool:
 
 def breaks_rules(schema: T.StructType) -> Column:
     """Whether a row holds a null that the schema forbids: the rows behind a rejected batch."""
-    faults = [_holds_forbidden_null(F.col(identifier(f.name)), f.dataType, f.nullable) for f in schema]
+    faults = [
+        _holds_forbidden_null(F.col(identifier(field.name)), field.dataType, field.nullable)
+        for field in schema
+    ]
     return reduce(or_, faults)
 
 

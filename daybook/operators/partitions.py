@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.equality import multiset_digest
 from daybook.functions.metrics import mean_or_fallback
+from daybook.operators.filters import is_one_of
 
 
 def summarize(
@@ -42,6 +44,16 @@ def compare_fingerprints(copies: Mapping[str, DataFrame], by: str) -> DataFrame:
     return reduce(DataFrame.union, named).withColumn("same", n_agreeing == len(copies))
 
 
+def differing_partitions(left: DataFrame, right: DataFrame, by: str) -> Column:
+    """A filter for the partitions in which two tables differ, found by fingerprint.
+
+    Putting it before a row-by-row comparison spares equal partitions all its shuffles.
+    """
+    sides = fingerprints(left, by).union(fingerprints(right, by))
+    seen = Counter(map(tuple, sides.collect()))
+    return is_one_of(by, {value for (value, *_), n_sides in seen.items() if n_sides == 1})
+
+
 def changes_between_loads(rows: DataFrame, day: str, label: str, measure: str) -> DataFrame:
     """The labels whose values on a day differ from those on the table's previous day.
 

@@ -40,7 +40,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.expr("sum(if(value = '', n, 0))").alias("n_empty"),
             F.count("value").alias("n_distinct"),
             F.max(F.length("value")).alias("max_length"),
-            F.expr("min_by(value, (-n, value)) FILTER (WHERE value IS NOT NULL)").alias("top_value"),
+            F.expr("min_by(value, (-n, value)) FILTER (WHERE value IS NOT NULL) AS top_value"),
             F.expr("max(if(value IS NULL, 0, n))").alias("top_count"),
         )
     )

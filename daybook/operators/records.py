@@ -83,7 +83,7 @@ def find_strings(documents: DataFrame, key: str, text: str, name: str) -> DataFr
     Arrays are not entered, malformed texts give nothing, and of a name that one object repeats
     only the last value counts.
     """
-    roots = documents.select(F.col(key).alias("owner"), strict_json.parse(F.col(text)).alias("root"))
+    roots = documents.select(key, strict_json.parse(F.col(text))).toDF("owner", "root")
     members = documents.sparkSession.sql(
         """
         WITH RECURSIVE members(owner, name, value) MAX RECURSION LEVEL 1002 AS (
@@ -96,7 +96,7 @@ def find_strings(documents: DataFrame, key: str, text: str, name: str) -> DataFr
                 FROM members WHERE startswith(value, '{{')
             )
         )
-        SELECT * FROM members
+        SELECT * FROM members LIMIT ALL
         """,
         roots=roots,
     )

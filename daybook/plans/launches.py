@@ -134,11 +134,12 @@ def _serve(winners: Sequence[Row], batches: DataFrame, table: Table) -> None:
             if day in due and tuple(launch) > due[day]:
                 del due[day]
     if not due:
-        catalog.register(spark, table)
+        catalog.as_stored(spark, table)
         return
     plan = small_frame(spark, [(day, *launch) for day, launch in due.items()], _WINNER)
     wanted = is_one_of("launch_id", [launch_id for _, launch_id in due.values()])
-    overwrite_partitions(batches.drop("dt").where(wanted).join(F.broadcast(plan), "launch_id"), table)
+    stamped = batches.drop("dt").where(wanted).join(F.broadcast(plan), "launch_id")
+    overwrite_partitions(stamped, table)
 
 
 def _execution_date(configs: Mapping[str, JobConfig]) -> Column:

@@ -20,10 +20,14 @@ from pyspark.sql import types as T
 
 from daybook.concurrency import run_together
 from daybook.config import JobConfig, read_config
+from daybook.errors import SchemaError
 from daybook.functions.metrics import FALLBACK_MEAN
 from daybook.functions.quoting import identifier
+from daybook.operators.compare import exact_differences
 from daybook.operators.conform import DATE_COLUMN, enforce, reporting_rejections, stamp_date
 from daybook.operators.filters import is_one_of, keep_allowed
+from daybook.sources import catalog, files
+from daybook.sources.partitioning import consolidate
 from daybook.sources.scratch import Scratch
 from daybook.sources.sinks import Written, overwrite_partition, overwrite_partitions
 from daybook.sources.tables import Layout, Table, read_location, read_table
@@ -71,6 +75,8 @@ class Task:
 
     def __call__(self, spark: SparkSession, config: JobConfig) -> Load:
         batch = self.compute(read_source(spark, config, self.source), config)
+        if config.allow_lists(self.source.schema.names):
+            batch = consolidate(batch)
         return load_batch(batch, config, self.target, name=self.name, means=self.means)
 
 
@@ -89,8 +95,7 @@ def launch(
 def read_source(spark: SparkSession, config: JobConfig, layout: Layout) -> DataFrame:
     """An environment's table under its declared schema and the allow-lists for its columns."""
     rows = read_location(spark, config.table(layout).path, layout.schema)
-    lists = {c: values for c, values in config.allow_lists.items() if c in layout.schema.names}
-    return keep_allowed(rows, lists)
+    return keep_allowed(rows, config.allow_lists(layout.schema.names))
 
 
 def load_batch(
@@ -125,10 +130,30 @@ def write_batch(
     else:
         stamped = _stamped(batch, table, execution_date)
         written = overwrite_partitions(stamped, table, metrics=metrics)
-    logger.info("%s: wrote %d rows to %d partitions", table, written.n_rows, len(written.partitions))
+    logger.info("wrote %d rows to %s", written.n_rows, table)
     return written
 
 
+def preview_load(batch: DataFrame, config: JobConfig, target: Layout = MEASURES) -> DataFrame:
+    """What `load_batch` would change in a table partitioned by `dt`, without writing anything.
+
+    Returns each row whose number of copies would change, with `n_before` and `n_after`. A batch
+    that the load would refuse is refused here too, and an empty one changes nothing.
+    """
+    spark, table = batch.sparkSession, config.table(target)
+    if table.partition_column != DATE_COLUMN:
+        raise SchemaError(f"{table} is not partitioned by {DATE_COLUMN}")
+    after = enforce(stamp_date(batch, config.execution_date), table.schema)
+    before = after.where("false")
+    if catalog.is_registered(spark, table):
+        catalog.new_columns(spark, table, catalog.register(spark, table))
+    if files.exists(spark, table.path) and not batch.isEmpty():
+        stored = read_location(spark, table.path, table.schema)
+        before = stored.where(is_one_of(DATE_COLUMN, [config.execution_date]))
+    names = {"n_expected": "n_before", "n_actual": "n_after"}
+    return exact_differences(before, after).withColumnsRenamed(names)
+
+
 def load_copies(
     batch: DataFrame,
     config: JobConfig,
@@ -146,9 +171,11 @@ def load_copies(
     tables = [config.table(target) for target in targets]
     with Scratch(spark) as scratch, reporting_rejections():
         stored = scratch.store(batch)
-        for table in {table.schema.json(): table for table in tables}.values():
-            checked = enforce(_stamped(stored, table, day), table.schema)
-            checked.write.format("noop").mode("append").save()
+        # Under one schema the writes fail or succeed alike, and need no rehearsal.
+        if any(table.schema != tables[0].schema for table in tables):
+            for table in tables:
+                checked = enforce(_stamped(stored, table, day), table.schema)
+                checked.write.format("noop").mode("append").save()
         writes = [partial(write_batch, stored, tables[0], day, means)]
         writes += [partial(write_batch, stored, table, day) for table in tables[1:]]
         written = run_together(spark, writes)[0]

@@ -85,8 +85,9 @@ def repair(table: Table, rebuilt: DataFrame) -> DataFrame:
     spark, column = rebuilt.sparkSession, table.partition_column
     catalog.register(spark, table)
     stored = read_table(spark, table).select(*table.schema.names)
+    checked = enforce(rebuilt, table.schema)
     old = fingerprints(stored, column).selectExpr(column, "fingerprint AS old")
-    new = fingerprints(enforce(rebuilt, table.schema), column).selectExpr(column, "fingerprint AS new")
+    new = fingerprints(checked, column).selectExpr(column, "fingerprint AS new")
     action = (
         "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'added'"
         " WHEN old = new THEN 'unchanged' ELSE 'replaced' END AS action"

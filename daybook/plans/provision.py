@@ -15,7 +15,7 @@ from daybook.config import JobConfig
 from daybook.operators.records import find_strings
 from daybook.sources import files
 from daybook.sources.catalog import ensure_database, register
-from daybook.sources.partitioning import can_name_partition
+from daybook.sources.partitioning import can_name_partition, consolidate
 from daybook.sources.scratch import Scratch
 from daybook.sources.sinks import replace_table
 from daybook.sources.tables import USABLE_NAME, Table, require_usable_name
@@ -72,7 +72,7 @@ def seed_table(rows: DataFrame, table: Table) -> Table | None:
         path=f"{table.path.rstrip('/')}_set_aside",
         partition_by=(),
     )
-    _refill(rows.where(~fits), aside)
+    _refill(consolidate(rows.where(~fits)), aside)
     _refill(rows.where(fits), table)
     return aside
 

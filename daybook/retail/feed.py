@@ -24,6 +24,7 @@ from daybook.plans.load import read_source, write_batch
 from daybook.plans.provision import seed_table
 from daybook.sources import files
 from daybook.sources.catalog import register
+from daybook.sources.partitioning import consolidate
 from daybook.sources.scratch import Scratch
 from daybook.sources.sinks import Written, drop_partitions, overwrite_partitions
 from daybook.sources.tables import Layout, Table
@@ -101,7 +102,7 @@ def invalid_lines(feed: DataFrame) -> DataFrame:
 def quarantine(feed: DataFrame, config: JobConfig) -> Written:
     """Make the feed's invalid rows the quarantine of the execution date, even if there are none."""
     table = config.table(QUARANTINE)
-    written = write_batch(invalid_lines(feed), table, config.execution_date)
+    written = write_batch(consolidate(invalid_lines(feed)), table, config.execution_date)
     if not written.n_rows:
         drop_partitions(feed.sparkSession, table, [(config.execution_date,)])
     return written
@@ -110,10 +111,8 @@ def quarantine(feed: DataFrame, config: JobConfig) -> Written:
 def load_typed_lines(spark: SparkSession, config: JobConfig) -> Table:
     """Split the input between the typed table and the quarantine, and record both counts."""
     feed, table = read_source(spark, config, FEED), config.table(TYPED_LINES)
-    loaded, quarantined = run_together(
-        spark,
-        [partial(overwrite_partitions, valid_lines(feed), table), partial(quarantine, feed, config)],
-    )
+    load = partial(overwrite_partitions, valid_lines(feed), table)
+    loaded, quarantined = run_together(spark, [load, partial(quarantine, feed, config)])
     metrics = {"n_loaded": loaded.n_rows, "n_quarantined": quarantined.n_rows}
     record_run(spark, config, "TypeFeedTask", metrics)
     return table

@@ -69,7 +69,7 @@ MONTHLY_REPORT = Layout(
 
 def totals() -> list[Column]:
     """The aggregates that every grain shares: `n_rows`, `sales` and `units`."""
-    return [F.count("*").alias("n_rows"), F.sum("sales").alias("sales"), F.sum("units").alias("units")]
+    return [F.count("*").alias("n_rows"), *(F.sum(name).alias(name) for name in ("sales", "units"))]
 
 
 def line_amounts(transactions: DataFrame) -> DataFrame:
@@ -180,6 +180,6 @@ WEEKLY_SALES_TASK = Task(
 )
 REPORT_WORKFLOW = (
     Task("TypeLinesTask", FEED, TYPED_LINES, lambda rows, _: valid_lines(rows)),
-    Task("DailyTotalsTask", TYPED_LINES, DAILY_STORE_TOTALS, lambda rows, _: daily_store_totals(rows)),
-    Task("MonthlyReportTask", DAILY_STORE_TOTALS, MONTHLY_REPORT, lambda rows, _: monthly_report(rows)),
+    Task("TotalsTask", TYPED_LINES, DAILY_STORE_TOTALS, lambda rows, _: daily_store_totals(rows)),
+    Task("ReportTask", DAILY_STORE_TOTALS, MONTHLY_REPORT, lambda rows, _: monthly_report(rows)),
 )

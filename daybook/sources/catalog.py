@@ -156,7 +156,7 @@ def _create(spark: SparkSession, table: Table, extra: Sequence[StructField] = ()
 def _describe(spark: SparkSession, table: Table) -> Definition:
     details = json.loads(spark.sql(f"DESCRIBE EXTENDED {table.sql_name} AS JSON").collect()[0][0])
     if (details.get("type"), details.get("provider", "").lower()) != ("EXTERNAL", "parquet"):
-        raise TableError(f"the name {table} is taken by something other than an external Parquet table")
+        raise TableError(f"{table} exists, but is not an external Parquet table")
     not_null = json.loads(details.get("table_properties", {}).get(_NOT_NULL_PROPERTY, "[]"))
     fields = [
         StructField(field.name, field.dataType, field.name not in not_null)

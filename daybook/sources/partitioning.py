@@ -43,6 +43,11 @@ def spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", n_buckets, *(F.col(identifier(name)) for name in partition_by))
 
 
+def consolidate(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that a filter has left, so as not to write a file per input split."""
+    return rows.hint("rebalance")
+
+
 def assign(rows: DataFrame, table: Table, partition: tuple) -> DataFrame:
     """Set the partition columns of all rows to one partition's values."""
     constants = {

@@ -3,8 +3,9 @@
 Every write holds its rows to the table's declared schema, and one bad row fails it. Tasks write
 to a hidden staging folder, and partitions are swapped in only after all tasks have succeeded,
 so a failed write leaves the table as it was. Parquet has no transactions, though: the swap goes
-partition by partition, a table must have one writer at a time, and the cure for a stop during
-the swap is to repeat the write.
+partition by partition, and a table must have one writer at a time. If the application dies in
+the middle of the swap, one partition may be missing until the write is repeated; its new rows
+are then still in the staging folder.
 """
 
 from __future__ import annotations

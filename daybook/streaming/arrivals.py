@@ -18,7 +18,8 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_piece: int = 1000
 ) -> DataFrame:
     """The Parquet files that appear in a folder, under a declared schema, a piece at a time."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_piece).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_piece)
+    return reader.parquet(folder)
 
 
 def drain(*writers: DataStreamWriter) -> None:

@@ -11,15 +11,18 @@ from daybook.config import JobConfig
 from daybook.retail.feed import FEED, QUARANTINE, TEXT_COLUMNS, invalid_lines, is_valid, valid_lines
 from daybook.retail.sales import TOTAL_TYPE, totals
 from daybook.sources.tables import Layout
-from daybook.streaming.sinks import appending, upserting
+from daybook.streaming.sinks import appending, piece_by_piece, upserting
 
 LANDED_LINES = Layout(
     "landed_lines",
     StructType(list(FEED.schema)).add("dt", "date", nullable=False),
     partition_by=("dt",),
 )
+_VERSION = ("line_id", *TEXT_COLUMNS)
 LINE_VERSIONS = Layout(
-    "line_versions", StructType([FEED.schema[name] for name in ("line_id", *TEXT_COLUMNS)])
+    "line_versions",
+    StructType([FEED.schema[name] for name in _VERSION]).add("piece", "long", nullable=False),
+    partition_by=("piece",),
 )
 DAILY_SKU_TOTALS = Layout(
     "daily_sku_totals",
@@ -54,10 +57,17 @@ def land_lines(feed: DataFrame, config: JobConfig) -> DataStreamWriter:
 def pass_first_arrivals(feed: DataFrame, config: JobConfig) -> DataStreamWriter:
     """Store each version of a line when it is first seen, and drop its resends however late.
 
-    That means remembering every version, so the state needs a disk-backed store.
+    That means remembering every version, so the state needs a disk-backed store. It is kept by
+    an aggregation, because `dropDuplicates` would send all the copies of a line to one task.
     """
-    versions = feed.select(*LINE_VERSIONS.schema.names).dropDuplicates()
-    return appending(versions, config.table(LINE_VERSIONS))
+    # All rows of a piece see the same clock, and see it again if the piece is repeated.
+    in_one_piece = F.min("piece_time") == F.max("piece_time")
+    versions = (
+        feed.withColumn("piece_time", F.current_timestamp())
+        .groupBy(*_VERSION)
+        .agg(in_one_piece.alias("is_new"))
+    )
+    return piece_by_piece(versions, config.table(LINE_VERSIONS), keep=F.col("is_new"))
 
 
 def keep_daily_totals(feed: DataFrame, config: JobConfig) -> DataStreamWriter:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.operators.conform import enforce
 from daybook.plans.incremental import upsert_rows
 from daybook.sources import catalog
+from daybook.sources.sinks import overwrite_partition
 from daybook.sources.tables import Table
 
 
@@ -33,17 +34,35 @@ def appending(stream: DataFrame, table: Table) -> DataStreamWriter:
     )
 
 
-def upserting(aggregates: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
+def piece_by_piece(updates: DataFrame, table: Table, keep: Column) -> DataStreamWriter:
+    """Store the updates that satisfy `keep` in a table partitioned by the number of their piece.
+
+    A repeated piece replaces its own partition, and readers can pick up from any number.
+    """
+
+    def store(piece: DataFrame, number: int) -> None:
+        overwrite_partition(piece.where(keep), table, (number,))
+        # A piece has a session of its own, with its own idea of the table's files.
+        updates.sparkSession.catalog.refreshTable(table.sql_name)
+
+    catalog.as_stored(updates.sparkSession, table)
+    return _for_each_update(updates, table, store)
+
+
+def upserting(totals: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
     """Keep a table equal to a streaming aggregation by its partition column and `keys`.
 
     A piece emits the new totals of the groups it touched, not increments. They replace those
     groups' rows, so writing them again does no harm, and other partitions are left alone.
     """
     # Stateful streams run without adaptive execution, which the rewrite needs to size its files.
-    spark = aggregates.sparkSession
+    spark = totals.sparkSession
     catalog.as_stored(spark, table)
-    return (
-        aggregates.writeStream.outputMode("update")
-        .foreachBatch(lambda updated, _: upsert_rows(spark, updated, table, keys))
-        .option("checkpointLocation", checkpoint_of(table))
-    )
+    return _for_each_update(totals, table, lambda rows, _: upsert_rows(spark, rows, table, keys))
+
+
+def _for_each_update(
+    updates: DataFrame, table: Table, write: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    writer = updates.writeStream.outputMode("update").foreachBatch(write)
+    return writer.option("checkpointLocation", checkpoint_of(table))

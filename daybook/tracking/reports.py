@@ -90,7 +90,7 @@ def metric_drift(
 def rank_parameter_sets(
     runs: DataFrame, experiments: DataFrame, params: Sequence[str]
 ) -> DataFrame:
-    """Each experiment's combinations of parameters, ranked by the least finite `loss` of their runs.
+    """Each experiment's combinations of parameters, ranked by their least finite `loss`.
 
     Parameters compare as text, and an absent one is a value of its own.
     """
@@ -177,7 +177,7 @@ def workflow_summary(runs: DataFrame, *, split: bool | None = None) -> DataFrame
         .groupBy("parent_run_id")
         .agg(
             F.sum("n_runs").alias("n_runs"),
-            F.expr("bigint(size(array_distinct(flatten(collect_list(ids)))))").alias("n_experiments"),
+            F.expr("bigint(size(array_distinct(flatten(collect_list(ids))))) AS n_experiments"),
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.expr("flatten(sort_array(collect_list((slice, tasks))).tasks)").alias("tasks"),

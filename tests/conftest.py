@@ -26,7 +26,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--data",
         default="odd",
-        help="comma-separated data sets for the ready-made jobs: odd, empty, sf0.001, sf0.01, sf0.1",
+        help="data sets for the ready-made jobs: any of odd,empty,sf0.001,sf0.01,sf0.1",
     )
 
 

@@ -65,7 +65,8 @@ PAYLOADS = [
         f'[{bar}, "a", "2023-03-14"]'
         for bar in (
             *("null", "7", "7.0", "-0.0", "7e0", "7E+2", "1e999", "0.1234567890123456789012345"),
-            *('"7.0"', '"null"', "true", "[7.0]", "07.0", "7.", ".5", "+7.0", "-", "NaN", "Infinity"),
+            *('"7.0"', '"null"', "true", "[7.0]", "07.0", "7.", ".5", "+7.0", "-"),
+            *("NaN", "Infinity"),
         )
     ),
     *(
@@ -247,6 +248,8 @@ def _run_records(random: Random) -> pa.Table:
         random.shuffle(entries)
         return _mostly(random, [entries, entries[1:]], [None, []])
 
+    urls = ["a://u:p@h b://v:q:r@h", "a://u:@h", "a://u:p q@h", "a://u:***@h", "a://h/u:p@"]
+    means = [1.0, 1.5, 2.0, -1.0, 40.0, *_ODD_MEASURES[:-1]]
     rows = [
         (
             f"{random.getrandbits(128):032x}",
@@ -258,9 +261,9 @@ def _run_records(random: Random) -> pa.Table:
                 execution_date=["2023-03-14", "2023-03-07", "2023-04-18", "2023-3-7", "", None],
                 parent_run_id=["p1", "p1", "P1", "", None, f"p{random.randrange(99)}"],
                 API_Token=["made-up", "***", None],
-                url=["a://u:p@h b://v:q:r@h", "a://u:@h", "a://u:p q@h", "a://u:***@h", "a://h/u:p@"],
+                url=urls,
             ),
-            some_of(avg_bar=[1.0, 1.5, 2.0, -1.0, 40.0, *_ODD_MEASURES[:-1]], loss=[0.5, 0.25, math.nan]),
+            some_of(avg_bar=means, loss=[0.5, 0.25, math.nan]),
         )
         for _ in range(300)
     ]

@@ -7,13 +7,16 @@ import pytest
 from daybook import MEASURES, Task
 from daybook.cli import main
 from daybook.retail.feed import TRANSACTIONS
-from tests.support import assert_rows, march, run_sql
+from daybook.sources.sinks import write_folder
+from tests.support import assert_rows, march, measures, run_sql
 
 COUNT_LINES = Task(
     "CountLines",
     TRANSACTIONS,
     MEASURES,
-    lambda rows, config: rows.selectExpr("double(count(*)) AS bar", f"'{config.get('label')}' AS foo"),
+    lambda rows, config: rows.selectExpr(
+        "double(count(*)) AS bar", f"'{config.get('label')}' AS foo"
+    ),
 )
 
 
@@ -43,7 +46,7 @@ def test_seed_launch_and_list_runs(spark, daybook, suffix, odd_data, tmp_path, c
     assert_rows(output.where("foo = 'mine'"), [(float(n_lines), "mine", march(1))])
     assert {path.name for path in tmp_path.iterdir()} == {"dev", "run_log"}
     listed = capsys.readouterr().out
-    assert [listed.count(name) for name in ("SampleTask", "CountLines", "BackfillTask")] == [1, 1, 2]
+    assert list(map(listed.count, ("SampleTask", "CountLines", "BackfillTask"))) == [1, 1, 2]
 
 
 @pytest.mark.parametrize(
@@ -61,6 +64,23 @@ def test_a_bad_launch_fails_before_writing(daybook, tmp_path, capsys, arguments)
     assert not list(tmp_path.iterdir())
 
 
+def test_publish_compact_archive_and_compare(spark, daybook, suffix, tmp_path):
+    staged = str(tmp_path / "staging" / "sample_data")
+    write_folder(measures(spark, (1.0, "a", march(1))), staged, ["dt"])
+    assert daybook("publish") == 0
+    assert daybook("launch", "compact", "--env", "prod") == 0
+    assert daybook("launch", "archive", "--env", "prod", "--execution-date", "2023-9-1") == 0
+    assert spark.table(f"prod_{suffix}.sample_data").isEmpty()
+    assert main(["compare", staged, str(tmp_path / "prod" / "archive")]) == 0
+
+
+def test_comparing_different_tables_fails(spark, odd_data, capsys):
+    tables = [f"{odd_data}/measure_{name}.parquet" for name in ("history", "rebuild")]
+    assert main(["compare", *tables]) == 1
+    assert "row_count_mismatch" in capsys.readouterr().err
+
+
 def test_a_ready_made_job_writes_its_result(spark, odd_data, tmp_path):
-    assert main(["job", "profiles.column_profile", odd_data, "--output", str(tmp_path / "out")]) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+    output = str(tmp_path / "out")
+    assert main(["job", "profiles.column_profile", odd_data, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 5

@@ -43,13 +43,15 @@ def unmatched_pairs(expected, actual, rtol, atol):
 
 
 @pytest.mark.parametrize(
-    ("split", "rtol", "atol"), [(False, 1e-5, 0.0), (True, 1e-5, 0.0), (True, 0.0, 0.0), (False, 0.0, 1.0)]
+    ("split", "rtol", "atol"),
+    [(False, 1e-5, 0.0), (True, 1e-5, 0.0), (True, 0.0, 0.0), (False, 0.0, 1.0)],
 )
 def test_tolerant_differences_are_those_of_pairing_row_by_row(spark, split, rtol, atol):
     random = Random(1)
     values = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.0, 1.000001, 1.0001, 2.0, -7.5]
     keys = [None] * 20 + [0] * 40 + list(range(60))
-    expected, actual = ([(random.choice(keys), random.choice(values)) for _ in range(300)] for _ in "ea")
+    drawn = [(random.choice(keys), random.choice(values)) for _ in range(600)]
+    expected, actual = drawn[:300], drawn[300:]
     tables = [small_frame(spark, rows, "key int, value double") for rows in (expected, actual)]
     pairs = list(unmatched_pairs(expected, actual, rtol, atol))
     assert_rows(tolerant_differences(*tables, Tolerance(rtol, atol), split=split), pairs)
@@ -57,8 +59,9 @@ def test_tolerant_differences_are_those_of_pairing_row_by_row(spark, split, rtol
 
 
 def test_very_many_copies_of_one_row_are_paired_across_blocks(spark):
-    expected = spark.range(200_000).selectExpr("'hot' AS key", "if(id < 131072, 1D, 2D) AS value")
-    actual = spark.range(200_001).selectExpr("'hot' AS key", "if(id < 131071, 1.000001D, 2D) AS value")
+    key = "'hot' AS key"
+    expected = spark.range(200_000).selectExpr(key, "if(id < 131072, 1D, 2D) AS value")
+    actual = spark.range(200_001).selectExpr(key, "if(id < 131071, 1.000001D, 2D) AS value")
     assert_rows(
         tolerant_differences(expected, actual),
         [("hot", 131_072, "changed", 1.0, 2.0), ("hot", 200_001, "extra", None, 2.0)],
@@ -83,14 +86,14 @@ def test_tables_with_other_columns_cannot_be_compared(spark, compare):
 @pytest.mark.parametrize(
     ("expected", "equal", "different"),
     [
-        ("array(map(1, 2, 3, 4)) AS v", "array(map(3, 4, 1, 2)) AS v", "array(map(1, 4, 3, 2)) AS v"),
+        [f"array(map({entries})) AS v" for entries in ("1, 2, 3, 4", "3, 4, 1, 2", "1, 4, 3, 2")],
         ("1D AS x, 2F AS `a.b`", "1.000001D AS x, 2F AS `a.b`", "1D AS x, 3F AS `a.b`"),
         ("1 AS key, 2D AS value", "1 AS key, 2D AS value", "2 AS key, 2D AS value"),
     ],
     ids=["no measures", "no keys", "clashing names"],
 )
 def test_asserting_equality_of_tables_of_any_shape(spark, expected, equal, different):
-    expected, equal, different = (spark.sql(f"SELECT {row}") for row in (expected, equal, different))
+    expected, equal, different = (spark.sql(f"SELECT {r}") for r in (expected, equal, different))
     assert_tables_equal(expected, equal)
     assert exact_differences(expected, different).count() == 2
     for problem, actual in (
@@ -120,16 +123,18 @@ def test_fingerprints_tell_multisets_apart_and_nothing_else(spark):
         [row, (0.0, None, None, None), (math.nan, None, None, {"a": [1], "b": None})],
         [(-math.nan, None, None, {"b": None, "a": [1]}), (-0.0, None, None, None), row],
     ]
+    maps = [{}, {"": None}, {"": []}, {"": [1, None]}, {"": [None, 1]}]
     unlike = [
         [row],
         [row] * 3,
         [(math.nextafter(1.0, 2), "a", None, None)],
         [(1.0, None, "a", None)],
         [(1.0, "a", "", None)],
-        *([(1.0, "a", None, m)] for m in ({}, {"": None}, {"": []}, {"": [1, None]}, {"": [None, 1]})),
+        *([(1.0, "a", None, m)] for m in maps),
     ]
     rows = [(number, *row) for number, rows in enumerate(alike + unlike) for row in rows]
-    table = small_frame(spark, rows, "part int, x double, a string, b string, m map<string, array<int>>")
+    columns = "part int, x double, a string, b string, m map<string, array<int>>"
+    table = small_frame(spark, rows, columns)
     found = {row.part: row.fingerprint for row in fingerprints(table, "part").collect()}
     assert found[0] == found[1]
     assert len(set(found.values())) == 1 + len(unlike)

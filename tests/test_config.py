@@ -21,7 +21,7 @@ TODAY = date(2023, 9, 1)
 )
 def test_each_environment_has_its_own_tables_date_and_filters(env, day, allow_lists):
     config = read_config(RETAIL_CONFIG, env, {"root": "/lake"}, TODAY)
-    assert (config.execution_date, config.allow_lists) == (day, allow_lists)
+    assert (config.execution_date, config.allow_lists(["sku", "store"])) == (day, allow_lists)
     assert config.experiment == f"/jobs/retail/{env}_retail"
     table = config.table(MEASURES)
     assert (str(table), table.path) == (f"{env}.sample_data", f"/lake/{env}/sample_data")
@@ -37,7 +37,7 @@ def test_overrides_apply_unless_they_are_none():
     overrides = {"execution_date": None, "sku_filter": [], "model_kwargs": {"tol": 0.5}}
     config = read_config(RETAIL_CONFIG, "dev", overrides)
     assert config.execution_date == date(2023, 3, 14)
-    assert config.allow_lists == {"sku": []}
+    assert config.allow_lists(["sku", "store"]) == {"sku": []}
     assert config.model_kwargs == {"max_iter": 100, "tol": 0.5, "learning_rate": 0.1}
 
 
@@ -78,7 +78,7 @@ def test_missing_or_misshapen_settings_are_named():
     with pytest.raises(ConfigError, match="tol"):
         config.parameter("tol")
     with pytest.raises(ConfigError, match="sku_filter"):
-        dict(config.allow_lists)
+        config.allow_lists(["sku"])
 
 
 def test_nested_settings_give_dotted_tags_and_name_databases():

@@ -53,7 +53,7 @@ def test_stamping_overwrites_a_date_or_adds_one(spark):
 
 
 def test_projection_orders_and_drops_but_never_invents_columns(spark):
-    batch = measures(spark, (1.0, "a", march(1))).selectExpr("dt", "0 AS extra", "foo AS FOO", "bar")
+    batch = measures(spark).selectExpr("dt", "0 AS extra", "foo AS FOO", "bar")
     assert project(batch, MEASURES.schema).columns == ["bar", "foo", "dt"]
     with pytest.raises(SchemaError, match="bar"):
         project(batch.drop("bar"), MEASURES.schema)

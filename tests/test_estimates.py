@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from itertools import product
 
 from daybook.jobs import shared_sql as sql
 from daybook.jobs.comparisons import EXACT_DIFFERENCES_SQL, partition_fingerprints
@@ -47,7 +48,7 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
         WHERE isfinite(bar) GROUP BY ROLLUP (dt) HAVING count(*) > 0"""
     scopes = dict(tuples(run_sql(data_dir, statement)))
     estimates = approx_bar_quantiles(spark, data_dir).collect()
-    assert_rows([row[:2] for row in estimates], [(s, p) for s in scopes for p in (5, 25, 50, 75, 95, 99)])
+    assert_rows([row[:2] for row in estimates], product(scopes, (5, 25, 50, 75, 95, 99)))
     for scope, pct, n_values, estimate in estimates:
         below, up_to = bisect_left(scopes[scope], estimate), bisect_right(scopes[scope], estimate)
         assert n_values == len(scopes[scope]) and below < up_to
@@ -56,7 +57,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 def assert_frequent(reported, counts):
     total = sum(counts.values())
-    assert {value for value, n in counts.items() if n >= total * 0.01} <= {row[0] for row in reported}
+    frequent = {value for value, n in counts.items() if n >= total * 0.01}
+    assert frequent <= {row[0] for row in reported}
     for value, estimate, n_total in reported:
         assert n_total == total and counts[value] >= total * 0.008
         assert abs(estimate - counts[value]) <= total * 0.002
@@ -80,7 +82,8 @@ def test_frequent_values_are_found_among_more_than_a_sketch_holds(spark):
 def test_the_sample_is_a_tenth_of_the_series_each_with_all_its_rows(spark, data_dir):
     statement = """SELECT sku, store, count(*) FROM store_transactions
         WHERE sku IS NOT NULL AND store IS NOT NULL GROUP BY ALL"""
-    series, chosen = tuples(run_sql(data_dir, statement)), tuples(sampled_test_input(spark, data_dir))
+    series = tuples(run_sql(data_dir, statement))
+    chosen = tuples(sampled_test_input(spark, data_dir))
     assert set(chosen) <= set(series)
     assert abs(len(chosen) - len(series) / 10) <= 1 + 1.2 * math.sqrt(len(series))
 

@@ -3,6 +3,7 @@
 import math
 from datetime import UTC, date, datetime, time, timedelta
 from decimal import Decimal
+from itertools import product
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -39,7 +40,7 @@ def test_compact_days_follow_the_calendar(spark):
         except ValueError:
             return None
 
-    parts = [(y, m, d) for y in (0, 1, 1582, 2023, 2024, 9999) for m in range(14) for d in range(33)]
+    parts = list(product((0, 1, 1582, 2023, 2024, 9999), range(14), range(33)))
     parts += [(year, 2, 29) for year in range(10_000)]
     texts = [f"{y:04}{m:02}{d:02}" for y, m, d in parts]
     assert evaluate(spark, parsing.compact_day("v"), texts) == [real_day(*part) for part in parts]
@@ -60,7 +61,9 @@ def test_a_configured_day_may_be_text_a_date_or_absent():
     assert date.today() - resolve_day(None) <= timedelta(1)
 
 
-@pytest.mark.parametrize("value", ["2023-02-30", "20230901", "", "2023-09- 1", "２０２３-9-1", 20230901])
+@pytest.mark.parametrize(
+    "value", ["2023-02-30", "20230901", "", "2023-09- 1", "２０２３-9-1", 20230901]
+)
 def test_an_unreadable_day_is_refused(value):
     with pytest.raises(ConfigError):
         resolve_day(value)
@@ -87,7 +90,8 @@ def test_a_moment_belongs_to_the_first_firing_at_or_after_it(spark, schedule):
         datetime.combine(day, schedule.at, ZoneInfo(schedule.zone)).astimezone(UTC): day
         for day in days
     }
-    offsets = [timedelta(microseconds=n) for n in (-1, 0, 1)] + [timedelta(hours=n) for n in (13, 99)]
+    offsets = [timedelta(microseconds=n) for n in (-1, 0, 1)]
+    offsets += [timedelta(hours=n) for n in (13, 99)]
     moments = [firing + offset for firing in list(firings)[:-1] for offset in offsets]
     naive = [moment.replace(tzinfo=None) for moment in moments]
     expected = [firings[min(f for f in firings if f >= moment)] for moment in moments]

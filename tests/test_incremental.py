@@ -13,6 +13,7 @@ from daybook.sources.local import small_frame
 from tests.support import assert_rows, data_files, march
 
 TOTALS = Layout("totals", StructType().add("day", "date", False).add("total", "long"), ("day",))
+FINAL_TOTALS = [(march(1), 1), (march(2), 6), (march(3), 8)]
 VERSIONS = Layout(
     "versions",
     StructType().add("id", "long", False).add("version", "integer").add("day", "date", False),
@@ -27,7 +28,8 @@ def stop(*_):
 @pytest.fixture
 def update(spark, config):
     """Restate the totals of three days, the second of which gets a late row."""
-    rows = [(march(day), n, datetime(2023, 3, at)) for day, n, at in [(1, 1, 1), (2, 2, 2), (2, 4, 5), (3, 8, 6)]]
+    deliveries = [(1, 1, 1), (2, 2, 2), (2, 4, 5), (3, 8, 6)]
+    rows = [(march(day), n, datetime(2023, 3, arrival)) for day, n, arrival in deliveries]
     lines = small_frame(spark, rows, "day date, n bigint, received_at timestamp_ntz")
 
     def totals(lines):
@@ -44,15 +46,15 @@ def test_only_days_with_new_rows_are_restated(spark, config, update):
     assert update() == [march(2), march(3)]
     assert update() == update(until=datetime(2023, 3, 2)) == []
     assert data_files(f"{table.path}/day=2023-03-01") == first_day
-    assert_rows(read_table(spark, table), [(march(1), 1), (march(2), 6), (march(3), 8)])
+    assert_rows(read_table(spark, table), FINAL_TOTALS)
 
 
-def test_a_stop_before_the_progress_is_recorded_counts_nothing_twice(spark, config, update, monkeypatch):
+def test_a_stop_before_the_run_record_counts_nothing_twice(spark, config, update, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(incremental, "record_run", stop)
         update()
     update()
-    assert_rows(read_table(spark, config.table(TOTALS)), [(march(1), 1), (march(2), 6), (march(3), 8)])
+    assert_rows(read_table(spark, config.table(TOTALS)), FINAL_TOTALS)
 
 
 def merge(spark, table, *versions):

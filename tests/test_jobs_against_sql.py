@@ -20,6 +20,8 @@ from tests.support import assert_matches_sql
 
 STATEMENTS = {
     loads.dated_batch_load: loads.DATED_BATCH_LOAD_SQL,
+    loads.load_dry_run: loads.LOAD_DRY_RUN_SQL,
+    loads.single_pass_metrics: loads.SINGLE_PASS_METRICS_SQL,
     loads.environment_load: loads.ENVIRONMENT_LOAD_SQL,
     loads.weekly_scheduled_load: loads.WEEKLY_SCHEDULED_LOAD_SQL,
     loads.rerun_corrected_date: loads.RERUN_CORRECTED_DATE_SQL,

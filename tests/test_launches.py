@@ -18,8 +18,9 @@ from tests.support import assert_rows, march
 
 @pytest.fixture
 def batches(spark):
-    rows = [(1, "first", 1.0), (1, "first", 3.0), (2, "second", 5.0), (3, "ok", 0.0), (3, None, 0.0)]
-    return small_frame(spark, rows, "launch_id bigint, foo string, bar double")
+    good = [(1, "first", 1.0), (1, "first", 3.0), (2, "second", 5.0)]
+    bad = [(3, "ok", 0.0), (3, None, 0.0)]
+    return small_frame(spark, good + bad, "launch_id bigint, foo string, bar double")
 
 
 def requests(spark, *launch_ids):

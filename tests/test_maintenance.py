@@ -56,7 +56,10 @@ def test_a_repair_rewrites_only_what_differs(spark, table):
     replace_table(measures(spark, *ROWS), table)
     spared = {file for file in data_files(table.path) if "03-01" not in file.split("/")[0]}
     rebuilt = [ROWS[0], ROWS[2], (4.0, "d", march(4))]
-    for actions in (["replaced", "unchanged", "kept", "added"], ["unchanged", "unchanged", "kept", "unchanged"]):
+    for actions in (
+        ["replaced", "unchanged", "kept", "added"],
+        ["unchanged", "unchanged", "kept", "unchanged"],
+    ):
         assert_rows(repair(table, measures(spark, *rebuilt)), zip(map(march, range(1, 5)), actions))
     assert spared <= data_files(table.path)
     assert_rows(read_table(spark, table), [*rebuilt, ROWS[3]])
@@ -73,7 +76,9 @@ def test_compaction_keeps_every_row_and_every_gained_column(spark, table):
 
 
 def test_a_large_partition_is_compacted_into_several_files(spark, table):
-    rows = spark.range(0, 2400, numPartitions=24).selectExpr("1D AS bar", "'a' AS foo", "DATE '2023-03-01' AS dt")
+    rows = spark.range(0, 2400, numPartitions=24).selectExpr(
+        "1D AS bar", "'a' AS foo", "DATE '2023-03-01' AS dt"
+    )
     append_rows(rows, table, spread=False)
     n_bytes = sum(Path(table.path, file).stat().st_size for file in data_files(table.path))
     (counts,) = compact(spark, table, target_file_bytes=n_bytes // 4 + 1).collect()
@@ -83,7 +88,8 @@ def test_a_large_partition_is_compacted_into_several_files(spark, table):
 
 def test_a_failed_compaction_loses_no_rows(spark, table):
     rows = [*ROWS, (0.0, None, march(1))]
-    measures(spark, *rows).write.option("maxRecordsPerFile", 1).partitionBy("dt").parquet(table.path)
+    unvalidated = measures(spark, *rows).write.option("maxRecordsPerFile", 1)
+    unvalidated.partitionBy("dt").parquet(table.path)
     with pytest.raises(RejectedBatchError):
         compact(spark, table)
     assert_rows(read_table(spark, table), rows)

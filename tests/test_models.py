@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import count
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -51,9 +52,11 @@ def test_the_demand_curve_is_that_of_plain_descent(spark, data_dir):
 
 
 def test_a_price_that_never_varies_gives_no_slope(spark, odd_data, tmp_path):
-    statement = """SELECT * REPLACE ((line_id % 9 + 1)::TEXT AS units, ((line_id % 9 + 1) * 1.10)::TEXT AS sales)
+    statement = """SELECT * REPLACE (
+        (line_id % 9 + 1)::TEXT AS units, ((line_id % 9 + 1) * 1.10)::TEXT AS sales)
         FROM store_transactions"""
-    assert models.demand_curve_descent(spark, with_feed(tmp_path, odd_data, statement)).first().slope == 0
+    fit = models.demand_curve_descent(spark, with_feed(tmp_path, odd_data, statement)).first()
+    assert fit.slope == 0
 
 
 def test_descents_of_any_length_share_a_few_passes(spark, monkeypatch):
@@ -63,14 +66,14 @@ def test_descents_of_any_length_share_a_few_passes(spark, monkeypatch):
     y = 3 - 2 * x + random.standard_cauchy(500)
     points = small_frame(spark, zip(x, y, [1] * 500), "x double, y double, weight bigint")
     settings = [(0.1, 1000, 1e-6), (0.01, 100, 1e-4), (0.9, 20, 0.0), (0.1, 1, 1e-4)]
-    passes, measure = [], descent._measure
-    monkeypatch.setattr(descent, "_measure", lambda *given: passes.append(1) or measure(*given))
+    passes = Mock(wraps=descent._measure)
+    monkeypatch.setattr(descent, "_measure", passes)
 
     fits = descend(points, [Descent(*setting) for setting in settings])
 
     for fit, setting in zip(fits, settings, strict=True):
         assert_rows([(*fit.line, fit.n_steps, fit.converged)], [plain_descent(x, y, *setting)])
-    assert len(passes) <= 15 < fits[0].n_steps / 10
+    assert passes.call_count <= 15 < fits[0].n_steps / 10
 
 
 def test_the_sweep_picks_the_rate_with_the_least_error_on_later_days(spark, data_dir):
@@ -103,8 +106,9 @@ def test_effects_are_those_of_alternating_means(spark, data_dir):
     assert_rows(models.sku_store_effects(spark, data_dir), expected)
 
 
-def test_the_forecast_beats_repeating_the_last_week_without_seeing_ahead(spark, sample_data, tmp_path):
-    statement = f"""SELECT sku, date_trunc('week', sale_day)::DATE AS week, sum(units)::DOUBLE AS units
+def test_the_forecast_beats_the_last_week_without_seeing_ahead(spark, sample_data, tmp_path):
+    statement = f"""SELECT sku, date_trunc('week', sale_day)::DATE AS week,
+        sum(units)::DOUBLE AS units
         FROM {sql.VALID_LINES} GROUP BY ALL"""
     sold = {(r["sku"], r["week"]): r["units"] for r in run_sql(sample_data, statement).to_pylist()}
     known = {sku for sku, week in sold if date(2022, 11, 28) <= week < date(2023, 3, 13)}
@@ -129,8 +133,8 @@ def test_scores_beat_the_mean_without_seeing_the_units(spark, sample_data, tmp_p
     assert error <= 0.8 * (later.y - early.y.mean()).abs().mean()
 
     doubled_later = f"""
-        SELECT line_id, sku, store, (sales * factor)::TEXT AS sales, (units * factor)::TEXT AS units,
-            strftime(sale_day, '%Y%m%d') AS date, received_at
+        SELECT line_id, sku, store, (sales * factor)::TEXT AS sales,
+            (units * factor)::TEXT AS units, strftime(sale_day, '%Y%m%d') AS date, received_at
         FROM (SELECT *, if(sale_day < DATE '{CUTOFF}', 1, 2) AS factor FROM {sql.VALID_LINES})"""
     rescored = models.train_and_score_units(spark, with_feed(tmp_path, sample_data, doubled_later))
     assert_rows(rescored.drop("units"), scores.drop("units"))
@@ -144,7 +148,8 @@ def test_every_later_purchase_gets_a_finite_score(spark, data_dir):
 
 
 def test_unseen_skus_and_stores_get_the_overall_level(spark):
-    model = small_frame(spark, [("overall", None, 1.0, None, None, CUTOFF)], units.UNITS_MODEL.schema)
+    overall = "overall", None, 1.0, None, None, CUTOFF
+    model = small_frame(spark, [overall], units.UNITS_MODEL.schema)
     columns = "sku string, store string, sale_day date, price double"
     lines = small_frame(spark, [("new", "new", CUTOFF, 2.0)], columns)
     assert units.predict(model, lines).first().predicted_units == pytest.approx(np.e)

@@ -90,7 +90,8 @@ def test_the_databases_that_configurations_name_are_created(spark, data_dir):
         for name, member in value.items() if isinstance(value, dict) else ():
             yield from [member] if name == "database" and type(member) is str else names_in(member)
 
-    folding, mentions = str.maketrans(string.ascii_uppercase, string.ascii_lowercase), defaultdict(list)
+    folding = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    mentions = defaultdict(list)
     for config in run_sql(data_dir, "FROM job_configs").to_pylist():
         try:
             settings = strict_loads(config["settings"])

@@ -18,7 +18,8 @@ def cluster_session(settings):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:/shared/"})) == "hdfs:/shared"
+    named = cluster_session({"spark.checkpoint.dir": "hdfs:/shared/"})
+    assert shared_folder(named) == "hdfs:/shared"
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
 

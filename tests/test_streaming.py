@@ -79,8 +79,10 @@ def test_totals_count_late_rows_and_never_a_piece_twice(spark, config, deliver):
 
 def test_resends_are_dropped_after_a_restart_but_corrections_pass(spark, config, deliver):
     deliver([line(1), line(1), line(2, None)], feed.pass_first_arrivals)
-    deliver([line(1, received=datetime(2030, 1, 1)), line(2, None), line(2, "")], feed.pass_first_arrivals)
-    versions = [line(1)[:-1], line(2, None)[:-1], line(2, "")[:-1]]
+    forget_first_piece(config, feed.LINE_VERSIONS)
+    resent = line(1, received=datetime(2030, 1, 1))
+    deliver([resent, line(2, None), line(2, "")], feed.pass_first_arrivals)
+    versions = [(*line(1)[:-1], 0), (*line(2, None)[:-1], 0), (*line(2, "")[:-1], 1)]
     assert_rows(stored(spark, config, feed.LINE_VERSIONS), versions)
 
 

@@ -73,7 +73,8 @@ def test_each_date_holds_its_last_non_empty_batch(spark, config, loads):
 
 def test_a_rejected_batch_changes_neither_rows_nor_columns(spark, loaded):
     files = data_files(loaded.path)
-    batch = measures(spark, (9.0, "z", march(1)), (9.0, None, march(2))).withColumn("note", F.lit(""))
+    batch = measures(spark, (9.0, "z", march(1)), (9.0, None, march(2)))
+    batch = batch.withColumn("note", F.lit(""))
     with pytest.raises(RejectedBatchError, match="foo"):
         overwrite_partitions(batch, replace(loaded, schema=WIDER), spread=False)
     assert data_files(loaded.path) == files
@@ -105,7 +106,8 @@ def test_an_append_keeps_what_is_there(spark, loaded):
 
 def test_a_table_gains_columns_and_never_loses_them(spark, loaded):
     untouched, wider = data_files(loaded.path), replace(loaded, schema=WIDER)
-    overwrite_partitions(measures(spark, (4.0, "d", march(3))).withColumn("note", F.lit("n")), wider)
+    noted = measures(spark, (4.0, "d", march(3))).withColumn("note", F.lit("n"))
+    overwrite_partitions(noted, wider)
     forget(spark, loaded)
     overwrite_partitions(measures(spark, (5.0, "e", march(4))), loaded)
     assert untouched <= data_files(loaded.path)
@@ -205,7 +207,9 @@ def test_a_range_of_partitions_is_read_without_opening_the_others(spark, loaded)
     assert_rows(rows, OLD[2:])
 
 
-@pytest.mark.parametrize("name", ["", "two words", "a`; DROP TABLE b", "a.b", "a\n", "x" * 129, None])
+@pytest.mark.parametrize(
+    "name", ["", "two words", "a`; DROP TABLE b", "a.b", "a\n", "x" * 129, None]
+)
 def test_unusable_names_are_refused(table, name):
     with pytest.raises(ConfigError):
         replace(table, database=name)

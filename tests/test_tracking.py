@@ -20,7 +20,8 @@ def log(spark, tmp_path):
 
 def test_runs_are_found_by_the_exact_name_of_their_experiment(log):
     assert log.search("a").isEmpty() and log.experiments().isEmpty()
-    first, _ = log.record_all([Run("a", "Task", {"tol": 0.0001}, {}, {"loss": 2}), Run("A", "Task")])
+    trained = Run("a", "Task", params={"tol": 0.0001}, metrics={"loss": 2})
+    first, _ = log.record_all([trained, Run("A", "Task")])
     (run,) = reports.flatten(log.search("a"), ["tol"], ["absent"], ["loss"]).collect()
     assert (run.run_id, run.tol, run.absent, run.loss) == (first, "0.0001", None, 2.0)
     assert abs(datetime.now(UTC) - run.recorded_at.replace(tzinfo=UTC)) < timedelta(minutes=10)
@@ -36,7 +37,8 @@ def test_jobs_may_record_at_the_same_time(spark, log):
 
 def test_an_adopted_experiment_keeps_its_id_and_its_runs(spark, log):
     earlier = ("earlier", 7, None, datetime(2023, 3, 1), None, {}, {"loss": None})
-    log.adopt(small_frame(spark, [(7, "a", None)], EXPERIMENTS), small_frame(spark, [earlier], RUNS))
+    experiments = small_frame(spark, [(7, "a", None)], EXPERIMENTS)
+    log.adopt(experiments, small_frame(spark, [earlier], RUNS))
     log.record(Run("a", "Task"))
     assert_rows(log.runs().groupBy("experiment_id").count(), [(7, 2)])
     assert_rows(log.search("a").where("run_name IS NULL"), [earlier])
@@ -52,4 +54,5 @@ def test_secrets_in_a_configuration_never_reach_the_log(log, config):
 
 def test_a_workflow_summary_is_the_same_when_its_runs_are_sliced(spark, odd_data):
     runs = spark.read.parquet(f"{odd_data}/run_records.parquet")
-    assert_rows(reports.workflow_summary(runs, split=True), reports.workflow_summary(runs, split=False))
+    sliced = reports.workflow_summary(runs, split=True)
+    assert_rows(sliced, reports.workflow_summary(runs, split=False))
