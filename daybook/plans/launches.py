@@ -128,7 +128,7 @@ def serve_launches(
 def _serve(winners: Sequence[Row], batches: DataFrame, table: Table) -> None:
     spark = batches.sparkSession
     due = {winner.dt: tuple(winner.launch) for winner in winners}
-    if due and files.exists(spark, table.path):
+    if due and not files.is_vacant(spark, table.path):
         standing = read_location(spark, table.path, _WINNER).where(is_one_of("dt", list(due)))
         for day, *launch in standing.dropna().distinct().collect():
             if day in due and tuple(launch) > due[day]:

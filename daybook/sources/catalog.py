@@ -117,7 +117,7 @@ def add_partitions(spark: SparkSession, table: Table, partitions: Sequence[tuple
 
 def recover_partitions(spark: SparkSession, table: Table) -> None:
     """Make everything in the table's folder visible by name."""
-    if table.partition_by and files.exists(spark, table.path):
+    if table.partition_by:
         spark.catalog.recoverPartitions(table.sql_name)
     spark.catalog.refreshTable(table.sql_name)
 
@@ -140,6 +140,7 @@ def partition_clause(table: Table, values: Iterable) -> str:
 def _create(spark: SparkSession, table: Table, extra: Sequence[StructField] = ()) -> Definition:
     """Define the table, and its database if need be, without looking at any file."""
     ensure_database(spark, table.database)
+    files.ensure_folder(spark, table.path)
     schema = StructType([*table.schema, *extra])
     location = files.qualified(spark, table.path)
     not_null = json.dumps([field.name for field in schema if not field.nullable])
@@ -171,7 +172,7 @@ def _describe(spark: SparkSession, table: Table) -> Definition:
 
 def _schema_of_files(spark: SparkSession, table: Table) -> StructType | None:
     """The columns that the files in the folder hold between them; None if there are no files."""
-    if not files.exists(spark, table.path):
+    if files.is_vacant(spark, table.path):
         return None
     try:
         found = spark.read.option("mergeSchema", True).parquet(table.path).schema

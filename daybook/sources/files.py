@@ -22,6 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless the path is taken."""
+    file_system, hadoop_path = resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        file_system.mkdirs(hadoop_path)
+
+
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether the path is free, or a folder with nothing at all in it."""
+    file_system, hadoop_path = resolve(spark, path)
+    return not file_system.exists(hadoop_path) or not len(file_system.listStatus(hadoop_path))
+
+
 def is_vacant(spark: SparkSession, path: str) -> bool:
     """Whether the path is free, or a folder with nothing but what an unfinished write leaves."""
     file_system, hadoop_path = resolve(spark, path)

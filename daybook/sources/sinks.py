@@ -126,7 +126,7 @@ def _write_registered(
 ) -> Written:
     spark = rows.sparkSession
     added = catalog.new_columns(spark, table, catalog.register(spark, table))
-    if not files.exists(spark, table.path):
+    if files.is_empty(spark, table.path):
         # With nothing to replace, an append saves moving every partition a second time.
         mode = "append"
     elif files.exists(spark, f"{table.path}/_spark_metadata"):
