@@ -18,6 +18,10 @@ from daybook.functions.quoting import identifier
 FLOATING = (T.FloatType, T.DoubleType)
 NESTED = (T.ArrayType, T.MapType, T.StructType)
 
+# Hashes are summed in pieces this wide, which a bigint can do for eight trillion rows. Summing
+# them whole would take decimals, at several times the cost.
+_LANE_BITS = 21
+
 
 def canonical(value: Column, data_type: T.DataType) -> Column:
     """One spelling for all equal values: zero loses its sign and a map becomes sorted entries."""
@@ -57,7 +61,12 @@ def multiset_digest(fields: Iterable[T.StructField]) -> Column:
             value = _with_shape(value, field.dataType)
         # The hash skips nulls, so (null, 'a') would otherwise collide with ('a', null).
         parts += [F.isnull(value), value]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(20,0)")) for seed in (1, 2)]
+    hashes = [F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]
+    sums = [
+        F.sum(F.shiftright(F.shiftleft(row_hash, skipped), 64 - _LANE_BITS))
+        for row_hash in hashes
+        for skipped in range(0, 64 - _LANE_BITS, _LANE_BITS)
+    ]
     return F.sha2(F.concat_ws(":", F.count("*"), *sums), 256)
 
 

@@ -110,7 +110,5 @@ LATEST_VALUES_AS_OF_SQL = """
 
 
 def _copies(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Both tables with the columns they really have, since those are part of the comparison."""
     workspace = Workspace(spark, data_dir)
-    names = ("measure_history", "measure_rebuild")
-    return {name: spark.read.parquet(workspace.path_of(name)) for name in names}
+    return {name: workspace.read_as_found(name) for name in ("measure_history", "measure_rebuild")}

@@ -40,7 +40,7 @@ def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_compatibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which declared types and not-null rules each column of the batch rows would satisfy."""
     candidates = [T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.StringType, T.DateType]
-    batch = Workspace(spark, data_dir).read("batch_rows")
+    batch = Workspace(spark, data_dir).read_as_found("batch_rows")
     return compatibility_report(batch, [candidate() for candidate in candidates])
 
 

@@ -71,6 +71,10 @@ class Workspace:
         """An input table under its declared schema."""
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path_of(name))
 
+    def read_as_found(self, name: str) -> DataFrame:
+        """An input table with the columns it really has, for jobs that examine those."""
+        return self.spark.read.parquet(self.path_of(name))
+
     def labelled_batch(self) -> DataFrame:
         """All batch rows that have a label, and so would pass the standard output schema."""
         return self.read("batch_rows").where("foo IS NOT NULL")

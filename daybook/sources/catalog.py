@@ -39,17 +39,23 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 def register(spark: SparkSession, table: Table) -> Definition:
     """Bind the table's name to its folder, unless the name is bound already.
 
-    Files that are in the folder are adopted as they are, along with any columns that they have
-    beyond the declared ones. Returns the definition that is in force afterwards.
+    Files that are in the folder are adopted as they are, with their own partitioning and any
+    columns beyond the declared ones. Returns the definition that is in force afterwards.
     """
     if spark.catalog.tableExists(table.sql_name):
         return _describe(spark, table)
     found = _schema_of_files(spark, table)
     if found is None:
         return _create(spark, table)
-    _require_same_types(table, found)
-    definition = _create(spark, table, _undeclared(table, found))
-    recover_partitions(spark, table)
+    adopted = replace(
+        table,
+        schema=StructType([*table.schema, *_undeclared(table, found)]),
+        partition_by=files.partition_columns(spark, table.path),
+    )
+    # The types of partition columns are only guessed from folder names, so the declared ones win.
+    _require_same_types(table, StructType([f for f in found if f.name not in adopted.partition_by]))
+    definition = _create(spark, adopted)
+    recover_partitions(spark, adopted)
     return definition
 
 
@@ -137,12 +143,11 @@ def partition_clause(table: Table, values: Iterable) -> str:
     return "PARTITION (" + ", ".join(f"{identifier(c)} = {literal(v)}" for c, v in pairs) + ")"
 
 
-def _create(spark: SparkSession, table: Table, extra: Sequence[StructField] = ()) -> Definition:
+def _create(spark: SparkSession, table: Table) -> Definition:
     """Define the table, and its database if need be, without looking at any file."""
     ensure_database(spark, table.database)
     files.ensure_folder(spark, table.path)
-    schema = StructType([*table.schema, *extra])
-    location = files.qualified(spark, table.path)
+    schema, location = table.schema, files.qualified(spark, table.path)
     not_null = json.dumps([field.name for field in schema if not field.nullable])
     partitioning = ", ".join(map(identifier, table.partition_by))
     spark.sql(
@@ -175,12 +180,11 @@ def _schema_of_files(spark: SparkSession, table: Table) -> StructType | None:
     if files.is_vacant(spark, table.path):
         return None
     try:
-        found = spark.read.option("mergeSchema", True).parquet(table.path).schema
+        return spark.read.option("mergeSchema", True).parquet(table.path).schema
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
-    return StructType([field for field in found if field.name not in table.partition_by])
 
 
 def _undeclared(table: Table, stored: StructType) -> list[StructField]:

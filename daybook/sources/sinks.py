@@ -106,6 +106,8 @@ def drop_partitions(spark: SparkSession, table: Table, partitions: Iterable[tupl
     Dropping a partition of an external table keeps its rows in the folder, so each is first
     overwritten with no rows.
     """
+    if not catalog.is_registered(spark, table):
+        raise TableError(f"{table} is not registered")
     stored = catalog.register(spark, table)
     catalog.new_columns(spark, table, stored)
     nothing = ", ".join(["NULL"] * (len(stored.schema) - len(stored.partition_by)))

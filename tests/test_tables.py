@@ -23,7 +23,7 @@ from daybook import (
     read_table,
     replace_table,
 )
-from daybook.plans.provision import seed_table
+from daybook.plans.provision import ensure_databases, seed_table
 from daybook.sources.catalog import register
 from daybook.sources.local import small_frame
 from daybook.sources.sinks import append_rows, drop_partitions, overwrite_partition, write_folder
@@ -148,6 +148,23 @@ def test_registering_adopts_files_and_leaves_an_existing_table_alone(spark, tabl
     assert_holds(spark, table, OLD)
 
 
+def test_files_with_another_partitioning_can_be_read_but_not_added_to(spark, table):
+    write_folder(measures(spark, *OLD), table.path, ["foo", "dt"])
+    with pytest.raises(SchemaError, match="partitioned by"):
+        overwrite_partitions(measures(spark, OLD[0]), table)
+    assert_holds(spark, table, OLD)
+
+
+def test_all_databases_of_a_configuration_are_created_or_none(spark, config):
+    inner = f"{config.database}_inner"
+    config = config.overridden(output={"copy": {"database": inner}})
+    with pytest.raises(ConfigError):
+        ensure_databases(spark, config.overridden(input={"database": "x; DROP DATABASE y"}))
+    assert not spark.catalog.databaseExists(inner)
+    assert ensure_databases(spark, config) == [config.database, inner]
+    assert spark.catalog.databaseExists(inner)
+
+
 def test_a_path_may_hold_spaces_and_quotes(spark, table, tmp_path):
     table = replace(table, path=str(tmp_path / "it's 100% a path") + "/")
     for _ in range(2):
