@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from daybook.errors import SchemaError
 from daybook.functions.equality import FLOATING, canonical, close_to
 from daybook.functions.quoting import identifier
-from daybook.operators.ordered import has_hot_group, with_running_totals
+from daybook.operators.ordered import with_running_totals
 from daybook.sources.local import small_frame
 
 # The most positions that one task pairs up for a key.
@@ -194,7 +194,8 @@ def _differing_stretches(
         ["key"],
         ["value"],
         ["n_expected", "n_actual"],
-        split=has_hot_group(stacked, ["key"]) if split is None else split,
+        split=split,
+        measured_on=stacked,
     )
     # A value that takes the same positions on both sides faces only itself.
     shifted = values.where("n_expected != n_actual OR n_expected_before != n_actual_before")

@@ -2,18 +2,18 @@
 
 A window sends each group to one task. That is the fastest plan while groups are small, and
 fails when one of them holds much of the table. The functions here first measure how evenly the
-groups would spread. If they do, they use a plain window. If not, they cut the ordered rows into
-slices of about equal size, work on each slice separately, and pass on only the little that a
-slice needs to know about the ones before it. Both ways give the same result.
+groups would spread. The rows of overloaded tasks are then cut, in order, into slices of about
+equal size. Each slice is worked on separately and is told only the little that it needs to know
+about the ones before it. All other rows take a plain window.
 
-Each function takes `split`, for callers that already know the answer of `has_hot_group`.
+Both ways give the same result. `split=True` or `split=False` forces one of them for all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.sources.scratch import Scratch
@@ -24,16 +24,20 @@ MIN_HOT_ROWS = 50_000
 _SLICES_PER_TASK = 4
 _SLICE = "_slice"
 
+_Step = Callable[[DataFrame], DataFrame]
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> bool:
-    """Whether a window over `keys` would give some task more than twice its share of the rows.
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A filter for the groups whose task would get over twice its share; None if there are none.
 
     This reads only the key columns and brings back one count per task.
     """
     n_tasks = _shuffle_partitions(rows)
     task = F.pmod(F.hash(*keys), F.lit(n_tasks))
-    loads = [n_rows for _, n_rows in rows.groupBy(task).count().collect()]
-    return max(loads, default=0) > max(min_rows, 2 * sum(loads) / n_tasks)
+    loads = dict(rows.groupBy(task).count().collect())
+    limit = max(MIN_HOT_ROWS, 2 * sum(loads.values()) / n_tasks)
+    overloaded = [number for number, n_rows in loads.items() if n_rows > limit]
+    return task.isin(overloaded) if overloaded else None
 
 
 def with_preceding(
@@ -46,26 +50,24 @@ def with_preceding(
     split: bool | None = None,
 ) -> DataFrame:
     """Add `preceding`: the `columns` of up to `count` earlier rows of the group, oldest first."""
-    earlier = F.collect_list(F.struct(*columns))
-    if not _must_split(rows, keys, split):
-        window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-count, -1)
-        return rows.withColumn("preceding", earlier.over(window))
-
-    sliced = _sliced(rows, [*keys, *order])
-    from_end = Window.partitionBy(_SLICE).orderBy(*map(F.desc, [*keys, *order]))
-    # A slice may be as short as one row, so its last rows are lent to the next `count` slices.
-    lent = (
-        sliced.withColumn("_from_end", F.row_number().over(from_end))
-        .where(F.col("_from_end") <= count)
-        .withColumn(_SLICE, F.explode(F.sequence(F.col(_SLICE) + 1, F.col(_SLICE) + count)))
-    )
-    window = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(-count, -1)
-    return (
-        sliced.unionByName(lent, allowMissingColumns=True)
-        .withColumn("preceding", earlier.over(window))
-        .where(F.isnull("_from_end"))
-        .drop(_SLICE, "_from_end")
-    )
+
+    def in_window(part: DataFrame, *within: str) -> DataFrame:
+        window = Window.partitionBy(*within, *keys).orderBy(*order).rowsBetween(-count, -1)
+        return part.withColumn("preceding", F.collect_list(F.struct(*columns)).over(window))
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        sliced = _sliced(part, [*keys, *order])
+        from_end = Window.partitionBy(_SLICE).orderBy(*map(F.desc, [*keys, *order]))
+        # A slice may be as short as one row, so its last rows are lent to the next `count` slices.
+        lent = (
+            sliced.withColumn("_from_end", F.row_number().over(from_end))
+            .where(F.col("_from_end") <= count)
+            .withColumn(_SLICE, F.explode(F.sequence(F.col(_SLICE) + 1, F.col(_SLICE) + count)))
+        )
+        with_lent = in_window(sliced.unionByName(lent, allowMissingColumns=True), _SLICE)
+        return with_lent.where(F.isnull("_from_end")).drop(_SLICE, "_from_end")
+
+    return _route(rows, keys, split, in_window, in_slices)
 
 
 def with_running_totals(
@@ -75,72 +77,82 @@ def with_running_totals(
     counts: Sequence[str],
     *,
     split: bool | None = None,
+    measured_on: DataFrame | None = None,
 ) -> DataFrame:
     """Add `<count>_before` for each of `counts`: its sum over the earlier rows of the group.
 
-    `order` must not tie within a group, and the counts must not be null.
+    `order` must not tie within a group, and the counts must not be null. If `rows` are an
+    aggregate, measuring the groups on its input, `measured_on`, saves computing it twice.
     """
 
-    def totals_within(*partition: str) -> dict:
-        so_far = Window.partitionBy(*partition).orderBy(*order)
+    def in_window(part: DataFrame, *within: str) -> DataFrame:
+        so_far = Window.partitionBy(*within, *keys).orderBy(*order)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in counts}
+        return part.withColumns({f"{n}_before": F.sum(n).over(so_far) - F.col(n) for n in counts})
 
-    if not _must_split(rows, keys, split):
-        return rows.withColumns(totals_within(*keys))
+    def in_slices(part: DataFrame) -> DataFrame:
+        sliced = _sliced(part, [*keys, *order]).withColumn("_group", F.struct(*keys))
+        totals = [f"{n}_before + zeroifnull(_offsets.{n}) AS {n}_before" for n in counts]
+        return (
+            in_window(sliced, _SLICE)
+            .join(F.broadcast(_offsets(sliced, counts)), [_SLICE, "_group"], "left")
+            .select(*part.columns, *map(F.expr, totals))
+        )
 
-    sliced = _sliced(rows, [*keys, *order]).withColumn("_group", F.struct(*keys))
-    # Only the last group of a slice can go on in the next, so there is one offset per slice.
-    last_groups = sliced.groupBy(_SLICE).agg(F.max("_group").alias("_group"))
-    earlier_slices = Window.partitionBy("_group").orderBy(_SLICE)
-    offsets = (
-        sliced.join(F.broadcast(last_groups), [_SLICE, "_group"])
-        .groupBy(_SLICE, "_group")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .withColumn("_offsets", F.struct(*(F.sum(n).over(earlier_slices).alias(n) for n in counts)))
-        .select((F.col(_SLICE) + 1).alias(_SLICE), "_group", "_offsets")
-    )
-    totals = [
-        (F.col(f"{name}_before") + F.zeroifnull(f"_offsets.{name}")).alias(f"{name}_before")
-        for name in counts
-    ]
-    return (
-        sliced.withColumns(totals_within(_SLICE, *keys))
-        .join(F.broadcast(offsets), [_SLICE, "_group"], "left")
-        .select(*rows.columns, *totals)
-    )
+    return _route(rows, keys, split, in_window, in_slices, measured_on)
 
 
 def with_rank(
     rows: DataFrame, keys: Sequence[str], score: str, name: str, *, split: bool | None = None
 ) -> DataFrame:
     """Add the column `name`: one plus the number of the group's rows with a smaller `score`."""
-    if not _must_split(rows, keys, split):
+
+    def in_window(part: DataFrame) -> DataFrame:
         rank = F.rank().over(Window.partitionBy(*keys).orderBy(score))
-        return rows.withColumn(name, rank.cast("bigint"))
+        return part.withColumn(name, rank.cast("bigint"))
 
-    ties = rows.groupBy(*keys, score).agg(F.count("*").alias("_ties"))
-    ranks = with_running_totals(ties, keys, [score], ["_ties"], split=True).select(
-        F.struct(*keys, score).alias("_place"), (F.col("_ties_before") + 1).alias(name)
-    )
-    return rows.withColumn("_place", F.struct(*keys, score)).join(ranks, "_place").drop("_place")
+    def in_slices(part: DataFrame) -> DataFrame:
+        place = F.struct(*keys, score).alias("_place")
+        ties = part.groupBy(*keys, score).agg(F.count("*").alias("_ties"))
+        counted = with_running_totals(ties, keys, [score], ["_ties"], split=True)
+        ranks = counted.select(place, (F.col("_ties_before") + 1).alias(name))
+        return part.select("*", place).join(ranks, "_place").drop("_place")
+
+    return _route(rows, keys, split, in_window, in_slices)
 
 
 def with_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, split: bool | None = None
 ) -> DataFrame:
-    """Add `slice`, a number that never falls along a group's order.
+    """Add `slice`, a number that never falls along a group's order and is 0 in ordinary groups.
 
     Aggregating by group and slice first, and then combining the slices in order, keeps the
-    rows of a hot group apart. Without a hot group every row is in slice 0.
+    rows of a hot group apart.
     """
-    if not _must_split(rows, keys, split):
-        return rows.withColumn("slice", F.lit(0))
-    return _sliced(rows, [*keys, *order]).withColumnRenamed(_SLICE, "slice")
+    numbered = _route(
+        rows,
+        keys,
+        split,
+        lambda part: part.withColumn(_SLICE, F.lit(0)),
+        lambda part: _sliced(part, [*keys, *order]),
+    )
+    return numbered.withColumnRenamed(_SLICE, "slice")
 
 
-def _must_split(rows: DataFrame, keys: Sequence[str], split: bool | None) -> bool:
-    return has_hot_group(rows, keys) if split is None else split
+def _route(
+    rows: DataFrame,
+    keys: Sequence[str],
+    split: bool | None,
+    in_window: _Step,
+    in_slices: _Step,
+    measured_on: DataFrame | None = None,
+) -> DataFrame:
+    if split is not None:
+        return in_slices(rows) if split else in_window(rows)
+    hot = hot_groups(rows if measured_on is None else measured_on, keys)
+    if hot is None:
+        return in_window(rows)
+    return in_window(rows.where(~hot)).unionByName(in_slices(rows.where(hot)))
 
 
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -154,5 +166,18 @@ def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return Scratch(rows.sparkSession).store(ranges)
 
 
+def _offsets(sliced: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """One row per slice: the totals so far of the only group that can reach into it."""
+    last_groups = sliced.groupBy(_SLICE).agg(F.max("_group").alias("_group"))
+    so_far = Window.partitionBy("_group").orderBy(_SLICE)
+    return (
+        sliced.join(F.broadcast(last_groups), [_SLICE, "_group"])
+        .groupBy(_SLICE, "_group")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("_offsets", F.struct(*(F.sum(n).over(so_far).alias(n) for n in counts)))
+        .select((F.col(_SLICE) + 1).alias(_SLICE), "_group", "_offsets")
+    )
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -30,7 +30,7 @@ from daybook.tracking.log import record_run
 TARGET_FILE_BYTES = 256 << 20
 
 # The columns of Spark's `binaryFile` source. Files are opened only if `content` is selected.
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_LISTING = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -129,6 +129,7 @@ def compact(
         (value, n_files, n_bytes / target_file_bytes)
         for value, n_files, n_bytes in file_statistics(spark, table).collect()
     ]
+    # One row per partition, like the catalog's own list, so it is safe to broadcast.
     plan = small_frame(spark, planned, f"_value {kind}, files_before bigint, _size double")
     same_partition = F.col(column).eqNullSafe(F.col("_value"))
     fragmented = {value: size for value, n_files, size in planned if n_files > math.ceil(size)}

@@ -16,6 +16,8 @@ _ESCAPED_IN_NAME = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 _MAX_NAME_BYTES = 255
 # Enough for most partitions to have a bucket to themselves. Small buckets are merged again.
 _MIN_BUCKETS = 256
+# With more buckets, Spark keeps only their average size and would overlook a hot one.
+_MAX_BUCKETS = 2000
 
 
 def can_name_partition(column: str) -> Column:
@@ -39,7 +41,7 @@ def spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     conf = rows.sparkSession.conf
     if not partition_by or conf.get("spark.sql.adaptive.enabled").lower() != "true":
         return rows
-    n_buckets = max(_MIN_BUCKETS, int(conf.get("spark.sql.shuffle.partitions")))
+    n_buckets = min(max(_MIN_BUCKETS, int(conf.get("spark.sql.shuffle.partitions"))), _MAX_BUCKETS)
     return rows.hint("rebalance", n_buckets, *(F.col(identifier(name)) for name in partition_by))
 
 

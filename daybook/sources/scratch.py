@@ -57,6 +57,13 @@ class Scratch:
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def move(self, source: str, target: str) -> None:
+        """Give a subfolder another place inside this folder, in one step where storage allows."""
+        file_system, old = files.resolve(self._spark, f"{self._root}/{source}")
+        _, new = files.resolve(self._spark, f"{self._root}/{target}")
+        if not file_system.rename(old, new):
+            raise OSError(f"cannot move {source} to {target} in {self._root}")
+
     def discard(self) -> None:
         """Remove the folder. DataFrames that read from it stop working."""
         file_system, root = files.resolve(self._spark, self._root)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from daybook.sources import files
+from daybook.sources.partitioning import spread
 from daybook.sources.scratch import Scratch
 
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_piece: int = 1000
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, under a declared schema, a piece at a time."""
+    """The Parquet files that appear under a folder, under a declared schema, a piece at a time."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_piece)
-    return reader.parquet(folder)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def drain(*writers: DataStreamWriter) -> None:
@@ -47,16 +49,21 @@ def replay(
     job is stopped and resumed in between. Rows with the same value of `parcel` are delivered
     together, and parcels come in no particular order.
     """
-    spark = rows.sparkSession
-    delivery = F.pmod(F.xxhash64(parcel), F.lit(sum(pieces_per_delivery)))
-    delivered = 0
-    with Scratch(spark) as landing:
-        n_files_before = 0
-        for n_pieces in pieces_per_delivery:
-            due = rows.where(delivery.between(delivered, delivered + n_pieces - 1))
-            due = due.withColumn("_parcel", parcel).hint("rebalance", "_parcel").drop("_parcel")
-            due.write.mode("append").parquet(landing.root)
-            n_files = files.count(spark, f"{landing.root}/*.parquet")
-            per_piece = max(1, math.ceil((n_files - n_files_before) / n_pieces))
-            yield read_arrivals(spark, landing.root, rows.schema, per_piece)
-            delivered, n_files_before = delivered + n_pieces, n_files
+    spark, n_pieces = rows.sparkSession, sum(pieces_per_delivery)
+    labels = {"_parcel": parcel, "_piece": F.pmod(F.hash(parcel), F.lit(n_pieces))}
+    pieces = spread(rows.withColumns(labels), ["_parcel"]).drop("_parcel")
+    with Scratch(spark) as scratch:
+        landing, undelivered = f"{scratch.root}/landing", iter(range(n_pieces))
+        pieces.write.partitionBy("_piece").parquet(f"{scratch.root}/depot")
+        files.ensure_folder(spark, landing)
+        for n_due in pieces_per_delivery:
+            n_files = sum(_deliver(spark, scratch, piece) for piece in islice(undelivered, n_due))
+            yield read_arrivals(spark, landing, rows.schema, math.ceil(n_files / n_due) or 1)
+
+
+def _deliver(spark: SparkSession, scratch: Scratch, piece: int) -> int:
+    """Land one piece, and return the number of its files."""
+    n_files = files.count(spark, f"{scratch.root}/depot/_piece={piece}/*.parquet")
+    if n_files:
+        scratch.move(f"depot/_piece={piece}", f"landing/{piece}")
+    return n_files

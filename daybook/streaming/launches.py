@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.config import JobConfig
-from daybook.plans.launches import serve_launches
+from daybook.plans.launches import SERVED_MEASURES, serve_launches
+from daybook.sources.catalog import as_stored
 
 
 def serve_requests(
@@ -19,6 +20,8 @@ def serve_requests(
     The tables themselves say which launch wrote each partition, so the stream keeps no state,
     and a piece that is late or repeated cannot undo a newer launch.
     """
+    for config in configs.values():
+        as_stored(batches.sparkSession, config.table(SERVED_MEASURES))
     return requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda piece, _: serve_launches(piece, batches, configs)
     )
