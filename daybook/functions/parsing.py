@@ -19,7 +19,7 @@ WHOLE_NUMBER = r"\A-?[0-9]{1,9}\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TYPED_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
-# yyyyMMdd with the calendar built in, which is several times cheaper than Spark's date formats.
+# yyyyMMdd with the calendar built in, which is cheaper than Spark's date formats.
 _YEARLY_DAY = (
     "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])"  # the 1st to 28th of any month
     "|(?:0[13-9]|1[0-2])(?:29|30)"  # the 29th and 30th, except in February

@@ -77,12 +77,6 @@ def accepts(found: T.DataType, declared: T.DataType) -> bool:
     return any(found in kin and declared in kin[kin.index(found) :] for kin in _WIDENING)
 
 
-def has_rules(field: T.StructField) -> bool:
-    """Whether a declared field forbids nulls anywhere, at any depth."""
-    alone = T.StructType([field])
-    return alone != alone.toNullable()
-
-
 def breaks_rules(schema: T.StructType) -> Column:
     """Whether a row holds a null that the schema forbids: the rows behind a rejected batch."""
     faults = [
@@ -162,7 +156,7 @@ def _conform(value: str, found: T.DataType, field: T.StructField) -> str:
     declared = field.dataType
     same_type = found.simpleString() == declared.simpleString()
     if isinstance(declared, NESTED) and type(found) is type(declared):
-        if not same_type or has_rules(T.StructField(field.name, declared)):
+        if not same_type or declared != declared.toNullable():
             value = _conform_inside(value, found, declared, field.name)
     elif not accepts(found, declared):
         raise SchemaError(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daybook.config import JobConfig
 from daybook.errors import SchemaError
 from daybook.functions.dates import moment
-from daybook.operators.conform import enforce
+from daybook.operators.conform import enforce, reporting_rejections
 from daybook.operators.filters import is_one_of
 from daybook.sources import catalog
 from daybook.sources.partitioning import decode_seen, partitions_seen
@@ -32,10 +32,12 @@ def restate(
 ) -> list:
     """Recompute the partitions of a summary table that rows have arrived for since the last call.
 
-    `rows` is the whole input, with the target's partition column. Rows that arrive at `until`
-    or later are left for the next call. How far the input has been processed is kept in the run
-    record, which follows the write. Partitions are recomputed rather than added to, so a stop
-    between the two counts nothing twice. Returns the partition values that were rewritten.
+    `rows` is the whole input, with the target's partition column, and must grow in order of
+    `arrival`. Rows that arrive at `until` or later are left for the next call. Returns the
+    values of the partitions that were rewritten.
+
+    How far the input has been processed is kept in the run record, which follows the write.
+    Partitions are recomputed rather than added to, so a stop between the two counts nothing twice.
     """
     spark, table = rows.sparkSession, config.table(target)
     column, since = table.partition_column, _processed_until(spark, config, table)
@@ -74,8 +76,9 @@ def merge_latest(increment: DataFrame, table: Table, key: str, precedence: Seque
     arriving = enforce(increment, table.schema)
     table = catalog.as_stored(spark, table)
     stored = read_table(spark, table)
-    holding = stored.join(increment.select(key).distinct(), key, "left_semi").select(column)
-    affected = {row[0] for row in holding.union(increment.select(column)).distinct().collect()}
+    holding = stored.join(arriving.select(key).distinct(), key, "left_semi").select(column)
+    with reporting_rejections():
+        affected = {row[0] for row in holding.union(arriving.select(column)).distinct().collect()}
 
     others = [name for name in table.schema.names if name != key and name not in precedence]
     winners = (
@@ -98,7 +101,8 @@ def upsert_rows(spark: SparkSession, rows: DataFrame, table: Table, keys: Sequen
     column, seen = table.partition_column, Observation()
     if any(table.schema[name].nullable for name in (column, *keys)):
         raise SchemaError(f"{column} and {list(keys)} must be declared as not null to be a key")
-    with Scratch(spark) as scratch:
+    rows = enforce(rows, table.schema)
+    with Scratch(spark) as scratch, reporting_rejections():
         rows = scratch.store(rows.observe(seen, partitions_seen(table).alias("partitions")))
         affected = {value for (value,) in decode_seen(table, seen.get["partitions"])}
         table = catalog.as_stored(spark, table)

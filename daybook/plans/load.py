@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from daybook.concurrency import run_together
 from daybook.config import JobConfig, read_config
 from daybook.errors import SchemaError
+from daybook.functions.equality import FLOATING
 from daybook.functions.metrics import FALLBACK_MEAN
 from daybook.functions.quoting import identifier
 from daybook.operators.compare import exact_differences
@@ -64,14 +65,14 @@ class Task:
     """A computation between two declared tables. Calling it runs it in one environment.
 
     `compute` receives the source's rows, cut down by the environment's allow-lists. What it
-    returns is loaded by `load_batch`, and the run records the mean of each column in `means`.
+    returns is loaded by `load_batch`, which also takes the task's `name` and `means`.
     """
 
     name: str
     source: Layout
     target: Layout
     compute: Callable[[DataFrame, JobConfig], DataFrame]
-    means: tuple[str, ...] = ()
+    means: Sequence[str] | None = None
 
     def __call__(self, spark: SparkSession, config: JobConfig) -> Load:
         batch = self.compute(read_source(spark, config, self.source), config)
@@ -104,17 +105,19 @@ def load_batch(
     target: Layout = MEASURES,
     *,
     name: str = DEFAULT_RUN_NAME,
-    means: Sequence[str] = ("bar",),
+    means: Sequence[str] | None = None,
     log: RunLog | None = None,
 ) -> Load:
     """Load a batch into an environment's table and record the run.
 
     A target that declares `dt` gets the execution date in every row, and only that partition is
-    replaced. In any other target, the partitions that occur in the batch are. The batch is
-    computed once: its row count and means are taken from the rows as they are written.
+    replaced. In any other target, the partitions that occur in the batch are.
+
+    The run records the number of rows and the mean of each column in `means`, by default all the
+    floating-point ones. They are taken from the rows as they are written, in the same pass.
     """
     table = config.table(target)
-    written = write_batch(batch, table, config.execution_date, means)
+    written = write_batch(batch, table, config.execution_date, _averaged(table, means))
     metrics = _metrics(written.n_rows, written.metrics)
     log = log or RunLog(batch.sparkSession, config.run_log)
     return Load(table, log.record(Run.of(config, name, metrics)), metrics)
@@ -140,9 +143,7 @@ def preview_load(batch: DataFrame, config: JobConfig, target: Layout = MEASURES)
     Returns each row whose number of copies would change, with `n_before` and `n_after`. A batch
     that the load would refuse is refused here too, and an empty one changes nothing.
     """
-    spark, table = batch.sparkSession, config.table(target)
-    if table.partition_column != DATE_COLUMN:
-        raise SchemaError(f"{table} is not partitioned by {DATE_COLUMN}")
+    spark, table = batch.sparkSession, _dated_table(config, target)
     after = enforce(stamp_date(batch, config.execution_date), table.schema)
     before = after.where("false")
     if catalog.is_registered(spark, table):
@@ -160,7 +161,7 @@ def load_copies(
     targets: Sequence[Layout],
     *,
     name: str = DEFAULT_RUN_NAME,
-    means: Sequence[str] = ("bar",),
+    means: Sequence[str] | None = None,
 ) -> list[Load]:
     """Load one batch into several tables, and record one run when all are written.
 
@@ -176,7 +177,7 @@ def load_copies(
             for table in tables:
                 checked = enforce(_stamped(stored, table, day), table.schema)
                 checked.write.format("noop").mode("append").save()
-        writes = [partial(write_batch, stored, tables[0], day, means)]
+        writes = [partial(write_batch, stored, tables[0], day, _averaged(tables[0], means))]
         writes += [partial(write_batch, stored, table, day) for table in tables[1:]]
         written = run_together(spark, writes)[0]
     metrics = _metrics(written.n_rows, written.metrics)
@@ -191,18 +192,18 @@ def load_dates(
     target: Layout = MEASURES,
     *,
     name: str = DEFAULT_RUN_NAME,
-    means: Sequence[str] = ("bar",),
+    means: Sequence[str] | None = None,
 ) -> list[date]:
     """Do the loads of many execution dates in one pass. Each row's `dt` says whose batch it is in.
 
     One run is recorded per date. With `days`, exactly those dates are loaded and recorded, the
     ones with an empty batch included; without, all dates that have rows. Returns the dates.
     """
-    spark, table = batches.sparkSession, config.table(target)
+    spark, table = batches.sparkSession, _dated_table(config, target)
+    means = _averaged(table, means)
     if days is not None:
         batches = batches.where(is_one_of(DATE_COLUMN, days))
-    position = table.partition_by.index(DATE_COLUMN)
-    written = {values[position] for values in overwrite_partitions(batches, table).partitions}
+    written = {day for (day,) in overwrite_partitions(batches, table).partitions}
     figures = (
         read_table(spark, table)
         .where(is_one_of(DATE_COLUMN, written))
@@ -220,6 +221,18 @@ def load_dates(
     return loaded
 
 
+def _dated_table(config: JobConfig, target: Layout) -> Table:
+    table = config.table(target)
+    if table.partition_column != DATE_COLUMN:
+        raise SchemaError(f"{table} is not partitioned by {DATE_COLUMN}")
+    return table
+
+
+def _averaged(table: Table, means: Sequence[str] | None) -> Sequence[str]:
+    floating = [field.name for field in table.schema if isinstance(field.dataType, FLOATING)]
+    return floating if means is None else means
+
+
 def _stamped(batch: DataFrame, table: Table, execution_date: date) -> DataFrame:
     return stamp_date(batch, execution_date) if DATE_COLUMN in table.schema.names else batch
 

@@ -10,6 +10,7 @@ are then still in the staging folder.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -20,11 +21,13 @@ from pyspark.sql.types import StringType
 
 from daybook.errors import SchemaError, TableError
 from daybook.functions.quoting import identifier
-from daybook.operators.conform import enforce, has_rules, rejection, reporting_rejections
+from daybook.operators.conform import enforce, rejection, reporting_rejections
 from daybook.sources import catalog, files, partitioning
 from daybook.sources.scratch import Scratch
 from daybook.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 Metrics = Mapping[str, Column]
 
 
@@ -79,19 +82,23 @@ def append_rows(rows: DataFrame, table: Table, *, spread: bool = True) -> Writte
 def replace_table(rows: DataFrame, table: Table) -> Written:
     """Give the table new rows, columns and partitioning under the same name and location.
 
-    The rows are validated before anything is discarded, and may be derived from the table itself.
-    Only a registered table's rows are ever discarded: a folder with anything else in it is refused.
+    Before anything is discarded, the rows are validated and put in a safe place, where they stay
+    if the replacement fails. They may therefore be derived from the table itself. Only a
+    registered table's rows are ever discarded: a folder with anything else in it is refused.
     """
     spark = rows.sparkSession
-    checked = _checked(rows, table)
-    with Scratch(spark) as scratch:
-        if catalog.is_registered(spark, table):
-            checked = _rehearse(checked, table, scratch)
-        elif not files.is_vacant(spark, table.path):
+    checked, scratch = _checked(rows, table), Scratch(spark)
+    registered = catalog.is_registered(spark, table)
+    if not files.is_vacant(spark, table.path):
+        if not registered:
             raise TableError(f"{table.path} is not empty; register {table} before replacing it")
-        written = _write(partitioning.spread(checked, table.partition_by), table, "replace")
+        with reporting_rejections():
+            checked = scratch.store(checked)
+        logger.info("replacing %s with the rows in %s", table, scratch.root)
+    written = _write(partitioning.spread(checked, table.partition_by), table, "replace")
     catalog.redefine(spark, table)
     catalog.add_partitions(spark, table, written.partitions)
+    scratch.discard()
     return written
 
 
@@ -150,17 +157,6 @@ def _checked(rows: DataFrame, table: Table) -> DataFrame:
     return checked
 
 
-def _rehearse(checked: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
-    """Validate the rows, and return them in a form that survives clearing the table's folder."""
-    ruled = [f.name for f in table.schema if f.name in table.partition_by or has_rules(f)]
-    with reporting_rejections():
-        if files.reads_from(checked, table.path):
-            return scratch.store(checked)
-        if ruled:
-            checked.select(*map(identifier, ruled)).write.format("noop").mode("append").save()
-    return checked
-
-
 def _write(
     rows: DataFrame,
     table: Table,

@@ -17,6 +17,7 @@ from daybook.functions.metrics import is_finite, median_of
 from daybook.functions.parsing import iso_day
 from daybook.functions.quoting import identifier, literal
 from daybook.operators.ordered import with_preceding, with_rank, with_slices
+from daybook.sources.scratch import Scratch
 
 _TASK = ("experiment_id", "run_name")
 _RUN_ORDER = ("recorded_at", "run_id")
@@ -115,6 +116,8 @@ def rank_parameter_sets(
             F.expr("min(best).run_id").alias("best_run_id"),
         )
     )
+    # Ranking looks at its input more than once, and should not scan the history each time.
+    sets = Scratch(runs.sparkSession).store(sets)
     return with_rank(sets, ["experiment"], "best_loss", "loss_rank")
 
 

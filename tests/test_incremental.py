@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from daybook import Layout, read_location, read_table
 from daybook.plans import incremental
-from daybook.plans.incremental import merge_latest, restate
+from daybook.plans.incremental import merge_latest, restate, upsert_rows
 from daybook.sources.local import small_frame
 from tests.support import assert_rows, data_files, march
 
@@ -73,6 +73,15 @@ def test_the_order_and_repetition_of_increments_do_not_matter(spark, config, ord
     assert_rows(read_location(spark, table.path, table.schema), latest)
 
 
+def test_partition_values_are_compared_in_their_declared_type(spark, config):
+    schema = StructType().add("id", "long", False).add("shelf", "string", False)
+    table = config.table(Layout("shelves", schema, ("shelf",)))
+    numbered = small_frame(spark, [(1, 7)], "id int, shelf int")
+    assert merge_latest(numbered, table, "id", []) == {"7"}
+    assert upsert_rows(spark, numbered, table, ["id"]) == {"7"}
+    assert_rows(read_table(spark, table), [(1, "7")])
+
+
 def test_a_merge_spares_other_partitions_and_heals_after_a_stop(spark, config, monkeypatch):
     table = config.table(VERSIONS)
     merge(spark, table, (1, 1, 1), (2, 1, 9))

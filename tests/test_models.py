@@ -15,7 +15,7 @@ from daybook.jobs import shared_sql as sql
 from daybook.models import descent, units
 from daybook.models.descent import Descent, descend
 from daybook.sources.local import small_frame
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, plan_of, run_sql, session_settings
 
 CUTOFF = date(2023, 3, 14)
 
@@ -155,3 +155,25 @@ def test_unseen_skus_and_stores_get_the_overall_level(spark):
     assert units.predict(model, lines).first().predicted_units == pytest.approx(np.e)
     with pytest.raises(TableError, match="no saved model"):
         units.predict(model.limit(0), lines)
+
+
+def test_scoring_splits_a_best_seller_when_the_model_is_too_large_to_broadcast(spark):
+    terms = [("sku", str(code), 0.0, -1.0, 0.0, CUTOFF) for code in range(50)]
+    overall = "overall", None, 1.0, None, None, CUTOFF
+    model = small_frame(spark, [overall, *terms], units.UNITS_MODEL.schema)
+    lines = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 5000)) AS sku",
+        "'S101' AS store",
+        f"DATE '{CUTOFF}' AS sale_day",
+        "1 + rand(0) AS price",
+    )
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with session_settings(spark, scaled_down):
+        scores = units.predict(model, lines)
+        assert scores.toArrow().num_rows == 90_000
+        assert "skew=true" in plan_of(scores)

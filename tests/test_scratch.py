@@ -24,6 +24,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == chosen[1]
+
+
 def test_scratch_space_removes_itself_and_nothing_else(spark):
     with Scratch(spark) as neighbour:
         kept = neighbour.store(spark.range(3))
