@@ -56,7 +56,7 @@ def publish(
     """
     source = catalog.as_stored(spark, staging.table(layout))
     target = replace(prod.table(layout), schema=source.schema)
-    catalog.register(spark, target)
+    catalog.prepare(spark, target)
     column, staged = target.partition_column, read_table(spark, source)
     findings = staged.groupBy(column).agg(
         F.count("*").alias("n_staged"),
@@ -83,8 +83,7 @@ def repair(table: Table, rebuilt: DataFrame) -> DataFrame:
     `action` for each partition of either: `unchanged`, `replaced`, `added` or `kept`.
     """
     spark, column = rebuilt.sparkSession, table.partition_column
-    catalog.register(spark, table)
-    stored = read_table(spark, table).select(*table.schema.names)
+    stored = read_table(spark, catalog.as_stored(spark, table)).select(*table.schema.names)
     checked = enforce(rebuilt, table.schema)
     old = fingerprints(stored, column).selectExpr(column, "fingerprint AS old")
     new = fingerprints(checked, column).selectExpr(column, "fingerprint AS new")

@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from daybook.errors import SchemaError, TableError
 from daybook.functions.quoting import identifier, literal
 from daybook.sources import files
+from daybook.sources.recovery import finish_stopped_swaps
 from daybook.sources.tables import Table, require_usable_name
 
 # Parquet tables forget NOT NULL, so the columns it applies to are kept in a table property.
@@ -59,13 +60,25 @@ def register(spark: SparkSession, table: Table) -> Definition:
     return definition
 
 
+def prepare(spark: SparkSession, table: Table) -> tuple[Definition, list[StructField]]:
+    """Get a table ready for its writer: registered, fit for the declaration, and whole.
+
+    Returns its definition and the declared columns that it still lacks.
+    """
+    stored = register(spark, table)
+    lacking = new_columns(spark, table, stored)
+    if finish_stopped_swaps(spark, table):
+        recover_partitions(spark, table)
+    return stored, lacking
+
+
 def as_stored(spark: SparkSession, table: Table) -> Table:
-    """Register the table and declare it with all the columns it has gained.
+    """Prepare the table and declare it with all the columns it has gained.
 
     Whatever rewrites stored rows must use this form, or it would blank those columns.
     """
-    stored = register(spark, table)
-    add_columns(spark, table, new_columns(spark, table, stored))
+    stored, lacking = prepare(spark, table)
+    add_columns(spark, table, lacking)
     return replace(table, schema=StructType([*table.schema, *_undeclared(table, stored.schema)]))
 
 

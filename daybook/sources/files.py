@@ -1,4 +1,4 @@
-"""Questions about paths, answered by whichever file system Spark would use for them."""
+"""Small operations on paths, done by whichever file system Spark would use for them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from urllib.parse import unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_WRITE_LEFTOVERS = ("_SUCCESS", "_temporary", ".spark-staging-")
+STAGING_PREFIX = ".spark-staging-"
+
+_WRITE_LEFTOVERS = ("_SUCCESS", "_temporary", STAGING_PREFIX)
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -29,10 +31,16 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         file_system.mkdirs(hadoop_path)
 
 
-def is_empty(spark: SparkSession, path: str) -> bool:
-    """Whether the path is free, or a folder with nothing at all in it."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless the path is taken."""
     file_system, hadoop_path = resolve(spark, path)
-    return not file_system.exists(hadoop_path) or not len(file_system.listStatus(hadoop_path))
+    file_system.createNewFile(hadoop_path)
+
+
+def count(spark: SparkSession, folder: str) -> int:
+    """The number of entries in a folder; 0 if there is no such folder."""
+    file_system, hadoop_path = resolve(spark, folder)
+    return len(file_system.listStatus(hadoop_path)) if file_system.exists(hadoop_path) else 0
 
 
 def is_vacant(spark: SparkSession, path: str) -> bool:
@@ -56,10 +64,10 @@ def partition_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
     return ()
 
 
-def count(spark: SparkSession, pattern: str) -> int:
-    """The number of paths that match a glob pattern."""
-    file_system, hadoop_path = resolve(spark, pattern)
-    return len(file_system.globStatus(hadoop_path) or ())
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern."""
+    file_system, hadoop_path = resolve(spark, f"{folder}/{pattern}")
+    return [entry.getPath().toString() for entry in file_system.globStatus(hadoop_path) or ()]
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -4,8 +4,7 @@ Every write holds its rows to the table's declared schema, and one bad row fails
 to a hidden staging folder, and partitions are swapped in only after all tasks have succeeded,
 so a failed write leaves the table as it was. Parquet has no transactions, though: the swap goes
 partition by partition, and a table must have one writer at a time. If the application dies in
-the middle of the swap, one partition may be missing until the write is repeated; its new rows
-are then still in the staging folder.
+the middle of the swap, the next writer finishes it.
 """
 
 from __future__ import annotations
@@ -115,8 +114,7 @@ def drop_partitions(spark: SparkSession, table: Table, partitions: Iterable[tupl
     """
     if not catalog.is_registered(spark, table):
         raise TableError(f"{table} is not registered")
-    stored = catalog.register(spark, table)
-    catalog.new_columns(spark, table, stored)
+    stored, _ = catalog.prepare(spark, table)
     nothing = ", ".join(["NULL"] * (len(stored.schema) - len(stored.partition_by)))
     for values in partitions:
         partition = catalog.partition_clause(table, values)
@@ -134,8 +132,8 @@ def _write_registered(
     only: tuple | None = None,
 ) -> Written:
     spark = rows.sparkSession
-    added = catalog.new_columns(spark, table, catalog.register(spark, table))
-    if files.is_empty(spark, table.path):
+    _, added = catalog.prepare(spark, table)
+    if not files.count(spark, table.path):
         # With nothing to replace, an append saves moving every partition a second time.
         mode = "append"
     elif files.exists(spark, f"{table.path}/_spark_metadata"):

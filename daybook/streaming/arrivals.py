@@ -63,7 +63,7 @@ def replay(
 
 def _deliver(spark: SparkSession, scratch: Scratch, piece: int) -> int:
     """Land one piece, and return the number of its files."""
-    n_files = files.count(spark, f"{scratch.root}/depot/_piece={piece}/*.parquet")
+    n_files = files.count(spark, f"{scratch.root}/depot/_piece={piece}")
     if n_files:
         scratch.move(f"depot/_piece={piece}", f"landing/{piece}")
     return n_files

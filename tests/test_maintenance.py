@@ -95,6 +95,21 @@ def test_a_failed_compaction_loses_no_rows(spark, table):
     assert_rows(read_table(spark, table), rows)
 
 
+def test_a_rewrite_that_died_in_its_swap_is_finished_once(spark, table):
+    replace_table(measures(spark, *ROWS), table)
+    # What Spark leaves when it has removed the old 1st but not yet moved the new one in.
+    staging = Path(table.path, ".spark-staging-stopped")
+    staging.mkdir()
+    Path(table.path, "dt=2023-03-01").rename(staging / "dt=2023-03-01")
+    (staging / "_SUCCESS").touch()
+
+    compact(spark, table)
+    assert_rows(read_table(spark, table), ROWS)
+    overwrite_partitions(measures(spark, ROWS[0]), table)
+    compact(spark, table)
+    assert_rows(read_table(spark, table), ROWS[1:])
+
+
 @pytest.fixture
 def archived(spark, config, table):
     replace_table(measures(spark, *ROWS), table)
