@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from daybook.config import JobConfig
 from daybook.plans.load import Task, read_source
-from daybook.retail.feed import FEED, SERIES, TRANSACTIONS, valid_lines
+from daybook.retail.feed import FEED, SERIES, TRANSACTIONS, sold_between, valid_lines
 from daybook.sources.tables import Layout
 
 DEMAND_FEATURES = Layout(
@@ -35,9 +35,11 @@ def purchases(feed: DataFrame) -> DataFrame:
     return paid.withColumn("price", F.expr("double(sales) / units"))
 
 
-def read_purchases(spark: SparkSession, config: JobConfig) -> DataFrame:
-    """The purchases in an environment's input."""
-    return purchases(read_source(spark, config, FEED))
+def read_purchases(
+    spark: SparkSession, config: JobConfig, start: date | None = None, stop: date | None = None
+) -> DataFrame:
+    """The purchases in an environment's input, from `start` and before `stop` if they are given."""
+    return purchases(sold_between(read_source(spark, config, FEED), start, stop))
 
 
 def daily_features(lines: DataFrame) -> DataFrame:
@@ -68,8 +70,8 @@ def daily_features(lines: DataFrame) -> DataFrame:
     )
 
 
-def weekly_series(lines: DataFrame, keys: tuple[str, ...], start: date, n_weeks: int) -> DataFrame:
-    """Per key, `weeks`: its units in each week from its first with rows to the period's last.
+def weekly_series(feed: DataFrame, keys: tuple[str, ...], start: date, n_weeks: int) -> DataFrame:
+    """Per key, `weeks`: its valid units in each week from its first with rows to the last.
 
     Weeks without rows are 0. Each week is a column of one aggregation, so this shuffles once
     and a key's row has a fixed size.
@@ -78,7 +80,7 @@ def weekly_series(lines: DataFrame, keys: tuple[str, ...], start: date, n_weeks:
     sums = ", ".join(f"double(sum(if(week = {number}, units, 0)))" for number in range(n_weeks))
     stop = start + timedelta(weeks=n_weeks)
     return (
-        lines.where(f"sale_day >= DATE '{start}' AND sale_day < DATE '{stop}'")
+        valid_lines(sold_between(feed, start, stop))
         .selectExpr(*keys, "units", f"int({week}) AS week")
         .groupBy(*keys)
         .agg(F.expr(f"slice(array({sums}), min(week) + 1, {n_weeks})").alias("weeks"))

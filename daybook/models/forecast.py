@@ -16,7 +16,7 @@ from daybook.config import JobConfig
 from daybook.functions.metrics import median_of
 from daybook.models.features import weekly_series
 from daybook.plans.load import Load, load_batch, read_source
-from daybook.retail.feed import SERIES, TRANSACTIONS, valid_lines
+from daybook.retail.feed import SERIES, TRANSACTIONS
 from daybook.sources.scratch import Scratch
 from daybook.sources.tables import Layout
 
@@ -56,11 +56,11 @@ def load_forecast(
     one that would have forecast the last weeks of the history best.
     """
     monday = config.execution_date - timedelta(config.execution_date.weekday())
-    lines = valid_lines(read_source(spark, config, TRANSACTIONS))
+    feed = read_source(spark, config, TRANSACTIONS)
     mondays = ", ".join(f"DATE '{monday + timedelta(weeks=n)}'" for n in range(horizon_weeks))
     with Scratch(spark) as scratch:
         start = monday - timedelta(weeks=history_weeks)
-        series = scratch.store(weekly_series(lines, ("sku",), start, history_weeks))
+        series = scratch.store(weekly_series(feed, ("sku",), start, history_weeks))
         rate = _best_rate(series, _SMOOTHING_RATES, horizon_weeks)
         forecast = series.withColumn("forecast_units", _level(F.col("weeks"), rate))
         forecast = forecast.withColumn("week_start", F.expr(f"explode(array({mondays}))"))
@@ -71,7 +71,7 @@ def load_forecast(
         )
 
 
-def backtest(lines: DataFrame, start: date, n_weeks: int, rate: float) -> DataFrame:
+def backtest(feed: DataFrame, start: date, n_weeks: int, rate: float) -> DataFrame:
     """Per SKU and store: the error of exponential smoothing, and of repeating the last week.
 
     The level starts at a series' first week, forecasts each later one and then moves by `rate`
@@ -88,7 +88,7 @@ def backtest(lines: DataFrame, start: date, n_weeks: int, rate: float) -> DataFr
                 so_far.naive_error + abs(actual - so_far.last) AS naive_error))"""
     )
     return (
-        weekly_series(lines, SERIES, start, n_weeks)
+        weekly_series(feed, SERIES, start, n_weeks)
         .withColumns({"replay": replay, "n_forecasts": F.size("weeks") - 1})
         .selectExpr(
             *SERIES,
@@ -102,8 +102,8 @@ def backtest(lines: DataFrame, start: date, n_weeks: int, rate: float) -> DataFr
 
 def load_backtest(spark: SparkSession, config: JobConfig, start: date, n_weeks: int) -> Load:
     """Backtest at the configured `learning_rate`, load the result and record both mean errors."""
-    lines = valid_lines(read_source(spark, config, TRANSACTIONS))
-    errors = backtest(lines, start, n_weeks, config.parameter("learning_rate"))
+    feed = read_source(spark, config, TRANSACTIONS)
+    errors = backtest(feed, start, n_weeks, config.parameter("learning_rate"))
     return load_batch(errors, config, BACKTESTS, name="BacktestTask", means=["mae", "naive_mae"])
 
 

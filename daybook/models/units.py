@@ -63,7 +63,7 @@ _PARAMETERS = {"prior_rows": _PRIOR_ROWS, "prior_price_spread": _PRIOR_PRICE_SPR
 
 def train(spark: SparkSession, config: JobConfig) -> Load:
     """Fit the model to the purchases before the execution date, and save it under that date."""
-    history = read_purchases(spark, config).where(f"sale_day < DATE '{config.execution_date}'")
+    history = read_purchases(spark, config, stop=config.execution_date)
     with Scratch(spark) as scratch:
         config = config.overridden(model_kwargs=_PARAMETERS)
         return load_batch(fit(history, scratch), config, UNITS_MODEL, name="TrainTask", means=[])
@@ -71,9 +71,9 @@ def train(spark: SparkSession, config: JobConfig) -> Load:
 
 def score(spark: SparkSession, config: JobConfig) -> Load:
     """Apply the execution date's saved model to the purchases since, and record its mean error."""
-    day = f"DATE '{config.execution_date}'"
-    model = read_source(spark, config, UNITS_MODEL).where(f"dt = {day}")
-    scores = predict(model, read_purchases(spark, config).where(f"sale_day >= {day}"))
+    day = config.execution_date
+    model = read_source(spark, config, UNITS_MODEL).where(f"dt = DATE '{day}'")
+    scores = predict(model, read_purchases(spark, config, start=day))
     scores = scores.withColumn("log_error", F.expr("abs(ln(predicted_units) - ln(units))"))
     config = config.overridden(model_kwargs=_PARAMETERS)
     return load_batch(scores, config, SCORES, name="ScoreTask", means=["log_error"])
@@ -115,7 +115,8 @@ def fit(purchases: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.expr(f"sum(rest) / (sum(n) + {_PRIOR_ROWS}) AS effect"))
     )
     overall = small_frame(cells.sparkSession, [("overall", level)], "term string, effect double")
-    return skus.unionByName(stores_and_weekdays, True).unionByName(overall, True)
+    others = stores_and_weekdays.unionByName(overall, allowMissingColumns=True)
+    return skus.unionByName(others, allowMissingColumns=True)
 
 
 def predict(model: DataFrame, lines: DataFrame) -> DataFrame:

@@ -54,8 +54,8 @@ def publish(
     Returns `n_staged`, `n_before` and the `decision` for each partition of either table:
     `not_staged`, `not_finite`, `too_many_nulls`, `size_change` or `published`.
     """
-    source = catalog.as_stored(spark, staging.table(layout))
-    target = replace(prod.table(layout), schema=source.schema)
+    source = staging.table(layout)
+    target = replace(prod.table(layout), schema=catalog.register(spark, source).schema)
     catalog.prepare(spark, target)
     column, staged = target.partition_column, read_table(spark, source)
     findings = staged.groupBy(column).agg(
@@ -117,7 +117,7 @@ def file_statistics(spark: SparkSession, table: Table) -> DataFrame:
 def compact(
     spark: SparkSession, table: Table, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite the partitions that have more files than their size calls for.
+    """Rewrite the partitions that have at least twice the files that their size calls for.
 
     Returns `files_before` and `files_after` for each partition.
     """
@@ -131,7 +131,7 @@ def compact(
     # One row per partition, like the catalog's own list, so it is safe to broadcast.
     plan = small_frame(spark, planned, f"_value {kind}, files_before bigint, _size double")
     same_partition = F.col(column).eqNullSafe(F.col("_value"))
-    fragmented = {value: size for value, n_files, size in planned if n_files > math.ceil(size)}
+    fragmented = {value: size for value, n_files, size in planned if n_files >= 2 * math.ceil(size)}
     if fragmented:
         # Each old file goes whole into one of its partition's new files, so a large partition
         # is shared between as many tasks as it gets files.

@@ -7,6 +7,7 @@ and a padded number is no number.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial, reduce
 from operator import and_
 
@@ -82,6 +83,21 @@ def is_valid() -> Column:
     return reduce(and_, _rules().values()).eqNullSafe(True)
 
 
+def day_text(day: date) -> str:
+    """A day as the feed writes it."""
+    return day.isoformat().replace("-", "")
+
+
+def sold_between(feed: DataFrame, start: date | None = None, stop: date | None = None) -> DataFrame:
+    """The feed from `start` up to, but not including, `stop`; invalid rows may pass as well.
+
+    Real days sort as their texts do, and a filter on the stored text lets the scan skip the rest.
+    """
+    if start is not None:
+        feed = feed.where(f"date >= '{day_text(start)}'")
+    return feed if stop is None else feed.where(f"date < '{day_text(stop)}'")
+
+
 def valid_lines(feed: DataFrame) -> DataFrame:
     """The valid rows, with `sales` and `units` as numbers and `date` as the day `sale_day`."""
     typed = {

@@ -21,7 +21,7 @@ from daybook.operators.ordered import with_rank
 from daybook.plans.backfill import backfill
 from daybook.plans.incremental import restate
 from daybook.plans.load import DEFAULT_RUN_NAME, MEASURES, Task, load_dates, read_source
-from daybook.retail.feed import FEED, TRANSACTIONS, TYPED_LINES, valid_lines
+from daybook.retail.feed import FEED, TRANSACTIONS, TYPED_LINES, day_text, valid_lines
 from daybook.sources.tables import Layout
 
 # When the production job fires.
@@ -150,7 +150,7 @@ def backfill_sku_sales(
 
     def sales_of(days: Sequence[date]) -> DataFrame:
         # Comparing the text as it is stored lets the scan skip the other days.
-        on_those_days = is_one_of("date", [day.isoformat().replace("-", "") for day in days])
+        on_those_days = is_one_of("date", [day_text(day) for day in days])
         return (
             valid_lines(read_source(spark, config, TRANSACTIONS).where(on_those_days))
             .groupBy(F.col("sale_day").alias("dt"), F.col("sku").alias("foo"))
