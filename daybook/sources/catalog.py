@@ -136,7 +136,7 @@ def add_partitions(spark: SparkSession, table: Table, partitions: Sequence[tuple
 
 def recover_partitions(spark: SparkSession, table: Table) -> None:
     """Make everything in the table's folder visible by name."""
-    if table.partition_by:
+    if _details(spark, table).get("partition_columns"):
         spark.catalog.recoverPartitions(table.sql_name)
     spark.catalog.refreshTable(table.sql_name)
 
@@ -172,8 +172,12 @@ def _create(spark: SparkSession, table: Table) -> Definition:
     return Definition(schema, tuple(table.partition_by), location)
 
 
+def _details(spark: SparkSession, table: Table) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table.sql_name} AS JSON").collect()[0][0])
+
+
 def _describe(spark: SparkSession, table: Table) -> Definition:
-    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {table.sql_name} AS JSON").collect()[0][0])
+    details = _details(spark, table)
     if (details.get("type"), details.get("provider", "").lower()) != ("EXTERNAL", "parquet"):
         raise TableError(f"{table} exists, but is not an external Parquet table")
     not_null = json.loads(details.get("table_properties", {}).get(_NOT_NULL_PROPERTY, "[]"))
@@ -181,11 +185,10 @@ def _describe(spark: SparkSession, table: Table) -> Definition:
         StructField(field.name, field.dataType, field.name not in not_null)
         for field in spark.table(table.sql_name).schema
     ]
-    return Definition(
-        StructType(fields),
-        tuple(details.get("partition_columns", ())),
-        files.qualified(spark, details["location"]),
-    )
+    location = files.qualified(spark, details["location"])
+    # Spark stores no partitioning for a table that is defined over a stream's existing files.
+    partition_by = details.get("partition_columns") or files.partition_columns(spark, location)
+    return Definition(StructType(fields), tuple(partition_by), location)
 
 
 def _schema_of_files(spark: SparkSession, table: Table) -> StructType | None:

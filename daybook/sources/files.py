@@ -55,7 +55,7 @@ def is_vacant(spark: SparkSession, path: str) -> bool:
 def partition_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
     """The columns by which a folder is partitioned, read off one chain of its subfolders."""
     file_system, folder = resolve(spark, path)
-    for entry in file_system.listStatus(folder):
+    for entry in file_system.listStatus(folder) if file_system.exists(folder) else ():
         column, equals, _ = entry.getPath().getName().partition("=")
         if equals and entry.isDirectory():
             return unquote(column), *partition_columns(spark, entry.getPath().toString())

@@ -57,6 +57,14 @@ def test_landed_rows_survive_a_repeated_piece_and_a_stray_file(spark, config, de
         overwrite_partitions(rows, table)
 
 
+def test_a_stream_goes_on_in_a_session_with_a_new_catalog(spark, config, deliver):
+    deliver([line(1)], feed.land_lines)
+    spark.sql(f"DROP TABLE {config.table(feed.LANDED_LINES).sql_name}")
+    deliver([line(2)], feed.land_lines)
+    rows = stored(spark, config, feed.LANDED_LINES)
+    assert_rows(rows, [(*line(1), march(2)), (*line(2), march(2))])
+
+
 def test_totals_count_late_rows_and_never_a_piece_twice(spark, config, deliver):
     streams, far = (feed.keep_daily_totals, feed.quarantine_invalid), datetime(2099, 12, 31)
     deliver([line(1), line(2, "20991231", received=far), line(3, sales="N/A")], *streams)
