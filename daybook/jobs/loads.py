@@ -255,8 +255,8 @@ def seed_run_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     config = workspace.config_to_seed(execution_date=LATER_DATE)
     source = Layout("input", MEASURES.schema, MEASURES.partition_by)
     task = Task("ReleaseTask", source, MEASURES, lambda rows, _: rows, means=("bar",))
-    expected = stamp_date(workspace.read("measure_history"), config.execution_date)
-    return check_release(task, config, workspace.read("measure_rebuild"), expected)
+    seed, expected = workspace.read("measure_rebuild"), workspace.read("measure_history")
+    return check_release(task, config, seed, expected)
 
 
 SEED_RUN_VERIFY_SQL = f"""

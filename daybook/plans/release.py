@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from daybook.concurrency import run_together
 from daybook.config import JobConfig
 from daybook.operators.compare import Tolerance, count_differences
+from daybook.operators.conform import DATE_COLUMN, stamp_date
 from daybook.plans.load import Task
 from daybook.plans.provision import ensure_databases, seed_table
 from daybook.sources.local import small_frame
@@ -25,6 +26,7 @@ def check_release(
 ) -> DataFrame:
     """Run a task on seeded input and report, without raising, whether it did what was expected.
 
+    If the task stamps its rows, the expected ones are taken to have the execution date too.
     Returns `check_name`, `observed` and `passed` for five checks:
 
         non_empty      rows read back; passes above 0
@@ -38,6 +40,8 @@ def check_release(
     seed_table(seed, config.table(task.source))
     table = task(spark, config).table
     actual = read_location(spark, table.path, table.schema)
+    if DATE_COLUMN in table.schema.names:
+        expected = stamp_date(expected, config.execution_date)
 
     n_columns = sum(left != right for left, right in zip_longest(expected.dtypes, actual.dtypes))
     n_actual, n_expected, n_runs, n_values = run_together(
