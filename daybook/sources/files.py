@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -37,6 +38,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or overwrite a small file."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(content)
+
+
 def count(spark: SparkSession, folder: str) -> int:
     """The number of entries in a folder; 0 if there is no such folder."""
     file_system, hadoop_path = resolve(spark, folder)
