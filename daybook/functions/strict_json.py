@@ -19,6 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.functions.binding import let
+
 NULL = "null:"
 
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -27,18 +29,51 @@ _BARE_WORD = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|f
 _SCALAR = rf"{_STRING}|{_BARE_WORD}(?!\s*+:)"
 _QUOTES_ARE_CLOSED = rf'\A(?:[^"]++|{_STRING})*+\z'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No text this short can reach a limit of Spark's reader.
+_SAFE_LENGTH = 1000
+
+_TOKEN = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"|[^ \t\n\r]'
+# JSON's grammar: what is expected next and a token, to what is expected then. `v` is a value and
+# `n` a name; `a` and `o` are the inside of an array and an object, `A` and `O` the rest of one.
+_GRAMMAR = {
+    **{"v scalar": "", "v [": "a", "v {": "o"},
+    **{"a scalar": "A", "a [": "aA", "a {": "oA", "a ]": "", "A ,": "vA", "A ]": ""},
+    **{"o scalar": ":vO", "o }": "", "O ,": "n:vO", "O }": "", "n scalar": "", ": :": ""},
+}
 
 
 def parse(text: Column) -> Column:
-    """The marked value of a JSON text, or null unless the text is exactly one valid value."""
-    closed = F.when(text.rlike(_QUOTES_ARE_CLOSED), text)
-    marked = F.regexp_replace(closed, _SCALAR, '"$2:$1"')
+    """The marked value of a JSON text, or null unless the text is exactly one valid value.
+
+    Spark's reader gives up on very deep nesting and very long names. Such a text is checked in
+    full by `tokens`, and comes back with the containers inside it emptied.
+    """
     # The reader reaches the closing word only if nothing but white space follows the value.
     # Marked text cannot imitate that word, because all its strings hold a colon.
-    pair = F.from_json(F.concat(F.lit("["), marked, F.lit(',"end"]')), "array<string>", _STRICT)
-    # The lambda names the pair, so that it is parsed once although it is used twice.
-    whole = F.transform(F.array(pair), lambda p: F.when(F.get(p, 1) == "end", F.get(p, 0)))
-    return F.array_max(whole)
+    wrapped = F.concat(F.lit("["), _marked(text), F.lit(',"end"]'))
+    pair = F.from_json(wrapped, "array<string>", _STRICT)
+    whole = let(pair, lambda p: F.when(F.get(p, 1) == "end", F.get(p, 0)))
+    return F.coalesce(whole, F.when(F.octet_length(text) > _SAFE_LENGTH, _outline(tokens(text))))
+
+
+def tokens(text: Column) -> Column:
+    """The punctuation and quoted, marked scalars of a JSON text; null unless it is valid."""
+
+    def advance(expected: Column, token: Column) -> Column:
+        kind = F.when(token.startswith('"') & (token != '"'), "scalar").otherwise(token)
+        move = F.concat(F.left(expected, F.lit(1)), F.lit(" "), kind)
+        return F.concat(F.try_element_at(grammar, move), F.substr(expected, F.lit(2)))
+
+    grammar = F.map_from_arrays(F.lit(list(_GRAMMAR)), F.lit(list(_GRAMMAR.values())))
+    return let(
+        F.regexp_extract_all(_marked(text), F.lit(_TOKEN), 0),
+        lambda found: F.when(F.aggregate(found, F.lit("v"), advance) == "", found),
+    )
+
+
+def decode(token: Column) -> Column:
+    """The marked value of a quoted token."""
+    return F.get(elements(F.concat(F.lit("["), token, F.lit("]"))), 0)
 
 
 def is_array(value: Column) -> Column:
@@ -79,3 +114,26 @@ def string(value: Column) -> Column:
 def bare_word(value: Column, pattern: str) -> Column:
     """A marked number or boolean as it was written, if it matches `pattern`; otherwise null."""
     return F.when(value.rlike(rf"\A(?:{pattern}):\z"), F.substring_index(value, ":", 1))
+
+
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(F.when(text.rlike(_QUOTES_ARE_CLOSED), text), _SCALAR, '"$2:$1"')
+
+
+def _outline(all_tokens: Column) -> Column:
+    """A marked value without what its inner containers hold, and with overlong names blanked."""
+
+    def without_long_names(found: Column) -> Column:
+        def blanked(token: Column, i: Column) -> Column:
+            overlong = (F.octet_length(token) > _SAFE_LENGTH) & (F.get(found, i + 1) == ":")
+            return F.when(overlong, '""').otherwise(token)
+
+        return F.transform(found, blanked)
+
+    def advance(so_far: Column, token: Column) -> Column:
+        depth = so_far.depth + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        shown = F.when(F.least(depth, so_far.depth) <= 1, token).otherwise("")
+        return F.struct(depth.alias("depth"), F.concat(so_far.text, shown).alias("text"))
+
+    nothing = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return decode(F.aggregate(let(all_tokens, without_long_names), nothing, advance).text)

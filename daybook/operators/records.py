@@ -81,27 +81,51 @@ def find_strings(documents: DataFrame, key: str, text: str, name: str) -> DataFr
     """Every string that JSON objects hold under `name`, at any depth, as (`key`, `value`) rows.
 
     Arrays are not entered, malformed texts give nothing, and of a name that one object repeats
-    only the last value counts.
+    only the last value counts. `key` must be unique. The tokens of a document are rows, and running
+    sums over them stand in for recursion, so the plan is the same however deep they nest.
     """
-    roots = documents.select(key, strict_json.parse(F.col(text))).toDF("owner", "root")
+    tokens = F.posexplode(strict_json.tokens(F.col(text)))
     members = documents.sparkSession.sql(
         """
-        WITH RECURSIVE members(owner, name, value) MAX RECURSION LEVEL 1002 AS (
-            SELECT owner, '', root FROM {roots}
-            UNION ALL
-            SELECT owner, inline(filter(entries, (entry, i) ->
-                NOT array_contains(slice(entries.key, i + 2, size(entries)), entry.key)))
-            FROM (
-                SELECT owner, map_entries(from_json(value, 'map<string, string>')) AS entries
-                FROM members WHERE startswith(value, '{{')
-            )
-        )
-        SELECT * FROM members LIMIT ALL
+        WITH placed AS (
+            SELECT owner, place, token,
+                count_if(token = '{{') OVER before - count_if(token = '}}') OVER so_far AS level,
+                count_if(token = '[') OVER before - count_if(token = ']') OVER so_far AS n_arrays,
+                if(lag(token) OVER in_order = ':', lag(token, 2) OVER in_order, NULL) AS name,
+                lag(token, 3) OVER in_order = '{{' AS is_first
+            FROM {tokens}
+            WINDOW in_order AS (PARTITION BY owner ORDER BY place),
+                so_far AS (PARTITION BY owner ORDER BY place ROWS UNBOUNDED PRECEDING),
+                before AS (PARTITION BY owner ORDER BY place
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+        members_and_ends AS (
+            SELECT *, count_if(is_first AND name IS NOT NULL)
+                OVER (PARTITION BY owner, level ORDER BY place) AS object
+            FROM placed WHERE n_arrays = 0 AND (name IS NOT NULL OR token = '}}')),
+        judged AS (
+            SELECT *, name IS NOT NULL
+                AND place < max(place) OVER (PARTITION BY owner, level, object, name) AS replaced
+            FROM members_and_ends),
+        stepped AS (
+            SELECT *, int(replaced AND token = '{{') - int(lag(replaced AND token = '{{', 1, false)
+                OVER (PARTITION BY owner, level ORDER BY place)) AS step
+            FROM judged)
+        SELECT *, sum(step) OVER (PARTITION BY owner ORDER BY place) AS n_replaced_above
+        FROM stepped
         """,
-        roots=roots,
+        tokens=documents.select(key, tokens).toDF("owner", "place", "token").transform(_decoded),
     )
     return (
-        members.where(F.col("name") == strict_json.mark_string(name))
-        .select(F.col("owner").alias(key), strict_json.string(F.col("value")).alias("value"))
+        members.where(F.col("name") == f'"{strict_json.mark_string(name)}')
+        .where("NOT replaced AND n_replaced_above = 0")
+        .select("owner", strict_json.string(F.substr("token", F.lit(2))))
+        .toDF(key, "value")
         .dropna(subset="value")
     )
+
+
+def _decoded(tokens: DataFrame) -> DataFrame:
+    """Tokens with each scalar as its marked value, after a quote to tell it from punctuation."""
+    token = F.col("token")
+    decoded = F.concat(F.lit('"'), strict_json.decode(token))
+    return tokens.withColumn("token", F.when(token.startswith('"'), decoded).otherwise(token))

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from daybook import SchemaError
+from daybook.functions import strict_json
 from daybook.jobs.environments import ensure_namespaces
 from daybook.jobs.schemas import typed_records
-from daybook.operators.records import type_records
+from daybook.operators.records import find_strings, type_records
 from daybook.plans.load import MEASURES
 from daybook.sources.local import small_frame
 from tests.odd_tables import PAYLOADS
@@ -72,6 +73,38 @@ def test_damaged_records_are_judged_as_a_strict_parser_judges_them(spark):
     records = small_frame(spark, enumerate(payloads), "id int, payload string")
     expected = [(number, *typed(payload)) for number, payload in enumerate(payloads)]
     assert_rows(type_records(records, "payload", MEASURES.schema), expected, rel=0)
+    by_tokens = records.select("id", strict_json.tokens(records.payload).isNull())
+    assert_rows(by_tokens, [(row[0], row[1] == "malformed") for row in expected])
+
+
+def test_depth_and_long_names_do_not_make_a_record_malformed(spark):
+    fields = '"bar": 1.5, "foo": "a\\"b", "dt": "2023-03-14"'
+    deep, long_name = '[{"x":' * 1100 + "0" + "}]" * 1100, f'"{"n" * 60_000}"'
+    good, refused = ("ok", 1.5, 'a"b', date(2023, 3, 14)), (None, None, None)
+    cases = {
+        f'{{"other": {deep}, {fields}}}': good,
+        f'{{{long_name}: 1, {fields}, "other": {{{long_name}: {"9" * 5000}}}}}': good,
+        f'[{deep}, "a", "2023-03-14"]': ("bad_type", *refused),
+        deep: ("bad_shape", *refused),
+        f'{{"other": {deep.replace("0}]", "0]}")}, {fields}}}': ("malformed", *refused),
+        f'{{"other": {deep}, {fields}}} 1': ("malformed", *refused),
+    }
+    records = small_frame(spark, enumerate(cases), "id int, payload string")
+    expected = [(number, *row) for number, row in enumerate(cases.values())]
+    assert_rows(type_records(records, "payload", MEASURES.schema), expected)
+
+
+def test_strings_are_found_at_any_depth_but_not_in_replaced_members(spark):
+    deep = '{"x":' * 1500 + '{"d\\u0061tabase": "deep"}' + "}" * 1500
+    replaced = '{"a": {"b": {}, "b": {"database": "gone"}, "database": "gone"}, "c": {}, "a": 1}'
+    texts = [
+        f'{{"database": "top", "{"n" * 60_000}": {deep}, "list": [{deep}]}}',
+        f'{{"r": {replaced}, "a": {{"database": "kept"}}, "database": {{"database": "}}"}}}}',
+        deep[:-1],
+    ]
+    documents = small_frame(spark, enumerate(texts), "id int, text string")
+    found = find_strings(documents, "id", "text", "database")
+    assert_rows(found, [(0, "top"), (0, "deep"), (1, "kept"), (1, "}")])
 
 
 def test_records_may_declare_other_columns(spark):
