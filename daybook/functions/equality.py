@@ -7,6 +7,8 @@ text compares exactly. Apart from maps, these are the rules by which Spark group
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +50,46 @@ def close_to(left: Column, right: Column, rtol: float, atol: float) -> Column:
     return left.eqNullSafe(right) | F.coalesce(near, F.lit(False))
 
 
+def matches(left: Column, right: Column, data_type: T.DataType, rtol: float, atol: float) -> Column:
+    """Whether two canonical values of one shape have all their numbers `close_to` each other."""
+    if not holds_floats(data_type):
+        return left.eqNullSafe(right)
+    if isinstance(data_type, FLOATING):
+        return close_to(left, right, rtol, atol)
+    if isinstance(data_type, T.StructType):
+        fields = [matches(left[f.name], right[f.name], f.dataType, rtol, atol) for f in data_type]
+        return reduce(and_, fields)
+    if isinstance(data_type, T.MapType):
+        return matches(left["value"], right["value"], T.ArrayType(data_type.valueType), rtol, atol)
+    pairs = F.zip_with(left, right, lambda a, b: matches(a, b, data_type.elementType, rtol, atol))
+    return ~F.array_contains(pairs, False).eqNullSafe(True)
+
+
+def holds_floats(data_type: T.DataType) -> bool:
+    """Whether a type has floating-point numbers anywhere but in the keys of maps."""
+    if isinstance(data_type, T.ArrayType):
+        return holds_floats(data_type.elementType)
+    if isinstance(data_type, T.MapType):
+        return holds_floats(data_type.valueType)
+    if isinstance(data_type, T.StructType):
+        return any(holds_floats(field.dataType) for field in data_type)
+    return isinstance(data_type, FLOATING)
+
+
+def without_floats(value: Column, data_type: T.DataType) -> Column:
+    """The shape of a value: itself with null for each number that `holds_floats` is about."""
+    if not holds_floats(data_type):
+        return value
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda item: without_floats(item, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return F.transform_values(value, lambda _, item: without_floats(item, data_type.valueType))
+    if isinstance(data_type, T.StructType):
+        fields = [without_floats(value[f.name], f.dataType).alias(f.name) for f in data_type]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return F.lit(None).cast(data_type)
+
+
 def multiset_digest(fields: Iterable[T.StructField]) -> Column:
     """An aggregate of 64 hex digits that depends on the group's rows but not on their order.
 

@@ -9,29 +9,53 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import starmap
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.concurrency import run_together
 from daybook.errors import SchemaError
-from daybook.functions.equality import FLOATING, canonical, close_to
+from daybook.functions.equality import (
+    canonical,
+    holds_floats,
+    matches,
+    multiset_digest,
+    without_floats,
+)
 from daybook.functions.quoting import identifier
 from daybook.operators.ordered import with_running_totals
 from daybook.sources.local import small_frame
 
 # The most positions that one task pairs up for a key.
 _BLOCK = 1 << 16
+# Keys are hashed into this many buckets, whose digests show where two tables can differ.
+_N_BUCKETS = 256
 _SIDES = ("expected", "actual")
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Two numbers match if they differ by at most `atol` plus `rtol` times the larger one."""
+    """Two numbers match if they differ by at most `atol` plus `rtol` times the larger one.
+
+    Columns that hold floating-point numbers, at any depth, are measures, except those named in
+    `exact`. Rows that agree in all other columns are paired in the order of their measures. Where
+    noise in one measure could change that order, name the more telling ones in `pair_by`.
+    """
 
     rtol: float = 1e-5
     atol: float = 0.0
+    exact: Sequence[str] = ()
+    pair_by: Sequence[str] = ()
+
+    def measures(self, table: DataFrame) -> list[str]:
+        """A table's measures, in the order that pairs its rows."""
+        if unknown := {*self.exact, *self.pair_by} - set(table.columns):
+            raise SchemaError(f"the compared tables have no columns {sorted(unknown)}")
+        names = dict.fromkeys([*self.pair_by, *table.columns])
+        return [n for n in names if n not in self.exact and holds_floats(table.schema[n].dataType)]
 
 
 def require_same_columns(expected: DataFrame, actual: DataFrame) -> None:
@@ -71,15 +95,15 @@ def tolerant_differences(
 ) -> DataFrame:
     """The rows that have no partner, or whose partner's measures are out of tolerance.
 
-    Floating-point columns are the measures and all others together the key. The rows of a key
+    The columns that are not measures of the `Tolerance` together are the key. The rows of a key
     are paired by their position `pair_no` in ascending order of the measures, null first and
     NaN last. `kind` is `changed`, `missing` or `extra`, and each measure is shown as
     `expected_<name>` and `actual_<name>`. `split` is as in `daybook.operators.ordered`.
     """
     stretches = _differing_stretches(expected, actual, tolerance, split)
-    keys, measures = _keys_and_measures(expected)
+    measures = tolerance.measures(expected)
     return stretches.select(
-        *(F.col("key")[name].alias(name) for name in keys),
+        *(F.col("key")[name].alias(name) for name in expected.columns if name not in measures),
         F.explode(F.sequence(F.col("start") + 1, "stop")).alias("pair_no"),
         "kind",
         *(F.col(side)[name].alias(f"{side}_{name}") for name in measures for side in _SIDES),
@@ -99,65 +123,96 @@ def equality_verdicts(
 ) -> DataFrame:
     """Compare each named candidate with the expected table, cheapest check first.
 
-    The verdict is `schema_mismatch`, `row_count_mismatch`, `value_mismatch` or `equal`. All
-    tables are counted in one job, and those of the right size are compared in one more.
+    The verdict is `schema_mismatch`, `row_count_mismatch`, `value_mismatch` or `equal`. One job,
+    which shuffles no rows, counts and digests all tables. Only rows in the buckets of keys whose
+    digests differ are then paired, so a candidate with the same rows is never sorted.
     """
-    spark = expected.sparkSession
-    n_expected, *sizes = _row_counts([expected, *candidates.values()])
-    findings = []
-    for (name, actual), n_actual in zip(candidates.items(), sizes, strict=True):
+    baseline, *digests = _bucket_digests([expected, *candidates.values()], tolerance)
+    verdicts, suspects = {}, {}
+    for (name, actual), found in zip(candidates.items(), digests, strict=True):
         if actual.dtypes != expected.dtypes:
-            verdict = "schema_mismatch"
+            verdicts[name] = "schema_mismatch"
+        elif _n_rows(found) != _n_rows(baseline):
+            verdicts[name] = "row_count_mismatch"
         else:
-            verdict = "equal" if n_actual == n_expected else "row_count_mismatch"
-        findings.append([name, verdict, n_expected, n_actual])
-    undecided = [finding for finding in findings if finding[1] == "equal"]
-    for index in _with_other_values(expected, [candidates[f[0]] for f in undecided], tolerance):
-        undecided[index][1] = "value_mismatch"
+            verdicts[name] = "equal"
+            if found != baseline:
+                in_doubt = _in_differing_buckets(expected, baseline, found, tolerance)
+                sides = expected.where(in_doubt), actual.where(in_doubt)
+                suspects[name] = partial(count_differences, *sides, tolerance)
+    counts = run_together(expected.sparkSession, suspects.values())
+    verdicts |= {name: "value_mismatch" for name, count in zip(suspects, counts) if count}
+    findings = [
+        (name, verdict, _n_rows(baseline), _n_rows(found))
+        for (name, verdict), found in zip(verdicts.items(), digests)
+    ]
     schema = "candidate string, verdict string, n_expected bigint, n_actual bigint"
-    return small_frame(spark, findings, schema)
+    return small_frame(expected.sparkSession, findings, schema)
 
 
 def assert_tables_equal(
-    expected: DataFrame, actual: DataFrame, rtol: float = 1e-5, atol: float = 0.0
+    expected: DataFrame,
+    actual: DataFrame,
+    rtol: float = 1e-5,
+    atol: float = 0.0,
+    *,
+    exact: Sequence[str] = (),
+    pair_by: Sequence[str] = (),
 ) -> None:
-    """Raise `AssertionError`, with a few of the differences, unless the tables are equal."""
+    """Raise `AssertionError`, with a few of the differences, unless the tables are equal.
+
+    The other arguments are those of `Tolerance`.
+    """
     if expected.dtypes != actual.dtypes:
         raise AssertionError(f"schema mismatch: {expected.dtypes} != {actual.dtypes}")
-    n_expected, n_actual = _row_counts([expected, actual])
-    if n_expected != n_actual:
-        raise AssertionError(f"row count mismatch: {n_expected} != {n_actual}")
-    examples = tolerant_differences(expected, actual, Tolerance(rtol, atol)).take(5)
-    if examples:
+    tolerance = Tolerance(rtol, atol, exact, pair_by)
+    baseline, found = _bucket_digests([expected, actual], tolerance)
+    if _n_rows(baseline) != _n_rows(found):
+        raise AssertionError(f"row count mismatch: {_n_rows(baseline)} != {_n_rows(found)}")
+    if baseline == found:
+        return
+    in_doubt = _in_differing_buckets(expected, baseline, found, tolerance)
+    differences = tolerant_differences(expected.where(in_doubt), actual.where(in_doubt), tolerance)
+    if examples := differences.take(5):
         raise AssertionError("value mismatch, for example:\n" + "\n".join(map(str, examples)))
 
 
-def _row_counts(tables: Sequence[DataFrame]) -> list[int]:
-    numbered = [table.select(F.lit(index).alias("table")) for index, table in enumerate(tables)]
-    counts = dict(reduce(DataFrame.union, numbered).groupBy("table").count().collect())
-    return [counts.get(index, 0) for index in range(len(tables))]
-
-
-def _with_other_values(
-    expected: DataFrame, candidates: Sequence[DataFrame], tolerance: Tolerance
-) -> list[int]:
-    """The indexes of the candidates whose values differ from the expected ones."""
-    if not candidates:
-        return []
-    indexes = F.explode(F.lit(list(range(len(candidates)))))
-    numbered = [table.withColumn("_candidate", F.lit(i)) for i, table in enumerate(candidates)]
-    stretches = _differing_stretches(
-        expected.withColumn("_candidate", indexes),
-        reduce(DataFrame.union, numbered),
-        tolerance,
-        None,
-    )
-    return [row[0] for row in stretches.select("key._candidate").distinct().collect()]
+def _bucket_digests(tables: Sequence[DataFrame], tolerance: Tolerance) -> list[set[tuple]]:
+    """Each table's (bucket, size, digest) triples. One unlike the first table is only counted."""
+    bucket, digest = _bucket(tables[0], tolerance), multiset_digest(tables[0].schema)
+
+    def summary(number: int, table: DataFrame) -> DataFrame:
+        alike = table.dtypes == tables[0].dtypes
+        buckets = table.groupBy((bucket if alike else F.lit(None)).alias("bucket"))
+        return buckets.agg(F.count("*"), digest if alike else F.lit(None), F.lit(number))
+
+    rows = reduce(DataFrame.union, starmap(summary, enumerate(tables))).collect()
+    return [{row[:-1] for row in rows if row[-1] == number} for number in range(len(tables))]
+
+
+def _n_rows(digests: set[tuple]) -> int:
+    return sum(n_rows for _, n_rows, _ in digests)
+
+
+def _in_differing_buckets(
+    table: DataFrame, digests: set[tuple], other_digests: set[tuple], tolerance: Tolerance
+) -> Column:
+    differing = ", ".join({str(bucket) for bucket, _, _ in digests ^ other_digests})
+    return F.array_contains(F.expr(f"array({differing})"), _bucket(table, tolerance))
+
+
+def _bucket(table: DataFrame, tolerance: Tolerance) -> Column:
+    return F.pmod(F.xxhash64(_key(table, tolerance)), _N_BUCKETS)
 
 
-def _keys_and_measures(table: DataFrame) -> tuple[list[str], list[str]]:
-    measures = [field.name for field in table.schema if isinstance(field.dataType, FLOATING)]
-    return [name for name in table.columns if name not in measures], measures
+def _key(table: DataFrame, tolerance: Tolerance) -> Column:
+    """All that must match exactly: the other columns, and the shape of the measures."""
+    measures, parts = tolerance.measures(table), []
+    for field in table.schema:
+        value = F.col(identifier(field.name))
+        value = without_floats(value, field.dataType) if field.name in measures else value
+        parts.append(canonical(value, field.dataType).alias(field.name))
+    return F.struct(*parts)
 
 
 def _packed(table: DataFrame, names: Sequence[str]) -> Column:
@@ -186,8 +241,8 @@ def _differing_stretches(
     Copies are never spelled out, and no task holds more than a block of any key.
     """
     require_same_columns(expected, actual)
-    keys, measures = _keys_and_measures(expected)
-    row = _packed(expected, keys).alias("key"), _packed(expected, measures).alias("value")
+    measures = tolerance.measures(expected)
+    row = _key(expected, tolerance).alias("key"), _packed(expected, measures).alias("value")
     stacked = _stacked(expected.select(*row), actual.select(*row))
     values = with_running_totals(
         _counted(stacked, ["key", "value"]),
@@ -199,8 +254,9 @@ def _differing_stretches(
     )
     # A value that takes the same positions on both sides faces only itself.
     shifted = values.where("n_expected != n_actual OR n_expected_before != n_actual_before")
+    margins = tolerance.rtol, tolerance.atol
     alike = [
-        close_to(F.col("expected")[name], F.col("actual")[name], tolerance.rtol, tolerance.atol)
+        matches(*(F.col(side)[name] for side in _SIDES), expected.schema[name].dataType, *margins)
         for name in measures
     ]
     kind = (

@@ -138,3 +138,36 @@ def test_fingerprints_tell_multisets_apart_and_nothing_else(spark):
     found = {row.part: row.fingerprint for row in fingerprints(table, "part").collect()}
     assert found[0] == found[1]
     assert len(set(found.values())) == 1 + len(unlike)
+
+
+def test_the_caller_may_say_how_rows_with_several_measures_are_paired(spark):
+    expected = spark.sql("VALUES (1.0D, 10D), (1.0D, 20D) AS t(x, y)")
+    actual = spark.sql("VALUES (1.0000001D, 10D), (1.0D, 20D) AS t(x, y)")
+    assert_tables_equal(expected, actual, pair_by=["y"])
+    assert_tables_equal(expected, actual, exact=["y"])
+    with pytest.raises(AssertionError, match="value mismatch"):
+        assert_tables_equal(expected, actual, exact=["x"])
+
+
+def test_the_tolerance_reaches_into_nested_values(spark):
+    def table(number="1.0D", label="'a'", extra=""):
+        return spark.sql(
+            f"SELECT array({number}, NULL{extra}) AS list, CAST(NULL AS array<double>) AS absent,"
+            f" map('k', struct({number} AS x, {label} AS label)) AS entries"
+        )
+
+    candidates = {
+        "noise": table("1.0000001D"),
+        "drift": table("1.001D"),
+        "relabelled": table(label="'b'"),
+        "longer": table(extra=", NULL"),
+    }
+    verdicts = equality_verdicts(table(), candidates).collect()
+    assert [row.verdict for row in verdicts] == ["equal", *["value_mismatch"] * 3]
+
+
+def test_a_candidate_with_the_same_rows_is_not_paired(spark, monkeypatch):
+    monkeypatch.delattr("daybook.operators.compare._differing_stretches")
+    rows = spark.range(100).selectExpr("id % 7 AS label", "double(id) AS x")
+    assert equality_verdicts(rows, {"same": rows.repartition(3)}).first().verdict == "equal"
+    assert_tables_equal(rows, rows.repartition(3))
