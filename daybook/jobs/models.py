@@ -78,7 +78,8 @@ PRICE_ELASTICITIES_SQL = f"""
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast four weeks of each SKU's units from the fifteen before, and read the load back."""
-    return read_table(spark, load_forecast(spark, _config(spark, data_dir)).table)
+    config = _config(spark, data_dir).overridden(first_training_day=_FIRST_MONDAY)
+    return read_table(spark, load_forecast(spark, config).table)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,20 +70,26 @@ def daily_features(lines: DataFrame) -> DataFrame:
     )
 
 
-def weekly_series(feed: DataFrame, keys: tuple[str, ...], start: date, n_weeks: int) -> DataFrame:
-    """Per key, `weeks`: its valid units in each week from its first with rows to the last.
+def weekly_series(
+    feed: DataFrame, keys: tuple[str, ...], start: date | None, stop: date
+) -> DataFrame:
+    """Per key, `weeks`: its valid units in each week from its first with rows up to `stop`.
 
-    Weeks without rows are 0. Each week is a column of one aggregation, so this shuffles once
-    and a key's row has a fixed size.
+    Weeks are counted back from `stop`, and those without rows are 0. Without `start`, all
+    history counts. Rows are summed by week first, so the calendar bounds a key's row.
     """
-    week = f"datediff(sale_day, DATE '{start}') DIV 7"
-    sums = ", ".join(f"double(sum(if(week = {number}, units, 0)))" for number in range(n_weeks))
-    stop = start + timedelta(weeks=n_weeks)
+    weeks_back = f"int((datediff(DATE '{stop}', sale_day) - 1) DIV 7) AS weeks_back"
+    dense = "transform(sequence(oldest, 0), back -> coalesce(try_element_at(sold, back), 0D))"
     return (
         valid_lines(sold_between(feed, start, stop))
-        .selectExpr(*keys, "units", f"int({week}) AS week")
+        .groupBy(*keys, F.expr(weeks_back))
+        .agg(F.sum("units").cast("double").alias("units"))
         .groupBy(*keys)
-        .agg(F.expr(f"slice(array({sums}), min(week) + 1, {n_weeks})").alias("weeks"))
+        .agg(
+            F.max("weeks_back").alias("oldest"),
+            F.map_from_entries(F.collect_list(F.struct("weeks_back", "units"))).alias("sold"),
+        )
+        .select(*keys, F.expr(dense).alias("weeks"))
     )
 
 

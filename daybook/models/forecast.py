@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.config import JobConfig
+from daybook.functions.dates import resolve_day
 from daybook.functions.metrics import median_of
 from daybook.models.features import weekly_series
 from daybook.plans.load import Load, load_batch, read_source
@@ -46,25 +47,24 @@ _SMOOTHING_RATES = (0.2, 0.3, 0.4)
 _MEDIAN_WEEKS = 8
 
 
-def load_forecast(
-    spark: SparkSession, config: JobConfig, history_weeks: int = 15, horizon_weeks: int = 4
-) -> Load:
+def load_forecast(spark: SparkSession, config: JobConfig, horizon_weeks: int = 4) -> Load:
     """Forecast each SKU's units from the execution date's week on, using the full weeks before it.
 
     The forecast is the mean of two levels: an exponentially smoothed one, which follows a
     trend, and the median of recent weeks, which ignores promotions. The smoothing rate is the
-    one that would have forecast the last weeks of the history best.
+    one that would have forecast the last weeks of the history best. The history starts at the
+    setting `first_training_day`; without it, at each SKU's first sale.
     """
     monday = config.execution_date - timedelta(config.execution_date.weekday())
+    start = config.get("first_training_day") and resolve_day(config.get("first_training_day"))
     feed = read_source(spark, config, TRANSACTIONS)
     mondays = ", ".join(f"DATE '{monday + timedelta(weeks=n)}'" for n in range(horizon_weeks))
     with Scratch(spark) as scratch:
-        start = monday - timedelta(weeks=history_weeks)
-        series = scratch.store(weekly_series(feed, ("sku",), start, history_weeks))
+        series = scratch.store(weekly_series(feed, ("sku",), start, monday))
         rate = _best_rate(series, _SMOOTHING_RATES, horizon_weeks)
         forecast = series.withColumn("forecast_units", _level(F.col("weeks"), rate))
         forecast = forecast.withColumn("week_start", F.expr(f"explode(array({mondays}))"))
-        model = {"smoothing": rate, "median_weeks": _MEDIAN_WEEKS, "history_weeks": history_weeks}
+        model = {"smoothing": rate, "median_weeks": _MEDIAN_WEEKS}
         config = config.overridden(model_kwargs=model)
         return load_batch(
             forecast, config, FORECASTS, name="ForecastTask", means=["forecast_units"]
@@ -88,7 +88,7 @@ def backtest(feed: DataFrame, start: date, n_weeks: int, rate: float) -> DataFra
                 so_far.naive_error + abs(actual - so_far.last) AS naive_error))"""
     )
     return (
-        weekly_series(feed, SERIES, start, n_weeks)
+        weekly_series(feed, SERIES, start, start + timedelta(weeks=n_weeks))
         .withColumns({"replay": replay, "n_forecasts": F.size("weeks") - 1})
         .selectExpr(
             *SERIES,
