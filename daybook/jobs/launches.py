@@ -77,8 +77,9 @@ def stream_launch_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the requests as a stream, out of order and across a restart; summarise the tables."""
     workspace = Workspace(spark, data_dir)
     configs, batches = workspace.all_configs(), workspace.read("batch_rows")
+    checkpoint = f"{workspace.root}/requests_checkpoint"
     for requests in replay(workspace.read("launches"), F.col("launch_id")):
-        drain(serve_requests(requests, batches, configs, f"{workspace.root}/requests_checkpoint"))
+        drain(spark, serve_requests(requests, batches, configs, checkpoint))
     return summarize(_outputs(spark, configs), ["env", "dt", "launch_id"], "bar")
 
 

@@ -20,9 +20,15 @@ from daybook.operators.partitions import summarize
 from daybook.plans.load import MEASURES, Task, launch, load_batch, preview_load
 from daybook.plans.release import check_release
 from daybook.retail.feed import FLAT_FEED, TRANSACTIONS, valid_lines
-from daybook.retail.sales import SAMPLE_TASK, TOTAL_TYPE, backfill_sku_sales, load_firings
+from daybook.retail.sales import (
+    SAMPLE_TASK,
+    TOTAL_TYPE,
+    backfill_sku_sales,
+    load_firing,
+    load_firings,
+)
 from daybook.sources.catalog import register
-from daybook.sources.tables import Layout, Table, read_table
+from daybook.sources.tables import Layout, Table, read_location, read_table
 from daybook.tracking.log import recorded_runs
 from daybook.tracking.reports import dated
 
@@ -140,17 +146,20 @@ def environment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launch the standard task from its configuration file in each environment.
 
     Returns the three output tables. The environments share nothing, so they run side by side.
+    Each has the database of its own name; the job refuses to run if a real table is in its way.
     """
     workspace = Workspace(spark, data_dir)
+    overrides = {"root": workspace.root, "input": {"path": workspace.path_of("store_transactions")}}
 
     def load_registered_input(spark: SparkSession, config: JobConfig) -> Table:
         register(spark, config.table(FLAT_FEED))
+        workspace.take_over(config.table(MEASURES))
         return SAMPLE_TASK(spark, config).table
 
     def output_of(env: str) -> DataFrame:
-        overrides = workspace.overrides(env)
         table = launch(spark, load_registered_input, RETAIL_CONFIG, env, overrides, LATER_DATE)
-        return read_table(spark, table).select(F.lit(env).alias("env"), "*")
+        rows = read_location(spark, table.path, table.schema)
+        return rows.select(F.lit(env).alias("env"), "*")
 
     outputs = run_together(spark, [partial(output_of, env) for env in ENVIRONMENTS])
     return reduce(DataFrame.union, outputs)
@@ -227,6 +236,29 @@ WEEKLY_SCHEDULED_LOAD_SQL = f"""
 """
 
 
+def single_firing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launch the weekly firing of 4 April 2023 over the history, and read the table back.
+
+    The schedule's clocks went back in the week before, so that week has 169 hours.
+    """
+    workspace = Workspace(spark, data_dir)
+    overrides = {**workspace.overrides("prod"), "execution_date": "2023-04-04"}
+    table = workspace.output_holding(workspace.config())
+    launch(spark, load_firing, RETAIL_CONFIG, "prod", overrides)
+    return read_table(spark, table)
+
+
+SINGLE_FIRING_LOAD_SQL = f"""
+    WITH batch AS (
+        SELECT sum({sql.AMOUNT})::DOUBLE AS bar, sku AS foo, DATE '2023-04-04' AS dt
+        FROM store_transactions
+        WHERE sku IS NOT NULL AND received_at > TIMESTAMP '2023-03-28 10:00:20'
+            AND received_at <= TIMESTAMP '2023-04-04 11:00:20'
+        GROUP BY sku)
+    SELECT * FROM {sql.overwritten_sql("measure_history", "batch")}
+"""
+
+
 def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the history with daily sales per SKU from the start of the year, and read it back.
 

@@ -11,6 +11,7 @@ from daybook.concurrency import run_together
 from daybook.jobs import shared_sql as sql
 from daybook.jobs.workspace import Workspace
 from daybook.operators.partitions import summarize
+from daybook.plans.history import LABEL_HISTORY, apply_snapshots
 from daybook.plans.load import MEASURES
 from daybook.plans.maintenance import publish, repair
 from daybook.sources.tables import read_table
@@ -84,3 +85,26 @@ ARCHIVED_DATES_SQL = f"""
         count(*) AS n_rows, {sql.MEAN_BAR} AS avg_bar
     FROM measure_history GROUP BY ALL
 """
+
+
+def label_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the snapshots before the execution date into periods, then apply the later ones."""
+    workspace = Workspace(spark, data_dir)
+    config, snapshots = workspace.config(), workspace.read("measure_history")
+    table = config.table(LABEL_HISTORY)
+    apply_snapshots(snapshots.where(f"dt < DATE '{config.execution_date}'"), table)
+    apply_snapshots(snapshots, table)
+    return read_table(spark, table).drop("last_seen")
+
+
+LABEL_PERIODS_SQL = """
+    WITH days AS (
+        SELECT dt, row_number() OVER (ORDER BY dt) AS number, lead(dt) OVER (ORDER BY dt) AS next
+        FROM (SELECT DISTINCT dt FROM measure_history)),
+    labelled AS (SELECT foo, dt, max(bar) + 0.0 AS bar FROM measure_history GROUP BY foo, dt)
+    SELECT foo, bar, min(dt) AS valid_from, last(next ORDER BY dt) AS valid_to
+    FROM (
+        SELECT *, number - row_number() OVER (PARTITION BY foo, bar ORDER BY dt) AS stretch
+        FROM labelled JOIN days USING (dt))
+    GROUP BY foo, bar, stretch
+"""

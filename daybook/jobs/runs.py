@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.config import RETAIL_CONFIG, read_config
+from daybook.config import ENVIRONMENTS, RETAIL_CONFIG, read_config
 from daybook.functions.metrics import mean_or_fallback
 from daybook.jobs import shared_sql as sql
 from daybook.jobs.workspace import Workspace
@@ -71,6 +71,31 @@ SEARCH_RUNS_SQL = f"""
 """
 
 
+def search_runs_all_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parameter, tag and metric of the runs of all three environments, a row for each."""
+    workspace = Workspace(spark, data_dir)
+    names = [read_config(RETAIL_CONFIG, env).experiment for env in ENVIRONMENTS]
+    runs = runs_of(workspace.read("run_records"), workspace.read("experiments"), *names)
+    return reports.entries(runs).drop("experiment_id")
+
+
+RUN_ENTRIES_SQL = """
+    WITH found AS (
+        SELECT * FROM run_records JOIN experiments USING (experiment_id)
+        WHERE regexp_full_match(name, '/jobs/retail/(dev|staging|prod)_retail')),
+    entries(run_id, kind, entry_name, text_value, metric_value) AS (
+        SELECT run_id, 'param', unnest(map_keys(params)), unnest(map_values(params)), NULL
+        FROM found
+        UNION ALL
+        SELECT run_id, 'tag', unnest(map_keys(tags)), unnest(map_values(tags)), NULL FROM found
+        UNION ALL
+        SELECT run_id, 'metric', unnest(map_keys(metrics)), NULL, unnest(map_values(metrics))
+        FROM found)
+    SELECT name AS experiment, run_id, run_name, recorded_at, entries.* EXCLUDE (run_id)
+    FROM found LEFT JOIN entries USING (run_id)
+"""
+
+
 def partition_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's dates against production's runs and weekly schedule."""
     workspace = Workspace(spark, data_dir)

@@ -6,13 +6,14 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.errors import SchemaError
 from daybook.jobs.workspace import LATER_DATE, Workspace
 from daybook.operators.conform import breaks_rules, compatibility_report
 from daybook.operators.records import type_records
-from daybook.plans.load import MEASURES, load_batch
+from daybook.plans.load import MEASURES, Load, load_batch
 from daybook.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -113,3 +114,38 @@ SCHEMA_EVOLUTION_LOAD_SQL = """
     UNION ALL SELECT bar, foo, dt, NULL, NULL FROM measure_history
     WHERE dt NOT IN (DATE '2023-03-14', DATE '2023-09-01') OR NOT EXISTS (FROM batch)
 """
+
+
+def nested_field_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a struct with one field, with one more, and with one again; read it back flattened.
+
+    A last load, which gives the new field another type, is refused.
+    """
+    workspace = Workspace(spark, data_dir)
+    config, batch = workspace.config(), workspace.labelled_batch()
+
+    def load(execution_date: str, fields: str) -> Load:
+        rows = batch.withColumn("detail", F.expr(f"if(detail IS NULL, NULL, struct({fields}))"))
+        bar, foo, dt = MEASURES.schema
+        target = replace(MEASURES, schema=T.StructType([bar, foo, rows.schema["detail"], dt]))
+        return load_batch(rows, config.overridden(execution_date=execution_date), target)
+
+    load("2023-03-14", "detail.channel")
+    load("2023-09-01", "detail.codes, detail.channel")
+    table = load("2023-09-02", "detail.channel").table
+    try:
+        load("2023-09-01", "string(detail.codes) AS codes")
+    except SchemaError as refusal:
+        logger.info("the load was refused: %s", refusal)
+    return read_table(spark, table).selectExpr(
+        "bar", "foo", "detail IS NOT NULL AS has_detail", "detail.channel", "detail.codes", "dt"
+    )
+
+
+NESTED_FIELD_EVOLUTION_SQL = """
+    SELECT bar, foo, detail IS NOT NULL AS has_detail, detail.channel AS channel,
+        CASE WHEN dt = DATE '2023-09-01' THEN detail.codes END AS codes, dt
+    FROM (
+        SELECT * EXCLUDE (dt), unnest(['2023-03-14', '2023-09-01', '2023-09-02'])::DATE AS dt
+        FROM batch_rows WHERE foo IS NOT NULL)
+"""

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybook.config import JobConfig
 from daybook.jobs import shared_sql as sql
 from daybook.jobs.workspace import Workspace
-from daybook.sources.catalog import recover_partitions
 from daybook.sources.tables import Layout, read_table
 from daybook.streaming import feed
 from daybook.streaming.arrivals import drain, replay
@@ -31,8 +30,7 @@ LANDED_LINES_SQL = "SELECT *, received_at::DATE AS dt FROM store_transactions"
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily SKU totals current, and quarantine the rows that cannot count."""
-    streams = feed.keep_daily_totals, feed.quarantine_invalid
-    return _rehearse(spark, data_dir, feed.DAILY_SKU_TOTALS, *streams)
+    return _rehearse(spark, data_dir, feed.DAILY_SKU_TOTALS, feed.keep_daily_totals).drop("piece")
 
 
 DAILY_SKU_TOTALS_SQL = f"""
@@ -70,12 +68,10 @@ def _rehearse(
     spark: SparkSession,
     data_dir: str,
     output: Layout,
-    *streams: Callable[[DataFrame, JobConfig], DataStreamWriter],
+    stream: Callable[[DataFrame, JobConfig], DataStreamWriter],
 ) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     config = workspace.config()
     for arrivals in replay(workspace.read("store_transactions"), F.to_date("received_at")):
-        drain(*(stream(arrivals, config) for stream in streams))
-    table = config.table(output)
-    recover_partitions(spark, table)
-    return read_table(spark, table)
+        drain(spark, stream(arrivals, config))
+    return read_table(spark, config.table(output))

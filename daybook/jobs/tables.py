@@ -17,7 +17,6 @@ from daybook.plans.load import MEASURES
 from daybook.plans.provision import seed_table
 from daybook.retail.feed import TEXT_COLUMNS, TRANSACTIONS, TYPED_LINES, valid_lines
 from daybook.sources.catalog import register
-from daybook.sources.partitioning import can_name_partition
 from daybook.sources.sinks import overwrite_partitions, replace_table, write_folder
 from daybook.sources.tables import Layout, read_location, read_table
 
@@ -119,4 +118,4 @@ REPLACE_TABLE_LAYOUT_SQL = f"""
 
 def _dated_lines(workspace: Workspace) -> DataFrame:
     lines = workspace.read("store_transactions").select(*TEXT_COLUMNS)
-    return lines.where("date IS NOT NULL").where(can_name_partition("date"))
+    return lines.where("date != ''")

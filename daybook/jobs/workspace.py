@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.config import ENVIRONMENTS, RETAIL_CONFIG, JobConfig, read_config
 from daybook.plans.load import MEASURES
 from daybook.retail.feed import FEED
-from daybook.session import apply_defaults
-from daybook.sources.catalog import ensure_database
-from daybook.sources.scratch import shared_folder
+from daybook.sources import files
+from daybook.sources.catalog import ensure_database, location_of
+from daybook.sources.scratch import Scratch, shared_folder
 from daybook.sources.sinks import replace_table
 from daybook.sources.tables import Table
 from daybook.tracking.log import EXPERIMENTS, RUNS
@@ -50,18 +51,18 @@ class Workspace:
 
     The lake is a new folder in the cluster's shared folder. Databases carry a random suffix,
     such as `prod_3f2a9c1e07b4`, so that trying a job can never touch a real environment. Both
-    stay when the job returns, because its result still reads from them.
+    stay until the application ends, because the job's result still reads from them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
         self._suffix = uuid.uuid4().hex[:12]
 
-    @property
+    @cached_property
     def root(self) -> str:
         """The folder for everything the job writes."""
-        return f"{shared_folder(self.spark)}/daybook-{self._suffix}"
+        return Scratch(self.spark).root
 
     def path_of(self, name: str) -> str:
         """Where an input table lies."""
@@ -86,6 +87,15 @@ class Workspace:
         input_table = {"path": self.path_of("store_transactions")}
         return {"root": self.root, "database": database, "input": input_table}
 
+    def take_over(self, table: Table) -> None:
+        """Free a name that an earlier workspace has left bound. No file is touched.
+
+        A name that is bound to any other folder stays, and a load under it is refused.
+        """
+        workspaces = files.qualified(self.spark, f"{shared_folder(self.spark)}/daybook-")
+        if (location_of(self.spark, table) or "").startswith(workspaces):
+            self.spark.sql(f"DROP TABLE {table.sql_name}")
+
     def config(self, env: str = "prod", **overrides: Any) -> JobConfig:
         """An environment of the retailer's configuration, inside this workspace."""
         config = read_config(RETAIL_CONFIG, env, self.overrides(env), today=EXECUTION_DATE)

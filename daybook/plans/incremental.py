@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.config import JobConfig
 from daybook.errors import SchemaError
 from daybook.functions.dates import moment
+from daybook.functions.quoting import literal
 from daybook.operators.conform import enforce, reporting_rejections
 from daybook.operators.filters import is_one_of
 from daybook.sources import catalog
@@ -29,18 +30,21 @@ def restate(
     *,
     arrival: str = "received_at",
     until: datetime | None = None,
+    rows_of: Callable[[Collection], DataFrame] | None = None,
 ) -> list:
     """Recompute the partitions of a summary table that rows have arrived for since the last call.
 
     `rows` is the whole input, with the target's partition column, and must grow in order of
     `arrival`. Rows that arrive at `until` or later are left for the next call. Returns the
-    values of the partitions that were rewritten.
+    values of the partitions that were rewritten. If the partition column is derived, `rows_of`
+    should give the rows for some of its values by a filter that reaches the scan.
 
     How far the input has been processed is kept in the run record, which follows the write.
     Partitions are recomputed rather than added to, so a stop between the two counts nothing twice.
     """
     spark, table = rows.sparkSession, config.table(target)
     column, since = table.partition_column, _processed_until(spark, config, table)
+    rows_of = rows_of or (lambda values: rows.where(is_one_of(column, values)))
     if until is not None:
         rows = rows.where(F.col(arrival) < moment(until))
     # A first build up to a known time needs no look at the rows: all partitions are new.
@@ -51,7 +55,7 @@ def restate(
             catalog.register(spark, table)
             return []
         until = until or max(touched.values()) + timedelta(microseconds=1)
-        rows = rows.where(is_one_of(column, touched))
+        rows = rows_of(touched.keys()).where(F.col(arrival) < moment(until))
 
     written = overwrite_partitions(summarize(rows), table)
     progress = config.overridden(restated=str(table), processed_until=until.isoformat())
@@ -66,32 +70,64 @@ def merge_latest(increment: DataFrame, table: Table, key: str, precedence: Seque
     The version with the greatest values of the `precedence` columns wins, so increments may be
     repeated or come in any order. A key whose winner lies in another partition leaves its old one.
 
-    A first pass over the keys alone finds the partitions that hold or receive a key of the
-    increment. Only those are read in full and rewritten, and their values are returned. The
-    increment is evaluated in both passes, so it must be repeatable.
+    A pass over the stored keys within the increment's range finds the partitions that hold one of
+    its keys. Those and the partitions that receive one are rewritten, and their values returned.
+    Only the increment's keys compete; other rows are carried over. The increment is evaluated
+    more than once, so it must be repeatable.
     """
     spark, column = increment.sparkSession, table.partition_column
     if table.schema[key].nullable:
         raise SchemaError(f"{key} must be declared as not null to be the key of {table}")
     arriving = enforce(increment, table.schema)
     table = catalog.as_stored(spark, table)
-    stored = read_table(spark, table)
-    holding = stored.join(arriving.select(key).distinct(), key, "left_semi").select(column)
     with reporting_rejections():
-        affected = {row[0] for row in holding.union(arriving.select(column)).distinct().collect()}
+        spans = arriving.groupBy(column).agg(F.min(key), F.max(key)).collect()
+    if not spans:
+        return set()
+    receiving, lows, highs = zip(*spans)
+    key_type = table.schema[key].dataType
+    bounds = (F.expr(literal(bound)).cast(key_type) for bound in (min(lows), max(highs)))
+    in_range, keys = F.col(key).between(*bounds), arriving.select(key).distinct()
+    stored = read_table(spark, table)
+    holding = stored.where(in_range).join(keys, key, "semi").select(column).distinct()
+    affected = {*receiving, *(value for (value,) in holding.collect())}
 
+    stored = stored.where(is_one_of(column, affected))
     others = [name for name in table.schema.names if name != key and name not in precedence]
     winners = (
-        stored.where(is_one_of(column, affected))
+        stored.where(in_range)
+        .join(keys, key, "semi")
         .unionByName(arriving, allowMissingColumns=True)
         .groupBy(key)
         .agg(F.max(F.struct(*precedence, *others)).alias("winner"))
         .select(key, "winner.*")
     )
-    _rewrite(winners, table, affected)
+    carried = stored.where(~in_range).unionByName(stored.where(in_range).join(keys, key, "anti"))
+    _rewrite(winners.unionByName(carried), table, affected)
     return affected
 
 
+def add_once(
+    sums: DataFrame, number: int, table: Table, keys: Sequence[str], combined: Sequence[Column]
+) -> None:
+    """Combine the sums of a numbered piece with the stored ones of the partitions it touches.
+
+    Every row of a partition has the last number applied to it in the column `piece`, so
+    partitions that a stopped attempt has already replaced are skipped. Numbers must not fall.
+    """
+    spark, column, seen = sums.sparkSession, table.partition_column, Observation()
+    with Scratch(spark) as scratch:
+        sums = scratch.store(sums.observe(seen, partitions_seen(table).alias("partitions")))
+        touched = {value for (value,) in decode_seen(table, seen.get["partitions"])}
+        table = catalog.as_stored(spark, table)
+        stored = read_table(spark, table).where(is_one_of(column, touched))
+        applied = stored.where(F.col("piece") >= number).select(column).distinct().collect()
+        due = touched - {value for (value,) in applied}
+        both = stored.select(sums.columns).union(sums).where(is_one_of(column, due))
+        totals = both.groupBy(column, *keys).agg(*combined).withColumn("piece", F.lit(number))
+        _rewrite(totals, table, due)
+
+
 def upsert_rows(spark: SparkSession, rows: DataFrame, table: Table, keys: Sequence[str]) -> set:
     """Insert rows, or replace the stored ones with the same `keys` in the same partition.
 

@@ -147,7 +147,7 @@ def preview_load(batch: DataFrame, config: JobConfig, target: Layout = MEASURES)
     after = enforce(stamp_date(batch, config.execution_date), table.schema)
     before = after.where("false")
     if catalog.is_registered(spark, table):
-        catalog.new_columns(spark, table, catalog.register(spark, table))
+        catalog.evolved_schema(spark, table, catalog.register(spark, table))
     if files.exists(spark, table.path) and not batch.isEmpty():
         stored = read_location(spark, table.path, table.schema)
         before = stored.where(is_one_of(DATE_COLUMN, [config.execution_date]))

@@ -1,4 +1,4 @@
-"""Looking after stored tables: publishing, repairing, compacting and archiving partitions.
+"""Looking after stored tables: publishing, repairing and compacting partitions.
 
 Each plan summarises the table to one row per partition, decides from those rows, and rewrites
 only the partitions it has to. Each can be run again after a stop.
@@ -8,22 +8,20 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.config import JobConfig
-from daybook.errors import TableError
 from daybook.functions.metrics import is_finite
-from daybook.operators.compare import exact_differences
 from daybook.operators.conform import enforce, reporting_rejections
 from daybook.operators.filters import is_one_of
 from daybook.operators.partitions import fingerprints
 from daybook.sources import catalog, files
+from daybook.sources.folder_names import STAND_IN_PREFIX
 from daybook.sources.local import small_frame
-from daybook.sources.sinks import drop_partitions, overwrite_partitions
+from daybook.sources.sinks import overwrite_partitions
 from daybook.sources.tables import Layout, Table, read_table
 from daybook.tracking.log import record_run
 
@@ -119,7 +117,8 @@ def compact(
 ) -> DataFrame:
     """Rewrite the partitions that have at least twice the files that their size calls for.
 
-    Returns `files_before` and `files_after` for each partition.
+    Returns `files_before` and `files_after` for each partition. One whose text cannot name a
+    folder is listed under its stand-in and left as it is.
     """
     table = catalog.as_stored(spark, table)
     column = table.partition_column
@@ -131,7 +130,11 @@ def compact(
     # One row per partition, like the catalog's own list, so it is safe to broadcast.
     plan = small_frame(spark, planned, f"_value {kind}, files_before bigint, _size double")
     same_partition = F.col(column).eqNullSafe(F.col("_value"))
-    fragmented = {value: size for value, n_files, size in planned if n_files >= 2 * math.ceil(size)}
+    fragmented = {
+        value: size
+        for value, n_files, size in planned
+        if n_files >= 2 * math.ceil(size) and not str(value).startswith(STAND_IN_PREFIX)
+    }
     if fragmented:
         # Each old file goes whole into one of its partition's new files, so a large partition
         # is shared between as many tasks as it gets files.
@@ -152,39 +155,6 @@ def compact(
     )
 
 
-def archive(spark: SparkSession, live: Table, archived: Table, before: date) -> list[date]:
-    """Move the partitions older than `before` to the archive, and return their dates.
-
-    Nothing leaves the live table until the archive is seen to hold it.
-    """
-    if files.qualified(spark, live.path) == files.qualified(spark, archived.path):
-        raise TableError(f"{live} cannot be its own archive")
-    live = catalog.as_stored(spark, live)
-    archived = replace(archived, schema=live.schema)
-    catalog.as_stored(spark, archived)
-    column = live.partition_column
-
-    def rows_of(table: Table, days: set[date]) -> DataFrame:
-        return read_table(spark, table).where(is_one_of(column, days)).select(*live.schema.names)
-
-    old = {day for day in catalog.partition_days(spark, live) if day < before}
-    # A stop during removal may have left part of a partition behind. Copying that part again
-    # would shrink the archived partition, so such dates are copied only if they have new rows.
-    in_both = old & catalog.partition_days(spark, archived)
-    to_copy = old - in_both
-    if in_both:
-        unarchived = exact_differences(rows_of(live, in_both), rows_of(archived, in_both))
-        days = unarchived.where("n_expected > n_actual").select(column).distinct()
-        to_copy |= {row[0] for row in days.collect()}
-    if to_copy:
-        overwrite_partitions(rows_of(live, to_copy), archived, spread=False)
-        copies = [fingerprints(rows_of(table, to_copy), column) for table in (live, archived)]
-        if not exact_differences(*copies).isEmpty():
-            raise TableError(f"{archived} does not hold what was copied; {live} is unchanged")
-    drop_partitions(spark, live, [(day,) for day in sorted(old)])
-    return sorted(old)
-
-
 def _side_by_side(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
     """A full join of two summaries on their partition column, where null matches null."""
     keyed = [side.withColumn(column, F.struct(column)) for side in (left, right)]

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from daybook.config import JobConfig
+from daybook.functions.quoting import identifier
 from daybook.operators.records import find_strings
 from daybook.sources import files
 from daybook.sources.catalog import ensure_database, register
-from daybook.sources.partitioning import can_name_partition, consolidate
+from daybook.sources.partitioning import consolidate
 from daybook.sources.scratch import Scratch
 from daybook.sources.sinks import replace_table
 from daybook.sources.tables import USABLE_NAME, Table, require_usable_name
@@ -57,15 +58,14 @@ def ensure_named_databases(configs: DataFrame, key: str, settings: str) -> DataF
 def seed_table(rows: DataFrame, table: Table) -> Table | None:
     """Make `rows` the whole of a table, whatever it held before.
 
-    Rows with a text that cannot name a partition, such as the empty string, go to an
-    unpartitioned side table named `<table>_set_aside`. It is returned, or None if the table
-    is not partitioned by text.
+    Rows with the empty string in a partition column go to an unpartitioned side table named
+    `<table>_set_aside`. It is returned, or None if the table is not partitioned by text.
     """
     texts = [c for c in table.partition_by if isinstance(table.schema[c].dataType, StringType)]
     if not texts:
         _refill(rows, table)
         return None
-    fits = reduce(and_, map(can_name_partition, texts))
+    fits = reduce(and_, (~F.col(identifier(column)).eqNullSafe("") for column in texts))
     aside = replace(
         table,
         name=f"{table.name}_set_aside",

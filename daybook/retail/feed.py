@@ -7,6 +7,7 @@ and a padded number is no number.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial, reduce
 from operator import and_
@@ -63,7 +64,7 @@ TYPED_LINES = Layout(
     .add("received_at", "timestamp_ntz", nullable=False),
     partition_by=("sale_day",),
 )
-# The input without partitions, which can also hold dates that no folder could be named after.
+# The input without partitions, for small copies and for files that were delivered that way.
 FLAT_FEED = Layout(FEED.role, FEED.schema)
 LATEST_LINES = Layout("latest_lines", TYPED_LINES.schema, TYPED_LINES.partition_by)
 QUARANTINE = Layout(
@@ -88,6 +89,11 @@ def day_text(day: date) -> str:
     return day.isoformat().replace("-", "")
 
 
+def sold_on(feed: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The feed of some days. Comparing the text as it is stored lets the scan skip the others."""
+    return feed.where(is_one_of("date", [day_text(day) for day in days]))
+
+
 def sold_between(feed: DataFrame, start: date | None = None, stop: date | None = None) -> DataFrame:
     """The feed from `start` up to, but not including, `stop`; invalid rows may pass as well.
 

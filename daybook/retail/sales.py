@@ -16,12 +16,11 @@ from daybook.config import JobConfig
 from daybook.errors import ConfigError
 from daybook.functions.dates import WeeklySchedule, moment, week_start
 from daybook.functions.parsing import amount
-from daybook.operators.filters import is_one_of
 from daybook.operators.ordered import with_rank
 from daybook.plans.backfill import backfill
 from daybook.plans.incremental import restate
 from daybook.plans.load import DEFAULT_RUN_NAME, MEASURES, Task, load_dates, read_source
-from daybook.retail.feed import FEED, TRANSACTIONS, TYPED_LINES, day_text, valid_lines
+from daybook.retail.feed import FEED, TRANSACTIONS, TYPED_LINES, sold_on, valid_lines
 from daybook.sources.tables import Layout
 
 # When the production job fires.
@@ -149,10 +148,8 @@ def backfill_sku_sales(
     """Backfill the output with each day's sales per SKU, and return the dates still to do."""
 
     def sales_of(days: Sequence[date]) -> DataFrame:
-        # Comparing the text as it is stored lets the scan skip the other days.
-        on_those_days = is_one_of("date", [day_text(day) for day in days])
         return (
-            valid_lines(read_source(spark, config, TRANSACTIONS).where(on_those_days))
+            valid_lines(sold_on(read_source(spark, config, TRANSACTIONS), days))
             .groupBy(F.col("sale_day").alias("dt"), F.col("sku").alias("foo"))
             .agg(F.sum("sales").cast("double").alias("bar"))
         )
@@ -164,8 +161,15 @@ def restate_daily_totals(
     spark: SparkSession, config: JobConfig, until: datetime | None = None
 ) -> list[date]:
     """Bring the daily store totals up to date with the input, and return the days rewritten."""
-    lines = valid_lines(read_source(spark, config, FEED))
-    return restate(lines, config, DAILY_STORE_TOTALS, daily_store_totals, until=until)
+    feed = read_source(spark, config, FEED)
+    return restate(
+        valid_lines(feed),
+        config,
+        DAILY_STORE_TOTALS,
+        daily_store_totals,
+        until=until,
+        rows_of=lambda days: valid_lines(sold_on(feed, days)),
+    )
 
 
 SAMPLE_TASK = Task(

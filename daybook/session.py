@@ -1,18 +1,23 @@
-"""Session settings that suit the library's jobs.
+"""Session settings that suit the library's jobs. None of them changes a result.
 
-Operators and plans run in whatever session their DataFrames belong to and never change it.
-Only the command line and the ready-made jobs call `apply_defaults`.
+Operators, plans and jobs run in whatever session their DataFrames belong to and leave its
+settings as they found them. Only code that creates a session calls `apply_defaults`.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     # Split the partition of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_STREAM_DEFAULTS = {
     # Stream state grows with the feed, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,12 +49,27 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the settings that the session's owner left unset. None of them changes a result."""
-    defaults = dict(_DEFAULTS)
+    """Fill in, for good, the settings that a new session was not given."""
+    _fill_in(spark, _DEFAULTS)
     if runs_on_one_machine(spark):
-        defaults.update(_SINGLE_MACHINE_DEFAULTS)
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        n_cores = str(spark.sparkContext.defaultParallelism)
+        _fill_in(spark, {**_SINGLE_MACHINE_DEFAULTS, "spark.sql.shuffle.partitions": n_cores})
     return spark
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the unset settings of streams for a moment. A stream copies them as it starts."""
+    filled_in = _fill_in(spark, _STREAM_DEFAULTS)
+    try:
+        yield
+    finally:
+        for key in filled_in:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 from daybook.errors import SchemaError, TableError
 from daybook.functions.quoting import identifier, literal
 from daybook.sources import files
+from daybook.sources.evolution import merged, remembered_schema
+from daybook.sources.folder_names import NULL_FOLDER, REAL_TEXT_PREFIX, folder_value
 from daybook.sources.recovery import finish_stopped_swaps
 from daybook.sources.tables import Table, require_usable_name
 
@@ -48,38 +51,36 @@ def register(spark: SparkSession, table: Table) -> Definition:
     found = _schema_of_files(spark, table)
     if found is None:
         return _create(spark, table)
-    adopted = replace(
-        table,
-        schema=StructType([*table.schema, *_undeclared(table, found)]),
-        partition_by=files.partition_columns(spark, table.path),
-    )
-    # The types of partition columns are only guessed from folder names, so the declared ones win.
-    _require_same_types(table, StructType([f for f in found if f.name not in adopted.partition_by]))
+    partition_by = files.partition_columns(spark, table.path)
+    # The types of partition columns may be guesses from folder names, so the declared ones win.
+    guessed = set(partition_by) & set(table.schema.names)
+    schema = merged(table.schema, StructType([f for f in found if f.name not in guessed]))
+    adopted = replace(table, schema=schema, partition_by=partition_by)
     definition = _create(spark, adopted)
     recover_partitions(spark, adopted)
     return definition
 
 
-def prepare(spark: SparkSession, table: Table) -> tuple[Definition, list[StructField]]:
+def prepare(spark: SparkSession, table: Table) -> tuple[Definition, StructType]:
     """Get a table ready for its writer: registered, fit for the declaration, and whole.
 
-    Returns its definition and the declared columns that it still lacks.
+    Returns its definition, and the schema that it will have with the declaration's additions.
     """
     stored = register(spark, table)
-    lacking = new_columns(spark, table, stored)
+    schema = evolved_schema(spark, table, stored)
     if finish_stopped_swaps(spark, table):
         recover_partitions(spark, table)
-    return stored, lacking
+    return stored, schema
 
 
 def as_stored(spark: SparkSession, table: Table) -> Table:
-    """Prepare the table and declare it with all the columns it has gained.
+    """Prepare the table and declare it with all the columns and fields it has gained.
 
-    Whatever rewrites stored rows must use this form, or it would blank those columns.
+    Whatever rewrites stored rows must use this form, or it would blank those.
     """
-    stored, lacking = prepare(spark, table)
-    add_columns(spark, table, lacking)
-    return replace(table, schema=StructType([*table.schema, *_undeclared(table, stored.schema)]))
+    stored, schema = prepare(spark, table)
+    evolve(spark, table, stored, schema)
+    return replace(table, schema=merged(table.schema, schema))
 
 
 def is_registered(spark: SparkSession, table: Table) -> bool:
@@ -97,32 +98,31 @@ def redefine(spark: SparkSession, table: Table) -> None:
     _create(spark, table)
 
 
-def new_columns(spark: SparkSession, table: Table, stored: Definition) -> list[StructField]:
-    """The declared columns that the stored table lacks, once all other differences are ruled out.
+def evolved_schema(spark: SparkSession, table: Table, stored: Definition) -> StructType:
+    """The stored schema with what the declaration adds, once other differences are ruled out.
 
-    A load may add nullable columns and may leave nullable ones out. It may not change a type,
-    the partitioning or the location.
+    A load may add nullable columns and fields of structs, and may leave nullable ones out. It
+    may not change a type, the partitioning or the location.
     """
     _require_same_location(spark, table, stored)
     if [c.lower() for c in stored.partition_by] != [c.lower() for c in table.partition_by]:
         raise SchemaError(f"{table} is partitioned by {list(stored.partition_by)}")
-    _require_same_types(table, stored.schema)
-    declared = {field.name.lower(): field for field in table.schema}
+    not_null = {field.name.lower() for field in table.schema if not field.nullable}
     for field in stored.schema:
-        match = declared.pop(field.name.lower(), None)
-        if not field.nullable and (match is None or match.nullable):
+        if not field.nullable and field.name.lower() not in not_null:
             raise SchemaError(f"column {field.name} of {table} must be declared as not null")
-    for field in declared.values():
-        if not field.nullable:
-            raise SchemaError(f"new column {field.name} must be nullable: older rows lack it")
-    return list(declared.values())
+    return merged(stored.schema, table.schema)
 
 
-def add_columns(spark: SparkSession, table: Table, fields: Sequence[StructField]) -> None:
-    """Add columns to the definition. Older files stay as they are and read them as null."""
-    if fields:
-        columns = StructType(list(fields)).toNullable().toDDL()
-        spark.sql(f"ALTER TABLE {table.sql_name} ADD COLUMNS ({columns})")
+def evolve(spark: SparkSession, table: Table, stored: Definition, schema: StructType) -> None:
+    """Widen the definition. Older files stay as they are and read what is new as null."""
+    kept, added = schema[: len(stored.schema)], schema[len(stored.schema) :]
+    if kept != stored.schema:
+        # No statement alters a struct of a Parquet table. Dropping an external one keeps its files.
+        redefine(spark, replace(table, schema=schema))
+        recover_partitions(spark, table)
+    elif added:
+        spark.sql(f"ALTER TABLE {table.sql_name} ADD COLUMNS ({added.toNullable().toDDL()})")
 
 
 def add_partitions(spark: SparkSession, table: Table, partitions: Sequence[tuple]) -> None:
@@ -141,19 +141,46 @@ def recover_partitions(spark: SparkSession, table: Table) -> None:
     spark.catalog.refreshTable(table.sql_name)
 
 
+def location_of(spark: SparkSession, table: Table) -> str | None:
+    """The folder that the table's name is bound to, if any."""
+    return _describe(spark, table).location if spark.catalog.tableExists(table.sql_name) else None
+
+
 def partition_days(spark: SparkSession, table: Table) -> set[date]:
     """The days that a table partitioned by one date column has partitions for."""
     if table.schema[table.partition_column].dataType != DateType():
         raise SchemaError(f"{table} is not partitioned by a date")
-    names = [row[0] for row in spark.sql(f"SHOW PARTITIONS {table.sql_name}").collect()]
-    values = [name.rpartition("=")[2] for name in names]
-    return {date.fromisoformat(value) for value in values if value[0].isdigit()}
+    return {date.fromisoformat(text) for (text,) in _partition_texts(spark, table) if text}
+
+
+def existing_partitions(
+    spark: SparkSession, table: Table, partitions: Iterable[tuple]
+) -> list[tuple]:
+    """Those of the partitions that the table has, found with one listing."""
+
+    def as_listed(column: str, value: object) -> str | None:
+        if isinstance(value, bool):
+            return str(value).lower()
+        return None if value is None else str(folder_value(column, value))
+
+    listed = _partition_texts(spark, table)
+    return [one for one in partitions if tuple(map(as_listed, table.partition_by, one)) in listed]
 
 
 def partition_clause(table: Table, values: Iterable) -> str:
     """The `PARTITION (column = value, ...)` clause that names one partition."""
     pairs = zip(table.partition_by, values, strict=True)
-    return "PARTITION (" + ", ".join(f"{identifier(c)} = {literal(v)}" for c, v in pairs) + ")"
+    terms = [f"{identifier(c)} = {literal(folder_value(c, v))}" for c, v in pairs]
+    return f"PARTITION ({', '.join(terms)})"
+
+
+def _partition_texts(spark: SparkSession, table: Table) -> set[tuple[str | None, ...]]:
+    def text_of(level: str) -> str | None:
+        text = unquote(level.partition("=")[2])
+        return None if text == NULL_FOLDER else text
+
+    names = spark.sql(f"SHOW PARTITIONS {table.sql_name}").collect()
+    return {tuple(map(text_of, name.split("/"))) for (name,) in names}
 
 
 def _create(spark: SparkSession, table: Table) -> Definition:
@@ -195,28 +222,17 @@ def _schema_of_files(spark: SparkSession, table: Table) -> StructType | None:
     """The columns that the files in the folder hold between them; None if there are no files."""
     if files.is_vacant(spark, table.path):
         return None
+    if remembered := remembered_schema(spark, table.path):
+        return remembered
     try:
-        return spark.read.option("mergeSchema", True).parquet(table.path).schema
+        found = spark.read.option("mergeSchema", True).parquet(table.path).schema
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
-
-
-def _undeclared(table: Table, stored: StructType) -> list[StructField]:
-    declared = {name.lower() for name in table.schema.names}
-    return [field for field in stored if field.name.lower() not in declared]
+    return StructType([field for field in found if not field.name.startswith(REAL_TEXT_PREFIX)])
 
 
 def _require_same_location(spark: SparkSession, table: Table, stored: Definition) -> None:
     if stored.location != files.qualified(spark, table.path):
         raise TableError(f"{table} is registered at {stored.location}, not at {table.path}")
-
-
-def _require_same_types(table: Table, stored: StructType) -> None:
-    stored_types = {field.name.lower(): field.dataType.simpleString() for field in stored}
-    for field in table.schema:
-        declared = field.dataType.simpleString()
-        found = stored_types.get(field.name.lower(), declared)
-        if found != declared:
-            raise SchemaError(f"column {field.name} of {table} is {found}, not {declared}")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import closing
+from typing import Any
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 STAGING_PREFIX = ".spark-staging-"
+SCHEMA_FILE = "_daybook_schema.json"
 
-_WRITE_LEFTOVERS = ("_SUCCESS", "_temporary", STAGING_PREFIX)
+_WRITE_LEFTOVERS = ("_SUCCESS", "_temporary", STAGING_PREFIX, "_daybook_")
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -45,6 +48,43 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create or overwrite a small JSON file."""
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file; None if it is absent, or a stop has cut it short."""
+    file_system, hadoop_path = resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    with closing(file_system.open(hadoop_path)) as stream:
+        try:
+            return json.loads(stream.readAllBytes())
+        except ValueError:
+            return None
+
+
+def move_into(spark: SparkSession, source: str, target: str, depth: int) -> None:
+    """Move the data files that lie `depth` folders below `source` to the same place in `target`."""
+    file_system, _ = resolve(spark, target)
+    to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    def move(old: JavaObject, new: JavaObject, levels_left: int) -> None:
+        for entry in file_system.listStatus(old):
+            path = entry.getPath()
+            name = path.getName()
+            if name.startswith(("_", ".")) and "=" not in name:
+                continue
+            destination = to_path(new, name)
+            if levels_left and file_system.exists(destination):
+                move(path, destination, levels_left - 1)
+            elif not file_system.rename(path, destination):
+                raise OSError(f"cannot move {path} to {destination}")
+
+    move(to_path(source), to_path(target), depth)
+
+
 def count(spark: SparkSession, folder: str) -> int:
     """The number of entries in a folder; 0 if there is no such folder."""
     file_system, hadoop_path = resolve(spark, folder)

@@ -1,4 +1,4 @@
-"""Partition values: which texts can name a folder, and which partitions some rows belong to."""
+"""Arranging rows by partition, and finding which partitions some rows belong to."""
 
 from __future__ import annotations
 
@@ -11,27 +11,12 @@ from pyspark.sql.types import DateType
 from daybook.functions.quoting import identifier, literal
 from daybook.sources.tables import Table
 
-# The characters that Spark writes as %XX in a folder name.
-_ESCAPED_IN_NAME = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
-_MAX_NAME_BYTES = 255
 # Enough for most partitions to have a bucket to themselves. Small buckets are merged again.
 _MIN_BUCKETS = 256
 # With more buckets, Spark keeps only their average size and would overlook a hot one.
 _MAX_BUCKETS = 2000
 
 
-def can_name_partition(column: str) -> Column:
-    """Whether a text column's value would come back unchanged from a folder name. Null does."""
-    value = identifier(column)
-    room = _MAX_NAME_BYTES - len(f"{column}=".encode())
-    n_bytes = f"octet_length({value})"
-    n_escaped = f"regexp_count({value}, {literal(_ESCAPED_IN_NAME)})"
-    fits = f"({n_bytes} <= {room // 3} OR {n_bytes} + 2 * {n_escaped} <= {room})"
-    read_as_null = f"{value} IN ('', '__HIVE_DEFAULT_PARTITION__')"
-    not_listed = f"endswith({value}, '._COPYING_') OR contains({value}, chr(0))"
-    return F.expr(f"{value} IS NULL OR {fits} AND NOT ({read_as_null} OR {not_listed})")
-
-
 def spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather rows by partition. Unlike `repartition`, this splits a large one between tasks.
 

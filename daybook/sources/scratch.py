@@ -33,17 +33,21 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch:
     """A new, uniquely named folder inside the shared folder.
 
-    Use it in a `with` block to remove it afterwards. Without one it stays, which is what a
-    function needs if it returns a DataFrame that still reads from the folder.
+    Use it in a `with` block to remove it afterwards. Without one it stays until the application
+    ends, which is what a function needs if it returns a DataFrame that still reads from it.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, *, outlives_application: bool = False):
         self._spark = spark
         self._root = f"{shared_folder(spark)}/daybook-{uuid.uuid4().hex}"
+        if not outlives_application:
+            file_system, root = files.resolve(spark, self._root)
+            file_system.mkdirs(root)
+            file_system.deleteOnExit(root)
 
     @property
     def root(self) -> str:
-        """The folder's path. The folder appears with the first write."""
+        """The folder's path."""
         return self._root
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -68,6 +72,7 @@ class Scratch:
         """Remove the folder. DataFrames that read from it stop working."""
         file_system, root = files.resolve(self._spark, self._root)
         file_system.delete(root, True)
+        file_system.cancelDeleteOnExit(root)
 
     def __enter__(self) -> Scratch:
         return self

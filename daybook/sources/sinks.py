@@ -10,18 +10,20 @@ the middle of the swap, the next writer finishes it.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StructType
 
 from daybook.errors import SchemaError, TableError
-from daybook.functions.quoting import identifier
-from daybook.operators.conform import enforce, rejection, reporting_rejections
+from daybook.operators.conform import enforce, reporting_rejections
 from daybook.sources import catalog, files, partitioning
+from daybook.sources.evolution import remember_schema
+from daybook.sources.folder_names import to_stored_form
 from daybook.sources.scratch import Scratch
 from daybook.sources.tables import Table
 
@@ -29,6 +31,8 @@ logger = logging.getLogger(__name__)
 
 Metrics = Mapping[str, Column]
 
+_DROPS_PER_STATEMENT = 100
+
 
 @dataclass(frozen=True)
 class Written:
@@ -53,7 +57,7 @@ def overwrite_partitions(
     """
     if not table.partition_by:
         raise SchemaError(f"{table} has no partitions to overwrite; replace it instead")
-    checked = _checked(rows, table)
+    checked = enforce(rows, table.schema)
     arranged = partitioning.spread(checked, table.partition_by) if spread else checked
     return _write_registered(arranged, table, "overwrite", metrics)
 
@@ -67,17 +71,38 @@ def overwrite_partition(
     """
     if len(partition) != len(table.partition_by) or not partition:
         raise SchemaError(f"{partition} does not name one partition of {table}")
-    checked = _checked(partitioning.assign(rows, table, partition), table)
+    checked = enforce(partitioning.assign(rows, table, partition), table.schema)
     return _write_registered(checked, table, "overwrite", metrics, partition)
 
 
 def append_rows(rows: DataFrame, table: Table, *, spread: bool = True) -> Written:
     """Add rows to the table. Unlike an overwrite, a repeated append stores them twice."""
-    checked = _checked(rows, table)
+    checked = enforce(rows, table.schema)
     arranged = partitioning.spread(checked, table.partition_by) if spread else checked
     return _write_registered(arranged, table, "append")
 
 
+def append_once(rows: DataFrame, table: Table, receipt_folder: str) -> None:
+    """Add rows to the table, unless an earlier call with the same folder has done so.
+
+    The rows are written to that folder, on the table's file system, and their files are then
+    moved into the table. Spark's mark of success stays behind as the receipt, so a repeated call
+    moves only what a stop has left there. No stored row is read.
+    """
+    spark, checked = rows.sparkSession, enforce(rows, table.schema)
+    written = None
+    with _evolving(spark, table):
+        if not files.exists(spark, f"{receipt_folder}/_SUCCESS"):
+            arranged = partitioning.spread(checked, table.partition_by)
+            written = _write(arranged, replace(table, path=receipt_folder), "replace")
+            files.touch(spark, f"{receipt_folder}/_SUCCESS")
+        files.move_into(spark, receipt_folder, table.path, len(table.partition_by))
+    if written:
+        catalog.add_partitions(spark, table, written.partitions)
+    else:
+        catalog.recover_partitions(spark, table)
+
+
 def replace_table(rows: DataFrame, table: Table) -> Written:
     """Give the table new rows, columns and partitioning under the same name and location.
 
@@ -86,7 +111,7 @@ def replace_table(rows: DataFrame, table: Table) -> Written:
     registered table's rows are ever discarded: a folder with anything else in it is refused.
     """
     spark = rows.sparkSession
-    checked, scratch = _checked(rows, table), Scratch(spark)
+    checked, scratch = enforce(rows, table.schema), Scratch(spark, outlives_application=True)
     registered = catalog.is_registered(spark, table)
     if not files.is_vacant(spark, table.path):
         if not registered:
@@ -95,6 +120,7 @@ def replace_table(rows: DataFrame, table: Table) -> Written:
             checked = scratch.store(checked)
         logger.info("replacing %s with the rows in %s", table, scratch.root)
     written = _write(partitioning.spread(checked, table.partition_by), table, "replace")
+    remember_schema(spark, table.path, table.schema)
     catalog.redefine(spark, table)
     catalog.add_partitions(spark, table, written.partitions)
     scratch.discard()
@@ -103,25 +129,28 @@ def replace_table(rows: DataFrame, table: Table) -> Written:
 
 def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Export rows to a new, partitioned folder that no catalog knows about."""
-    partitioning.spread(rows, partition_by).write.partitionBy(*partition_by).parquet(path)
+    stored = to_stored_form(partitioning.spread(rows, partition_by), partition_by)
+    stored.write.partitionBy(*partition_by).parquet(path)
+    remember_schema(rows.sparkSession, path, rows.schema)
 
 
 def drop_partitions(spark: SparkSession, table: Table, partitions: Iterable[tuple]) -> None:
     """Take whole partitions out of a registered table, for readers by name and by location.
 
     Dropping a partition of an external table keeps its rows in the folder, so each is first
-    overwritten with no rows.
+    overwritten with no rows. That takes two statements for every hundred partitions.
     """
     if not catalog.is_registered(spark, table):
         raise TableError(f"{table} is not registered")
     stored, _ = catalog.prepare(spark, table)
     nothing = ", ".join(["NULL"] * (len(stored.schema) - len(stored.partition_by)))
-    for values in partitions:
-        partition = catalog.partition_clause(table, values)
-        if not spark.sql(f"SHOW PARTITIONS {table.sql_name} {partition}").collect():
-            continue
-        spark.sql(f"INSERT OVERWRITE {table.sql_name} {partition} SELECT {nothing} WHERE false")
-        spark.sql(f"ALTER TABLE {table.sql_name} DROP IF EXISTS {partition}")
+    existing = catalog.existing_partitions(spark, table, partitions)
+    for start in range(0, len(existing), _DROPS_PER_STATEMENT):
+        chunk = existing[start : start + _DROPS_PER_STATEMENT]
+        clauses = [catalog.partition_clause(table, values) for values in chunk]
+        emptying = [f"INSERT OVERWRITE {table.sql_name} {c} SELECT {nothing}" for c in clauses]
+        spark.sql(f"FROM (SELECT 1 WHERE false) {' '.join(emptying)}")
+        spark.sql(f"ALTER TABLE {table.sql_name} DROP IF EXISTS {', '.join(clauses)}")
 
 
 def _write_registered(
@@ -132,27 +161,23 @@ def _write_registered(
     only: tuple | None = None,
 ) -> Written:
     spark = rows.sparkSession
-    _, added = catalog.prepare(spark, table)
-    if not files.count(spark, table.path):
-        # With nothing to replace, an append saves moving every partition a second time.
-        mode = "append"
-    elif files.exists(spark, f"{table.path}/_spark_metadata"):
-        raise TableError(f"{table} belongs to a stream; readers would not see a batch write")
-    written = _write(rows, table, mode, metrics, only)
-    catalog.add_columns(spark, table, added)
+    with _evolving(spark, table):
+        written = _write(rows, table, mode, metrics, only)
     catalog.add_partitions(spark, table, written.partitions)
     return written
 
 
-def _checked(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows under the declared schema, failing on a value that cannot name its partition."""
-    checked = enforce(rows, table.schema)
-    for column in table.partition_by:
-        if isinstance(table.schema[column].dataType, StringType):
-            value = F.when(partitioning.can_name_partition(column), F.col(identifier(column)))
-            failure = F.expr(rejection(column, "holds a value that cannot name a partition"))
-            checked = checked.withColumn(column, value.otherwise(failure))
-    return checked
+@contextmanager
+def _evolving(spark: SparkSession, table: Table) -> Iterator[None]:
+    """Check a declaration before a write, and adopt its additions once the write has succeeded."""
+    stored, schema = catalog.prepare(spark, table)
+    if files.exists(spark, f"{table.path}/_spark_metadata"):
+        raise TableError(f"{table} belongs to a file sink; readers would not see this write")
+    yield
+    place = {name: position for position, name in enumerate(table.schema.names)}
+    in_declared_order = sorted(schema, key=lambda field: place.get(field.name, len(place)))
+    remember_schema(spark, table.path, StructType(in_declared_order))
+    catalog.evolve(spark, table, stored, schema)
 
 
 def _write(
@@ -177,6 +202,7 @@ def _write(
     if only:
         # Spark sorts by the partition columns unless it sees, right here, that they are constant.
         rows = partitioning.assign(rows, table, only)
+    rows = to_stored_form(rows, table.partition_by)
     options = {
         "partitionOverwriteMode": "static" if mode == "replace" else "dynamic",
         # The other algorithm shows each task's files before the whole job has succeeded.

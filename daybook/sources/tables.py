@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from daybook.errors import ConfigError, SchemaError
 from daybook.functions.quoting import identifier
+from daybook.sources import files
+from daybook.sources.evolution import remembered_schema
+from daybook.sources.folder_names import with_real_texts
 
 # The database and table names that every Spark catalog accepts.
 USABLE_NAME = "[A-Za-z0-9_]{1,128}"
@@ -75,16 +78,21 @@ class Table:
 
 def read_table(spark: SparkSession, table: Table) -> DataFrame:
     """Read a table by name: the declared columns in order, then any others it has gained."""
-    rows = spark.table(table.sql_name)
+    rows = with_real_texts(spark.table(table.sql_name), table.path, table.partition_by)
     declared = {name.lower() for name in table.schema.names}
     gained = [name for name in rows.columns if name.lower() not in declared]
     return rows.selectExpr(*map(identifier, table.schema.names + gained))
 
 
-def read_location(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet files under a declared schema, without the catalog.
+def read_location(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read Parquet files under a declared schema, or else their table's, without the catalog.
 
     Left to itself, Spark would guess that the partition `date=20230301` holds a number and
     would move the column to the end. Filters on partition columns still skip whole folders.
     """
-    return spark.read.schema(schema).parquet(path).selectExpr(*map(identifier, schema.names))
+    schema = schema or remembered_schema(spark, path)
+    if schema is None:
+        raise SchemaError(f"{path} holds no table of this library, so declare its schema")
+    rows = spark.read.schema(schema).parquet(path)
+    rows = with_real_texts(rows, path, files.partition_columns(spark, path))
+    return rows.selectExpr(*map(identifier, schema.names))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from daybook.session import stream_defaults
 from daybook.sources import files
 from daybook.sources.partitioning import spread
 from daybook.sources.scratch import Scratch
@@ -24,15 +25,16 @@ def read_arrivals(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def drain(*writers: DataStreamWriter) -> None:
+def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run streams side by side over all that has arrived, then stop them.
 
     Their progress is in their checkpoints, from where the next start goes on.
     """
     queries = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+        with stream_defaults(spark):
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from daybook.concurrency import run_together
 from daybook.config import JobConfig
+from daybook.plans.incremental import add_once
 from daybook.retail.feed import FEED, QUARANTINE, TEXT_COLUMNS, invalid_lines, is_valid, valid_lines
 from daybook.retail.sales import TOTAL_TYPE, totals
+from daybook.sources.partitioning import consolidate
 from daybook.sources.tables import Layout
-from daybook.streaming.sinks import appending, piece_by_piece, upserting
+from daybook.streaming.sinks import (
+    append_piece,
+    appending,
+    checkpoint_of,
+    for_each_piece,
+    piece_by_piece,
+    upserting,
+)
 
 LANDED_LINES = Layout(
     "landed_lines",
@@ -32,7 +44,8 @@ DAILY_SKU_TOTALS = Layout(
     .add("n_rows", "long", nullable=False)
     .add("sales", TOTAL_TYPE, nullable=False)
     .add("units", "long", nullable=False)
-    .add("last_received_at", "timestamp_ntz", nullable=False),
+    .add("last_received_at", "timestamp_ntz", nullable=False)
+    .add("piece", "long", nullable=False),
     partition_by=("sale_day",),
 )
 # A stream has no execution date, and its few invalid rows do not merit a folder per day.
@@ -71,18 +84,32 @@ def pass_first_arrivals(feed: DataFrame, config: JobConfig) -> DataStreamWriter:
 
 
 def keep_daily_totals(feed: DataFrame, config: JobConfig) -> DataStreamWriter:
-    """Keep the valid rows' totals per day and SKU current, rewriting the days a piece touches."""
-    daily = (
-        valid_lines(feed)
-        .groupBy("sale_day", "sku")
-        .agg(*totals(), F.max("received_at").alias("last_received_at"))
-    )
-    return upserting(daily, config.table(DAILY_SKU_TOTALS), ["sku"])
+    """Add each piece's valid rows to the totals per day and SKU, and quarantine the others.
+
+    The feed is read once, and the stream keeps no state: the table is the only copy of the totals.
+    """
+    table, quarantine = config.table(DAILY_SKU_TOTALS), config.table(STREAM_QUARANTINE)
+    combined = [
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("sales").cast(TOTAL_TYPE).alias("sales"),
+        F.sum("units").alias("units"),
+        F.max("last_received_at").alias("last_received_at"),
+    ]
 
+    def store(piece: DataFrame, number: int) -> None:
+        latest = F.max("received_at").alias("last_received_at")
+        sums = valid_lines(piece.persist()).groupBy("sale_day", "sku").agg(*totals(), latest)
+        invalid = consolidate(invalid_lines(piece))
+        writes = [
+            partial(add_once, sums, number, table, ["sku"], combined),
+            partial(append_piece, invalid, number, quarantine, checkpoint_of(table)),
+        ]
+        try:
+            run_together(piece.sparkSession, writes)
+        finally:
+            piece.unpersist()
 
-def quarantine_invalid(feed: DataFrame, config: JobConfig) -> DataStreamWriter:
-    """Store the rows that cannot be typed, with the columns at fault."""
-    return appending(invalid_lines(feed), config.table(STREAM_QUARANTINE))
+    return for_each_piece(feed, store, table, quarantine)
 
 
 def monitor_arrivals(feed: DataFrame, config: JobConfig, hours: int = 6) -> DataStreamWriter:

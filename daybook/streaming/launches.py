@@ -5,12 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.config import JobConfig
+from daybook.operators.filters import is_one_of
 from daybook.plans.launches import SERVED_MEASURES, serve_launches
 from daybook.sources.catalog import as_stored
 
+# Beyond this many ids, only their range reaches the scan and a join does the rest.
+_MAX_LISTED_IDS = 10_000
+
 
 def serve_requests(
     requests: DataFrame, batches: DataFrame, configs: Mapping[str, JobConfig], checkpoint: str
@@ -23,5 +28,15 @@ def serve_requests(
     for config in configs.values():
         as_stored(batches.sparkSession, config.table(SERVED_MEASURES))
     return requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda piece, _: serve_launches(piece, batches, configs)
+        lambda piece, _: serve_launches(piece, batches_of(piece, batches), configs)
     )
+
+
+def batches_of(requests: DataFrame, batches: DataFrame) -> DataFrame:
+    """The batches that the requests ask for, under a filter that lets the scan skip the rest."""
+    ids = requests.select("launch_id").distinct()
+    listed = [launch_id for (launch_id,) in ids.take(_MAX_LISTED_IDS + 1)]
+    if len(listed) <= _MAX_LISTED_IDS:
+        return batches.where(is_one_of("launch_id", listed))
+    span = ids.agg(F.min("launch_id"), F.max("launch_id")).first()
+    return batches.where(F.col("launch_id").between(*span)).join(ids, "launch_id", "semi")

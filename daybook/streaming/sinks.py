@@ -7,10 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.operators.conform import enforce
 from daybook.plans.incremental import upsert_rows
 from daybook.sources import catalog
-from daybook.sources.sinks import overwrite_partition
+from daybook.sources.sinks import append_once, overwrite_partition
 from daybook.sources.tables import Table
 
 
@@ -20,18 +19,17 @@ def checkpoint_of(table: Table) -> str:
 
 
 def appending(stream: DataFrame, table: Table) -> DataStreamWriter:
-    """Append each piece's rows, validated, to a table that this stream alone writes.
+    """Append each piece's rows, validated and in files of a good size, to an ordinary table."""
 
-    Spark lists the files of every finished piece in the table's folder, and its readers trust
-    that list, so files left by a failed attempt stay invisible.
-    """
-    rows = enforce(stream, table.schema)
-    catalog.as_stored(stream.sparkSession, table)
-    return (
-        rows.writeStream.format("parquet")
-        .partitionBy(*table.partition_by)
-        .options(path=table.path, checkpointLocation=checkpoint_of(table))
-    )
+    def store(piece: DataFrame, number: int) -> None:
+        append_piece(piece, number, table, checkpoint_of(table))
+
+    return for_each_piece(stream, store, table)
+
+
+def append_piece(rows: DataFrame, number: int, table: Table, checkpoint: str) -> None:
+    """Append rows of a numbered piece once. The receipt lasts as long as the stream's progress."""
+    append_once(rows, table, f"{checkpoint}/receipts/{table.name}/{number}")
 
 
 def piece_by_piece(updates: DataFrame, table: Table, keep: Column) -> DataStreamWriter:
@@ -42,11 +40,8 @@ def piece_by_piece(updates: DataFrame, table: Table, keep: Column) -> DataStream
 
     def store(piece: DataFrame, number: int) -> None:
         overwrite_partition(piece.where(keep), table, (number,))
-        # A piece has a session of its own, with its own idea of the table's files.
-        updates.sparkSession.catalog.refreshTable(table.sql_name)
 
-    catalog.as_stored(updates.sparkSession, table)
-    return _for_each_update(updates, table, store)
+    return for_each_piece(updates, store, table)
 
 
 def upserting(totals: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
@@ -57,12 +52,22 @@ def upserting(totals: DataFrame, table: Table, keys: Sequence[str]) -> DataStrea
     """
     # Stateful streams run without adaptive execution, which the rewrite needs to size its files.
     spark = totals.sparkSession
-    catalog.as_stored(spark, table)
-    return _for_each_update(totals, table, lambda rows, _: upsert_rows(spark, rows, table, keys))
+    return for_each_piece(totals, lambda rows, _: upsert_rows(spark, rows, table, keys), table)
 
 
-def _for_each_update(
-    updates: DataFrame, table: Table, write: Callable[[DataFrame, int], object]
+def for_each_piece(
+    updates: DataFrame, write: Callable[[DataFrame, int], object], *tables: Table
 ) -> DataStreamWriter:
-    writer = updates.writeStream.outputMode("update").foreachBatch(write)
-    return writer.option("checkpointLocation", checkpoint_of(table))
+    """Let `write` store each piece in the tables. Progress is kept beside the first of them."""
+    spark = updates.sparkSession
+
+    def write_and_show(piece: DataFrame, number: int) -> None:
+        write(piece, number)
+        # A piece has a session of its own, with its own idea of the tables' files.
+        for table in tables:
+            spark.catalog.refreshTable(table.sql_name)
+
+    for table in tables:
+        catalog.as_stored(spark, table)
+    writer = updates.writeStream.outputMode("update").foreachBatch(write_and_show)
+    return writer.option("checkpointLocation", checkpoint_of(tables[0]))

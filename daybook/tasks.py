@@ -11,13 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.config import JobConfig
 from daybook.models import curve, effects, elasticity, features, forecast, units
-from daybook.plans.load import MEASURES
-from daybook.plans.maintenance import archive, compact
+from daybook.plans.archive import archive
+from daybook.plans.history import LABEL_HISTORY, apply_snapshots
+from daybook.plans.load import MEASURES, read_source
+from daybook.plans.maintenance import compact
 from daybook.plans.workflow import run_workflow
 from daybook.retail import feed, quality, sales
 from daybook.sources.tables import Layout
 from daybook.streaming import feed as streams
 from daybook.streaming.arrivals import drain, read_arrivals
+from daybook.tracking.log import RunLog
 
 ARCHIVE = Layout("archive", MEASURES.schema, MEASURES.partition_by)
 
@@ -30,7 +33,18 @@ def compact_output(spark: SparkSession, config: JobConfig) -> DataFrame:
 def archive_output(spark: SparkSession, config: JobConfig) -> list[date]:
     """Move the output's dates that are over `retention_days` old to the archive table."""
     oldest_kept = config.execution_date - timedelta(config.require("retention_days"))
-    return archive(spark, config.table(MEASURES), config.table(ARCHIVE), before=oldest_kept)
+    tables = config.table(MEASURES), config.table(ARCHIVE)
+    return archive(spark, *tables, oldest_kept, config.get("on_archive_conflict", "refuse"))
+
+
+def update_label_history(spark: SparkSession, config: JobConfig) -> list[date]:
+    """Fold the output's new dates into the history of each label's values."""
+    return apply_snapshots(read_source(spark, config, MEASURES), config.table(LABEL_HISTORY))
+
+
+def compact_run_log(spark: SparkSession, config: JobConfig) -> None:
+    """Merge the many small files of the run log."""
+    RunLog(spark, config.run_log).compact()
 
 
 def catch_up(
@@ -40,7 +54,7 @@ def catch_up(
 ) -> None:
     """Run streaming jobs over the feed files that have reached the `landing` folder."""
     arrivals = read_arrivals(spark, config.require("landing"), feed.FEED.schema)
-    drain(*(job(arrivals, config) for job in jobs))
+    drain(spark, *(job(arrivals, config) for job in jobs))
 
 
 TASKS: dict[str, Callable[[SparkSession, JobConfig], object]] = {
@@ -52,13 +66,13 @@ TASKS: dict[str, Callable[[SparkSession, JobConfig], object]] = {
     "type-feed": feed.load_typed_lines,
     "merge-versions": feed.merge_line_versions,
     "sketch-series": quality.SERIES_SKETCH_TASK,
+    "label-history": update_label_history,
     "compact": compact_output,
+    "compact-runs": compact_run_log,
     "archive": archive_output,
     "stream-lines": partial(catch_up, jobs=[streams.land_lines]),
     "stream-versions": partial(catch_up, jobs=[streams.pass_first_arrivals]),
-    "stream-totals": partial(
-        catch_up, jobs=[streams.keep_daily_totals, streams.quarantine_invalid]
-    ),
+    "stream-totals": partial(catch_up, jobs=[streams.keep_daily_totals]),
     "stream-monitor": partial(catch_up, jobs=[streams.monitor_arrivals]),
     "features": features.FEATURES_TASK,
     "demand-curve": curve.fit_demand_curve,

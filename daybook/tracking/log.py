@@ -20,6 +20,9 @@ from daybook.functions.masking import mask_settings
 from daybook.operators.filters import is_one_of
 from daybook.sources import files
 from daybook.sources.local import small_frame
+from daybook.sources.partitioning import spread
+from daybook.sources.recovery import finish_stopped_swaps
+from daybook.sources.tables import Table
 
 EXPERIMENTS = (
     T.StructType()
@@ -38,6 +41,8 @@ RUNS = (
     .add("metrics", T.MapType(T.StringType(), T.DoubleType()))
 )
 
+_N_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class Run:
@@ -58,8 +63,9 @@ class Run:
 class RunLog:
     """The experiments and runs under one folder.
 
-    Every append writes a subfolder of its own, so any number of jobs may record at once.
-    Secrets in tags are masked before they are stored.
+    Runs lie in buckets by experiment, so a search lists only a small part of the log. Every
+    append writes subfolders of its own, so any number of jobs may record at once. Secrets in
+    parameters and tags are masked before they are stored.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -68,17 +74,19 @@ class RunLog:
 
     def experiments(self) -> DataFrame:
         """All experiments. Two jobs that create one at the same moment agree on its id."""
-        stored = self._read("experiments", EXPERIMENTS)
+        stored = self._read(["experiments"], EXPERIMENTS)
         return stored.groupBy("experiment_id", "name").agg(F.min("created_at").alias("created_at"))
 
     def runs(self) -> DataFrame:
         """All runs."""
-        return self._read("runs", RUNS)
+        return self._read(["runs"], RUNS)
 
-    def search(self, experiment: str) -> DataFrame:
-        """The runs of the experiment with exactly this name; none if there is no such name."""
-        ids = [experiment_id for _, experiment_id in self._find([experiment])]
-        return self.runs().where(is_one_of("experiment_id", ids))
+    def search(self, experiments: str | Collection[str]) -> DataFrame:
+        """The runs of the experiments with exactly these names. An unknown name adds none."""
+        names = [experiments] if isinstance(experiments, str) else experiments
+        ids = [experiment_id for _, experiment_id in self._find(names)]
+        parts = {f"runs/bucket={experiment_id % _N_BUCKETS}" for experiment_id in ids}
+        return self._read(parts, RUNS).where(is_one_of("experiment_id", ids))
 
     def ensure_experiments(self, names: Collection[str]) -> dict[str, int]:
         """The id of each named experiment, creating those that are absent."""
@@ -86,7 +94,7 @@ class RunLog:
         created = {name: _id_of(name) for name in names if name not in ids}
         if created:
             rows = [(experiment_id, name, _now()) for name, experiment_id in created.items()]
-            self._append("experiments", small_frame(self.spark, rows, EXPERIMENTS).coalesce(1))
+            self._append_experiments(small_frame(self.spark, rows, EXPERIMENTS).coalesce(1))
         return ids | created
 
     def record(self, run: Run) -> str:
@@ -94,7 +102,7 @@ class RunLog:
         return self.record_all([run])[0]
 
     def record_all(self, runs: Sequence[Run]) -> list[str]:
-        """Append several runs in one file, so that either all are recorded or none."""
+        """Append several runs. Of each experiment's, either all are recorded or none."""
         if not runs:
             return []
         ids = self.ensure_experiments({run.experiment for run in runs})
@@ -119,32 +127,51 @@ class RunLog:
         self._append_runs(runs.withColumns(stamps))
 
     def adopt(self, experiments: DataFrame, runs: DataFrame) -> None:
-        """Take over an earlier history unchanged. Runs are sorted so that searches skip most."""
-        clustered = runs.select(*RUNS.names).sortWithinPartitions("experiment_id")
+        """Take over an earlier history unchanged."""
         run_together(
             self.spark,
             [
-                lambda: self._append("experiments", experiments.select(*EXPERIMENTS.names)),
-                lambda: self._append("runs", clustered),
+                lambda: self._append_experiments(experiments.select(*EXPERIMENTS.names)),
+                lambda: self._append_buckets(_clustered(runs)),
             ],
         )
 
+    def compact(self) -> None:
+        """Rewrite each bucket's many small files as a few sorted ones.
+
+        No job may record meanwhile. After a stop, the next call finishes the rewrite.
+        """
+        schema = T.StructType(list(RUNS)).add("bucket", T.LongType())
+        runs = Table("run_log", "runs", f"{self.root}/runs", schema, ("bucket",))
+        finish_stopped_swaps(self.spark, runs)
+        self._write_runs(_clustered(self.runs()), ["bucket"])
+
     def _find(self, names: Collection[str]) -> list[tuple[str, int]]:
         if not files.exists(self.spark, f"{self.root}/experiments"):
             return []
-        return find_experiments(self._read("experiments", EXPERIMENTS), names)
+        return find_experiments(self._read(["experiments"], EXPERIMENTS), names)
 
-    def _read(self, part: str, schema: T.StructType) -> DataFrame:
-        folder = f"{self.root}/{part}"
-        if not files.exists(self.spark, folder):
+    def _read(self, parts: Collection[str], schema: T.StructType) -> DataFrame:
+        folders = [f"{self.root}/{part}" for part in parts]
+        folders = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _append_experiments(self, experiments: DataFrame) -> None:
+        experiments.write.parquet(f"{self.root}/experiments/{uuid.uuid4().hex}")
 
     def _append_runs(self, runs: DataFrame) -> None:
-        self._append("runs", runs.withColumn("tags", mask_settings("tags")).selectExpr(*RUNS.names))
+        masked = runs.withColumns({kind: mask_settings(kind) for kind in ("params", "tags")})
+        self._append_buckets(_with_bucket(masked))
+
+    def _append_buckets(self, runs: DataFrame) -> None:
+        self._write_runs(runs.withColumn("append", F.lit(uuid.uuid4().hex)), ["bucket", "append"])
 
-    def _append(self, part: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.root}/{part}/{uuid.uuid4().hex}")
+    def _write_runs(self, runs: DataFrame, partition_by: Sequence[str]) -> None:
+        """Unlike an append, a dynamic overwrite is staged apart from other jobs' writes."""
+        writer = runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(f"{self.root}/runs")
 
 
 def record_run(
@@ -165,10 +192,24 @@ def find_experiments(experiments: DataFrame, names: Collection[str]) -> list[tup
     return sorted({tuple(row) for row in found.collect()})
 
 
-def runs_of(runs: DataFrame, experiments: DataFrame, name: str) -> DataFrame:
-    """The runs of a named experiment. Its id is looked up first, so that it reaches the scan."""
-    ids = [experiment_id for _, experiment_id in find_experiments(experiments, [name])]
-    return runs.where(is_one_of("experiment_id", ids))
+def runs_of(runs: DataFrame, experiments: DataFrame, *names: str) -> DataFrame:
+    """The runs of the named experiments, each with that name as `experiment`.
+
+    The ids are looked up first, so that they reach the scan and no join is needed.
+    """
+    found = {number: name for name, number in find_experiments(experiments, names)}
+    name_by_id = F.map_from_arrays(F.lit(list(found)), F.lit(list(found.values())))
+    name = name_by_id.cast("map<bigint, string>")[F.col("experiment_id")]
+    return runs.where(is_one_of("experiment_id", found)).select(name.alias("experiment"), "*")
+
+
+def _with_bucket(runs: DataFrame) -> DataFrame:
+    return runs.selectExpr(*RUNS.names, f"pmod(experiment_id, {_N_BUCKETS}) AS bucket")
+
+
+def _clustered(runs: DataFrame) -> DataFrame:
+    """Runs gathered by bucket, and sorted so that a search skips most of a bucket's rows."""
+    return spread(_with_bucket(runs), ["bucket"]).sortWithinPartitions("bucket", "experiment_id")
 
 
 def _id_of(name: str) -> int:

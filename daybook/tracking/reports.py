@@ -40,6 +40,25 @@ def flatten(
     return runs.selectExpr("run_id", "run_name", "recorded_at", *entries)
 
 
+def entries(runs: DataFrame) -> DataFrame:
+    """One row for every parameter, tag and metric of each run, so that no key need be known.
+
+    `kind`, `entry_name` and either `text_value` or `metric_value` take the place of the three
+    maps. A run without any entry keeps one row, with nulls there.
+    """
+    sources = {
+        "param": ("params", "entry.value", "double(NULL)"),
+        "tag": ("tags", "entry.value", "double(NULL)"),
+        "metric": ("metrics", "string(NULL)", "entry.value"),
+    }
+    listed = ", ".join(
+        f"transform(map_entries(coalesce({column}, map())), entry -> ('{kind}' AS kind,"
+        f" entry.key AS entry_name, {text} AS text_value, {number} AS metric_value))"
+        for kind, (column, text, number) in sources.items()
+    )
+    return runs.selectExpr("* EXCEPT (params, tags, metrics)", f"inline_outer(concat({listed}))")
+
+
 def dated(runs: DataFrame) -> DataFrame:
     """The runs whose `execution_date` tag is a real day, with that day as `dt`."""
     return runs.withColumn("dt", iso_day(F.col("tags.execution_date"))).where("dt IS NOT NULL")
@@ -158,6 +177,7 @@ def workflow_summary(runs: DataFrame, *, split: bool | None = None) -> DataFrame
     """Per workflow run: its task runs in order, their repeats and their first and last time.
 
     The runs of a very long workflow are sorted in slices, and only their names come together.
+    All other figures are aggregates that combine before the shuffle.
     """
     children = runs.selectExpr(
         "tags.parent_run_id",
@@ -166,32 +186,24 @@ def workflow_summary(runs: DataFrame, *, split: bool | None = None) -> DataFrame
         "coalesce(cardinality(metrics) <= 0, true) AS bare",
     ).where("parent_run_id IS NOT NULL")
     step = F.when(F.isnotnull("run_name"), F.struct(*_RUN_ORDER, "run_name"))
-    return (
-        with_slices(children, ["parent_run_id"], _RUN_ORDER, split=split)
+    steps = children.drop("experiment_id", "bare")
+    tasks = (
+        with_slices(steps, ["parent_run_id"], _RUN_ORDER, split=split)
         .groupBy("parent_run_id", "slice")
-        .agg(
-            F.count("*").alias("n_runs"),
-            F.collect_set("experiment_id").alias("ids"),
-            F.min("recorded_at").alias("first_at"),
-            F.max("recorded_at").alias("last_at"),
-            F.sort_array(F.collect_list(step))["run_name"].alias("tasks"),
-            F.count_if("bare").alias("n_bare"),
-        )
+        .agg(F.sort_array(F.collect_list(step))["run_name"].alias("tasks"))
         .groupBy("parent_run_id")
-        .agg(
-            F.sum("n_runs").alias("n_runs"),
-            F.expr("bigint(size(array_distinct(flatten(collect_list(ids))))) AS n_experiments"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.expr("flatten(sort_array(collect_list((slice, tasks))).tasks)").alias("tasks"),
-            F.sum("n_bare").alias("n_bare"),
-        )
-        .selectExpr(
-            "* EXCEPT (n_bare)",
-            "bigint(size(tasks) - size(array_distinct(tasks))) AS n_repeats",
-            "n_bare AS n_without_metrics",
-        )
+        .agg(F.expr("flatten(sort_array(collect_list((slice, tasks))).tasks)").alias("tasks"))
+    )
+    figures = children.groupBy("parent_run_id").agg(
+        F.count("*").alias("n_runs"),
+        F.count_distinct("experiment_id").alias("n_experiments"),
+        F.min("recorded_at").alias("first_at"),
+        F.max("recorded_at").alias("last_at"),
+        (F.count("run_name") - F.count_distinct("run_name")).alias("n_repeats"),
+        F.count_if("bare").alias("n_without_metrics"),
     )
+    in_order = *figures.columns[:-2], "tasks", *figures.columns[-2:]
+    return figures.join(tasks, "parent_run_id").select(*in_order)
 
 
 def audit_partitions(table: DataFrame, runs: DataFrame, schedule: WeeklySchedule) -> DataFrame:

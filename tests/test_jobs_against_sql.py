@@ -24,6 +24,7 @@ STATEMENTS = {
     loads.single_pass_metrics: loads.SINGLE_PASS_METRICS_SQL,
     loads.environment_load: loads.ENVIRONMENT_LOAD_SQL,
     loads.weekly_scheduled_load: loads.WEEKLY_SCHEDULED_LOAD_SQL,
+    loads.single_firing_load: loads.SINGLE_FIRING_LOAD_SQL,
     loads.rerun_corrected_date: loads.RERUN_CORRECTED_DATE_SQL,
     loads.rejected_batch_load: loads.REJECTED_BATCH_LOAD_SQL,
     loads.custom_task_launch: loads.STORE_RETURNS_SQL,
@@ -40,6 +41,7 @@ STATEMENTS = {
     tables.replace_table_layout: tables.REPLACE_TABLE_LAYOUT_SQL,
     schemas.schema_compatibility_check: schemas.SCHEMA_COMPATIBILITY_SQL,
     schemas.nested_schema_load: schemas.NESTED_SCHEMA_LOAD_SQL,
+    schemas.nested_field_evolution: schemas.NESTED_FIELD_EVOLUTION_SQL,
     schemas.schema_evolution_load: schemas.SCHEMA_EVOLUTION_LOAD_SQL,
     environments.allow_list_filters: environments.ALLOW_LIST_REACH_SQL,
     comparisons.row_count_check: comparisons.ROW_COUNT_CHECK_SQL,
@@ -49,6 +51,7 @@ STATEMENTS = {
     comparisons.latest_values_as_of: comparisons.LATEST_VALUES_AS_OF_SQL,
     runs.record_run: runs.RECORDED_RUN_SQL,
     runs.search_runs: runs.SEARCH_RUNS_SQL,
+    runs.search_runs_all_keys: runs.RUN_ENTRIES_SQL,
     runs.partition_run_audit: runs.PARTITION_RUN_AUDIT_SQL,
     runs.latest_run_per_date: runs.LATEST_RUN_PER_DATE_SQL,
     runs.run_metric_drift: runs.RUN_METRIC_DRIFT_SQL,
@@ -66,6 +69,7 @@ STATEMENTS = {
     profiles.delivery_quality_report: profiles.DELIVERY_QUALITY_SQL,
     maintenance.audited_publish: maintenance.PUBLISH_DECISIONS_SQL,
     maintenance.repair_differing_partitions: maintenance.REPAIR_ACTIONS_SQL,
+    maintenance.label_history_load: maintenance.LABEL_PERIODS_SQL,
     maintenance.archive_old_partitions: maintenance.ARCHIVED_DATES_SQL,
     streams.stream_ingest_transactions: streams.LANDED_LINES_SQL,
     streams.stream_daily_totals: streams.DAILY_SKU_TOTALS_SQL,

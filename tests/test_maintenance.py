@@ -1,4 +1,4 @@
-"""Publishing, repairing, compacting and archiving partitions."""
+"""Publishing, repairing and compacting partitions."""
 
 import math
 from dataclasses import replace
@@ -8,17 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook import (
-    MEASURES,
-    RejectedBatchError,
-    TableError,
-    overwrite_partitions,
-    read_location,
-    read_table,
-    replace_table,
-)
-from daybook.plans import maintenance
-from daybook.plans.maintenance import archive, compact, publish, repair
+from daybook import MEASURES, RejectedBatchError, overwrite_partitions, read_table, replace_table
+from daybook.plans.maintenance import compact, publish, repair
 from daybook.sources.sinks import append_rows
 from daybook.tracking.log import recorded_runs
 from tests.support import assert_rows, data_files, march, measures
@@ -108,36 +99,3 @@ def test_a_rewrite_that_died_in_its_swap_is_finished_once(spark, table):
     overwrite_partitions(measures(spark, ROWS[0]), table)
     compact(spark, table)
     assert_rows(read_table(spark, table), ROWS[1:])
-
-
-@pytest.fixture
-def archived(spark, config, table):
-    replace_table(measures(spark, *ROWS), table)
-    return config.table(replace(MEASURES, role="archive"))
-
-
-def test_archiving_moves_old_partitions_once(spark, table, archived):
-    assert archive(spark, table, archived, before=march(3)) == [march(1), march(2)]
-    assert archive(spark, table, archived, before=march(3)) == []
-    assert_rows(read_location(spark, table.path, table.schema), ROWS[3:])
-    assert_rows(read_table(spark, archived), ROWS[:3])
-
-
-def test_a_half_removed_partition_does_not_shrink_the_archive(spark, table, archived):
-    archive(spark, table, archived, before=march(3))
-    # The 1st as a stop during its removal would leave it, and the 2nd as loaded anew.
-    overwrite_partitions(measures(spark, ROWS[0], (9.0, "b", march(2))), table)
-    archive(spark, table, archived, before=march(3))
-    assert_rows(read_table(spark, table), ROWS[3:])
-    assert_rows(read_table(spark, archived), [*ROWS[:2], (9.0, "b", march(2))])
-
-
-def test_nothing_is_removed_unless_the_archive_holds_it(spark, table, archived, monkeypatch):
-    def lossy(rows, target, **options):
-        return overwrite_partitions(rows.distinct(), target, **options)
-
-    monkeypatch.setattr(maintenance, "overwrite_partitions", lossy)
-    for target in (archived, replace(archived, path=table.path)):
-        with pytest.raises(TableError):
-            archive(spark, table, target, before=march(3))
-    assert_rows(read_table(spark, table), ROWS)

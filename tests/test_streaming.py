@@ -1,20 +1,21 @@
 """Streams must store every piece once, whatever is repeated and wherever they stop."""
 
-import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from daybook import TableError, overwrite_partitions, read_table
+from daybook import read_location, read_table
+from daybook.plans.maintenance import compact
 from daybook.retail.feed import FEED
-from daybook.sources.catalog import recover_partitions
+from daybook.sources import files
 from daybook.sources.local import small_frame
-from daybook.streaming import feed
+from daybook.sources.sinks import append_once
+from daybook.streaming import feed, launches
 from daybook.streaming.arrivals import drain, read_arrivals
 from daybook.streaming.sinks import checkpoint_of
-from tests.support import assert_rows, data_files, march
+from tests.support import assert_rows, data_files, march, measures, plan_of
 
 
 def line(line_id, day="20230301", sales="2.50", received=datetime(2023, 3, 2, 10)):
@@ -23,18 +24,17 @@ def line(line_id, day="20230301", sales="2.50", received=datetime(2023, 3, 2, 10
 
 @pytest.fixture
 def deliver(spark, config, tmp_path):
-    """Land some lines as one piece, and run streams until they have caught up."""
+    """Land some lines as one piece, and run a stream until it has caught up."""
 
-    def run(lines, *streams):
+    def run(lines, stream):
         folder = str(tmp_path / "landing")
         small_frame(spark, lines, FEED.schema).coalesce(1).write.mode("append").parquet(folder)
-        drain(*(stream(read_arrivals(spark, folder, FEED.schema), config) for stream in streams))
+        drain(spark, stream(read_arrivals(spark, folder, FEED.schema), config))
 
     return run
 
 
 def stored(spark, config, layout):
-    recover_partitions(spark, config.table(layout))
     return read_table(spark, config.table(layout))
 
 
@@ -44,17 +44,43 @@ def forget_first_piece(config, layout):
         file.unlink()
 
 
-def test_landed_rows_survive_a_repeated_piece_and_a_stray_file(spark, config, deliver):
+def test_landed_rows_survive_a_repeated_piece_and_can_be_compacted(spark, config, deliver):
     table, late = config.table(feed.LANDED_LINES), line(2, "", received=datetime(2023, 3, 1))
     deliver([line(1), line(1)], feed.land_lines)
+    assert stored(spark, config, feed.LANDED_LINES).count() == 2
     forget_first_piece(config, feed.LANDED_LINES)
-    (file,) = (Path(table.path, name) for name in data_files(table.path))
-    shutil.copy(file, file.with_name("part-of-a-failed-attempt.parquet"))
+    deliver([late, line(1)], feed.land_lines)
+    assert stored(spark, config, feed.LANDED_LINES).count() == 4
+    assert_rows(compact(spark, table), [(march(1), 1, 1), (march(2), 2, 1)])
     deliver([late], feed.land_lines)
-    rows = stored(spark, config, feed.LANDED_LINES)
-    assert_rows(rows, [(*line(1), march(2)), (*line(1), march(2)), (*late, march(1))])
-    with pytest.raises(TableError, match="belongs to a stream"):
-        overwrite_partitions(rows, table)
+    expected = [(*line(1), march(2))] * 3 + [(*late, march(1))] * 2
+    assert_rows(stored(spark, config, feed.LANDED_LINES), expected)
+    assert_rows(read_location(spark, table.path), expected)
+
+
+def test_an_append_that_stopped_midway_is_finished_once(spark, table, tmp_path, monkeypatch):
+    def stop(*_):
+        raise ConnectionError
+
+    rows, receipt = [(1.0, "a", march(1)), (2.0, "b", march(2))], str(tmp_path / "receipt")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "move_into", stop)
+        append_once(measures(spark, *rows).repartition(2), table, receipt)
+    assert_rows(read_table(spark, table), [])
+    for _ in range(2):
+        append_once(measures(spark, *rows), table, receipt)
+        assert_rows(read_table(spark, table), rows)
+
+
+def test_a_piece_of_requests_reads_only_its_own_batches(spark, odd_data, monkeypatch):
+    batches = spark.read.parquet(f"{odd_data}/batch_rows.parquet")
+    requests = small_frame(spark, [(1,), (3,)], "launch_id bigint")
+    listed = launches.batches_of(requests, batches)
+    monkeypatch.setattr(launches, "_MAX_LISTED_IDS", 1)
+    joined = launches.batches_of(requests, batches)
+    assert "In(launch_id, [1,3])" in plan_of(listed)
+    assert "LessThanOrEqual(launch_id,3)" in plan_of(joined)
+    assert_rows(joined, listed)
 
 
 def test_a_stream_goes_on_in_a_session_with_a_new_catalog(spark, config, deliver):
@@ -66,23 +92,22 @@ def test_a_stream_goes_on_in_a_session_with_a_new_catalog(spark, config, deliver
 
 
 def test_totals_count_late_rows_and_never_a_piece_twice(spark, config, deliver):
-    streams, far = (feed.keep_daily_totals, feed.quarantine_invalid), datetime(2099, 12, 31)
-    deliver([line(1), line(2, "20991231", received=far), line(3, sales="N/A")], *streams)
+    stream, far = feed.keep_daily_totals, datetime(2099, 12, 31)
+    deliver([line(1), line(2, "20991231", received=far), line(3, sales="N/A")], stream)
     untouched = f"{config.table(feed.DAILY_SKU_TOTALS).path}/sale_day=2099-12-31"
-    for layout in (feed.DAILY_SKU_TOTALS, feed.STREAM_QUARANTINE):
-        forget_first_piece(config, layout)
-    deliver([], *streams)
-    files = data_files(untouched)
-    deliver([line(4, received=datetime(2023, 3, 1))], *streams)
+    first_files = data_files(untouched)
+    forget_first_piece(config, feed.DAILY_SKU_TOTALS)
+    deliver([], stream)
+    deliver([line(4, received=datetime(2023, 3, 1))], stream)
     assert_rows(
-        stored(spark, config, feed.DAILY_SKU_TOTALS),
+        stored(spark, config, feed.DAILY_SKU_TOTALS).drop("piece"),
         [
             (march(1), "314", 2, Decimal("5.00"), 2, datetime(2023, 3, 2, 10)),
             (date(2099, 12, 31), "314", 1, Decimal("2.50"), 1, far),
         ],
     )
     assert_rows(stored(spark, config, feed.STREAM_QUARANTINE), [(*line(3, sales="N/A"), "sales")])
-    assert data_files(untouched) == files
+    assert data_files(untouched) == first_files
 
 
 def test_resends_are_dropped_after_a_restart_but_corrections_pass(spark, config, deliver):

@@ -1,5 +1,6 @@
 """Registering, overwriting, evolving and replacing tables."""
 
+import os
 import uuid
 from dataclasses import replace
 from datetime import date
@@ -8,6 +9,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +25,11 @@ from daybook import (
     read_table,
     replace_table,
 )
+from daybook.plans.maintenance import compact
 from daybook.plans.provision import ensure_databases, seed_table
 from daybook.sources.catalog import register
+from daybook.sources.files import STAGING_PREFIX
+from daybook.sources.folder_names import folder_value
 from daybook.sources.local import small_frame
 from daybook.sources.sinks import append_rows, drop_partitions, overwrite_partition, write_folder
 from tests.support import assert_rows, data_files, march, measures, plan_of, session_settings
@@ -202,23 +207,84 @@ def test_dropped_partitions_are_gone_for_every_reader(spark, loaded):
     assert [folder.name for folder in Path(loaded.path).glob("dt=*")] == ["dt=2023-03-02"]
 
 
-def test_seeding_keeps_text_exactly_and_sets_aside_what_cannot_name_a_folder(spark, config):
-    kept = [None, "007", "7", " 7", "a/b", "A/B", "%2F", "null", "２０", "x" * 250, "/" * 83]
-    aside = ["", "__HIVE_DEFAULT_PARTITION__", "a._COPYING_", "a\0", "x" * 251, "/" * 84]
-    rows = small_frame(spark, [(text, 1) for text in kept + aside], BY_TEXT.schema)
+NAMEABLE = [None, "007", "7", " 7", "a/b", "A/B", "%2F", "null", "２０", "x" * 250, "/" * 83]
+UNNAMEABLE = ["__HIVE_DEFAULT_PARTITION__", "a._COPYING_", "a\0", "x" * 251, "/" * 84, "/" * 90]
+UNNAMEABLE += ["é" * 126, "2" * 2000, folder_value("part", "x" * 251)]
+
+
+def corrupt(folder):
+    for file in data_files(folder):
+        Path(folder, file).write_text("corrupted on purpose for the test")
+
+
+def test_seeding_keeps_every_text_exactly_and_sets_aside_only_the_empty_one(spark, config):
+    kept = [(text, 1) for text in NAMEABLE + UNNAMEABLE]
+    rows = small_frame(spark, [*kept, ("", 1)], BY_TEXT.schema)
     table = config.table(BY_TEXT)
     seed_table(rows.withColumn("part", F.lit("earlier")), table)
     forget(spark, table)
     side_table = seed_table(rows, table)
-    assert_holds(spark, table, [(text, 1) for text in kept])
-    assert_holds(spark, side_table, [(text, 1) for text in aside])
-    with pytest.raises(RejectedBatchError, match="cannot name a partition"):
-        overwrite_partitions(rows, table)
+    assert_holds(spark, table, kept)
+    assert_holds(spark, side_table, [("", 1)])
+
+
+def test_a_text_that_cannot_name_a_folder_is_a_partition_like_any_other(spark, config):
+    table, (first, second, *others) = config.table(BY_TEXT), [*UNNAMEABLE, "", "plain"]
+    rows = small_frame(spark, [(text, 1) for text in (first, second, *others)], BY_TEXT.schema)
+    overwrite_partitions(rows, table)
+    overwrite_partition(small_frame(spark, [(2,)], "n int"), table, (first,))
+    drop_partitions(spark, table, [(second,)])
+    append_rows(rows.where("part = ''"), table)
+    compact(spark, table)
+    assert_holds(spark, table, [(first, 2), ("", 1), *((text, 1) for text in others)])
+
+    corrupt(f"{table.path}/part=plain")
+    in_range = read_location(spark, table.path).where("part BETWEEN '/' AND '3'")
+    assert_rows(in_range, [("/" * 84, 1), ("/" * 90, 1), ("2" * 2000, 1)])
+
+
+def test_a_load_under_a_new_catalog_opens_no_old_data_file(spark, loaded):
+    corrupt(loaded.path)
+    forget(spark, loaded)
+    overwrite_partition(measures(spark, OLD[0]), loaded, (march(9),))
+    assert_rows(read_table(spark, loaded).where("dt > '2023-03-02'"), [(1.0, "a", march(9))])
+
+
+def test_a_first_write_is_staged_like_any_other(spark, table):
+    def entries_while_writing():
+        return " ".join(os.listdir(path))
+
+    path = table.path
+    rows = spark.range(1).select(F.lit(1.0), F.udf(entries_while_writing)()).toDF("bar", "foo")
+    overwrite_partition(rows, table, (march(1),))
+    assert STAGING_PREFIX in read_table(spark, table).first().foo
+
+
+def test_structs_gain_fields_at_any_depth_and_never_lose_them(spark, table):
+    def load(day, value):
+        rows = spark.sql(f"SELECT {value} AS nested, DATE '{march(day)}' AS dt")
+        overwrite_partitions(rows, replace(table, schema=rows.schema.toNullable()))
+        return replace(table, schema=rows.schema.toNullable())
+
+    narrow = load(1, "array(struct(1 AS a))")
+    first_files = data_files(table.path)
+    wide = load(2, "array(struct('x' AS b, 2 AS a))")
+    append_rows(read_table(spark, wide).where("dt = '2023-03-02'"), wide)
+    forget(spark, table)
+    load(3, "array(struct(3 AS a))")
+    compact(spark, narrow)
+    with pytest.raises(SchemaError, match="nested.b"):
+        load(2, "array(struct(7 AS b))")
+
+    days = [(1, None), (2, "x"), (2, "x"), (3, None)]
+    expected = [([Row(a=day, b=b)], march(day)) for day, b in days]
+    assert_rows(read_table(spark, narrow), expected)
+    assert_rows(read_location(spark, table.path), expected)
+    assert first_files <= data_files(table.path)
 
 
 def test_a_range_of_partitions_is_read_without_opening_the_others(spark, loaded):
-    for file in data_files(f"{loaded.path}/dt=2023-03-01"):
-        Path(loaded.path, "dt=2023-03-01", file).write_text("corrupted on purpose for the test")
+    corrupt(f"{loaded.path}/dt=2023-03-01")
     rows = read_location(spark, loaded.path, loaded.schema).where("dt > '2023-03-01'")
     assert "PartitionFilters: [isnotnull(dt" in plan_of(rows)
     assert_rows(rows, OLD[2:])

@@ -4,6 +4,7 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook import Run, RunLog
 from daybook.concurrency import run_together
@@ -44,13 +45,45 @@ def test_an_adopted_experiment_keeps_its_id_and_its_runs(spark, log):
     assert_rows(log.search("a").where("run_name IS NULL"), [earlier])
 
 
-def test_secrets_in_a_configuration_never_reach_the_log(log, config):
+def test_secrets_in_a_configuration_never_reach_the_log(spark, log, config):
     # These credentials are made up for the test.
-    config = config.overridden(sink={"password": "made-up", "urls": ["db://me:made-up@host"]})
+    sink = {"password": "made-up", "urls": ["db://me:made-up@host"]}
+    config = config.overridden(sink=sink, model_kwargs={"api_token": "made-up"})
     log.record(Run.of(config, "Task", {}))
     tags = log.runs().first().tags
     assert (tags["sink.password"], tags["sink.urls"]) == ("***", '["db://me:***@host"]')
 
+    secrets = F.expr("map('api_token', 'made-up')")
+    log.record_frame(log.runs().withColumns({"params": secrets, "tags": secrets}))
+    runs = log.runs().collect()
+    assert [run.params["api_token"] for run in runs] == ["***"] * 2 and "made-up" not in str(runs)
+
+
+def test_a_search_lists_only_its_own_part_of_a_log_that_can_be_compacted(log):
+    for experiment in "aaade":
+        log.record(Run(experiment, "Task"))
+    runs = log.runs().collect()
+    assert len(log.search("a").inputFiles()) == 3
+    log.compact()
+    assert_rows(log.runs(), runs)
+    assert len(log.search("a").inputFiles()) == 1
+    log.record(Run("a", "Task"))
+    assert log.search(["d", "a", "a", "unknown"]).count() == 5
+
+
+def test_all_entries_of_runs_are_listed_without_naming_a_key(log):
+    log.record_all([Run("a", "Full", {"k": 1}, {"k": "x", "K": ""}, {"k": 0.5}), Run("a", "Bare")])
+    assert_rows(
+        reports.entries(log.search("a")).drop("run_id", "experiment_id", "recorded_at"),
+        [
+            ("Bare", None, None, None, None),
+            ("Full", "param", "k", "1", None),
+            ("Full", "tag", "k", "x", None),
+            ("Full", "tag", "K", "", None),
+            ("Full", "metric", "k", None, 0.5),
+        ],
+    )
+
 
 def test_a_workflow_summary_is_the_same_when_its_runs_are_sliced(spark, odd_data):
     runs = spark.read.parquet(f"{odd_data}/run_records.parquet")
