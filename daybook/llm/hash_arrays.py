@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 from dataclasses import dataclass
 from functools import lru_cache
@@ -122,7 +123,7 @@ def storage_of(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path as Spark spells it, and the path within that."""
     if urlsplit(path).scheme in ("", "file"):
         return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 class _Shard(NamedTuple):

@@ -76,6 +76,7 @@ class KneserNeyModel:
     n_word_shards: int
     spreads: list[int]
     discounts: list[list[float]]
+    prune_singletons: bool = False
 
     @classmethod
     def load(cls, folder: str) -> KneserNeyModel:
@@ -111,9 +112,9 @@ class KneserNeyModel:
         everywhere = max(self.n_shards, 2)
         return self._spreads.take(contexts, mode="clip").min(0, initial=everywhere)
 
-    def shard_of(self, keys: np.ndarray, context_keys: np.ndarray, spread: np.ndarray) -> np.ndarray:
-        """The shard of each n-gram."""
-        shards = context_keys.view(np.int64) % self.n_shards
+    def shard_of(self, keys: np.ndarray, contexts: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram, given its own hash and its context's."""
+        shards = contexts.view(np.int64) % self.n_shards
         wide = np.flatnonzero(spread > 1)
         salt = (keys[wide] >> 32).view(np.int64) % spread[wide]
         shards[wide] = (shards[wide] + salt) % self.n_shards
@@ -140,10 +141,10 @@ class KneserNeyModel:
         empty, spread = hash_columns(nothing), self.spread_of(nothing)
         keys = extend_hash(empty, ids)
         scale, rest = self._weights(1, empty[:1], spread[:1])
-        chances = (self._discounted(1, keys, empty, spread) * scale + rest / (self.n_words + 1))[codes]
+        unigrams = self._discounted(1, keys, empty, spread) * scale + rest / (self.n_words + 1)
 
         spread, to_stream = self.spread_of(ids[None]), codes
-        stream, word_spread = ids[codes], spread[codes]
+        chances, stream, word_spread = unigrams[codes], ids[codes], spread[codes]
         for order in range(2, self.order + 1):
             about_contexts = keys, spread, *self._weights(order, keys, spread)
             contexts, spread, scale, rest = (np.roll(x[to_stream], 1) for x in about_contexts)

@@ -1,4 +1,4 @@
-"""Counting a Kneser-Ney model over a whole corpus, without pruning.
+"""Counting a Kneser-Ney model over a whole corpus.
 
 The first pass counts the words and numbers them. The second counts the longest n-grams within
 each task and shuffles them by context. The task that receives a shard stores it and sends the
@@ -44,10 +44,14 @@ def train_kneser_ney(
     order: int = 3,
     *,
     text_column: str = "text",
+    prune_singletons: bool = False,
     shard_records: int = 800_000,
 ) -> KneserNeyModel:
     """Count a model over all texts and store it in `folder`, which must be new and shared.
 
+    Scoring is fast while a machine can cache the model. For a corpus too large for that,
+    `prune_singletons` discounts counts of one in full, so that such n-grams need not be stored.
+
     A task holds about `shard_records` n-grams at once. A null text counts as an empty one, and
     repeated rows count each time. Without any rows the model knows no token at all.
     """
@@ -56,8 +60,10 @@ def train_kneser_ney(
         raise ConfigError(f"a model needs an order of 1 or more and an empty folder: {folder}")
     ship_library(spark)
     texts = docs.select(text_or_empty(text_column).alias("text"))
+    folder = files.qualified(spark, folder)
     with Scratch(spark) as scratch:
-        model = _with_vocabulary(texts, files.qualified(spark, folder), order, shard_records, scratch)
+        model = _with_vocabulary(texts, folder, order, shard_records, scratch)
+    model = replace(model, prune_singletons=prune_singletons)
     with Scratch(spark) as scratch:
         sums = files.qualified(spark, scratch.root)
         blocks = texts.mapInArrow(partial(_longest_n_grams, model), _BLOCKS)
@@ -69,6 +75,8 @@ def train_kneser_ney(
         model.spread_contexts.write(spread.toDF("key", *CONTEXT_COLUMNS))
         spectra = spark.read.parquet(f"{sums}/spectra").groupBy("order").sum(*_SPECTRUM_COLUMNS)
         discounts = [estimate_discounts(*row[1:]) for row in sorted(spectra.collect())]
+    if prune_singletons:
+        discounts[1:] = [[1.0, *others] for _, *others in discounts[1:]]
     model = replace(model, discounts=discounts)
     model.save()
     return model
@@ -151,14 +159,17 @@ def _stored_order(blocks: DataFrame, model: KneserNeyModel, order: int, sums: st
         keys = hash_columns(records[:-1])
         firsts, counts = _sum_by(keys, records[-1].astype(np.int64))
         n_grams = records[:-1].take(firsts, axis=1)
-        model.n_grams(order).write_shard(shard, keys[firsts], counts[:, None])
+        is_pruned = model.prune_singletons and order > 1
+        needed = ~(is_pruned & (counts == 1))
+        model.n_grams(order).write_shard(shard, keys[firsts[needed]], counts[needed, None])
         spectrum = {name: [np.sum(counts == n)] for n, name in enumerate(_SPECTRUM_COLUMNS, 1)}
         _publish_rows(f"{sums}/spectra/{order}-{shard}", order=[order], **spectrum)
 
         keys = hash_columns(n_grams[:-1])
         firsts, about = _sum_by(keys, np.stack([counts, counts == 1, counts == 2, counts > 2]))
         keys, is_spread = keys[firsts], model.spread_of(n_grams[:-1].take(firsts, axis=1)) > 1
-        model.contexts(order).write_shard(shard, keys[~is_spread], about.T[~is_spread])
+        needed = ~(is_spread | is_pruned & (about[0] == about[1]))
+        model.contexts(order).write_shard(shard, keys[needed], about.T[needed])
         parts = dict(zip(CONTEXT_COLUMNS, about[:, is_spread]), key=keys[is_spread].view(np.int64))
         _publish_rows(f"{sums}/contexts/{order}-{shard}", **parts)
         return pa.table(_to_blocks(model, n_grams[1:])) if order > 1 else received.slice(0, 0)

@@ -5,12 +5,21 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyarrow import fs
 
 from daybook.errors import ConfigError
+from daybook.llm import hash_arrays
 from daybook.llm.hash_arrays import HashTable
 from daybook.llm.kneser_ney import KneserNeyModel, score_texts
 from daybook.llm.ngram_counts import FALLBACK_DISCOUNTS, estimate_discounts, train_kneser_ney
-from tests.llm.support import AWKWARD_TEXTS, documents, plan_of, prose, with_clashing_columns, words_of
+from tests.llm.support import (
+    AWKWARD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 END = ""
 TRAINING = [*(prose(seed, 150) for seed in range(40)), prose(0, 150), *AWKWARD_TEXTS]
@@ -22,12 +31,14 @@ def n_grams(text, order):
 
 
 class TextbookModel:
-    def __init__(self, texts, order):
+    def __init__(self, texts, order, pruned):
         self.followers, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in n_grams(text, order))
         for n in range(order, 0, -1):
             spectrum = Counter(counts.values())
             self.discounts[n] = [0, *estimate_discounts(*(spectrum[c] for c in (1, 2, 3, 4)))]
+            if pruned and n > 1:
+                self.discounts[n][1] = 1
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
@@ -43,18 +54,21 @@ class TextbookModel:
         return (count - discount[min(count, 3)] + freed * lower) / sum(seen.values())
 
 
-@pytest.mark.parametrize("order, shard_records", [(3, 800_000), (3, 400), (1, 400), (4, 1000)])
+@pytest.mark.parametrize(
+    "order, records, pruned",
+    [(3, 800_000, False), (4, 400, False), (1, 400, False), (3, 900, True)],
+)
 def test_scores_equal_the_textbook_however_the_model_is_sharded(
-    spark, tmp_path, order, shard_records
+    spark, tmp_path, order, records, pruned
 ):
     training = with_clashing_columns(documents(spark, TRAINING))
-    train_kneser_ney(training, str(tmp_path), order, shard_records=shard_records)
+    train_kneser_ney(training, str(tmp_path), order, prune_singletons=pruned, shard_records=records)
     model = KneserNeyModel.load(str(tmp_path))
     texts = [*TRAINING[35:], prose(99, 300), prose(98, 20, "de"), prose(98, 20, "de")]
     scored = score_texts(with_clashing_columns(documents(spark, texts)), model)
     assert "Exchange" not in plan_of(scored)
 
-    textbook = TextbookModel(TRAINING, order)
+    textbook = TextbookModel(TRAINING, order, pruned)
     counts = Counter(token for text in TRAINING for token in n_grams(text, 1))
     for row, text in zip(scored.orderBy("doc_id").collect(), texts, strict=True):
         own = [counts[token] for token in n_grams(text, 1)]
@@ -101,3 +115,15 @@ def test_hash_tables_return_common_rare_and_absent_rows(tmp_path, check_bits):
     for _ in range(2):
         table.write_shard(0, keys[:20_000], values)
     assert np.array_equal(table.find(keys, 2), np.vstack([values, np.zeros((10_000, 2))]))
+
+
+def test_shards_in_storage_that_cannot_be_mapped_are_copied_first(spark, tmp_path, monkeypatch):
+    def storage_of(path):
+        if path.startswith("store://"):
+            return fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), path[8:]
+        return fs.LocalFileSystem(), path
+
+    monkeypatch.setattr(hash_arrays, "storage_of", storage_of)
+    table, keys = HashTable("store://table", 1), np.array([5, 7], np.uint64)
+    table.write_shard(0, keys[:1], np.array([[3]]))
+    assert table.find(keys, 1).tolist() == [[3], [0]]
