@@ -106,7 +106,8 @@ class _Node:
             or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
         )
         # Clutter inside a line of text is left out of that line.
-        self.is_muted = self.is_clutter and self.tag not in BLOCKS or bool(parent and parent.is_muted)
+        is_inline_clutter = self.is_clutter and self.tag not in BLOCKS
+        self.is_muted = is_inline_clutter or bool(parent and parent.is_muted)
 
     @property
     def link_density(self) -> float:
@@ -139,7 +140,8 @@ def _measured(tree: PageTree) -> tuple[list[_Node], list[_Paragraph]]:
         runs = [(nodes[position], text) for position, text in block if not nodes[position].is_muted]
         if text := " ".join("".join(text for _, text in runs).split()):
             n_link_chars = sum(len(" ".join(text.split())) for node, text in runs if node.in_link)
-            paragraphs.append(_Paragraph(nodes[tree.elements[block[0][0]].block], text, n_link_chars))
+            owner = nodes[tree.elements[runs[0][0].position].block]
+            paragraphs.append(_Paragraph(owner, text, n_link_chars))
     return nodes, paragraphs
 
 

@@ -67,7 +67,7 @@ class PageTree:
     def __init__(self, page: str):
         self.elements = [Element("", "", 0, 0)]
         self.blocks: list[list[tuple[int, str]]] = []
-        self._in_block = False
+        self._in_block = self._after_break = False
         self._current = 0
         self._n_open: Counter[str] = Counter()
 
@@ -91,6 +91,7 @@ class PageTree:
         if not self._in_block:
             self.blocks.append([])
             self._in_block = True
+        self._after_break = self._after_break and text.isspace()
         if "&" in text:
             # Python refuses to read thousands of digits, and eight are already no character.
             text = html.unescape(_OVERLONG_NUMBER.sub(lambda m: f"&#{m[1] or 0}", text))
@@ -102,7 +103,7 @@ class PageTree:
             while (last := self._open_block().tag) == "p" or last in _IMPLIED_ENDS.get(tag, ()):
                 self._end(last)
         elif tag == "br":
-            self._text(" ")
+            self._line_break()
         if tag in _VOID or (tag in ("svg", "math") and attribute_text.endswith("/")):
             return
         position = len(self.elements)
@@ -111,6 +112,12 @@ class PageTree:
         self._current = position
         self._n_open[tag] += 1
 
+    def _line_break(self) -> None:
+        """One break is white space; a second in a row ends the block."""
+        self._in_block = self._in_block and not self._after_break
+        self._text(" ")
+        self._after_break = True
+
     def _end(self, tag: str) -> None:
         closed = None
         while self._n_open[tag] and closed != tag:

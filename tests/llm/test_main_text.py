@@ -14,6 +14,7 @@ LINKS = "".join(f'<li><a href="/{i}">{prose(i, 9)}</a>' for i in range(12))
 STORY = f"<h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p>"
 WANTED = f"Title\n\n{A}\n\nShort.\n\n{B}"
 COMMENTS = f"<article><p>{NOISE}</p></article>" * 9
+FRAGMENTS = ["<div>x", "<b>", "<a ", '<a b="', "<!--", "</p>", "<script>", "<"]
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article>"
@@ -30,6 +31,7 @@ LAYOUTS = {
     "split over siblings": f'<ul>{LINKS}</ul><h1>Title</h1><div class="x"><p>{A}<p>Short.</div>'
     f'<div>Buy now</div><div class="x"><p>{B}</div>',
     "table layout": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
+    "line breaks only": f"<ul>{LINKS}</ul><td>Title<br><br>{A}<br> <br/>Short.<br><br><br>{B}",
     "divs as paragraphs": f"<ul>{LINKS}</ul><div><div>Title</div><div>{A}</div><div>Short.</div>"
     f"<div>{B}</div></div>",
 }
@@ -54,14 +56,14 @@ def test_pages_without_an_article_are_empty(page):
     assert main_text(page) == ""
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b>", "<a ", '<a b="', "<!--", "</p>", "<script>", "<"])
+@pytest.mark.parametrize("piece", FRAGMENTS)
 def test_broken_and_deep_markup_takes_linear_time(piece):
     began = time.process_time()
     main_text(piece * 50_000)
     assert time.process_time() - began < 10
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"&! x", "p", "div", "li", "<td>", "<h1>", "</a>", "<main>"])))
+@given(st.lists(st.sampled_from([*FRAGMENTS, *">/=&! ", "li", "<td>", "<h1>", "</a>", "<main>"])))
 def test_any_markup_is_read(pieces):
     text = main_text("".join(pieces))
     assert text == text.strip()
@@ -70,8 +72,9 @@ def test_any_markup_is_read(pieces):
 def test_pages_keep_their_rows_and_columns(spark):
     long_page = "<article>" + f"<p>{A}" * 5000
     rows = [(1, STORY, "old"), (1, STORY, "old"), (None, None, None), (3, long_page, None)]
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page long, html string, text string"))
+    pages = with_clashing_columns(spark.createDataFrame(rows, "n long, html string, text string"))
     extracted = extract_main_text(pages)
     assert extracted.columns == pages.columns and "Exchange" not in plan_of(extracted)
-    assert [row.text for row in extracted.collect()] == [WANTED, WANTED, "", "\n\n".join([A] * 5000)]
+    texts = [row.text for row in extracted.collect()]
+    assert texts == [WANTED, WANTED, "", "\n\n".join([A] * 5000)]
     assert extract_main_text(pages.limit(0)).isEmpty()
