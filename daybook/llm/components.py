@@ -19,7 +19,9 @@ from daybook.sources.scratch import Scratch
 EDGES = "node long, parent long"
 
 
-def connected_components(edges: DataFrame, scratch: Scratch, task_edges: int = 500_000) -> DataFrame:
+def connected_components(
+    edges: DataFrame, scratch: Scratch, task_edges: int = 500_000
+) -> DataFrame:
     """Turn edges with `parent` < `node` into one row per node with its component's smallest.
 
     The smallest nodes themselves have no row.

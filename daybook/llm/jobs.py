@@ -12,11 +12,12 @@ from daybook.llm.mixing import draw_mix
 from daybook.llm.neighbours import build_index
 from daybook.llm.ngram_counts import train_kneser_ney
 from daybook.llm.packing import Limits, pack_examples
-from daybook.llm.quality import assess_quality
+from daybook.llm.quality import STOP_WORDS, assess_quality
 from daybook.llm.simhash import near_duplicate_groups
 from daybook.llm.token_counts import count_tokens
 from daybook.llm.tokenizer import tokenizer_path
 from daybook.operators.ordered import with_rank
+from daybook.sources import files
 from daybook.sources.scratch import Scratch
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -26,6 +27,7 @@ SEQUENCE_LIMITS = Limits(tokens=4096, segments=256, loss_tokens=4096)
 
 # Documents fall into five folds by their id; each learning job holds one of them out.
 _LANGUAGE_FOLD, _SCORING_FOLD = 0, 1
+_SMALL_FILE_BYTES = 128 << 20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +35,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """An input table whose rows are much work. One small file is dealt out to all cores."""
+    rows = read_input(spark, data_dir, name)
+    file_system, path = files.resolve(spark, f"{data_dir}/{name}.parquet")
+    status = file_system.getFileStatus(path)
+    if status.isFile() and status.getLen() < _SMALL_FILE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours, among all embeddings, of every fiftieth one."""
     embeddings = read_input(spark, data_dir, "embeddings")
@@ -49,7 +61,7 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
 
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document."""
-    docs = read_input(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     mix = draw_mix(docs, rotating_weights(docs), budget=1.0, max_epochs=3.0)
     return mix.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
         F.col("key.id").alias("doc_id"),
@@ -64,7 +76,7 @@ def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score under a trigram model of four fifths of the documents."""
-    docs, held_out = read_input(spark, data_dir, "documents"), _in_fold(_SCORING_FOLD)
+    docs, held_out = read_texts(spark, data_dir), _in_fold(_SCORING_FOLD)
     model = train_kneser_ney(docs.where(~held_out), Scratch(spark).root, order=3)
     return score_texts(docs, model).select(
         "doc_id",
@@ -80,7 +92,7 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and whether the standard quality rules keep it."""
-    assessed = assess_quality(read_input(spark, data_dir, "documents"))
+    assessed = assess_quality(read_texts(spark, data_dir))
     too_short_or_repetitive = F.arrays_overlap(
         "broken_rules", F.lit(["n_words", "repeat_word_ratio"])
     )
@@ -97,6 +109,48 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_VERDICTS_SQL = rf"""
+    WITH split AS (
+        SELECT row_number() OVER () AS place, doc_id, coalesce(text, '') AS whole,
+            regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+            [x FOR x IN string_split(whole, chr(10)) IF regexp_matches(x, '[^\x20\x09-\x0D]')]
+                AS lines
+        FROM documents),
+    windows AS (
+        SELECT place, unnest(range(1, len(words) - 6)) AS start,
+            unnest([words[i:i + 7] FOR i IN range(1, len(words) - 6)]) AS phrase
+        FROM split),
+    repeats AS (
+        SELECT place, len(list_distinct(flatten(list(range(start, start + 8))))) AS n
+        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY place, phrase) > 1) GROUP BY place),
+    counted AS (
+        SELECT doc_id, words, lines, len(words) AS n_words,
+            length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+            len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+            len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+            n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+        FROM split LEFT JOIN repeats USING (place)),
+    judged AS (
+        SELECT * EXCLUDE (words, lines), concat_ws(',',
+            if(n_words < 20, 'n_words', NULL),
+            if(word_chars NOT BETWEEN 2.5 * n_words AND 12 * n_words, 'mean_word_length', NULL),
+            if(n_symbols > 0.25 * n_words, 'symbol_ratio', NULL),
+            if(n_words >= 50 AND 0.03 * n_words > len([x FOR x IN words IF list_contains(
+                {sorted({*STOP_WORDS, *map(str.capitalize, STOP_WORDS)})}, x)]),
+                'stop_word_ratio', NULL),
+            if(n_repeat_words > 0.3 * n_words, 'repeat_word_ratio', NULL),
+            if(len([x FOR x IN list_zip(words, words[2:]) IF x[1] = x[2]]) > 0.4 * n_words,
+                'stutter_ratio', NULL),
+            if(n_dup_lines > 0.5 * len(lines), 'duplicate_line_ratio', NULL),
+            if(len([x FOR x IN lines IF x[:2] IN ('- ', '* ', '• ')]) > 0.9 * len(lines),
+                'bullet_line_ratio', NULL),
+            if(len([x FOR x IN lines IF x LIKE '%...' OR x LIKE '%…']) > 0.5 * len(lines),
+                'ellipsis_line_ratio', NULL)) AS broken_rules
+        FROM counted)
+    SELECT * EXCLUDE (broken_rules), broken_rules = '' AS kept, broken_rules FROM judged
+"""
+
+
 def language_model_of(docs: DataFrame) -> LanguageModel:
     """A language identifier learnt from four fifths of the documents."""
     return train_language_model(docs.where(~_in_fold(_LANGUAGE_FOLD)))
@@ -104,7 +158,7 @@ def language_model_of(docs: DataFrame) -> LanguageModel:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main language and its number of spans."""
-    docs = read_input(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     return identify_languages(docs, language_model_of(docs)).select(
         "doc_id",
         _in_fold(_LANGUAGE_FOLD).alias("held_out"),
@@ -116,20 +170,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
-    pages = extract_main_text(read_input(spark, data_dir, "pages"))
+    pages = extract_main_text(read_texts(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash and the first document of its group of near copies."""
-    docs = read_input(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     groups = near_duplicate_groups(docs, shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in tokens, through a cache that starts empty."""
-    docs = read_input(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     counts = count_tokens(docs, tokenizer_path(VOCABULARY_FILE), Scratch(spark).root)
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit)

@@ -6,13 +6,14 @@ array expressions over its words and lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.errors import ConfigError
+from daybook.functions.binding import let
 from daybook.llm.words import WORD, text_or_empty
 
 REPEAT_WINDOW = 8
@@ -108,7 +109,7 @@ def filter_quality(
 ) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns."""
     counts = text_counts(text_or_empty(text_column), stop_words)
-    return docs.where(_let(counts, lambda found: F.size(_broken_rules(found, rules)) == 0))
+    return docs.where(let(counts, lambda found: F.size(_broken_rules(found, rules)) == 0))
 
 
 def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
@@ -141,7 +142,7 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(all_words, lambda words: _let(worded_lines, lambda lines: counted(words, lines)))
+    return let(all_words, lambda words: let(worded_lines, lambda lines: counted(words, lines)))
 
 
 def _broken_rules(counts: Column, rules: Sequence[Rule]) -> Column:
@@ -172,7 +173,7 @@ def _repeat_words(words: Column) -> Column:
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(_window_hashes(words))) == F.size(words), 0)
-        .otherwise(_let(_let(F.sort_array(windows), repeated_starts), covered))
+        .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
     )
 
 
@@ -182,13 +183,4 @@ def _window_hashes(parts: Column, width: int = 1) -> Column:
         return parts
     later = F.slice(parts, width + 1, F.size(parts))
     doubled = F.zip_with(parts, later, lambda first, second: F.xxhash64(first, second))
-    return _let(doubled, lambda hashes: _window_hashes(hashes, 2 * width))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once per row.
-
-    The optimiser may copy a plain column's expression into each use, also into a lambda, where
-    it would be computed again for every element.
-    """
-    return F.transform(F.array(value), body)[0]
+    return let(doubled, lambda hashes: _window_hashes(hashes, 2 * width))

@@ -27,7 +27,8 @@ def test_escaping_removes_all_markers_and_is_reversible(spark):
     parts = ["<", "\\", "/", "turn>", "text>", "</turn>\n", "$1"]
     texts = spark.createDataFrame([("".join(p),) for p in product(parts, repeat=4)], "text string")
     escaped = escape(F.col("text"))
-    assert texts.where(escaped.rlike("<(/?turn|text)>") | (unescape(escaped) != texts.text)).isEmpty()
+    assert texts.where(escaped.rlike("<(/?turn|text)>")).isEmpty()
+    assert texts.where(unescape(escaped) != texts.text).isEmpty()
 
 
 def test_awkward_turns_survive_the_round_trip(spark):
@@ -44,8 +45,9 @@ def test_awkward_turns_survive_the_round_trip(spark):
         own = [(role or "", text or "") for conv, _, role, text in rows if conv == conv_id]
         loss = "".join(text for role, text in own if role == "assistant")
         whole = "".join(f"{role}\n{text}\n" for role, text in own)
-        assert (audit.n_turns, audit.turns_sha256) == (len(own), sha256(whole.encode()).hexdigest())
-        assert (audit.loss_chars, audit.loss_sha256) == (len(loss), sha256(loss.encode()).hexdigest())
+        assert (audit.n_turns, audit.loss_chars) == (len(own), len(loss))
+        assert audit.turns_sha256 == sha256(whole.encode()).hexdigest()
+        assert audit.loss_sha256 == sha256(loss.encode()).hexdigest()
 
 
 def test_a_long_conversation_is_expanded_alike_by_several_tasks(spark):

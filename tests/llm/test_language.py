@@ -5,9 +5,21 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from daybook.llm.language import best_spans, filter_languages, identify_languages, train_language_model
+from daybook.llm.language import (
+    best_spans,
+    filter_languages,
+    identify_languages,
+    train_language_model,
+)
 from daybook.llm.words import offsets_of
-from tests.llm.support import AWKWARD_TEXTS, DOCUMENTS, documents, plan_of, prose, with_clashing_columns
+from tests.llm.support import (
+    AWKWARD_TEXTS,
+    DOCUMENTS,
+    documents,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 
 LANGUAGES = ["en", "en", "de", "ru"]
 

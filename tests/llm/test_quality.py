@@ -7,7 +7,14 @@ import pytest
 
 from daybook.errors import ConfigError
 from daybook.llm.quality import Rule, assess_quality, filter_quality
-from tests.llm.support import AWKWARD_TEXTS, documents, plan_of, prose, with_clashing_columns, words_of
+from tests.llm.support import (
+    AWKWARD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 # Deliberately spoilt texts, made up for the test, by the rule that each should break.
 SPOILT = {
@@ -57,7 +64,7 @@ def test_each_rule_rejects_its_kind_of_junk_and_clean_rows_stay(spark):
 
 def test_the_table_of_rules_is_a_parameter(spark):
     docs = documents(spark, ["a b", "a b c"])
-    assert [row.text for row in filter_quality(docs, [Rule("n_words", maximum=2)]).collect()] == ["a b"]
+    assert filter_quality(docs, [Rule("n_words", maximum=2)]).collect() == docs.take(1)
     assert filter_quality(docs, []).count() == 2
     with pytest.raises(ConfigError):
         Rule("beauty", minimum=1)
