@@ -11,6 +11,7 @@ that the unigrams are interpolated with.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -29,6 +30,8 @@ from daybook.llm.workers import map_texts, struct_array
 # count of one, of two, and of three or more.
 CONTEXT_COLUMNS = ("total", "n_once", "n_twice", "n_more")
 
+# Keeps the arrays of n-grams small even for a single text of many megabytes.
+_STRETCH_TOKENS = 1_100_000
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -58,6 +61,14 @@ class Tokens:
         codes[places] = np.insert(words.codes, words.offsets[1:], len(keys) - 1)
         return cls(keys, codes, places, offsets_of(n_tokens))
 
+    def stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """`codes` and `places` in parts of bounded size, each with the context that it needs."""
+        padding = self.places[0]
+        for start in range(0, len(self.places), _STRETCH_TOKENS):
+            places = self.places[start : start + _STRETCH_TOKENS]
+            first = places[0] - padding
+            yield self.codes[first : places[-1] + 1], places - first
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -125,7 +136,8 @@ class KneserNeyModel:
         tokens = Tokens.of(texts, self.order - 1)
         ids, counts = self.vocabulary.find(tokens.keys, 2).T
         unigram = np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
-        chances = self.probabilities(ids, tokens.codes)[tokens.places]
+        parts = [self.probabilities(ids, codes)[places] for codes, places in tokens.stretches()]
+        chances = np.concatenate(parts)
         real = tokens.codes[tokens.places]
         return struct_array(
             n_tokens=np.diff(tokens.offsets),

@@ -142,9 +142,10 @@ def _longest_n_grams(
         for texts in chunks(batch["text"], 2 * CHUNK_BYTES):
             tokens = Tokens.of(texts, model.order - 1)
             ids = model.vocabulary.find(tokens.keys, 2)[:, 0].astype(_record_type(model))
-            stream = ids[tokens.codes]
-            n_grams = np.stack([stream[tokens.places - n] for n in reversed(range(model.order))])
-            yield _to_blocks(model, n_grams)
+            for codes, places in tokens.stretches():
+                stream = ids[codes]
+                n_grams = np.stack([stream[places - n] for n in reversed(range(model.order))])
+                yield _to_blocks(model, n_grams)
 
 
 def _stored_order(blocks: DataFrame, model: KneserNeyModel, order: int, sums: str) -> DataFrame:

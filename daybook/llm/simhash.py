@@ -92,7 +92,7 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
     first = ranges(offsets[:-1], n_shingles)
     after = first + np.repeat(np.minimum(n_words, shingle_words), n_shingles)
-    spans = map(slice, word_starts[first].tolist(), (word_starts[after] - 1).tolist())
+    spans = map(slice, word_starts[first].data, (word_starts[after] - 1).data)
     digests = map(xxhash.xxh64_intdigest, map(joined.__getitem__, spans), repeat(SHINGLE_SEED))
     ones = _bit_counts(np.fromiter(digests, np.uint64, len(first)), offsets_of(n_shingles))
     bits = np.ascontiguousarray((2 * ones > n_shingles).T)
