@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import week_start
 from daybook.functions.metrics import FALLBACK_MEAN, is_finite
+from daybook.sources.scratch import Scratch
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
-# A quantile's rank is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 2_000
+# About 100 KB per sketch, with ranks off by under 0.08% in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 4096
 # How many tasks share the first step of merging the frequent-value sketches of all input splits.
 _SKETCH_MERGERS = 64
 
@@ -78,21 +79,28 @@ def estimate_quantiles(
 ) -> DataFrame:
     """Quantiles of a measure's finite values for each value of `by`, and with scope `all`.
 
-    Each estimate is one of the values, and its rank is within 0.05% of the one asked for.
+    Each estimate is one of the values, and its rank is within about 0.1% of the one asked for.
+    Every row enters one sketch. The sketches are merged in two steps, and `all` from the results.
     """
-    shares = [percent / 100 for percent in percents]
-    estimates = F.map_from_arrays(F.lit(list(percents)), "estimates")
-    return (
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch")
+    merger = F.spark_partition_id() % _SKETCH_MERGERS
+    scopes = (
         rows.where(is_finite(F.col(measure)))
-        .rollup(by)
-        .agg(
-            F.grouping_id().alias("level"),
-            F.count("*").alias("n_values"),
-            F.percentile_approx(measure, shares, _QUANTILE_ACCURACY).alias("estimates"),
-        )
-        .withColumn("scope", F.when(F.col("level") == 0, F.col(by).cast("string")).otherwise("all"))
-        .select("scope", "n_values", F.explode(estimates).alias("pct", "estimate"))
-        .select("scope", "pct", "n_values", "estimate")
+        .select(F.col(by).cast("string"), F.col(measure).cast("double"), merger)
+        .toDF("scope", "value", "merger")
+        .groupBy("scope", "merger")
+        .agg(F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("scope")
+        .agg(merged)
+    )
+    scopes = Scratch(rows.sparkSession).store(scopes)
+    whole = scopes.groupBy(F.lit("all").alias("scope")).agg(merged)
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percents]))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), estimates))
+    return (
+        scopes.union(whole)
+        .select("*", by_percent.alias("pct", "estimate"))
+        .select("scope", "pct", F.kll_sketch_get_n_double("sketch").alias("n_values"), "estimate")
     )
 
 

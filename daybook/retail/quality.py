@@ -105,7 +105,9 @@ def _listing(configs: DataFrame, column: str, other: str) -> DataFrame:
 
 
 def _repeats(rows: DataFrame) -> DataFrame:
-    version = F.struct("sku", "sales", "units", "date")
+    # Unlike the texts, their 64-bit digest can be aggregated without sorting the feed.
+    texts = ("sku", "sales", "units", "date")
+    version = F.xxhash64(*texts, *map(F.isnull, texts))
     return (
         rows.groupBy("line_id", "store")
         .agg(F.count("*").alias("n"), (F.min(version) != F.max(version)).alias("corrected"))

@@ -216,7 +216,7 @@ def audit_partitions(table: DataFrame, runs: DataFrame, schedule: WeeklySchedule
         F.sum("n_runs").alias("n_runs"),
         F.max("last_recorded_at").alias("last_recorded_at"),
     )
-    seen = (
+    seen = Scratch(table.sparkSession).store(
         dated(runs)
         .selectExpr("dt", "0 AS n_rows", "1 AS n_runs", "recorded_at AS last_recorded_at")
         .union(table.selectExpr("dt", "1", "0", "NULL"))
