@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.llm.jobs import language_model_of, packing_manifest, read_input, rotating_weights
+from daybook.llm.jobs import language_model_of, packing_manifest, read_texts, rotating_weights
 from daybook.llm.language import filter_languages
 from daybook.llm.mixing import apply_mix, draw_mix
 from daybook.llm.quality import filter_quality
@@ -52,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs, earlier = read_input(spark, sf_dir, "documents"), None
+    docs, earlier = read_texts(spark, sf_dir), None
     for _, stage in STAGES:
         scratch = Scratch(spark)
         docs = scratch.store(stage(spark, docs, sf_dir))
