@@ -31,5 +31,6 @@ def one_row_per_key(rows: DataFrame, key: Column, chosen: DataFrame) -> DataFram
     Repeats collapse before the one shuffle that the rows take.
     """
     name = unused_name(rows, "key")
-    distinct = rows.withColumn(name, key).dropDuplicates([name])
+    # Were the keys to differ even in nullability, the join would cast one and shuffle once more.
+    distinct = rows.withColumn(name, key.cast(chosen.schema["key"].dataType)).dropDuplicates([name])
     return distinct.join(chosen.select(F.col("key").alias(name)), name, "semi").drop(name)
