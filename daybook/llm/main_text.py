@@ -3,11 +3,15 @@
 Each paragraph earns points for its length and its commas and passes them to its ancestors, less
 with every level. An element's points are discounted by the share of its text that lies in links.
 The best container is kept, with those of its siblings that continue it.
+
+Elements that call themselves menus, adverts or the like earn nothing. Reader comments without such
+a name are known by their shape, a list of like posts with bylines, and earn little.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,11 +34,19 @@ CLUTTER_WORDS = frozenset(
     sponsor sponsored subscribe widget""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+# The usual first lines of such clutter.
+CLUTTER_TITLE = re.compile(
+    r"(\d+ |reader |user )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)"
+    r"|advertisement|sponsored( content)?|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 _PARAGRAPH_TAGS = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt", "figcaption"}
 _PARAGRAPH_CHARS = 25
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_CONTENT_BONUS = 25
+_BYLINE_CHARS = 60
+_POST_SHARE = 0.1
+_CONTENT_BONUS, _CONTENT_FACTOR = 5, 1.5
 _SIBLING_SHARE = 0.2
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -60,7 +72,9 @@ def main_text(page: str) -> str:
     """The article's blocks, each on one line, with empty lines between; empty if there is none."""
     nodes, paragraphs = _measured(PageTree(page))
     paragraphs = _without_clutter(nodes, paragraphs)
-    _pass_points(nodes, paragraphs)
+    _total_up(nodes, paragraphs)
+    _mark_posts(nodes)
+    _pass_points(paragraphs)
     candidates = [node for node in nodes if node.points and node.link_density <= 0.5]
     if not candidates:
         return ""
@@ -69,6 +83,8 @@ def main_text(page: str) -> str:
     for node in nodes:
         if node is best:
             node.kept = True
+        elif node.in_post and not best.in_post:
+            node.kept = False
         elif node.parent is best.parent:
             node.kept = _continues(node, best)
         elif node.parent:
@@ -81,8 +97,10 @@ class _Node:
     """An element with what its markup suggests, and what is learnt about the text under it."""
 
     n_chars = n_link_chars = 0
-    points = 0.0
-    has_blocks = kept = False
+    first: _Paragraph | None = None
+    last: _Paragraph | None = None
+    points = own_points = 0.0
+    has_blocks = in_post = kept = False
     landmarks: frozenset[str] = frozenset()
 
     def __init__(self, element: Element, position: int, parent: _Node | None):
@@ -115,7 +133,10 @@ class _Node:
 
     @property
     def score(self) -> float:
-        return (self.points + _CONTENT_BONUS * self.is_content) * (1 - self.link_density)
+        points = self.points
+        if self.is_content:
+            points = _CONTENT_FACTOR * points + _CONTENT_BONUS * bool(self.own_points)
+        return points * (1 - self.link_density)
 
     def upwards(self) -> Iterator[_Node]:
         node = self
@@ -129,6 +150,12 @@ class _Paragraph:
     node: _Node
     text: str
     n_link_chars: int
+    position: int
+
+    @property
+    def is_byline(self) -> bool:
+        is_sentence = self.text.endswith(tuple(".!?。")) or len(self.text) > _BYLINE_CHARS
+        return not is_sentence and self.node.tag not in ("h1", "h2", "h3")
 
 
 def _measured(tree: PageTree) -> tuple[list[_Node], list[_Paragraph]]:
@@ -141,13 +168,13 @@ def _measured(tree: PageTree) -> tuple[list[_Node], list[_Paragraph]]:
         if text := " ".join("".join(text for _, text in runs).split()):
             n_link_chars = sum(len(" ".join(text.split())) for node, text in runs if node.in_link)
             owner = nodes[tree.elements[runs[0][0].position].block]
-            paragraphs.append(_Paragraph(owner, text, n_link_chars))
+            paragraphs.append(_Paragraph(owner, text, n_link_chars, len(paragraphs)))
     return nodes, paragraphs
 
 
 def _without_clutter(nodes: list[_Node], paragraphs: list[_Paragraph]) -> list[_Paragraph]:
     """Drop marked clutter, except for wrappers, such as `with-sidebar`, that hold the article."""
-    _total_lengths(nodes, paragraphs)
+    _total_up(nodes, paragraphs)
     for node in reversed(nodes[1:]):
         if node.tag in ("h1", "main") or (node.tag == "article" and "h1" in node.landmarks):
             node.landmarks |= {node.tag}
@@ -157,29 +184,63 @@ def _without_clutter(nodes: list[_Node], paragraphs: list[_Paragraph]) -> list[_
         is_wrapper = node.tag in ("div", "form", "section", "article") and (
             not node.landmarks <= {"h1"} or (node.landmarks and 2 * node.n_chars > nodes[0].n_chars)
         )
-        node.is_clutter = node.parent.is_clutter or (node.is_clutter and not is_wrapper)
+        is_marked = node.is_clutter or _has_clutter_title(node)
+        node.is_clutter = node.parent.is_clutter or (is_marked and not is_wrapper)
     return [paragraph for paragraph in paragraphs if not paragraph.node.is_clutter]
 
 
-def _total_lengths(nodes: list[_Node], paragraphs: list[_Paragraph]) -> None:
+def _has_clutter_title(node: _Node) -> bool:
+    """Whether an element is such a title, is headed by one, or is one and a single block more."""
+    if not node.first or node.is_content or node.landmarks or node.tag == "body":
+        return False
+    title, n_following = node.first.node, node.last.position - node.first.position
+    heads_it = title.parent is node and (title.tag in HEADINGS or n_following == 1)
+    return (heads_it or not n_following) and bool(CLUTTER_TITLE.fullmatch(node.first.text))
+
+
+def _total_up(nodes: list[_Node], paragraphs: list[_Paragraph]) -> None:
+    """Give each element the lengths, the first and the last of the paragraphs under it."""
+
+    def add(node: _Node, n_chars: int, n_linked: int, first: _Paragraph, last: _Paragraph) -> None:
+        node.n_chars += n_chars
+        node.n_link_chars += n_linked
+        node.first = node.first if node.first and node.first.position < first.position else first
+        node.last = node.last if node.last and node.last.position > last.position else last
+
     for node in nodes:
-        node.n_chars = node.n_link_chars = 0
+        node.n_chars, node.n_link_chars, node.first, node.last = 0, 0, None, None
     for paragraph in paragraphs:
-        paragraph.node.n_chars += len(paragraph.text)
-        paragraph.node.n_link_chars += paragraph.n_link_chars
+        add(paragraph.node, len(paragraph.text), paragraph.n_link_chars, paragraph, paragraph)
     for node in reversed(nodes[1:]):
-        node.parent.n_chars += node.n_chars
-        node.parent.n_link_chars += node.n_link_chars
+        if node.first:
+            add(node.parent, node.n_chars, node.n_link_chars, node.first, node.last)
+
+
+def _mark_posts(nodes: list[_Node]) -> None:
+    """Find like elements that each begin or end with a byline and make up most of their parent."""
+    alike = defaultdict(list)
+    for node in nodes:
+        is_box = node.tag in ("article", "div", "li", "section") and node.first is not node.last
+        if is_box and not node.landmarks and node.link_density <= 0.5:
+            if node.first.is_byline or node.last.is_byline:
+                alike[node.parent, node.tag, node.style].append(node)
+    for (parent, _, style), posts in alike.items():
+        fills_parent = sum(post.n_chars for post in posts) >= 0.7 * parent.n_chars
+        if fills_parent and not parent.landmarks and len(posts) >= (2 if style else 3):
+            parent.in_post = True
+    for node in nodes[1:]:
+        node.in_post |= node.parent.in_post
 
 
-def _pass_points(nodes: list[_Node], paragraphs: list[_Paragraph]) -> None:
-    _total_lengths(nodes, paragraphs)
+def _pass_points(paragraphs: list[_Paragraph]) -> None:
     for paragraph in paragraphs:
         node, text = paragraph.node, paragraph.text
         n_commas = sum(map(text.count, ",，、،"))
         points = min(len(text) / _PARAGRAPH_CHARS, 1) + n_commas + min(len(text) // 100, 3)
+        points *= _POST_SHARE if node.in_post else 1
         is_plain_div = node.tag == "div" and not node.has_blocks and not node.is_content
         container = node.parent if node.tag in _PARAGRAPH_TAGS or is_plain_div else node
+        container.own_points += points
         for share, ancestor in zip(_SHARES_BY_LEVEL, container.upwards()):
             ancestor.points += share * points
 
@@ -197,13 +258,13 @@ def _widened(best: _Node) -> _Node:
 def _continues(sibling: _Node, best: _Node) -> bool:
     """Whether a sibling of the best container belongs to the same article."""
     if sibling.tag == "h1" or (sibling.is_content and sibling.landmarks == {"h1"}):
-        return sibling.position < best.position
+        return sibling.position < best.position and "h1" not in best.landmarks
     if sibling.link_density > 0.25:
         return False
     is_alike = (sibling.tag, sibling.style) == (best.tag, best.style)
-    scores_well = sibling.score >= max(10, _SIBLING_SHARE * best.score)
+    scores_well = sibling.own_points >= max(10, _SIBLING_SHARE * best.points)
     if best.tag in ("article", "main"):
-        return is_alike and sibling.points >= max(10, _SIBLING_SHARE * best.points)
+        return is_alike and scores_well
     if is_alike and (best.style or best.tag == "section"):
         return True
     if sibling.tag in _PARAGRAPH_TAGS or sibling.tag in ("ol", "ul", "table"):

@@ -14,6 +14,7 @@ LINKS = "".join(f'<li><a href="/{i}">{prose(i, 9)}</a>' for i in range(12))
 STORY = f"<h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p>"
 WANTED = f"Title\n\n{A}\n\nShort.\n\n{B}"
 COMMENTS = f"<article><p>{NOISE}</p></article>" * 9
+POSTS = f'<div class="k"><p><a href="/u">reader</a> on 3 May<p>{NOISE}</div>' * 9
 FRAGMENTS = ["<div>x", "<b>", "<a ", '<a b="', "<!--", "</p>", "<script>", "<"]
 
 LAYOUTS = {
@@ -21,6 +22,13 @@ LAYOUTS = {
     f"<aside><p>{NOISE}</aside><footer>{NOISE}</footer>",
     "no hints at all": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>Imprint, terms</div>",
     "comments longer than the story": f'<main><div>{STORY}</div><div id="userComments">{COMMENTS}',
+    "comments known only by their shape": f"<div>{STORY}</div><div>{POSTS}</div>",
+    "comments within the story": f"<article>{STORY}<div><h3>Talk</h3>{POSTS}</div></article>",
+    "clutter known by its title": f"<div><div>{STORY}<div>Advertisement</div></div>"
+    f"<div><h3>9 Comments</h3>{f'<p>{NOISE}' * 9}</div></div>",
+    "an advert before the story": f"<div><div>Advertisement</div>{STORY.replace('h1', 'h2')}</div>",
+    "a notice beside the story": f'<div id="main"><div><p>We count visits, anonymously.</div>'
+    f"<div>{STORY}</div></div>",
     "clutter within the story": f'<article><header><h1>Title</h1></header><p>{A}<div class="ad">'
     f'{NOISE}</div><p>Short.<span class="sponsored">{NOISE}</span><form><p>{NOISE}</form>'
     f'<p hidden>{NOISE}<p style="display: none">{NOISE}<p>{B}<ul>{LINKS}</ul></article>',
