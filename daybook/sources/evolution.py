@@ -24,7 +24,7 @@ def merged(first: T.DataType, second: T.DataType, path: str = "") -> T.DataType:
         for field in first:
             other = others.pop(field.name.lower(), field)
             kind = merged(field.dataType, other.dataType, f"{path}{field.name}.")
-            fields.append(T.StructField(field.name, kind, field.nullable))
+            fields.append(T.StructField(field.name, kind, field.nullable, field.metadata))
         for field in others.values():
             if not field.nullable:
                 raise SchemaError(f"column {path}{field.name} must be nullable: some rows lack it")

@@ -10,6 +10,8 @@ the middle of the swap, the next writer finishes it.
 from __future__ import annotations
 
 import logging
+import posixpath
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -85,18 +87,21 @@ def append_rows(rows: DataFrame, table: Table, *, spread: bool = True) -> Writte
 def append_once(rows: DataFrame, table: Table, receipt_folder: str) -> None:
     """Add rows to the table, unless an earlier call with the same folder has done so.
 
-    The rows are written to that folder, on the table's file system, and their files are then
-    moved into the table. Spark's mark of success stays behind as the receipt, so a repeated call
-    moves only what a stop has left there. No stored row is read.
+    Each attempt writes the rows to a new subfolder of it, on the table's file system, and their
+    files are then moved into the table. Spark's mark of success stays behind as the receipt, so a
+    repeated call moves only what a stop has left there. No stored row is read.
     """
     spark, checked = rows.sparkSession, enforce(rows, table.schema)
     written = None
     with _evolving(spark, table):
-        if not files.exists(spark, f"{receipt_folder}/_SUCCESS"):
+        if receipts := files.matching(spark, receipt_folder, "*/_SUCCESS"):
+            attempt = posixpath.dirname(receipts[0])
+        else:
+            attempt = f"{receipt_folder}/{uuid.uuid4().hex}"
             arranged = partitioning.spread(checked, table.partition_by)
-            written = _write(arranged, replace(table, path=receipt_folder), "replace")
-            files.touch(spark, f"{receipt_folder}/_SUCCESS")
-        files.move_into(spark, receipt_folder, table.path, len(table.partition_by))
+            written = _write(arranged, replace(table, path=attempt), "append")
+            files.touch(spark, f"{attempt}/_SUCCESS")
+        files.move_into(spark, attempt, table.path, len(table.partition_by))
     if written:
         catalog.add_partitions(spark, table, written.partitions)
     else:

@@ -16,6 +16,9 @@ from daybook.session import apply_defaults
 from daybook.sources.scratch import SHARED_FOLDER_SETTING
 from tests.odd_tables import write_odd_tables
 
+# Tiny jobs end before the optimising compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 settings.register_profile(
     "spark", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
@@ -45,6 +48,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
