@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before kept and the folder of the
-input tables. All but the last return documents with their columns unchanged.
+input tables. All but the last return documents with their columns unchanged, extra ones too.
+
+Null and empty texts go in the first stage; a null id, language or source removes nothing. Texts of
+any length are handled whole. Of repeated rows, the third stage keeps one. The fourth then repeats
+rows on purpose, under the same id, and the last numbers them as `copy`. No rows give no rows.
 """
 
 from __future__ import annotations
