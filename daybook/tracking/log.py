@@ -139,7 +139,7 @@ class RunLog:
     def compact(self) -> None:
         """Rewrite each bucket's many small files as a few sorted ones.
 
-        No job may record meanwhile. After a stop, the next call finishes the rewrite.
+        No job may record until this has returned. After a stop, call it again first.
         """
         schema = T.StructType(list(RUNS)).add("bucket", T.LongType())
         runs = Table("run_log", "runs", f"{self.root}/runs", schema, ("bucket",))
