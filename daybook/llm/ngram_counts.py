@@ -52,8 +52,11 @@ def train_kneser_ney(
     Scoring is fast while a machine can cache the model. For a corpus too large for that,
     `prune_singletons` discounts counts of one in full, so that such n-grams need not be stored.
 
-    A task holds about `shard_records` n-grams at once. A null text counts as an empty one, and
-    repeated rows count each time. Without any rows the model knows no token at all.
+    A task holds about `shard_records` n-grams at once, at some 200 bytes each. Scoring visits
+    every shard, so raise that number if the corpus would otherwise need thousands of them.
+
+    A null text counts as an empty one, and repeated rows count each time. Without any rows the
+    model knows no token at all.
     """
     spark = docs.sparkSession
     if order < 1 or not files.is_vacant(spark, folder):

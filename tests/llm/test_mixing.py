@@ -20,6 +20,15 @@ def test_flight_keeps_both_totals_and_every_expectation():
     assert np.abs(flown.mean(0) - chance).max() < 0.05
 
 
+def test_giant_documents_are_decided_in_flight_and_leave_a_small_error():
+    random = np.random.default_rng(0)
+    totals = np.column_stack([np.ones(500), [20_000, 7_000, *random.integers(1, 900, 498)]])
+    chance = np.full(500, 0.4)
+    for _ in range(20):
+        rows_off, words_off = (landing(flight(chance, totals, random), totals) - chance) @ totals
+        assert abs(rows_off) <= 4 and abs(words_off) <= 30
+
+
 def test_landing_picks_the_closest_rounding():
     totals = np.array([[1, 10], [1, 30], [1, 20], [1, 99]])
     assert landing(np.array([0.3, 0.3, 0.4, 1.0]), totals).tolist() == [0, 0, 1, 1]

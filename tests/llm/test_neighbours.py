@@ -45,6 +45,16 @@ def test_recall_and_scores_against_brute_force_also_in_tiles(spark):
     assert search(spark, rows, tile_rows=64) == found
 
 
+def test_clustered_vectors_are_searched_in_a_small_part_of_the_index(spark):
+    random = np.random.default_rng(3)
+    centres = random.standard_normal((200, 32)).repeat(10, axis=0)
+    matrix = centres + 0.3 * random.standard_normal(centres.shape)
+    index = build_index(spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA))
+    homes, probes = index.family.buckets(matrix), index.family.probes(matrix[::50])
+    assert index.sample_recall >= 0.98 and index.rows.count() == len(matrix)
+    assert np.mean([np.isin(homes, visited).any(1) for visited in probes]) < 0.05
+
+
 def test_ties_go_to_small_ids_and_unusable_rows_take_no_part(spark):
     copies = [(i, [1.0, 2.0]) for i in (0, 1, 1, 2, 3, 4, 5, 6, 7, 20)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, 2.0, 3.0]]
