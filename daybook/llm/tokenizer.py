@@ -12,19 +12,21 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from daybook.errors import ConfigError
-from daybook.llm.words import Words, offsets_of, segment_sums
+from daybook.llm.words import Words, as_bytes, offsets_of, segment_sums
 from daybook.llm.workers import ship_library
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 32
+_PACKED = pa.large_binary()
+_MEMO_BYTES = 96 << 20
+_WORDS_PER_CALL = 256
 # Every kind of ASCII white space, between the kinds of characters that tokenizers tell apart.
 _PROBE = " One two\tthree's\n's 4 5\r\n!? ?!\x0b\u0301e\x0cΣ Σ  語 語\n\n"
 
@@ -89,30 +91,29 @@ class Encoder:
     def _parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The packed ids of words or whole texts, and which of them make up each text."""
         if not self.drops_white_space:
-            packed = [self._packed(text) for text in texts.to_pylist()]
+            packed = [np.array(self._encode(text), TOKEN).tobytes() for text in texts.to_pylist()]
             positions = np.arange(len(texts) + 1)
-            return pa.array(packed, pa.large_binary()), positions[:-1], positions
-        words, known = Words.of(texts), self._known_words
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        packed = [known.get(word) or self._learn(word) for word in distinct]
-        return pa.array(packed, pa.large_binary()), words.codes, words.offsets
+            return pa.array(packed, _PACKED), positions[:-1], positions
+        words = Words.of(texts)
+        return self._memo.recall(words.distinct, self._encode_words), words.codes, words.offsets
 
     @staticmethod
     def _lengths(parts: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return segment_sums(pc.binary_length(parts).to_numpy()[codes], offsets) // TOKEN.itemsize
 
-    def _learn(self, word: str) -> bytes:
-        packed = self._packed(word)
-        if len(self._known_words) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-            self._known_words[word] = packed
-        return packed
-
-    def _packed(self, text: str) -> bytes:
-        return np.array(self._encode(text), TOKEN).tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ids, lengths = [], [np.empty(0, np.int64)]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        parts = offsets_of(np.concatenate(lengths)) * TOKEN.itemsize, np.array(ids, TOKEN)
+        return pa.Array.from_buffers(_PACKED, len(words), [None, *map(pa.py_buffer, parts)])
 
     @cached_property
-    def _known_words(self) -> dict[str, bytes]:
-        return {}
+    def _memo(self) -> _Memo:
+        return _Memo()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -126,3 +127,33 @@ class Encoder:
         if self.suffix == ".model":
             return SentencePieceProcessor(model_proto=self.content).encode
         return lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+class _Memo:
+    """The ids of the words that a worker has met, in a third of the room that a dict would take.
+
+    Hashes only find a word's place; the word itself is then compared.
+    """
+
+    def __init__(self) -> None:
+        self._words = self._ids = pa.array([b""], _PACKED)
+        self._hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of distinct words. New ones are encoded, and kept while there is room."""
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words)), np.uint64, len(words))
+        order = np.argsort(hashes)
+        slots = np.empty_like(order)
+        slots[order] = np.searchsorted(self._hashes, hashes[order])
+        places = self._places.take(slots, mode="clip")
+        differs = pc.not_equal(self._words.take(places), words.cast(_PACKED))
+        new = order[differs.to_numpy(zero_copy_only=False)[order]]
+
+        places[new] = len(self._ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, encode(words.take(new))])
+        if ids.nbytes + self._words.nbytes <= _MEMO_BYTES:
+            self._ids = ids
+            self._words = pa.concat_arrays([self._words, words.take(new).cast(_PACKED)])
+            self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+            self._places = np.insert(self._places, slots[new], places[new])
+        return ids.take(places)
