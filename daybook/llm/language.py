@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from daybook.errors import ConfigError
 from daybook.llm.words import Words, offsets_of, ranges, segment_sums, text_or_empty
-from daybook.llm.workers import CHUNK_BYTES, chunks, map_texts, ship_library, struct_array
+from daybook.llm.workers import chunks, map_texts, ship_library, struct_array
 
 UNDETERMINED = "und"
 # With half a megabyte of weights for each, this bounds the model that is broadcast.
@@ -57,6 +57,8 @@ _N_SCRIPTS = len(SCRIPT_RANGES) + 2
 _MIN_SCRIPT_SHARE = 0.02
 _FEATURE_BITS = 17
 _N_FEATURES = 2**_FEATURE_BITS
+# The bytes of text that are labelled at once, times the number of languages.
+_LANGUAGE_BYTES = 8 << 20
 _EXCLUDED = -1e4
 _SPREAD = np.uint32(0x9E3779B1)
 _LABELS = "lang string, score double, spans array<struct<start: long, end: long, lang: string>>"
@@ -258,7 +260,7 @@ def _labels(docs: DataFrame, model: LanguageModel, penalty: float, text_column:
         lambda texts: shared.value.label(texts, penalty),
         _LABELS,
         text_or_empty(text_column),
-        CHUNK_BYTES // -(-len(model.languages) // 4),
+        _LANGUAGE_BYTES // max(len(model.languages), 4),
     )
 
 

@@ -126,7 +126,8 @@ class Encoder:
     def _encode(self) -> Callable[[str], list[int]]:
         if self.suffix == ".model":
             return SentencePieceProcessor(model_proto=self.content).encode
-        return lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
+        tokenizer = self._tokenizer
+        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class _Memo:
@@ -156,4 +157,6 @@ class _Memo:
             self._words = pa.concat_arrays([self._words, words.take(new).cast(_PACKED)])
             self._hashes = np.insert(self._hashes, slots[new], hashes[new])
             self._places = np.insert(self._places, slots[new], places[new])
+        # Arrow would hold on to the room of every earlier, smaller copy.
+        pa.default_memory_pool().release_unused()
         return ids.take(places)

@@ -63,7 +63,10 @@ def map_texts(
     """The column that `function` computes from chunks of non-null texts."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
+        results = [function(chunk) for chunk in chunks(texts, chunk_bytes)]
+        # A worker outlives its task, and would otherwise keep its peak through later stages.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     ship_library(spark)
     return F.arrow_udf(in_chunks, return_type)(text)
