@@ -1,8 +1,8 @@
-"""Publishing, repairing and archiving the output table."""
+"""Looking after stored tables: publishing, repairs, archives, history, rollback and erasure."""
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from daybook.concurrency import run_together
 from daybook.jobs import shared_sql as sql
 from daybook.jobs.workspace import Workspace
+from daybook.operators.conform import stamp_date
 from daybook.operators.partitions import summarize
 from daybook.plans.history import LABEL_HISTORY, apply_snapshots
+from daybook.plans.incremental import erase_keys
 from daybook.plans.load import MEASURES
 from daybook.plans.maintenance import publish, repair
+from daybook.plans.versions import VersionedTable
+from daybook.sources.sinks import replace_table
 from daybook.sources.tables import read_table
+from daybook.streaming.feed import LANDED_LINES
 from daybook.tasks import ARCHIVE, archive_output
 
 
@@ -108,3 +113,42 @@ LABEL_PERIODS_SQL = """
         FROM labelled JOIN days USING (dt))
     GROUP BY foo, bar, stretch
 """
+
+
+def rollback_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the labelled batch, then the rebuild, undo the latter, and summarise every version."""
+    workspace = Workspace(spark, data_dir)
+    config = workspace.config()
+    table = VersionedTable(spark, workspace.output_holding(config))
+    good = table.load(stamp_date(workspace.labelled_batch(), config.execution_date))
+    table.load(workspace.read("measure_rebuild"))
+    numbers = range(table.roll_back(good) + 1)
+    versions = [table.read(number).withColumn("version", F.lit(number)) for number in numbers]
+    return summarize(reduce(DataFrame.union, versions), ["version", "dt"], "bar", label="foo")
+
+
+VERSION_SUMMARIES_SQL = f"""
+    WITH good AS {sql.overwritten_sql("measure_history", sql.STAMPED_BATCH)}
+    SELECT version, dt, count(*) AS n_rows, count(DISTINCT foo) AS n_labels,
+        {sql.MEAN_BAR} AS avg_bar
+    FROM (
+        SELECT 0 AS version, bar, foo, dt FROM measure_history
+        UNION ALL SELECT unnest([1, 3]), * FROM good
+        UNION ALL SELECT 2, * FROM {sql.overwritten_sql("good", "measure_rebuild")})
+    GROUP BY version, dt
+"""
+
+
+def erase_listed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feed by day of arrival, erase every delivery of its voided lines; read it back."""
+    workspace = Workspace(spark, data_dir)
+    feed, table = workspace.read("store_transactions"), workspace.config().table(LANDED_LINES)
+    replace_table(feed.withColumn("dt", F.to_date("received_at")), table)
+    erase_keys(feed.where("units = '0'"), table, "line_id")
+    return read_table(spark, table)
+
+
+UNERASED_LINES_SQL = """
+    SELECT *, received_at::DATE AS dt FROM store_transactions
+    WHERE line_id NOT IN (SELECT line_id FROM store_transactions WHERE units = '0')
+"""

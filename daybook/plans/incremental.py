@@ -17,7 +17,7 @@ from daybook.operators.filters import is_one_of
 from daybook.sources import catalog
 from daybook.sources.partitioning import decode_seen, partitions_seen
 from daybook.sources.scratch import Scratch
-from daybook.sources.sinks import drop_partitions, overwrite_partitions
+from daybook.sources.sinks import overwrite_partitions, rewrite_partitions
 from daybook.sources.tables import Layout, Table, read_table
 from daybook.tracking.log import record_run, recorded_runs
 
@@ -103,7 +103,7 @@ def merge_latest(increment: DataFrame, table: Table, key: str, precedence: Seque
         .select(key, "winner.*")
     )
     carried = stored.where(~in_range).unionByName(stored.where(in_range).join(keys, key, "anti"))
-    _rewrite(winners.unionByName(carried), table, affected)
+    rewrite_partitions(winners.unionByName(carried), table, affected)
     return affected
 
 
@@ -125,7 +125,7 @@ def add_once(
         due = touched - {value for (value,) in applied}
         both = stored.select(sums.columns).union(sums).where(is_one_of(column, due))
         totals = both.groupBy(column, *keys).agg(*combined).withColumn("piece", F.lit(number))
-        _rewrite(totals, table, due)
+        rewrite_partitions(totals, table, due)
 
 
 def upsert_rows(spark: SparkSession, rows: DataFrame, table: Table, keys: Sequence[str]) -> set:
@@ -147,18 +147,26 @@ def upsert_rows(spark: SparkSession, rows: DataFrame, table: Table, keys: Sequen
             .where(is_one_of(column, affected))
             .join(rows, [column, *keys], "left_anti")
         )
-        _rewrite(kept.unionByName(rows, allowMissingColumns=True), table, affected)
+        rewrite_partitions(kept.unionByName(rows, allowMissingColumns=True), table, affected)
     return affected
 
 
-def _rewrite(rows: DataFrame, table: Table, affected: Collection) -> None:
-    """Make `rows` the whole of the affected partitions, also of those that they leave empty."""
-    if not affected:
-        return
-    written = overwrite_partitions(rows, table)
-    emptied = {(value,) for value in affected} - set(written.partitions)
-    if emptied:
-        drop_partitions(rows.sparkSession, table, emptied)
+def erase_keys(listed: DataFrame, table: Table, key: str) -> set:
+    """Delete every row whose `key` is listed, and return the values of the partitions rewritten.
+
+    Only partitions that hold a listed key are rewritten, and one that is left empty is dropped.
+    Erased rows are copied nowhere. After a stop, call this again with the same list.
+    """
+    spark, column = listed.sparkSession, table.partition_column
+    table = catalog.as_stored(spark, table)
+    stored = read_table(spark, table)
+    with Scratch(spark) as scratch:
+        keys = scratch.store(listed.select(key).distinct())
+        holding = stored.join(keys, key, "semi").select(column).distinct()
+        affected = {value for (value,) in holding.collect()}
+        kept = stored.where(is_one_of(column, affected)).join(keys, key, "anti")
+        rewrite_partitions(kept, table, affected)
+    return affected
 
 
 def _processed_until(spark: SparkSession, config: JobConfig, table: Table) -> datetime | None:

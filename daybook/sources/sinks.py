@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
@@ -77,6 +77,15 @@ def overwrite_partition(
     return _write_registered(checked, table, "overwrite", metrics, partition)
 
 
+def rewrite_partitions(rows: DataFrame, table: Table, values: Collection) -> None:
+    """Make `rows` the whole of the partitions with these values, dropping those left empty."""
+    if not values:
+        return
+    written = overwrite_partitions(rows, table)
+    if emptied := {(value,) for value in values} - set(written.partitions):
+        drop_partitions(rows.sparkSession, table, emptied)
+
+
 def append_rows(rows: DataFrame, table: Table, *, spread: bool = True) -> Written:
     """Add rows to the table. Unlike an overwrite, a repeated append stores them twice."""
     checked = enforce(rows, table.schema)

@@ -1,6 +1,7 @@
 """Restating totals and merging versions."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from daybook import Layout, read_location, read_table
 from daybook.plans import incremental
-from daybook.plans.incremental import merge_latest, restate, upsert_rows
+from daybook.plans.incremental import erase_keys, merge_latest, restate, upsert_rows
+from daybook.sources import sinks
 from daybook.sources.local import small_frame
-from tests.support import assert_rows, data_files, march
+from tests.support import assert_rows, data_files, march, scratch_folders
 
 TOTALS = Layout("totals", StructType().add("day", "date", False).add("total", "long"), ("day",))
 FINAL_TOTALS = [(march(1), 1), (march(2), 6), (march(3), 8)]
@@ -87,8 +89,26 @@ def test_a_merge_spares_other_partitions_and_heals_after_a_stop(spark, config, m
     merge(spark, table, (1, 1, 1), (2, 1, 9))
     bystander = data_files(f"{table.path}/day=2023-03-09")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(incremental, "drop_partitions", stop)
+        patch.setattr(sinks, "drop_partitions", stop)
         merge(spark, table, (1, 2, 2))
     assert merge(spark, table, (1, 2, 2)) == {march(1), march(2)}
     assert_rows(read_table(spark, table), [(1, 2, march(2)), (2, 1, march(9))])
     assert data_files(f"{table.path}/day=2023-03-09") == bystander
+
+
+def test_an_erasure_leaves_no_copy_and_finishes_after_a_stop(spark, config, monkeypatch):
+    table = config.table(VERSIONS)
+    merge(spark, table, (1, 1, 1), (2, 1, 2), (3, 1, 2), (4, 1, 9))
+    bystander, scratch = data_files(f"{table.path}/day=2023-03-09"), scratch_folders(spark)
+    listed = small_frame(spark, [(1,), (2,), (2,), (77,), (None,)], "id bigint")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(sinks, "drop_partitions", stop)
+        erase_keys(listed, table, "id")
+    assert erase_keys(listed, table, "id") == {march(1)}
+    assert erase_keys(listed, table, "id") == erase_keys(listed.limit(0), table, "id") == set()
+
+    for rows in (read_table(spark, table), read_location(spark, table.path)):
+        assert_rows(rows, [(3, 1, march(2)), (4, 1, march(9))])
+    assert data_files(f"{table.path}/day=2023-03-09") == bystander
+    assert len(list(Path(config.location).rglob("*.parquet"))) == 2
+    assert scratch_folders(spark) == scratch

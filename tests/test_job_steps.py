@@ -13,6 +13,7 @@ from daybook.models.forecast import load_forecast
 from daybook.plans import incremental
 from daybook.retail.feed import FEED, FLAT_FEED, QUARANTINE, quarantine
 from daybook.retail.sales import restate_daily_totals
+from daybook.sources import sinks
 from daybook.sources.catalog import register
 from daybook.sources.local import small_frame
 from tests.support import assert_rows, march, plan_of
@@ -121,7 +122,8 @@ def test_incremental_updates_push_their_filters_to_the_scan(spark, config, monke
         return overwrite_partitions(rows, table)
 
     plans, overwrite_partitions = [], incremental.overwrite_partitions
-    monkeypatch.setattr(incremental, "overwrite_partitions", spying)
+    for module in (incremental, sinks):
+        monkeypatch.setattr(module, "overwrite_partitions", spying)
     lines = [line(1, march(1)), line(7, march(2), received=datetime(2023, 4, 9))]
     replace_table(small_frame(spark, lines, FEED.schema), config.table(FLAT_FEED))
 

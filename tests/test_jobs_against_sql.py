@@ -70,6 +70,8 @@ STATEMENTS = {
     maintenance.audited_publish: maintenance.PUBLISH_DECISIONS_SQL,
     maintenance.repair_differing_partitions: maintenance.REPAIR_ACTIONS_SQL,
     maintenance.label_history_load: maintenance.LABEL_PERIODS_SQL,
+    maintenance.rollback_bad_load: maintenance.VERSION_SUMMARIES_SQL,
+    maintenance.erase_listed_lines: maintenance.UNERASED_LINES_SQL,
     maintenance.archive_old_partitions: maintenance.ARCHIVED_DATES_SQL,
     streams.stream_ingest_transactions: streams.LANDED_LINES_SQL,
     streams.stream_daily_totals: streams.DAILY_SKU_TOTALS_SQL,
