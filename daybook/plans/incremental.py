@@ -87,23 +87,23 @@ def merge_latest(increment: DataFrame, table: Table, key: str, precedence: Seque
     receiving, lows, highs = zip(*spans)
     key_type = table.schema[key].dataType
     bounds = (F.expr(literal(bound)).cast(key_type) for bound in (min(lows), max(highs)))
-    in_range, keys = F.col(key).between(*bounds), arriving.select(key).distinct()
-    stored = read_table(spark, table)
-    holding = stored.where(in_range).join(keys, key, "semi").select(column).distinct()
-    affected = {*receiving, *(value for (value,) in holding.collect())}
-
-    stored = stored.where(is_one_of(column, affected))
+    in_range, stored = F.col(key).between(*bounds), read_table(spark, table)
     others = [name for name in table.schema.names if name != key and name not in precedence]
-    winners = (
-        stored.where(in_range)
-        .join(keys, key, "semi")
-        .unionByName(arriving, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(F.max(F.struct(*precedence, *others)).alias("winner"))
-        .select(key, "winner.*")
-    )
-    carried = stored.where(~in_range).unionByName(stored.where(in_range).join(keys, key, "anti"))
-    rewrite_partitions(winners.unionByName(carried), table, affected)
+    with Scratch(spark) as scratch:
+        # Once stored, the few contested keys are known to be small enough for a broadcast.
+        contested = stored.where(in_range).join(arriving.select(key).distinct(), key, "semi")
+        contested, holding = _stored(contested.select(key, column), table, scratch)
+        affected, keys = holding.union(receiving), contested.select(key)
+        winners = (
+            stored.where(in_range & is_one_of(column, holding))
+            .join(keys, key, "semi")
+            .unionByName(arriving, allowMissingColumns=True)
+            .groupBy(key)
+            .agg(F.max(F.struct(*precedence, *others)).alias("winner"))
+            .select(key, "winner.*")
+        )
+        carried = stored.where(is_one_of(column, affected)).join(keys, key, "anti")
+        rewrite_partitions(winners.unionByName(carried), table, affected)
     return affected
 
 
@@ -115,10 +115,9 @@ def add_once(
     Every row of a partition has the last number applied to it in the column `piece`, so
     partitions that a stopped attempt has already replaced are skipped. Numbers must not fall.
     """
-    spark, column, seen = sums.sparkSession, table.partition_column, Observation()
+    spark, column = sums.sparkSession, table.partition_column
     with Scratch(spark) as scratch:
-        sums = scratch.store(sums.observe(seen, partitions_seen(table).alias("partitions")))
-        touched = {value for (value,) in decode_seen(table, seen.get["partitions"])}
+        sums, touched = _stored(sums, table, scratch)
         table = catalog.as_stored(spark, table)
         stored = read_table(spark, table).where(is_one_of(column, touched))
         applied = stored.where(F.col("piece") >= number).select(column).distinct().collect()
@@ -134,13 +133,12 @@ def upsert_rows(spark: SparkSession, rows: DataFrame, table: Table, keys: Sequen
     The rows are computed once, and the table is rewritten in `spark`, which need not be their
     own session. Repeating the call changes nothing. Returns the rewritten partitions' values.
     """
-    column, seen = table.partition_column, Observation()
+    column = table.partition_column
     if any(table.schema[name].nullable for name in (column, *keys)):
         raise SchemaError(f"{column} and {list(keys)} must be declared as not null to be a key")
     rows = enforce(rows, table.schema)
     with Scratch(spark) as scratch, reporting_rejections():
-        rows = scratch.store(rows.observe(seen, partitions_seen(table).alias("partitions")))
-        affected = {value for (value,) in decode_seen(table, seen.get["partitions"])}
+        rows, affected = _stored(rows, table, scratch)
         table = catalog.as_stored(spark, table)
         kept = (
             read_table(spark, table)
@@ -169,6 +167,13 @@ def erase_keys(listed: DataFrame, table: Table, key: str) -> set:
     return affected
 
 
+def _stored(rows: DataFrame, table: Table, scratch: Scratch) -> tuple[DataFrame, set]:
+    """The rows computed once, and their values of the table's partition column."""
+    seen = Observation()
+    rows = scratch.store(rows.observe(seen, partitions_seen(table).alias("partitions")))
+    return rows, {value for (value,) in decode_seen(table, seen.get["partitions"])}
+
+
 def _processed_until(spark: SparkSession, config: JobConfig, table: Table) -> datetime | None:
     earlier = recorded_runs(spark, config).where(F.col("tags.restated") == str(table))
     return earlier.selectExpr("max(CAST(tags.processed_until AS timestamp_ntz))").first()[0]

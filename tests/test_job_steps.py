@@ -124,7 +124,8 @@ def test_incremental_updates_push_their_filters_to_the_scan(spark, config, monke
     plans, overwrite_partitions = [], incremental.overwrite_partitions
     for module in (incremental, sinks):
         monkeypatch.setattr(module, "overwrite_partitions", spying)
-    lines = [line(1, march(1)), line(7, march(2), received=datetime(2023, 4, 9))]
+    april = datetime(2023, 4, 9)
+    lines = [line(1, march(1)), line(7, march(1)), line(7, march(2), received=april)]
     replace_table(small_frame(spark, lines, FEED.schema), config.table(FLAT_FEED))
 
     restate_daily_totals(spark, config, until=datetime(2023, 3, 5))
