@@ -11,10 +11,13 @@ after its `<`. So no content can forge a turn, and all other content is left as
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.words import text_or_empty
+from daybook.operators.ordered import with_running_totals
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 
@@ -32,33 +35,69 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\(?={_MARKER_REST})", "<")
 
 
+def format_turns(
+    turns: DataFrame, *, trainable_role: str = "assistant", split: bool | None = None
+) -> DataFrame:
+    """Each turn of a table of `conv_id`, `turn`, `role` and `text`, written out once and placed.
+
+    The result has `conv_id`, `n_turns` (those so far), `written`, and `end`, the length of the
+    conversation so far. A reply also has `loss_start` and `loss_end`, and so stands for its
+    example without holding the context. No conversation is gathered, and a huge one is placed by
+    many tasks; `split` is as in `daybook.operators.ordered`.
+
+    A null role or text is empty. Turns go by `turn`, null last, then by role and text; repeated
+    rows are separate turns. Rows without `conv_id` form one conversation. Other columns are
+    ignored, and no rows give no rows.
+    """
+    role, text = escape(F.col("role")), escape(F.col("text"))
+    written = F.concat(F.lit(TURN_START), role, F.lit(TEXT_START), text, F.lit(TURN_END))
+    measured = turns.select(
+        "conv_id", "turn", *(text_or_empty(name).alias(name) for name in ("role", "text"))
+    ).withColumns({"unnumbered": F.isnull("turn"), "turns": F.lit(1), "chars": F.length(written)})
+    # Rows that tie in this order are equal, so it does not matter which of them comes first.
+    order = ["unnumbered", "turn", "role", "text"]
+    placed = with_running_totals(measured, ["conv_id"], order, ["turns", "chars"], split=split)
+
+    is_reply, start = F.col("role") == trainable_role, F.col("chars_before")
+    text_start, end = start + len(TURN_START + TEXT_START) + F.length(role), start + F.col("chars")
+    return placed.select(
+        "conv_id",
+        (F.col("turns_before") + 1).alias("n_turns"),
+        written.alias("written"),
+        F.when(is_reply, text_start).alias("loss_start"),
+        F.when(is_reply, end - len(TURN_END)).alias("loss_end"),
+        end.alias("end"),
+    )
+
+
 def expand_replies(
     turns: DataFrame,
     *,
     trainable_role: str = "assistant",
     keep_unanswered: bool = False,
     examples_per_task: int = 64,
+    per_conversation: Callable[[DataFrame], DataFrame] = lambda examples: examples,
 ) -> DataFrame:
-    """One example per reply in a table of `conv_id`, `turn`, `role` and `text`.
-
-    The result has `conv_id`, `n_turns`, `text`, `loss_start` and `loss_end`; the mask covers the
-    code points from `loss_start` (counted from 0) up to `loss_end`. With `keep_unanswered`, a
-    conversation that does not end in a reply also gives its whole text, with an empty mask.
+    """One example per reply. Awkward rows are treated as in `format_turns`.
 
-    A null role or text is empty. Turns go by `turn`, null last, then by role and text; repeated
-    rows are separate turns. Rows without `conv_id` form one conversation. Other columns are
-    ignored, and no rows give no examples.
+    The result has `conv_id`, `n_turns`, `text`, `loss_start`, `loss_end` and `is_last` for the
+    longest of a conversation; the mask covers the code points from `loss_start` (counted from 0)
+    up to `loss_end`. With `keep_unanswered`, a conversation that does not end in a reply also
+    gives its whole text, with an empty mask.
 
     The output is quadratic in a conversation's length, so one with over `examples_per_task`
-    replies is expanded by several tasks. Its last example holds all its turns and must fit a row.
+    replies is expanded by several tasks. Its last example holds all its turns and must fit a row;
+    `format_turns` has no such limit. A further step that groups the examples by `conv_id` can be
+    given as `per_conversation`: it then shuffles only those of the long conversations.
     """
-    conversations = _rendered(turns, trainable_role)
+    conversations = _gathered(format_turns(turns, trainable_role=trainable_role))
+    last = F.try_element_at("targets", F.lit(-1))["n_turns"]
     if keep_unanswered:
-        end = F.length("text").cast("long")
-        whole = _target(F.col("n_turns"), end, end, end)
-        answered = F.try_element_at("targets", F.lit(-1))["n_turns"] == F.col("n_turns")
+        whole = _target(F.col("n_turns"), *[F.col("n_chars")] * 3)
+        answered = last == F.col("n_turns")
         targets = F.when(answered, F.col("targets")).otherwise(F.array_append("targets", whole))
         conversations = conversations.withColumn("targets", targets)
+    conversations = conversations.select("conv_id", "text", "targets", last.alias("last"))
 
     is_long = F.size("targets") > examples_per_task
     firsts = F.sequence(F.lit(1), F.size("targets"), F.lit(examples_per_task))
@@ -67,15 +106,9 @@ def expand_replies(
         .withColumn("first", F.explode(firsts))
         .withColumn("targets", F.slice("targets", F.col("first"), examples_per_task))
         .repartition("conv_id", "first")
-        .drop("first")
-    )
-    return (
-        conversations.where(~is_long)
-        .unionByName(spread)
-        .select("conv_id", "text", F.inline("targets"))
-        .withColumn("text", F.left("text", "end"))
-        .select("conv_id", "n_turns", "text", "loss_start", "loss_end")
     )
+    short, long = (per_conversation(_examples(x)) for x in (conversations.where(~is_long), spread))
+    return short.unionByName(long)
 
 
 def parse_turns(text: Column) -> Column:
@@ -101,45 +134,53 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     longest example; `loss_chars` and `loss_sha256` from all masked text in order;
     `formatted_chars` is the length of all examples together.
     """
-    replies = F.collect_list(F.struct("n_turns", trainable_text().alias("text")))
-    gathered = examples.groupBy("conv_id").agg(
-        parse_turns(F.max_by("text", "n_turns")).alias("turns"),
-        F.array_join(F.sort_array(replies)["text"], "").alias("loss"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
+    turns = F.when(F.col("is_last"), parse_turns(F.col("text")))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return gathered.select(
+    # Only the replies reach the aggregation; the contexts are digested or left behind before it.
+    read_back = examples.withColumn("turns", turns).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
+        F.when(F.col("is_last"), F.size("turns")).cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.struct("n_turns", trainable_text().alias("text")).alias("reply"),
+        F.length("text").alias("n_chars"),
+    )
+    gathered = read_back.groupBy("conv_id").agg(
+        F.max("n_turns").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
+        F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("loss"),
+        F.sum("n_chars").alias("formatted_chars"),
+    )
+    return gathered.select(
+        "conv_id",
+        "n_turns",
+        "turns_sha256",
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
-def _rendered(turns: DataFrame, trainable_role: str) -> DataFrame:
-    """Each conversation formatted once, with the places of its replies as `targets`."""
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    role, text = escape(F.col("role")), F.col("escaped")
-    placed = (
-        turns.select("conv_id", "turn", *(text_or_empty(c).alias(c) for c in ("role", "text")))
-        .withColumn("n_turns", F.row_number().over(in_order))
-        .withColumn("escaped", escape(F.col("text")))
-        .withColumn(
-            "written", F.concat(F.lit(TURN_START), role, F.lit(TEXT_START), text, F.lit(TURN_END))
-        )
-        .withColumn("end", F.sum(F.length("written")).over(so_far))
-    )
-    loss_end = F.col("end") - len(TURN_END)
-    target = _target(F.col("n_turns"), loss_end - F.length(text), loss_end, F.col("end"))
+def _gathered(formatted: DataFrame) -> DataFrame:
+    """Each conversation as one `text`, with the places of its replies as `targets`."""
+    target = _target(*map(F.col, ("n_turns", "loss_start", "loss_end", "end")))
     written = F.sort_array(F.collect_list(F.struct("n_turns", "written")))["written"]
-    targets = F.collect_list(F.when(F.col("role") == trainable_role, target))
-    return placed.groupBy("conv_id").agg(
+    return formatted.groupBy("conv_id").agg(
         F.max("n_turns").alias("n_turns"),
+        F.max("end").alias("n_chars"),
         F.array_join(written, "").alias("text"),
-        F.sort_array(targets).alias("targets"),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("loss_end"), target))).alias("targets"),
+    )
+
+
+def _examples(conversations: DataFrame) -> DataFrame:
+    """For each of the `targets`, the conversation's text up to its end."""
+    return conversations.select("conv_id", "text", "last", F.inline("targets")).select(
+        "conv_id",
+        "n_turns",
+        F.left("text", "end").alias("text"),
+        "loss_start",
+        "loss_end",
+        (F.col("n_turns") == F.col("last")).alias("is_last"),
     )
 
 

@@ -5,7 +5,14 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from daybook.llm.chat import audit_examples, escape, expand_replies, parse_turns, unescape
+from daybook.llm.chat import (
+    audit_examples,
+    escape,
+    expand_replies,
+    format_turns,
+    parse_turns,
+    unescape,
+)
 from tests.llm.support import AWKWARD_TEXTS, plan_of, with_clashing_columns
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -59,5 +66,28 @@ def test_a_long_conversation_is_expanded_alike_by_several_tasks(spark):
     assert sorted(size for (size,) in sizes) == list(range(2, 41, 2))
 
 
+def test_a_huge_conversation_is_placed_in_slices_as_in_one_task(spark):
+    rows = [(None, i // 3, ("user", "assistant")[i % 2], "<turn>é" * (i % 2)) for i in range(300)]
+    turns = spark.createDataFrame([*rows, (1, None, "assistant", None)], SCHEMA)
+    sliced, whole = (
+        format_turns(turns, split=split).orderBy("conv_id", "n_turns").collect()
+        for split in (True, False)
+    )
+    assert sliced == whole
+    assert [turn.n_turns for turn in sliced] == [*range(1, 301), 1]
+    text = "".join(turn.written for turn in sliced)
+    masked = [text[turn.loss_start : turn.loss_end] for turn in sliced[:-1] if turn.loss_end]
+    assert masked == ["<\\turn>é"] * 150
+
+
+def test_a_step_per_conversation_shuffles_only_the_long_ones_again(spark):
+    rows = [(i // 30, i, ("user", "assistant")[i % 2], f"t{i}") for i in range(35)]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    audits = expand_replies(turns, examples_per_task=3, per_conversation=audit_examples)
+    short_branch = [line for line in plan_of(audits).splitlines() if line.lstrip().startswith(":")]
+    assert sum("Exchange" in line for line in short_branch) == 1
+    assert sorted(audits.collect()) == sorted(audit_examples(expand_replies(turns)).collect())
+
+
 def test_no_turns_give_no_examples(spark):
     assert expand_replies(spark.createDataFrame([], SCHEMA), keep_unanswered=True).isEmpty()
