@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import WeeklySchedule
-from daybook.functions.masking import mask_settings
+from daybook.functions.masking import MASK, mask_settings
 from daybook.functions.metrics import is_finite, median_of
 from daybook.functions.parsing import iso_day
 from daybook.functions.quoting import identifier, literal
@@ -241,10 +241,18 @@ def scrub(runs: DataFrame) -> DataFrame:
 
 
 def masked_tags(original: DataFrame, scrubbed: DataFrame) -> DataFrame:
-    """Every tag of a scrubbed history, and whether it differs from the original."""
+    """Every tag of a scrubbed history, and whether it differs from the original.
+
+    A changed value holds the mask, so only the rare originals that already held it are joined.
+    """
+    before, after = (
+        runs.selectExpr("run_id", "explode(tags) AS (tag_name, tag_value)")
+        for runs in (original, scrubbed)
+    )
+    holds_mask = F.col("tag_value").contains(MASK).eqNullSafe(True)
+    lookalikes = before.where(holds_mask).withColumn("unchanged", F.lit(True))
     return (
-        scrubbed.join(original.selectExpr("run_id", "tags AS original"), "run_id")
-        .selectExpr("run_id", "original", "explode(tags) AS (tag_name, tag_value)")
-        .withColumn("masked", F.expr("NOT (tag_value <=> try_element_at(original, tag_name))"))
-        .drop("original")
+        after.join(Scratch(original.sparkSession).store(lookalikes), after.columns, "left")
+        .withColumn("masked", holds_mask & F.isnull("unchanged"))
+        .drop("unchanged")
     )

@@ -89,3 +89,17 @@ def test_a_workflow_summary_is_the_same_when_its_runs_are_sliced(spark, odd_data
     runs = spark.read.parquet(f"{odd_data}/run_records.parquet")
     sliced = reports.workflow_summary(runs, split=True)
     assert_rows(sliced, reports.workflow_summary(runs, split=False))
+
+
+def test_a_tag_that_already_held_the_mask_counts_as_masked_only_if_it_changes(spark):
+    # The credentials are made up for the test.
+    changed = {"token": "abc", "url": "db://me:pw@host", "both": "*** db://me:pw@host"}
+    kept = {"secret": "***", "safe_url": "db://me:***@host", "password": None, "env": "dev"}
+    runs = spark.createDataFrame(
+        [("a", changed | kept), ("b", {"token": "***"}), ("c", None)],
+        "run_id string, tags map<string, string>",
+    )
+    tags = reports.masked_tags(runs, reports.scrub(runs))
+    assert "hashpartitioning" not in plan_of(tags)
+    found = {(tag.run_id, tag.tag_name): tag.masked for tag in tags.collect()}
+    assert found == {("b", "token"): False, **{("a", n): n in changed for n in changed | kept}}
