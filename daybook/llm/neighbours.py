@@ -129,8 +129,8 @@ def build_index(
     *,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    n_tables: int = 8,
-    n_probes: int = 96,
+    n_tables: int = 3,
+    n_probes: int = 256,
     target_recall: float = 0.98,
     sample_size: int = 200,
     seed: int = 1,
@@ -138,7 +138,8 @@ def build_index(
     """Hash every row for searches of `k` neighbours that visit `n_probes` buckets per table.
 
     The bucket width is the smallest that reaches `target_recall` for `sample_size` rows, whose
-    true neighbours among all rows are found in one scan.
+    true neighbours among all rows are found in one scan. A search shuffles every vector once for
+    each table, so recall is better bought with probes than with tables.
 
     Rows take no part if their id is null, or their vector is null, zero, not of the most common
     length, or has a null or non-finite component. Repeated rows count once. Identical vectors
@@ -150,14 +151,12 @@ def build_index(
     usable = _usable(vectors, id_column, vector_column)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    among_copies = F.row_number().over(Window.partitionBy("vector").orderBy("member"))
-    rows = usable.where(F.size("vector") == dimensions).distinct()
-    rows = rows.withColumn("copy", among_copies).where(F.col("copy") <= k + 1).drop("copy")
+    rows = usable.where(F.size("vector") == dimensions)
 
     n_projections = max(6, round(math.log2(n_rows + 1)))
     family = HashFamily.draw(n_tables, n_projections, dimensions, n_probes, seed)
     with Scratch(spark) as scratch:
-        rows = scratch.store(rows)
+        rows = scratch.store(_first_copies(rows, k + 1, scratch))
         family, recall = _tuned(family, *_true_pairs(rows, k, sample_size, seed), target_recall)
         hashed = Scratch(spark).store(_with_keys(rows, family.buckets))
     return NeighbourIndex(hashed, n_rows, family, recall, k)
@@ -171,6 +170,16 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return rows.where(F.isnotnull("member") & finite & F.exists("vector", lambda x: x != 0))
 
 
+def _first_copies(rows: DataFrame, n_copies: int, scratch: Scratch) -> DataFrame:
+    """The `n_copies` smallest ids of each vector. Only vectors whose hash repeats are shuffled."""
+    hashed = rows.withColumn("hash", F.xxhash64("vector"))
+    repeated = scratch.store(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    among_copies = F.row_number().over(Window.partitionBy("vector").orderBy("member"))
+    copies = hashed.join(repeated, "hash", "semi").select(rows.columns).distinct()
+    first = copies.withColumn("copy", among_copies).where(F.col("copy") <= n_copies).drop("copy")
+    return hashed.join(repeated, "hash", "anti").select(rows.columns).union(first)
+
+
 def _with_keys(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Add `keys`: for each table, the buckets that a row lies in or visits."""
 
