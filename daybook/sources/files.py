@@ -48,6 +48,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create or overwrite a small JSON file."""
     write_bytes(spark, path, json.dumps(value).encode())
@@ -55,14 +62,10 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file; None if it is absent, or a stop has cut it short."""
-    file_system, hadoop_path = resolve(spark, path)
-    if not file_system.exists(hadoop_path):
+    try:
+        return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+    except ValueError:
         return None
-    with closing(file_system.open(hadoop_path)) as stream:
-        try:
-            return json.loads(stream.readAllBytes())
-        except ValueError:
-            return None
 
 
 def move_into(spark: SparkSession, source: str, target: str, depth: int) -> None:
