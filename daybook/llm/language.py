@@ -9,16 +9,17 @@ language costs a penalty, and the runs of one label are the text's spans.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.errors import ConfigError
+from daybook.llm.storage import load_arrays, save_arrays
 from daybook.llm.words import Words, offsets_of, ranges, segment_sums, text_or_empty
 from daybook.llm.workers import chunks, map_texts, ship_library, struct_array
 
@@ -72,6 +73,16 @@ class LanguageModel:
     scripts: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that was saved in a file."""
+        saved = load_arrays(spark, path)
+        return cls(tuple(saved["languages"].tolist()), saved["scripts"], saved["weights"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file, so that later corpora need no labels."""
+        save_arrays(spark, path, **asdict(self))
+
     def label(self, texts: pa.Array, switch_penalty: float = SWITCH_PENALTY) -> pa.Array:
         """The `lang`, `score` and `spans` of each text."""
         words = Words.of(texts)

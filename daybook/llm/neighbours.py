@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.cells import assign_cells
+from daybook.llm.storage import load_arrays, save_arrays
 from daybook.llm.workers import ship_library
 from daybook.sources.scratch import Scratch
 
@@ -91,6 +92,19 @@ class NeighbourIndex:
     sample_recall: float
     k: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NeighbourIndex:
+        """The index that was saved in a folder."""
+        saved = load_arrays(spark, f"{folder}/index.npz")
+        family = HashFamily(**{field.name: saved.pop(field.name) for field in fields(HashFamily)})
+        return cls(spark.read.parquet(f"{folder}/rows"), family=family, **saved)
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. Unsaved, it lasts only as long as the application."""
+        self.rows.write.parquet(f"{folder}/rows")
+        about = {"n_rows": self.n_rows, "sample_recall": self.sample_recall, "k": self.k}
+        save_arrays(self.rows.sparkSession, f"{folder}/index.npz", **asdict(self.family), **about)
+
     def search(
         self,
         queries: DataFrame,
@@ -105,6 +119,7 @@ class NeighbourIndex:
         `k` rows is held against all of them. Queries that could not be indexed give no rows, and
         of several queries with one id the smallest vector is used.
         """
+        ship_library(queries.sparkSession)
         family, scratch = self.family, Scratch(queries.sparkSession)
         usable = _usable(queries, id_column, vector_column)
         usable = usable.where(F.size("vector") == family.directions.shape[-1])

@@ -5,7 +5,9 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from daybook.errors import ConfigError
 from daybook.llm.language import (
+    LanguageModel,
     best_spans,
     filter_languages,
     identify_languages,
@@ -92,3 +94,14 @@ def test_without_training_rows_every_text_is_undetermined(spark):
     model = train_language_model(documents(spark, []))
     assert [row.lang for row in identified(spark, model, ["the", None])] == ["und", "und"]
     assert identified(spark, model, []) == []
+
+
+def test_a_saved_model_labels_alike_and_is_never_overwritten(spark, model, tmp_path):
+    path, texts = f"{tmp_path}/model.npz", [prose(7, 20, lang) for lang in LANGUAGES]
+    with pytest.raises(ConfigError):
+        LanguageModel.load(spark, path)
+    model.save(spark, path)
+    loaded = LanguageModel.load(spark, path)
+    assert identified(spark, loaded, texts) == identified(spark, model, texts)
+    with pytest.raises(ConfigError):
+        model.save(spark, path)

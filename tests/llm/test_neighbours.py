@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from daybook.llm.neighbours import HashFamily, build_index
+from daybook.llm.neighbours import HashFamily, NeighbourIndex, build_index
 from tests.llm.support import with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -77,3 +77,13 @@ def test_a_query_far_from_all_rows_still_gets_its_neighbours(spark):
 
 def test_no_rows_give_no_neighbours(spark):
     assert search(spark, []) == []
+
+
+def test_a_saved_index_finds_what_the_built_one_does(spark, tmp_path):
+    matrix = np.random.default_rng(4).standard_normal((600, 8))
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
+    built = build_index(vectors, k=3)
+    built.save(f"{tmp_path}/index")
+    among_many = built.search(vectors.where("vec_id < 50")).where("query_id < 2")
+    alone = NeighbourIndex.load(spark, f"{tmp_path}/index").search(vectors.where("vec_id < 2"))
+    assert sorted(alone.collect()) == sorted(among_many.collect()) and alone.count() == 6
