@@ -111,6 +111,19 @@ def expand_replies(
     return short.unionByName(long)
 
 
+def split_at_reply(examples: DataFrame) -> DataFrame:
+    """The result of `expand_replies` in the form that `packing.pack_examples` takes.
+
+    `example` identifies it by `conv_id` and `n_turns`, `prompt` is all that precedes the loss
+    mask, and `text` is what lies under it. The packer's end token closes the reply.
+    """
+    return examples.select(
+        F.struct("conv_id", "n_turns").alias("example"),
+        F.left("text", "loss_start").alias("prompt"),
+        _masked_text().alias("text"),
+    )
+
+
 def parse_turns(text: Column) -> Column:
     """The turns of a formatted text, as an array of the original `role` and `text`."""
 
@@ -123,8 +136,7 @@ def parse_turns(text: Column) -> Column:
 
 def trainable_text() -> Column:
     """The original text under the loss mask of an example."""
-    length = F.col("loss_end") - F.col("loss_start")
-    return unescape(F.substring("text", F.col("loss_start") + 1, length))
+    return unescape(_masked_text())
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
@@ -184,6 +196,10 @@ def _examples(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _masked_text() -> Column:
+    return F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
+
+
 def _target(n_turns: Column, loss_start: Column, loss_end: Column, end: Column) -> Column:
     return F.struct(
         n_turns.alias("n_turns"),

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from daybook.errors import ConfigError
+from daybook.llm.chat import expand_replies, split_at_reply
 from daybook.llm.packing import Limits, assemble_sequences, pack_examples, place
 from daybook.llm.tokenizer import TOKEN, tokenizer_path
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, with_clashing_columns
@@ -85,3 +86,24 @@ def test_instruction_sequences_mark_only_the_answers(spark):
 
 def test_no_examples_give_no_pieces(spark):
     assert pack_examples(documents(spark, []), tokenizer_path(BY_WORD), END).isEmpty()
+
+
+def test_chat_examples_are_packed_with_each_reply_trainable_once(spark):
+    said = [(i // 6, i, ("user", "assistant")[i % 2], prose(i, 5)) for i in range(24)]
+    turns = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
+    limits = Limits(tokens=512, segments=4, loss_tokens=30)
+    pieces = pack_examples(
+        split_at_reply(expand_replies(turns)),
+        tokenizer_path(BY_WORD),
+        END,
+        limits,
+        id_column="example",
+        prompt_column="prompt",
+    )
+    trained = []
+    for _, packed, segments in assemble_sequences(pieces, limits.tokens, PAD).collect():
+        assert len(segments) <= limits.segments
+        assert sum(segment.n_loss_tokens for segment in segments) <= limits.loss_tokens
+        ids = np.frombuffer(packed, TOKEN).tolist()
+        trained += [ids[: s.offset + s.length][-s.n_loss_tokens :] for s in segments]
+    assert sorted(trained) == sorted([*library(BY_WORD)(turn[3]), END] for turn in said[1::2])
