@@ -11,7 +11,7 @@ from daybook.llm.main_text import extract_main_text
 from daybook.llm.mixing import draw_mix
 from daybook.llm.neighbours import build_index
 from daybook.llm.ngram_counts import train_kneser_ney
-from daybook.llm.packing import Limits, pack_examples
+from daybook.llm.packing import Limits, assemble_sequences, pack_examples
 from daybook.llm.quality import STOP_WORDS, assess_quality
 from daybook.llm.simhash import near_duplicate_groups
 from daybook.llm.token_counts import count_tokens
@@ -21,7 +21,7 @@ from daybook.sources import files
 from daybook.sources.scratch import Scratch
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-END_TOKEN = 2
+END_TOKEN, PAD_TOKEN = 2, 0
 CONTEXT_TOKENS = 2048
 SEQUENCE_LIMITS = Limits(tokens=4096, segments=256, loss_tokens=4096)
 
@@ -191,10 +191,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Pack documents, and say where each piece lies and what the CRC-32 of its ids is."""
-    pieces = pack_examples(
-        docs, tokenizer_path(VOCABULARY_FILE), END_TOKEN, SEQUENCE_LIMITS, fill_gaps_from=64
-    )
-    return pieces.select(
+    return _pieces(docs).select(
         "doc_id",
         "start",
         "length",
@@ -206,11 +203,22 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     )
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The padded token ids and the segments of the sequences that `packing_manifest` lists."""
+    return assemble_sequences(_pieces(docs), SEQUENCE_LIMITS.tokens, PAD_TOKEN)
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 4,096 tokens."""
     return packing_manifest(read_input(spark, data_dir, "documents"))
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return pack_examples(
+        docs, tokenizer_path(VOCABULARY_FILE), END_TOKEN, SEQUENCE_LIMITS, fill_gaps_from=64
+    )
+
+
 def _in_fold(fold: int) -> Column:
     """Whether a document is in the fold. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(fold)
