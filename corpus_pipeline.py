@@ -3,45 +3,74 @@
 Each stage takes the session, the documents that the stage before kept and the folder of the
 input tables. All but the last return documents with their columns unchanged, extra ones too.
 
-Null and empty texts go in the first stage; a null id, language or source removes nothing. Texts of
-any length are handled whole. Of repeated rows, the third stage keeps one. The fourth then repeats
-rows on purpose, under the same id, and the last numbers them as `copy`. No rows give no rows.
+In every stage, texts of any length are handled whole, a null id removes nothing, and no rows give
+no rows. Each stage says what it does with other nulls, empty texts, ties and repeated rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.llm.jobs import language_model_of, packing_manifest, read_texts, rotating_weights
+from daybook.errors import ConfigError
+from daybook.llm.jobs import (
+    language_model_of,
+    packing_manifest,
+    read_texts,
+    rotating_weights,
+    training_sequences,
+)
 from daybook.llm.language import filter_languages
 from daybook.llm.mixing import apply_mix, draw_mix
 from daybook.llm.quality import filter_quality
 from daybook.llm.simhash import drop_near_duplicates
+from daybook.llm.storage import stored_once
+from daybook.sources import files
 from daybook.sources.scratch import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in which no learnt language prevails."""
+    """Drop documents without letters, and those in which no learnt language prevails.
+
+    Null and empty texts go, and repeated rows share one verdict. A document without `lang` is
+    judged like any other but teaches nothing; if none has one, no language is known and all go.
+    """
     return filter_languages(docs, language_model_of(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break one of the standard quality rules."""
+    """Drop documents that break one of the standard quality rules.
+
+    Null and empty texts go as too short, and repeated rows share one verdict. The rule on stop
+    words knows English, German, French and Spanish, and rejects long texts that use none of them.
+    """
     return filter_quality(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are linked within three bits."""
+    """Keep the first document of each group whose fingerprints are linked within three bits.
+
+    First means the smallest id, null last. Of repeated rows one stays, and null and empty texts
+    are all one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times, so that sources reach their weights."""
+    """Leave out or repeat documents, up to three times, so that sources reach their weights.
+
+    Null is a source like any other, and a null or empty text has no words. Repeated rows are
+    taken equally often, and further copies keep their document's id.
+    """
     return apply_mix(docs, draw_mix(docs, rotating_weights(docs), budget=1.0, max_epochs=3.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document, as often as the mix holds it, in sequences of 4,096 tokens."""
+    """Place every document, as often as the mix holds it, in sequences of 4,096 tokens.
+
+    A null or empty text is just the end token. Repeated rows are numbered as `copy`.
+    """
     return packing_manifest(docs)
 
 
@@ -64,3 +93,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.discard()
         earlier = scratch
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like `run`, but keep each stage under `folder` and end with the sequences to train on.
+
+    Called again after a stop, this goes on from the first stage that did not finish. A folder
+    therefore serves one build: take a new one whenever the documents or the stages change.
+    """
+    source, record = files.qualified(spark, sf_dir), f"{folder}/source.json"
+    earlier = files.read_json(spark, record)
+    if earlier is None and files.is_vacant(spark, folder):
+        files.write_json(spark, record, source)
+    elif earlier != source:
+        raise ConfigError(f"{folder} is neither empty nor a build from {source}")
+
+    docs = read_texts(spark, sf_dir)
+    for name, stage in STAGES[:-1]:
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+    return stored_once(spark, f"{folder}/sequences", partial(training_sequences, docs))
