@@ -1,10 +1,16 @@
 """The corpus pipeline, stage by stage. The junk and the copies are made up for the tests."""
 
+import zlib
 from collections import Counter
 
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
+from daybook.errors import ConfigError
 from daybook.sources.scratch import Scratch
-from tests.llm.support import DOCUMENTS, prose, with_clashing_columns
+from tests.llm.support import AWKWARD_TEXTS, DOCUMENTS, prose, with_clashing_columns
 
 LONG = prose(99, 30_000)
 CLEAN = [(i, prose(i, 200, ("en", "de")[i % 2]), ("en", "de")[i % 2], "big") for i in range(40)]
@@ -33,3 +39,55 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.isEmpty() and "sequence_id" in pieces.columns
+
+
+def test_every_stage_takes_awkward_rows_that_an_earlier_one_would_have_dropped(spark):
+    good = [CLEAN[0], CLEAN[0], CLEAN[2], CLEAN[-1]]
+    awkward = [(100 + i, text, None, None) for i, text in enumerate(AWKWARD_TEXTS)]
+    docs = with_clashing_columns(spark.createDataFrame(good + awkward, DOCUMENTS))
+
+    def kept_by(stage):
+        return Counter(row[:4] for row in stage(spark, docs, "unused").collect())
+
+    assert kept_by(corpus_pipeline.keep_good_quality) == Counter(good)
+    # The first three awkward texts have no words.
+    distinct = {*good, awkward[0], *awkward[3:]}
+    assert kept_by(corpus_pipeline.keep_one_of_near_copies) == Counter(distinct)
+    mixed = kept_by(corpus_pipeline.mix_sources)
+    assert {mixed[row] for row in awkward} == {3} and mixed[CLEAN[0]] in (0, 2)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "unused").where("start = 0").collect()
+    assert [piece.doc_tokens for piece in pieces if piece.doc_id in (100, 101)] == [1, 1]
+    assert sorted(piece.copy for piece in pieces if piece.doc_id == 0) == [0, 1]
+
+
+def test_a_stopped_build_resumes_and_ends_with_the_listed_sequences(spark, tmp_path, monkeypatch):
+    data_dir, folder, calls = f"{tmp_path}/data", f"{tmp_path}/corpus", Counter()
+    docs = spark.createDataFrame(CLEAN[:30] + JUNK, DOCUMENTS)
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+
+    def counted(*arguments):
+        calls["first"] += 1
+        return corpus_pipeline.keep_good_quality(*arguments)
+
+    def failing_once(_, rows, __):
+        calls["second"] += 1
+        return rows.where(f"assert_true(doc_id != 7 OR {calls['second']} > 1) IS NULL")
+
+    stages = [("first", counted), ("second", failing_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        corpus_pipeline.build(spark, data_dir, folder)
+    built = corpus_pipeline.build(spark, data_dir, folder)
+    assert calls == {"first": 1, "second": 2}
+
+    sequences = dict(built.select("sequence_id", "ids").collect())
+    pieces = corpus_pipeline.pack_sequences(spark, docs.where("doc_id < 30"), data_dir).collect()
+    assert sequences.keys() == {piece.sequence_id for piece in pieces}
+    assert {len(ids) for ids in sequences.values()} == {4 * 4096}
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+    for other_source, taken in ((f"{tmp_path}/other", folder), (data_dir, data_dir)):
+        with pytest.raises(ConfigError):
+            corpus_pipeline.build(spark, other_source, taken)
