@@ -193,4 +193,5 @@ def _balanced(units: DataFrame, land: bool = False) -> DataFrame:
         chance = landing(chance, totals) if land else chance
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chance))
 
-    return units.groupBy("stratum", "block").applyInArrow(balance_block, units.schema)
+    # Grouped by two plain columns, all blocks would stay in the task that joined their source.
+    return units.groupBy(F.struct("stratum", "block")).applyInArrow(balance_block, units.schema)
