@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.concurrency import run_together
+from daybook.config import JobConfig
 from daybook.jobs import shared_sql as sql
 from daybook.jobs.workspace import Workspace
 from daybook.operators.conform import stamp_date
@@ -17,7 +18,7 @@ from daybook.plans.incremental import erase_keys
 from daybook.plans.load import MEASURES
 from daybook.plans.maintenance import publish, repair
 from daybook.plans.versions import VersionedTable
-from daybook.sources.sinks import replace_table
+from daybook.sources.sinks import append_rows, replace_table
 from daybook.sources.tables import read_table
 from daybook.streaming.feed import LANDED_LINES
 from daybook.tasks import ARCHIVE, archive_output
@@ -76,13 +77,9 @@ def archive_old_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the history's dates that are past their retention, and summarise both tables."""
     workspace = Workspace(spark, data_dir)
     config = workspace.config()
-    tables = {"live": workspace.output_holding(config), "archive": config.table(ARCHIVE)}
+    workspace.output_holding(config)
     archive_output(spark, config)
-    live, archived = (
-        read_table(spark, table).withColumn("table_name", F.lit(name))
-        for name, table in tables.items()
-    )
-    return summarize(live.union(archived), ["table_name", "dt"], "bar")
+    return _live_and_archived_dates(spark, config)
 
 
 ARCHIVED_DATES_SQL = f"""
@@ -92,6 +89,29 @@ ARCHIVED_DATES_SQL = f"""
 """
 
 
+def archive_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the history, append the batch rows under their own dates, and archive again.
+
+    Rows that are late for an archived date join those already there. Both tables are summarised.
+    """
+    workspace = Workspace(spark, data_dir)
+    config = workspace.config(on_archive_conflict="merge")
+    live = workspace.output_holding(config)
+    archive_output(spark, config)
+    append_rows(workspace.labelled_batch().where("dt IS NOT NULL"), live)
+    archive_output(spark, config)
+    return _live_and_archived_dates(spark, config)
+
+
+ARCHIVED_DATES_WITH_LATE_ROWS_SQL = f"""
+    SELECT if(dt < DATE '2023-03-14' - 90, 'archive', 'live') AS table_name, dt,
+        count(*) AS n_rows, {sql.MEAN_BAR} AS avg_bar
+    FROM (SELECT bar, dt FROM measure_history
+        UNION ALL SELECT bar, dt FROM batch_rows WHERE foo IS NOT NULL AND dt IS NOT NULL)
+    GROUP BY ALL
+"""
+
+
 def label_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the snapshots before the execution date into periods, then apply the later ones."""
     workspace = Workspace(spark, data_dir)
@@ -152,3 +172,11 @@ UNERASED_LINES_SQL = """
     SELECT *, received_at::DATE AS dt FROM store_transactions
     WHERE line_id NOT IN (SELECT line_id FROM store_transactions WHERE units = '0')
 """
+
+
+def _live_and_archived_dates(spark: SparkSession, config: JobConfig) -> DataFrame:
+    live, archived = (
+        read_table(spark, config.table(layout)).withColumn("table_name", F.lit(name))
+        for name, layout in (("live", MEASURES), ("archive", ARCHIVE))
+    )
+    return summarize(live.union(archived), ["table_name", "dt"], "bar")

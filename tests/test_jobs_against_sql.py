@@ -73,6 +73,7 @@ STATEMENTS = {
     maintenance.rollback_bad_load: maintenance.VERSION_SUMMARIES_SQL,
     maintenance.erase_listed_lines: maintenance.UNERASED_LINES_SQL,
     maintenance.archive_old_partitions: maintenance.ARCHIVED_DATES_SQL,
+    maintenance.archive_late_rows: maintenance.ARCHIVED_DATES_WITH_LATE_ROWS_SQL,
     streams.stream_ingest_transactions: streams.LANDED_LINES_SQL,
     streams.stream_daily_totals: streams.DAILY_SKU_TOTALS_SQL,
     streams.stream_first_arrivals: streams.LINE_VERSIONS_SQL,
