@@ -41,7 +41,7 @@ def count_tokens(
     encoder = Encoder.from_file(tokenizer_file)
     partition = f"{cache_folder}/tokenizer={encoder.version}"
     files.ensure_folder(spark, partition)
-    cache = spark.read.schema(_ENTRIES).parquet(partition).dropDuplicates(["content"])
+    cache = spark.read.schema(_ENTRIES).parquet(partition)
 
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     key = row_key("id", "text")
@@ -50,7 +50,9 @@ def count_tokens(
     digests = scratch.store(texts.select(key.alias("key"), n_bytes, content))
 
     distinct = digests.groupBy("content").agg(F.min("key").alias("key"))
-    looked_up = scratch.store(distinct.join(cache, "content", "left"))
+    # The digests' size is known, so those of a small batch sift the cache before it is shuffled.
+    known = cache.join(distinct.select("content"), "content", "semi").dropDuplicates(["content"])
+    looked_up = scratch.store(distinct.join(known, "content", "left"))
     counts = looked_up.dropna(subset="n_tokens").drop("key").withColumn("cached", F.lit(True))
     misses = looked_up.where(F.isnull("n_tokens"))
     if not misses.isEmpty():

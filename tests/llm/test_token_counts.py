@@ -75,3 +75,9 @@ def test_awkward_rows_each_get_their_count(spark, tmp_path):
 
 def test_no_documents_give_no_counts(spark, tmp_path):
     assert count_tokens(documents(spark, []), tokenizer_path(BY_PIECE), str(tmp_path)).isEmpty()
+
+
+def test_a_small_batch_takes_only_its_own_entries_out_of_the_cache(spark, tmp_path, stored_steps):
+    count_tokens(documents(spark, ["a b"]), tokenizer_path(BY_WORD), str(tmp_path))
+    _, lookup, _ = stored_steps
+    assert "LeftSemi, BuildRight" in lookup.plan
