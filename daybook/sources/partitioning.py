@@ -11,8 +11,11 @@ from pyspark.sql.types import DateType
 from daybook.functions.quoting import identifier, literal
 from daybook.sources.tables import Table
 
-# Enough for most partitions to have a bucket to themselves. Small buckets are merged again.
-_MIN_BUCKETS = 256
+# Up to this many buckets, a task streams its rows to them. With more, it first buffers and sorts
+# its whole split, which takes many times the room of the compressed file.
+_STREAMED_BUCKETS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+# With fewer buckets, each would hold many partitions. Small buckets are merged again.
+_MIN_BUCKETS = 32
 # With more buckets, Spark keeps only their average size and would overlook a hot one.
 _MAX_BUCKETS = 2000
 
@@ -26,7 +29,8 @@ def spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     conf = rows.sparkSession.conf
     if not partition_by or conf.get("spark.sql.adaptive.enabled").lower() != "true":
         return rows
-    n_buckets = min(max(_MIN_BUCKETS, int(conf.get("spark.sql.shuffle.partitions"))), _MAX_BUCKETS)
+    n_streamed = int(conf.get(_STREAMED_BUCKETS_SETTING, "200"))
+    n_buckets = min(max(_MIN_BUCKETS, n_streamed), _MAX_BUCKETS)
     return rows.hint("rebalance", n_buckets, *(F.col(identifier(name)) for name in partition_by))
 
 
