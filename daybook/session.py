@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +28,13 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_DIRECT_WRITE_DEFAULTS = {
+    # A task that meets more folders than this sorts the rest of its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    # An open file is buffered in memory, and is later read by a single task.
+    "spark.sql.files.maxRecordsPerFile": "500000",
+}
+
 # Spark's own values assume remote storage and costly tasks. On one machine they leave most
 # cores idle for inputs of a few megabytes and start a job just to list local folders.
 _SINGLE_MACHINE_DEFAULTS = {
@@ -57,10 +64,22 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-@contextmanager
-def stream_defaults(spark: SparkSession) -> Iterator[None]:
+def stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Fill in the unset settings of streams for a moment. A stream copies them as it starts."""
-    filled_in = _fill_in(spark, _STREAM_DEFAULTS)
+    return _for_a_moment(spark, _STREAM_DEFAULTS)
+
+
+def direct_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a moment, let a task that writes to a few folders keep a file open in each.
+
+    Otherwise it sorts all its rows by folder first, which takes many times their room on disk.
+    """
+    return _for_a_moment(spark, _DIRECT_WRITE_DEFAULTS)
+
+
+@contextmanager
+def _for_a_moment(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    filled_in = _fill_in(spark, defaults)
     try:
         yield
     finally:

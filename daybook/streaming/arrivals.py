@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from daybook.session import stream_defaults
+from daybook.session import direct_writes, stream_defaults
 from daybook.sources import files
-from daybook.sources.partitioning import spread
 from daybook.sources.scratch import Scratch
 
 
@@ -52,11 +51,11 @@ def replay(
     together, and parcels come in no particular order.
     """
     spark, n_pieces = rows.sparkSession, sum(pieces_per_delivery)
-    labels = {"_parcel": parcel, "_piece": F.pmod(F.hash(parcel), F.lit(n_pieces))}
-    pieces = spread(rows.withColumns(labels), ["_parcel"]).drop("_parcel")
+    pieces = rows.withColumn("_piece", F.pmod(F.hash(parcel), F.lit(n_pieces)))
     with Scratch(spark) as scratch:
         landing, undelivered = f"{scratch.root}/landing", iter(range(n_pieces))
-        pieces.write.partitionBy("_piece").parquet(f"{scratch.root}/depot")
+        with direct_writes(spark):
+            pieces.write.partitionBy("_piece").parquet(f"{scratch.root}/depot")
         files.ensure_folder(spark, landing)
         for n_due in pieces_per_delivery:
             n_files = sum(_deliver(spark, scratch, piece) for piece in islice(undelivered, n_due))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from daybook.jobs import maintenance
+from daybook.jobs import maintenance, streams
 from tests.support import session_settings, task_metrics
 
 N_LINES = 20_000
@@ -42,3 +42,9 @@ def test_an_erasure_streams_its_rows_to_their_partitions(spark, run):
         kept, most_held = run(maintenance.erase_listed_lines)
     assert kept.count() == N_LINES - N_LINES // 100
     assert most_held < N_LINES / 2
+
+
+def test_daily_totals_get_their_pieces_without_a_split_being_buffered(run):
+    totals, most_held = run(streams.stream_daily_totals)
+    assert sum(row.n_rows for row in totals.collect()) == N_LINES
+    assert most_held < N_LINES / 100
