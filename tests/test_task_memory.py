@@ -48,3 +48,9 @@ def test_daily_totals_get_their_pieces_without_a_split_being_buffered(run):
     totals, most_held = run(streams.stream_daily_totals)
     assert sum(row.n_rows for row in totals.collect()) == N_LINES
     assert most_held < N_LINES / 100
+
+
+def test_landing_the_feed_holds_only_a_few_days_in_a_task(run):
+    landed, most_held = run(streams.stream_ingest_transactions)
+    assert landed.count() == landed.distinct().count() == N_LINES
+    assert most_held < N_LINES / 2
