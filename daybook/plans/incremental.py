@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daybook.config import JobConfig
 from daybook.errors import SchemaError
 from daybook.functions.dates import moment
-from daybook.functions.quoting import literal
+from daybook.functions.quoting import identifier, literal
 from daybook.operators.conform import enforce, reporting_rejections
 from daybook.operators.filters import is_one_of
 from daybook.sources import catalog
@@ -21,6 +21,11 @@ from daybook.sources.sinks import overwrite_partitions, rewrite_partitions
 from daybook.sources.tables import Layout, Table, read_table
 from daybook.tracking.log import record_run, recorded_runs
 
+# Keys are marked in this many 64-bit words, however many they are, so the marks can be broadcast.
+_MARK_WORDS = 1 << 20
+# Comparing this many rows in full costs less than finding out which of their keys repeat.
+_FEW_ROWS = 500_000
+
 
 def restate(
     rows: DataFrame,
@@ -107,6 +112,31 @@ def merge_latest(increment: DataFrame, table: Table, key: str, precedence: Seque
     return affected
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The distinct rows that do not occur in `seen`, where null equals null. `key` is never null.
+
+    A pass over the keys alone, within the range that `rows` has, marks those that repeat. A row
+    without a mark is new and is not shuffled. The others are compared in full, so a mark that
+    two keys share costs only time. Copies collapse before the shuffle and do not pile up in one
+    task. `rows` is evaluated more than once, so it must be repeatable.
+    """
+    columns, key_type = [identifier(name) for name in rows.columns], seen.schema[key].dataType
+    n_rows, *span = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+    in_range = F.col(key).between(*(F.expr(literal(bound)).cast(key_type) for bound in span))
+    earlier = seen.where(in_range).selectExpr(*columns, "true AS _seen")
+    both = rows.selectExpr(*columns, "false AS _seen").union(earlier)
+    repeats = both.groupBy(key).agg(F.expr("count(*) > 1 AND NOT min(_seen) AS _repeats"))
+    contested = rows if n_rows <= _FEW_ROWS else repeats.where("_repeats")
+    marks, is_marked = _marks(contested, key)
+    first_seen = (
+        both.join(marks, is_marked, "semi")
+        .groupBy(columns)
+        .agg(F.max("_seen").alias("_seen"))
+        .where("NOT _seen")
+    )
+    return rows.join(marks, is_marked, "anti").union(first_seen.select(columns))
+
+
 def add_once(
     sums: DataFrame, number: int, table: Table, keys: Sequence[str], combined: Sequence[Column]
 ) -> None:
@@ -174,6 +204,15 @@ def _stored(rows: DataFrame, table: Table, scratch: Scratch) -> tuple[DataFrame,
     return rows, {value for (value,) in decode_seen(table, seen.get["partitions"])}
 
 
+def _marks(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A table with a bit set for each key of `rows`, and the join condition that finds the bit."""
+    digest = f"xxhash64({identifier(key)})"
+    word = F.expr(f"pmod(shiftright({digest}, 6), {_MARK_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int({digest} & 63))")
+    marks = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return F.broadcast(marks), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+
+
 def _processed_until(spark: SparkSession, config: JobConfig, table: Table) -> datetime | None:
     earlier = recorded_runs(spark, config).where(F.col("tags.restated") == str(table))
     return earlier.selectExpr("max(CAST(tags.processed_until AS timestamp_ntz))").first()[0]

@@ -35,6 +35,12 @@ _DIRECT_WRITE_DEFAULTS = {
     "spark.sql.files.maxRecordsPerFile": "500000",
 }
 
+# A hash table takes over ten times the room that its keys have in a file or a shuffle.
+_SMALL_TASK_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 # Spark's own values assume remote storage and costly tasks. On one machine they leave most
 # cores idle for inputs of a few megabytes and start a job just to list local folders.
 _SINGLE_MACHINE_DEFAULTS = {
@@ -77,6 +83,11 @@ def direct_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return _for_a_moment(spark, _DIRECT_WRITE_DEFAULTS)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a moment, size tasks for an aggregation that has almost as many groups as rows."""
+    return _for_a_moment(spark, _SMALL_TASK_DEFAULTS)
+
+
 @contextmanager
 def _for_a_moment(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     filled_in = _fill_in(spark, defaults)

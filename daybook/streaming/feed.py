@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from daybook.concurrency import run_together
 from daybook.config import JobConfig
-from daybook.plans.incremental import add_once
+from daybook.plans.incremental import add_once, unseen_rows
 from daybook.retail.feed import FEED, QUARANTINE, TEXT_COLUMNS, invalid_lines, is_valid, valid_lines
 from daybook.retail.sales import TOTAL_TYPE, totals
 from daybook.sources.partitioning import consolidate
@@ -70,17 +70,11 @@ def land_lines(feed: DataFrame, config: JobConfig) -> DataStreamWriter:
 def pass_first_arrivals(feed: DataFrame, config: JobConfig) -> DataStreamWriter:
     """Store each version of a line when it is first seen, and drop its resends however late.
 
-    That means remembering every version, so the state needs a disk-backed store. It is kept by
-    an aggregation, because `dropDuplicates` would send all the copies of a line to one task.
+    The table holds every version seen so far, so the stream keeps no state: each piece is compared
+    with the stored versions of its own lines. A version taken out of the table is forgotten.
     """
-    # All rows of a piece see the same clock, and see it again if the piece is repeated.
-    in_one_piece = F.min("piece_time") == F.max("piece_time")
-    versions = (
-        feed.withColumn("piece_time", F.current_timestamp())
-        .groupBy(*_VERSION)
-        .agg(in_one_piece.alias("is_new"))
-    )
-    return piece_by_piece(versions, config.table(LINE_VERSIONS), keep=F.col("is_new"))
+    first_seen = partial(unseen_rows, key="line_id")
+    return piece_by_piece(feed.select(*_VERSION), config.table(LINE_VERSIONS), keep=first_seen)
 
 
 def keep_daily_totals(feed: DataFrame, config: JobConfig) -> DataStreamWriter:

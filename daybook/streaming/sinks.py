@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.plans.incremental import upsert_rows
+from daybook.session import small_tasks
 from daybook.sources import catalog
 from daybook.sources.sinks import append_once, overwrite_partition
-from daybook.sources.tables import Table
+from daybook.sources.tables import Table, read_table
 
 
 def checkpoint_of(table: Table) -> str:
@@ -32,14 +34,20 @@ def append_piece(rows: DataFrame, number: int, table: Table, checkpoint: str) ->
     append_once(rows, table, f"{checkpoint}/receipts/{table.name}/{number}")
 
 
-def piece_by_piece(updates: DataFrame, table: Table, keep: Column) -> DataStreamWriter:
-    """Store the updates that satisfy `keep` in a table partitioned by the number of their piece.
+def piece_by_piece(
+    updates: DataFrame, table: Table, keep: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Store what `keep` makes of each piece in a table partitioned by the number of the piece.
 
-    A repeated piece replaces its own partition, and readers can pick up from any number.
+    `keep` is given the piece and the rows that the pieces before it have stored. A repeated piece
+    sees the same rows again and replaces its own partition. Readers can pick up from any number.
     """
 
     def store(piece: DataFrame, number: int) -> None:
-        overwrite_partition(piece.where(keep), table, (number,))
+        stored = read_table(piece.sparkSession, table)
+        earlier = stored.where(F.col(table.partition_column) < number)
+        with small_tasks(piece.sparkSession):
+            overwrite_partition(keep(piece, earlier), table, (number,))
 
     return for_each_piece(updates, store, table)
 

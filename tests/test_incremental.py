@@ -12,7 +12,7 @@ from daybook.plans import incremental
 from daybook.plans.incremental import erase_keys, merge_latest, restate, upsert_rows
 from daybook.sources import sinks
 from daybook.sources.local import small_frame
-from tests.support import assert_rows, data_files, march, scratch_folders
+from tests.support import assert_rows, data_files, march, plan_of, scratch_folders
 
 TOTALS = Layout("totals", StructType().add("day", "date", False).add("total", "long"), ("day",))
 FINAL_TOTALS = [(march(1), 1), (march(2), 6), (march(3), 8)]
@@ -96,6 +96,23 @@ def test_a_merge_spares_other_partitions_and_heals_after_a_stop(spark, config, m
     assert data_files(f"{table.path}/day=2023-03-09") == bystander
 
 
+@pytest.mark.parametrize(("few_rows", "n_words"), [(1000, 1 << 20), (0, 1 << 20), (0, 1)])
+def test_unseen_rows_are_exact_whichever_keys_share_a_mark(
+    spark, tmp_path, monkeypatch, few_rows, n_words
+):
+    monkeypatch.setattr(incremental, "_FEW_ROWS", few_rows)
+    monkeypatch.setattr(incremental, "_MARK_WORDS", n_words)
+    columns, folder = "id bigint, note string", str(tmp_path / "seen")
+    old = [(-500, "a"), (1, "a"), (2, None), (3, None), (4, "a"), (4, "b"), (299, "a")]
+    new = [(-7, "a"), (1, "a"), (1, "b"), (2, None), (3, ""), (5, None), (5, None)]
+    new += [(key, "a") for key in range(100, 300)]
+    small_frame(spark, old, columns).write.parquet(folder)
+    rows, seen = small_frame(spark, new, columns), spark.read.parquet(folder)
+    unseen = incremental.unseen_rows(rows, seen, "id")
+    assert "GreaterThanOrEqual(id,-7)" in plan_of(unseen)
+    assert_rows(unseen, set(new) - set(old))
+
+
 def test_an_erasure_leaves_no_copy_and_finishes_after_a_stop(spark, config, monkeypatch):
     table = config.table(VERSIONS)
     merge(spark, table, (1, 1, 1), (2, 1, 2), (3, 1, 2), (4, 1, 9))

@@ -119,6 +119,17 @@ def test_resends_are_dropped_after_a_restart_but_corrections_pass(spark, config,
     assert_rows(stored(spark, config, feed.LINE_VERSIONS), versions)
 
 
+def test_seen_versions_are_remembered_by_the_table_alone(spark, config, deliver):
+    table, lines = config.table(feed.LINE_VERSIONS), [line(1), line(2, None)]
+    deliver(lines, feed.pass_first_arrivals)
+    spark.sql(f"DROP TABLE {table.sql_name}")
+    for piece in (lines, [], [line(1), line(1, sales="3")]):
+        deliver(piece, feed.pass_first_arrivals)
+    versions = [(*line(1)[:-1], 0), (*line(2, None)[:-1], 0), (*line(1, sales="3")[:-1], 3)]
+    assert_rows(stored(spark, config, feed.LINE_VERSIONS), versions)
+    assert not Path(checkpoint_of(table), "state").exists()
+
+
 def test_figures_are_published_after_each_piece(spark, config, deliver):
     def figures():
         windows = stored(spark, config, feed.ARRIVAL_WINDOWS).collect()
