@@ -54,3 +54,9 @@ def test_landing_the_feed_holds_only_a_few_days_in_a_task(run):
     landed, most_held = run(streams.stream_ingest_transactions)
     assert landed.count() == landed.distinct().count() == N_LINES
     assert most_held < N_LINES / 2
+
+
+def test_the_monitor_holds_periods_rather_than_rows(run):
+    windows, most_held = run(streams.stream_arrival_windows)
+    assert sum(row.n_rows for row in windows.collect()) == 6 * N_LINES
+    assert most_held < N_LINES / 100
