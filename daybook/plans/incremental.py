@@ -14,6 +14,7 @@ from daybook.functions.dates import moment
 from daybook.functions.quoting import identifier, literal
 from daybook.operators.conform import enforce, reporting_rejections
 from daybook.operators.filters import is_one_of
+from daybook.session import small_tasks
 from daybook.sources import catalog
 from daybook.sources.partitioning import decode_seen, partitions_seen
 from daybook.sources.scratch import Scratch
@@ -97,7 +98,8 @@ def merge_latest(increment: DataFrame, table: Table, key: str, precedence: Seque
     with Scratch(spark) as scratch:
         # Once stored, the few contested keys are known to be small enough for a broadcast.
         contested = stored.where(in_range).join(arriving.select(key).distinct(), key, "semi")
-        contested, holding = _stored(contested.select(key, column), table, scratch)
+        with small_tasks(spark):
+            contested, holding = _stored(contested.select(key, column), table, scratch)
         affected, keys = holding.union(receiving), contested.select(key)
         winners = (
             stored.where(in_range & is_one_of(column, holding))

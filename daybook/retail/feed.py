@@ -24,6 +24,7 @@ from daybook.operators.filters import is_one_of, sample_groups
 from daybook.plans.incremental import merge_latest
 from daybook.plans.load import read_source, write_batch
 from daybook.plans.provision import seed_table
+from daybook.session import direct_writes
 from daybook.sources import files
 from daybook.sources.catalog import register
 from daybook.sources.partitioning import consolidate
@@ -143,13 +144,14 @@ def load_typed_lines(spark: SparkSession, config: JobConfig) -> Table:
 def merge_line_versions(spark: SparkSession, config: JobConfig) -> Table:
     """Merge the input's valid rows into the table of latest versions, by month of arrival.
 
-    The input is typed and sorted into its months once, so each merge reads only its own month.
+    The input is typed and dealt into its months once, so each merge reads only its own month.
     """
     lines, table = valid_lines(read_source(spark, config, FEED)), config.table(LATEST_LINES)
     register(spark, table)
     with Scratch(spark) as scratch:
         month = F.expr("trunc(date(received_at), 'month')")
-        increments = scratch.store(lines.withColumn("month", month), partition_by=["month"])
+        with direct_writes(spark):
+            increments = scratch.store(lines.withColumn("month", month), partition_by=["month"])
         for row in sorted(increments.select("month").distinct().collect()):
             increment = increments.where(is_one_of("month", [row.month]))
             merge_latest(increment, table, "line_id", _VERSION_PRECEDENCE)

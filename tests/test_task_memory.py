@@ -2,7 +2,7 @@
 
 import pytest
 
-from daybook.jobs import maintenance, streams
+from daybook.jobs import feed, maintenance, streams
 from tests.support import session_settings, task_metrics
 
 N_LINES = 20_000
@@ -60,3 +60,9 @@ def test_the_monitor_holds_periods_rather_than_rows(run):
     windows, most_held = run(streams.stream_arrival_windows)
     assert sum(row.n_rows for row in windows.collect()) == 6 * N_LINES
     assert most_held < N_LINES / 100
+
+
+def test_a_merge_deals_the_feed_into_months_without_sorting_it(run):
+    latest, most_held = run(feed.upsert_line_versions)
+    assert latest.count() == N_LINES
+    assert most_held < N_LINES / 2
