@@ -3,7 +3,7 @@
 import pytest
 
 from daybook.jobs import feed, maintenance, streams
-from tests.support import session_settings, task_metrics
+from tests.support import assert_rows, session_settings, task_metrics
 
 N_LINES = 20_000
 
@@ -56,6 +56,41 @@ def test_landing_the_feed_holds_only_a_few_days_in_a_task(run):
     assert most_held < N_LINES / 2
 
 
+def deliver_days(spark, folder, n_days):
+    """Store a feed of one split whose days of arrival take turns. Gives the rows to be landed."""
+    # Till lines made up for the test, each of them sent twice.
+    lines = spark.range(N_LINES, numPartitions=1).selectExpr(
+        "id DIV 2 AS line_id",
+        "'314' AS sku",
+        "'S101' AS store",
+        "'2.50' AS sales",
+        "'1' AS units",
+        "'20230101' AS date",
+        f"timestamp_ntz'2023-01-02 10:00' + make_dt_interval(id DIV 2 % {n_days}) AS received_at",
+    )
+    lines.write.parquet(str(folder / "store_transactions.parquet"))
+    return lines.selectExpr("*", "date(received_at)")
+
+
+@pytest.mark.parametrize("n_days", [1, 12])
+def test_landing_the_feed_sorts_no_day_even_if_it_fills_a_split(spark, tmp_path, n_days):
+    expected = deliver_days(spark, tmp_path, n_days)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        landed = streams.stream_ingest_transactions(spark, str(tmp_path))
+    assert_rows(landed, expected)
+    assert len(landed.inputFiles()) == n_days
+    assert sum(rows_passed_on(task) for task in tasks if task["Peak On Heap Execution Memory"]) == 0
+
+
+def test_a_task_lands_more_days_than_it_may_keep_files_open(spark, tmp_path):
+    expected = deliver_days(spark, tmp_path, 90)
+    one_task = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8m"}
+    with session_settings(spark, one_task):
+        landed = streams.stream_ingest_transactions(spark, str(tmp_path))
+    assert_rows(landed, expected)
+    assert len(landed.inputFiles()) == 90
+
+
 def test_the_monitor_holds_periods_rather_than_rows(run):
     windows, most_held = run(streams.stream_arrival_windows)
     assert sum(row.n_rows for row in windows.collect()) == 6 * N_LINES
