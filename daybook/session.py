@@ -28,12 +28,11 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_DIRECT_WRITE_DEFAULTS = {
-    # A task that meets more folders than this sorts the rest of its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "64",
-    # An open file is buffered in memory, and is later read by a single task.
-    "spark.sql.files.maxRecordsPerFile": "500000",
-}
+# A task that meets more folders than this sorts the rest of its rows.
+_DIRECT_WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
+# An open file is buffered in memory, and is later read by a single task.
+_SMALL_FILE_DEFAULTS = {"spark.sql.files.maxRecordsPerFile": "500000"}
 
 # A hash table takes over ten times the room that its keys have in a file or a shuffle.
 _SMALL_TASK_DEFAULTS = {
@@ -75,12 +74,15 @@ def stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     return _for_a_moment(spark, _STREAM_DEFAULTS)
 
 
-def direct_writes(spark: SparkSession) -> AbstractContextManager[None]:
+def direct_writes(spark: SparkSession, *, small_files: bool = True) -> AbstractContextManager[None]:
     """For a moment, let a task that writes to a few folders keep a file open in each.
 
     Otherwise it sorts all its rows by folder first, which takes many times their room on disk.
+    Turn off `small_files` where a shuffle has already sized the tasks, and with them the files.
+    No other thread may write in the session meanwhile, as it would plan without the sort too.
     """
-    return _for_a_moment(spark, _DIRECT_WRITE_DEFAULTS)
+    file_sizes = _SMALL_FILE_DEFAULTS if small_files else {}
+    return _for_a_moment(spark, {**_DIRECT_WRITE_DEFAULTS, **file_sizes})
 
 
 def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.plans.incremental import upsert_rows
-from daybook.session import small_tasks
+from daybook.session import direct_writes, small_tasks
 from daybook.sources import catalog
 from daybook.sources.sinks import append_once, overwrite_partition
 from daybook.sources.tables import Table, read_table
@@ -21,10 +21,15 @@ def checkpoint_of(table: Table) -> str:
 
 
 def appending(stream: DataFrame, table: Table) -> DataStreamWriter:
-    """Append each piece's rows, validated and in files of a good size, to an ordinary table."""
+    """Append each piece's rows, validated and in files of a good size, to an ordinary table.
+
+    Rows are gathered by partition and then written as they come. A sort would hold all of a task's
+    rows, which for a busy partition can be a whole input split.
+    """
 
     def store(piece: DataFrame, number: int) -> None:
-        append_piece(piece, number, table, checkpoint_of(table))
+        with direct_writes(piece.sparkSession, small_files=False):
+            append_piece(piece, number, table, checkpoint_of(table))
 
     return for_each_piece(stream, store, table)
 

@@ -2,7 +2,11 @@
 
 import pytest
 
+from daybook import read_table
 from daybook.jobs import feed, maintenance, streams
+from daybook.retail.feed import FEED
+from daybook.streaming.arrivals import drain, read_arrivals
+from daybook.streaming.feed import LANDED_LINES, land_lines
 from tests.support import assert_rows, session_settings, task_metrics
 
 N_LINES = 20_000
@@ -56,10 +60,10 @@ def test_landing_the_feed_holds_only_a_few_days_in_a_task(run):
     assert most_held < N_LINES / 2
 
 
-def deliver_days(spark, folder, n_days):
+def deliver_days(spark, folder, n_days, n_lines=N_LINES):
     """Store a feed of one split whose days of arrival take turns. Gives the rows to be landed."""
     # Till lines made up for the test, each of them sent twice.
-    lines = spark.range(N_LINES, numPartitions=1).selectExpr(
+    lines = spark.range(n_lines, numPartitions=1).selectExpr(
         "id DIV 2 AS line_id",
         "'314' AS sku",
         "'S101' AS store",
@@ -82,6 +86,18 @@ def test_landing_the_feed_sorts_no_day_even_if_it_fills_a_split(spark, tmp_path,
     assert sum(rows_passed_on(task) for task in tasks if task["Peak On Heap Execution Memory"]) == 0
 
 
+def test_a_busy_day_lands_unsorted_without_being_cut_into_small_files(spark, config, tmp_path):
+    deliver_days(spark, tmp_path, n_days=1, n_lines=510_000)
+    one_piece = read_arrivals(spark, str(tmp_path / "store_transactions.parquet"), FEED.schema)
+    one_task = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
+    with session_settings(spark, one_task), task_metrics(spark, tmp_path / "log") as tasks:
+        drain(spark, land_lines(one_piece, config))
+    landed = read_table(spark, config.table(LANDED_LINES))
+    assert landed.count() == 510_000
+    assert len(landed.inputFiles()) == 1
+    assert sum(rows_passed_on(task) for task in tasks if task["Peak On Heap Execution Memory"]) == 0
+
+
 def test_a_task_lands_more_days_than_it_may_keep_files_open(spark, tmp_path):
     expected = deliver_days(spark, tmp_path, 90)
     one_task = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8m"}
