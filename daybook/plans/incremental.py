@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybook.config import JobConfig
 from daybook.errors import SchemaError
@@ -15,7 +19,7 @@ from daybook.functions.quoting import identifier, literal
 from daybook.operators.conform import enforce, reporting_rejections
 from daybook.operators.filters import is_one_of
 from daybook.session import small_tasks
-from daybook.sources import catalog
+from daybook.sources import catalog, files
 from daybook.sources.partitioning import decode_seen, partitions_seen
 from daybook.sources.scratch import Scratch
 from daybook.sources.sinks import overwrite_partitions, rewrite_partitions
@@ -26,6 +30,21 @@ from daybook.tracking.log import record_run, recorded_runs
 _MARK_WORDS = 1 << 20
 # Comparing this many rows in full costs less than finding out which of their keys repeat.
 _FEW_ROWS = 500_000
+# Values of these types can be collected and written as literals without changing their order.
+_EXACT_TYPES = (T.IntegralType, T.DateType, T.TimestampNTZType)
+
+
+@dataclass(frozen=True)
+class Extent:
+    """What a merge has to know about its increment before it looks at the table.
+
+    `oldest` is the least value of the first precedence column. It is None if that column holds a
+    null, or is not an integer, a date or a time without a zone.
+    """
+
+    partitions: frozenset
+    key_range: tuple
+    oldest: Any
 
 
 def restate(
@@ -70,7 +89,35 @@ def restate(
     return [value for (value,) in written.partitions]
 
 
-def merge_latest(increment: DataFrame, table: Table, key: str, precedence: Sequence[str]) -> set:
+def extents_of(
+    rows: DataFrame, table: Table, key: str, precedence: Sequence[str], by: Sequence[str] = ()
+) -> dict[tuple, Extent]:
+    """The extent of each increment in `rows`, under its values of `by`. All take one pass."""
+    rows = enforce(rows, T.StructType([*table.schema, *(rows.schema[name] for name in by)]))
+    exact = [field.name for field in table.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    oldest = F.lit(None)
+    if precedence and precedence[0] in exact:
+        oldest = F.when(F.every(F.isnotnull(precedence[0])), F.min(precedence[0]))
+    per_partition = rows.groupBy(*by, table.partition_column).agg(F.min(key), F.max(key), oldest)
+    spans, extents = defaultdict(list), {}
+    with reporting_rejections():
+        for row in per_partition.collect():
+            spans[row[: len(by)]].append(row[len(by) :])
+    for increment, own_spans in spans.items():
+        partitions, lows, highs, leasts = zip(*own_spans)
+        least = None if None in leasts else min(leasts)
+        extents[increment] = Extent(frozenset(partitions), (min(lows), max(highs)), least)
+    return extents
+
+
+def merge_latest(
+    increment: DataFrame,
+    table: Table,
+    key: str,
+    precedence: Sequence[str],
+    *,
+    extent: Extent | None = None,
+) -> set:
     """Merge versions of rows into a table that holds the winning version of each key once.
 
     The version with the greatest values of the `precedence` columns wins, so increments may be
@@ -79,28 +126,32 @@ def merge_latest(increment: DataFrame, table: Table, key: str, precedence: Seque
     A pass over the stored keys within the increment's range finds the partitions that hold one of
     its keys. Those and the partitions that receive one are rewritten, and their values returned.
     Only the increment's keys compete; other rows are carried over. The increment is evaluated
-    more than once, so it must be repeatable.
+    more than once, so it must be repeatable. Giving its `extent`, from `extents_of`, saves a pass.
     """
     spark, column = increment.sparkSession, table.partition_column
     if table.schema[key].nullable:
         raise SchemaError(f"{key} must be declared as not null to be the key of {table}")
     arriving = enforce(increment, table.schema)
-    table = catalog.as_stored(spark, table)
-    with reporting_rejections():
-        spans = arriving.groupBy(column).agg(F.min(key), F.max(key)).collect()
-    if not spans:
+    declared, table = table, catalog.as_stored(spark, table)
+    extent = extent or extents_of(increment, declared, key, precedence).get(())
+    if extent is None:
         return set()
-    receiving, lows, highs = zip(*spans)
-    key_type = table.schema[key].dataType
-    bounds = (F.expr(literal(bound)).cast(key_type) for bound in (min(lows), max(highs)))
-    in_range, stored = F.col(key).between(*bounds), read_table(spark, table)
+    in_range = F.col(key).between(*(_value_of(table, key, bound) for bound in extent.key_range))
+    stored = read_table(spark, table)
+    if files.is_vacant(spark, table.path):
+        # Spark would otherwise shuffle the increment's keys before it finds nothing to join.
+        stored = stored.limit(0)
     others = [name for name in table.schema.names if name != key and name not in precedence]
     with Scratch(spark) as scratch:
+        candidates = stored.where(in_range).select(key, _place_to_search(table, precedence, extent))
+        # Spark would move a semi join below that projection, and shuffle a third column.
+        contested = candidates.join(arriving.select(key).distinct(), key)
         # Once stored, the few contested keys are known to be small enough for a broadcast.
-        contested = stored.where(in_range).join(arriving.select(key).distinct(), key, "semi")
         with small_tasks(spark):
-            contested, holding = _stored(contested.select(key, column), table, scratch)
-        affected, keys = holding.union(receiving), contested.select(key)
+            contested, holding = _stored(contested, table, scratch)
+        if not table.schema[column].nullable:
+            holding.discard(None)
+        affected, keys = holding.union(extent.partitions), contested.select(key)
         winners = (
             stored.where(in_range & is_one_of(column, holding))
             .join(keys, key, "semi")
@@ -206,6 +257,24 @@ def _stored(rows: DataFrame, table: Table, scratch: Scratch) -> tuple[DataFrame,
     return rows, {value for (value,) in decode_seen(table, seen.get["partitions"])}
 
 
+def _place_to_search(table: Table, precedence: Sequence[str], extent: Extent) -> Column:
+    """A stored version's partition, or null if a merge needs nothing of it but its key.
+
+    A version older than the whole increment cannot win. If its partition is rewritten anyway, it
+    only has to be left out. Where null can itself be a partition, all versions keep their place.
+    """
+    column = table.partition_column
+    if extent.oldest is None or table.schema[column].nullable:
+        return F.col(column)
+    outdated = F.col(precedence[0]) < _value_of(table, precedence[0], extent.oldest)
+    settled = outdated & is_one_of(column, extent.partitions)
+    return F.when(settled, None).otherwise(F.col(column)).alias(column)
+
+
+def _value_of(table: Table, column: str, value: object) -> Column:
+    return F.expr(literal(value)).cast(table.schema[column].dataType)
+
+
 def _marks(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
     """A table with a bit set for each key of `rows`, and the join condition that finds the bit."""
     digest = f"xxhash64({identifier(key)})"

@@ -21,7 +21,7 @@ from daybook.config import JobConfig
 from daybook.errors import ConfigError
 from daybook.functions import parsing
 from daybook.operators.filters import is_one_of, sample_groups
-from daybook.plans.incremental import merge_latest
+from daybook.plans.incremental import extents_of, merge_latest
 from daybook.plans.load import read_source, write_batch
 from daybook.plans.provision import seed_table
 from daybook.session import direct_writes
@@ -152,9 +152,10 @@ def merge_line_versions(spark: SparkSession, config: JobConfig) -> Table:
         month = F.expr("trunc(date(received_at), 'month')")
         with direct_writes(spark):
             increments = scratch.store(lines.withColumn("month", month), partition_by=["month"])
-        for row in sorted(increments.select("month").distinct().collect()):
-            increment = increments.where(is_one_of("month", [row.month]))
-            merge_latest(increment, table, "line_id", _VERSION_PRECEDENCE)
+        extents = extents_of(increments, table, "line_id", _VERSION_PRECEDENCE, by=["month"])
+        for (month_start,), extent in sorted(extents.items()):
+            increment = increments.where(is_one_of("month", [month_start]))
+            merge_latest(increment, table, "line_id", _VERSION_PRECEDENCE, extent=extent)
     return table
 
 

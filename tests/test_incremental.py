@@ -75,6 +75,39 @@ def test_the_order_and_repetition_of_increments_do_not_matter(spark, config, ord
     assert_rows(read_location(spark, table.path, table.schema), latest)
 
 
+@pytest.mark.parametrize(
+    ("stored", "arriving", "winner"),
+    [
+        ((4, 2), (5, 1), (5, 1)),
+        ((5, 2), (5, 1), (5, 2)),
+        ((6, 2), (5, 1), (6, 2)),
+        ((None, 2), (5, 1), (5, 1)),
+        ((4, 2), (None, 1), (4, 2)),
+    ],
+)
+def test_a_stored_version_competes_unless_it_is_outdated(spark, config, stored, arriving, winner):
+    table = config.table(VERSIONS)
+    merge(spark, table, (1, *stored))
+    increment = [(1, *arriving), (1, *arriving), (2, 9, 1), (3, 9, 2)]
+    assert merge(spark, table, *increment) == {march(1), march(2)}
+    assert merge(spark, table) == set()
+    latest = [(1, winner[0], march(winner[1])), (2, 9, march(1)), (3, 9, march(2))]
+    assert_rows(read_table(spark, table), latest)
+
+
+def test_the_null_partition_is_rewritten_only_if_it_holds_a_key(spark, config):
+    schema = StructType().add("id", "long", False).add("version", "integer").add("day", "date")
+    table = config.table(Layout("undated", schema, ("day",)))
+
+    def merged(*rows):
+        return merge_latest(small_frame(spark, rows, schema), table, "id", ["version"])
+
+    merged((1, 1, None), (2, 1, None), (3, 1, march(1)))
+    assert merged((3, 2, march(1))) == {march(1)}
+    assert merged((1, 2, march(1))) == {None, march(1)}
+    assert_rows(read_table(spark, table), [(1, 2, march(1)), (2, 1, None), (3, 2, march(1))])
+
+
 def test_partition_values_are_compared_in_their_declared_type(spark, config):
     schema = StructType().add("id", "long", False).add("shelf", "string", False)
     table = config.table(Layout("shelves", schema, ("shelf",)))
