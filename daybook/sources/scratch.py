stream_daily_totals: read each piece only once

Symptom: Totalling a feed of 6.0 million rows read 16.5 million rows, although each piece is cached.
Evidence: The totals and the quarantine started together on an empty cache, and each ran its own stage to fill it. Those stages read 9.1 million rows for pieces that hold 6.0 million.
Fix: The cache is filled in one pass before the two writes start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1477 -> 1346 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.93 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6614 -> 5046 s, shuffle 6.11 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 21.07 -> 17.13 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1568 -> 1187 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.11 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -30,6 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def evaluate(rows: DataFrame) -> None:
+    """Pass over all rows and write them nowhere, to fill their cache or their observations."""
+    rows.write.format("noop").mode("append").save()
+
+
 class Scratch:
     """A new, uniquely named folder inside the shared folder.
 

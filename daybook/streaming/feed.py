@@ -15,6 +15,7 @@ from daybook.plans.incremental import add_once, unseen_rows
 from daybook.retail.feed import FEED, QUARANTINE, TEXT_COLUMNS, invalid_lines, is_valid, valid_lines
 from daybook.retail.sales import TOTAL_TYPE, totals
 from daybook.sources.partitioning import consolidate
+from daybook.sources.scratch import evaluate
 from daybook.sources.tables import Layout
 from daybook.streaming.sinks import (
     append_piece,
@@ -99,6 +100,8 @@ def keep_daily_totals(feed: DataFrame, config: JobConfig) -> DataStreamWriter:
             partial(append_piece, invalid, number, quarantine, checkpoint_of(table)),
         ]
         try:
+            # Writes that start together on an empty cache would each read the piece to fill it.
+            evaluate(piece.select())
             run_together(piece.sparkSession, writes)
         finally:
             piece.unpersist()

@@ -2,7 +2,12 @@
 
 import pytest
 
+from daybook import read_table
+from daybook.concurrency import run_together
 from daybook.jobs import feed
+from daybook.retail.feed import FEED
+from daybook.streaming import feed as streams
+from daybook.streaming.arrivals import drain, read_arrivals
 from tests.support import assert_rows, task_metrics
 
 N_LINES = 10_000
@@ -25,6 +30,17 @@ def rows_read(tasks):
     return sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
 
+@pytest.fixture
+def land(spark, tmp_path):
+    """Add lines to a landing folder, and give the folder's stream."""
+
+    def add(lines):
+        lines.write.mode("append").parquet(str(tmp_path / "landing"))
+        return read_arrivals(spark, str(tmp_path / "landing"), FEED.schema)
+
+    return add
+
+
 def test_a_merge_neither_lists_months_apart_nor_fetches_outdated_versions(spark, tmp_path):
     # April's ids lie between those of March, except for ten lines that it sends again.
     march = till_lines(spark, ids="2 * id")
@@ -37,3 +53,20 @@ def test_a_merge_neither_lists_months_apart_nor_fetches_outdated_versions(spark,
     assert_rows(latest.select("line_id", "received_at"), expected)
     # Both months are dealt, measured, searched for keys and merged. March is also carried over.
     assert rows_read(tasks) == pytest.approx((2 * 4 + 1) * N_LINES, rel=0.01)
+
+
+def test_totals_and_quarantine_do_not_race_for_a_piece(spark, config, land, tmp_path, monkeypatch):
+    def measuring(session, writes):
+        with task_metrics(spark, tmp_path / "log") as tasks:
+            run_together(session, writes)
+        read_by_writes.append(rows_read(tasks))
+
+    read_by_writes, lines = [], till_lines(spark)
+    monkeypatch.setattr(streams, "run_together", measuring)
+    # Every line comes twice, and two in five have lost their SKU the second time.
+    resent = lines.replace({"0": None, "1": ""}, subset="sku")
+    drain(spark, streams.keep_daily_totals(land(lines.union(resent)), config))
+    totals = read_table(spark, config.table(streams.DAILY_SKU_TOTALS))
+    assert sum(row.n_rows for row in totals.collect()) == N_LINES * 8 // 5
+    assert read_table(spark, config.table(streams.STREAM_QUARANTINE)).count() == N_LINES * 2 // 5
+    assert max(read_by_writes) < N_LINES / 100
