@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +22,7 @@ from daybook.operators.filters import is_one_of
 from daybook.session import small_tasks
 from daybook.sources import catalog, files
 from daybook.sources.partitioning import decode_seen, partitions_seen
-from daybook.sources.scratch import Scratch
+from daybook.sources.scratch import Scratch, evaluate
 from daybook.sources.sinks import overwrite_partitions, rewrite_partitions
 from daybook.sources.tables import Layout, Table, read_table
 from daybook.tracking.log import record_run, recorded_runs
@@ -165,29 +166,41 @@ def merge_latest(
     return affected
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+def unseen_rows(
+    rows: DataFrame, seen: DataFrame, key: str, scratch: Scratch | None = None
+) -> DataFrame:
     """The distinct rows that do not occur in `seen`, where null equals null. `key` is never null.
 
     A pass over the keys alone, within the range that `rows` has, marks those that repeat. A row
     without a mark is new and is not shuffled. The others are compared in full, so a mark that
     two keys share costs only time. Copies collapse before the shuffle and do not pile up in one
     task. `rows` is evaluated more than once, so it must be repeatable.
+
+    The result reads the marks from `scratch`. Without one, they stay until the application ends.
     """
     columns, key_type = [identifier(name) for name in rows.columns], seen.schema[key].dataType
-    n_rows, *span = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
-    in_range = F.col(key).between(*(F.expr(literal(bound)).cast(key_type) for bound in span))
-    earlier = seen.where(in_range).selectExpr(*columns, "true AS _seen")
+    # A stream's piece is read whole whichever columns are selected, so the keys are set aside.
+    keys = rows.select(key).persist(StorageLevel.DISK_ONLY)
+    try:
+        n_rows, *span = _count_and_range(keys, key)
+        in_range = F.col(key).between(*(F.expr(literal(bound)).cast(key_type) for bound in span))
+        earlier = seen.where(in_range).selectExpr(*columns, "true AS _seen")
+        all_keys = keys.withColumn("_seen", F.lit(False)).union(earlier.select(key, "_seen"))
+        repeats = all_keys.groupBy(key).agg(F.expr("count(*) > 1 AND NOT min(_seen) AS _repeats"))
+        mark_all = n_rows <= _FEW_ROWS
+        contested = keys if mark_all else repeats.where("_repeats")
+        marks, is_marked = _marks(contested, key, scratch or Scratch(rows.sparkSession))
+    finally:
+        keys.unpersist()
     both = rows.selectExpr(*columns, "false AS _seen").union(earlier)
-    repeats = both.groupBy(key).agg(F.expr("count(*) > 1 AND NOT min(_seen) AS _repeats"))
-    contested = rows if n_rows <= _FEW_ROWS else repeats.where("_repeats")
-    marks, is_marked = _marks(contested, key)
     first_seen = (
         both.join(marks, is_marked, "semi")
         .groupBy(columns)
         .agg(F.max("_seen").alias("_seen"))
         .where("NOT _seen")
+        .select(columns)
     )
-    return rows.join(marks, is_marked, "anti").union(first_seen.select(columns))
+    return first_seen if mark_all else rows.join(marks, is_marked, "anti").union(first_seen)
 
 
 def add_once(
@@ -275,12 +288,21 @@ def _value_of(table: Table, column: str, value: object) -> Column:
     return F.expr(literal(value)).cast(table.schema[column].dataType)
 
 
-def _marks(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
+def _count_and_range(rows: DataFrame, key: str) -> tuple[int, str | None, str | None]:
+    """The number of rows, and their least and greatest key as text, found without a shuffle."""
+    found = Observation()
+    low, high = F.min(key).cast("string").alias("low"), F.max(key).cast("string").alias("high")
+    evaluate(rows.observe(found, F.count("*").alias("n_rows"), low, high))
+    return found.get["n_rows"], found.get["low"], found.get["high"]
+
+
+def _marks(rows: DataFrame, key: str, scratch: Scratch) -> tuple[DataFrame, Column]:
     """A table with a bit set for each key of `rows`, and the join condition that finds the bit."""
     digest = f"xxhash64({identifier(key)})"
     word = F.expr(f"pmod(shiftright({digest}, 6), {_MARK_WORDS})")
     bit = F.expr(f"shiftleft(1L, int({digest} & 63))")
-    marks = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    # Spark shares no broadcast that comes from a cache, so each join would compute the marks anew.
+    marks = scratch.store(rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     return F.broadcast(marks), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
 
 

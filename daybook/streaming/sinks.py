@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybook.plans.incremental import upsert_rows
 from daybook.session import direct_writes, small_tasks
 from daybook.sources import catalog
+from daybook.sources.scratch import Scratch
 from daybook.sources.sinks import append_once, overwrite_partition
 from daybook.sources.tables import Table, read_table
 
@@ -40,19 +41,20 @@ def append_piece(rows: DataFrame, number: int, table: Table, checkpoint: str) ->
 
 
 def piece_by_piece(
-    updates: DataFrame, table: Table, keep: Callable[[DataFrame, DataFrame], DataFrame]
+    updates: DataFrame, table: Table, keep: Callable[..., DataFrame]
 ) -> DataStreamWriter:
     """Store what `keep` makes of each piece in a table partitioned by the number of the piece.
 
-    `keep` is given the piece and the rows that the pieces before it have stored. A repeated piece
-    sees the same rows again and replaces its own partition. Readers can pick up from any number.
+    `keep` is given the piece, the rows that the pieces before it have stored, and as `scratch` a
+    folder that lasts until the piece is stored. A repeated piece sees the same rows again and
+    replaces its own partition. Readers can pick up from any number.
     """
 
     def store(piece: DataFrame, number: int) -> None:
         stored = read_table(piece.sparkSession, table)
         earlier = stored.where(F.col(table.partition_column) < number)
-        with small_tasks(piece.sparkSession):
-            overwrite_partition(keep(piece, earlier), table, (number,))
+        with small_tasks(piece.sparkSession), Scratch(piece.sparkSession) as scratch:
+            overwrite_partition(keep(piece, earlier, scratch=scratch), table, (number,))
 
     return for_each_piece(updates, store, table)
 

@@ -5,10 +5,11 @@ import pytest
 from daybook import read_table
 from daybook.concurrency import run_together
 from daybook.jobs import feed
+from daybook.plans import incremental
 from daybook.retail.feed import FEED
 from daybook.streaming import feed as streams
 from daybook.streaming.arrivals import drain, read_arrivals
-from tests.support import assert_rows, task_metrics
+from tests.support import assert_rows, scratch_folders, task_metrics
 
 N_LINES = 10_000
 
@@ -70,3 +71,23 @@ def test_totals_and_quarantine_do_not_race_for_a_piece(spark, config, land, tmp_
     assert sum(row.n_rows for row in totals.collect()) == N_LINES * 8 // 5
     assert read_table(spark, config.table(streams.STREAM_QUARANTINE)).count() == N_LINES * 2 // 5
     assert max(read_by_writes) < N_LINES / 100
+
+
+@pytest.mark.parametrize(("few_rows", "n_passes"), [(0, 3), (N_LINES, 2)])
+def test_first_arrivals_read_the_ids_of_a_piece_once(
+    spark, config, land, tmp_path, monkeypatch, few_rows, n_passes
+):
+    monkeypatch.setattr(incremental, "_FEW_ROWS", few_rows)
+    # Every id comes a hundred times in five versions, of which two have no SKU.
+    lines = till_lines(spark, ids="id DIV 100").replace({"0": None, "1": ""}, subset="sku")
+    scratch, caches = scratch_folders(spark), set(spark.sparkContext._jsc.getPersistentRDDs())
+    stream = streams.pass_first_arrivals(land(lines), config)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        drain(spark, stream)
+    for nothing_new in (lines.limit(0), lines):
+        drain(spark, streams.pass_first_arrivals(land(nothing_new), config))
+    versions = read_table(spark, config.table(streams.LINE_VERSIONS))
+    assert_rows(versions.drop("piece"), lines.drop("received_at").distinct())
+    assert rows_read(tasks) == pytest.approx(n_passes * N_LINES, rel=0.02)
+    assert scratch_folders(spark) == scratch
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
